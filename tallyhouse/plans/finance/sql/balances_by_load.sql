@@ -1,0 +1,24 @@
+-- uses: signed_lines, company_days
+-- Period balances twice: over all lines, and over those that a first load and a refresh see between them.
+WITH lines AS (
+    FROM signed_lines
+    JOIN company_days USING (bukrs, budat)
+    WHERE bstat IS DISTINCT FROM 'V' AND coalesce(xreversal, '') = '' AND glaccount_type IN ('X', 'P', 'N')
+), seen AS (
+    SELECT 'full' AS kind, * FROM lines
+    UNION ALL
+    SELECT 'refreshed', * FROM lines
+    WHERE recordstamp < '2025-06-01 00:00:00+00'
+        OR period_no >= (SELECT period_no FROM company_days d WHERE d.bukrs = lines.bukrs AND d.budat = '2025-04-01')
+), totals AS (
+    SELECT kind, bukrs, rldnr, racct, rcntr, prctr, hwaer, fiscal_year, fiscal_period, period_no, sum(amount) AS amount
+    FROM seen
+    GROUP BY ALL
+)
+SELECT kind, bukrs, rldnr, racct, rcntr, prctr, hwaer, p.fiscal_year, p.fiscal_period,
+    sum(if(t.period_no = p.period_no, amount, 0)) AS amount
+FROM totals t
+JOIN (SELECT DISTINCT kind, bukrs, fiscal_year, fiscal_period, period_no FROM totals WHERE amount <> 0) p
+    USING (kind, bukrs)
+WHERE t.period_no <= p.period_no
+GROUP BY ALL

@@ -1,0 +1,10 @@
+-- uses: movements, week_ends, month_ends
+SELECT grain, matnr, werks, stock_class, period_end,
+    sum(if(period_end = if(grain = 'week', own_week, own_month), quantity, 0)) AS moved_quantity,
+    sum(quantity) AS quantity
+FROM movements
+JOIN (
+    SELECT 'week' AS grain, week_end AS period_end FROM week_ends UNION ALL SELECT 'month', month_end FROM month_ends
+) ON budat <= period_end
+WHERE recordstamp < '2025-06-15 00:00:00+00' OR budat >= '2025-06-01'
+GROUP BY ALL

@@ -1,0 +1,14 @@
+-- uses: ad_pulls, matcher_entries
+WITH seen AS (
+    FROM ad_pulls
+    WHERE report = 'ad' AND (report_date >= '2025-06-24' OR recordstamp < '2025-06-27 00:00:00+00')
+    QUALIFY row_number() OVER (
+        PARTITION BY platform, object_id, report_date, country, placement ORDER BY recordstamp DESC, record_id DESC
+    ) = 1
+)
+SELECT platform, campaign_id, report_date, country, currency, coalesce(sum(impressions), 0)::BIGINT AS impressions,
+    coalesce(sum(clicks), 0)::BIGINT AS clicks, coalesce(sum(cost), 0) AS cost,
+    if(report_date >= '2025-06-24', 2, 1) AS load_no
+FROM seen
+SEMI JOIN matcher_entries ON campaign_ref = platform || '::' || campaign_id
+GROUP BY ALL
