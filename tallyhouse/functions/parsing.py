@@ -48,16 +48,27 @@ def parse_json_object(text: ColumnOrName, schema: StructType | str) -> Column:
 
 
 def split_csv(line: ColumnOrName) -> Column:
-    """The fields of one CSV line, quotes still on. Lines without a quote skip the regular expression."""
+    """The fields of one CSV line, unquoted; a field whose quote never closes is empty.
+
+    Most lines hold no quote and skip the regular expressions.
+    """
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, QUOTED_FIELD_PATTERN, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
     line = as_column(line)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+
 
+def evaluated_once(costly: Column) -> Column:
+    """``costly`` as a generator of one row, for use in ``select`` or ``withColumn``.
 
-def unquote_csv(field: Column) -> Column:
-    """The text of a field from :func:`split_csv`; null if it is empty or its quote never closes."""
-    inner = F.replace(F.regexp_extract(field, QUOTED_FIELD_PATTERN, 1), F.lit('""'), F.lit('"'))
-    return blank_to_null(F.when(field.startswith('"'), inner).otherwise(field))
+    Spark pushes later filters through a projection by copying its expressions into them, which would parse a
+    line again for every field that is tested. It pushes nothing through a generator.
+    """
+    return F.explode(F.array(costly))
 
 
 def strip_white_space(text: ColumnOrName) -> Column:

@@ -22,6 +22,11 @@ def valid_until_next(rows: DataFrame, keys: Sequence[str], last_day: date = OPEN
     return rows.withColumn("valid_to", or_else(F.date_sub(following, 1), last_day))
 
 
+def holds_on(day: ColumnOrName) -> Column:
+    """Whether ``day`` lies in a row's interval."""
+    return as_column(day).between(F.col("valid_from"), F.col("valid_to"))
+
+
 def clip(intervals: DataFrame, span: DateSpan) -> DataFrame:
     """Cut intervals down to ``span`` and drop those with no day left."""
     bounds = {

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import week_end
 from tallyhouse.functions.logic import ColumnOrName
 from tallyhouse.operators.calendars import FISCAL_PERIOD, period_number
+from tallyhouse.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -54,29 +55,43 @@ def running_total(value: ColumnOrName, series: Sequence[str], order: Sequence[st
 def with_balances(
     totals: DataFrame, series: Sequence[str], grain: Grain, through: date, balances: Mapping[str, str]
 ) -> DataFrame:
-    """Add running balances to sparse totals, and the number of periods for which each row stands.
+    """Add running balances to sparse totals, and ``stands_until``: the first period for which a row no longer holds.
 
     Args:
         totals: One row per series and ``period_end``. Periods after the one holding ``through`` are dropped.
         balances: For each balance column to add, the column that it accumulates.
     """
-    end, last = F.col("period_end"), grain.end_of(F.lit(through))
-    following = F.lead(end).over(Window.partitionBy(*series).orderBy(end))
+    last = grain.end_of(F.lit(through))
+    following = F.lead("period_end").over(Window.partitionBy(*series).orderBy("period_end"))
     columns = {
         name: running_total(flow, series, ["period_end"]).cast(totals.schema[flow].dataType)
         for name, flow in balances.items()
     }
-    columns["_periods"] = F.coalesce(grain.periods_between(end, following), grain.periods_between(end, last) + 1)
-    return totals.where(end <= last).withColumns(columns)
+    columns["stands_until"] = F.coalesce(following, grain.shift(last, F.lit(1)))
+    return totals.where(F.col("period_end") <= last).withColumns(columns)
+
+
+def split_by_intervals(
+    balances: DataFrame, intervals: DataFrame, keys: Sequence[str], grain: Grain, flows: Sequence[str] = ()
+) -> DataFrame:
+    """Attach to :func:`with_balances` the interval that holds at each period's end, cutting rows where it changes.
+
+    This is far cheaper than looking an interval up for every dense row. The intervals of a key must leave no day out.
+    """
+    first = F.greatest("period_end", grain.end_of("valid_from"))
+    stop = F.least("stands_until", grain.end_of(F.date_add("valid_to", 1)))
+    pieces = lookup(balances, intervals, keys, condition=first < stop)
+    columns = {flow: F.when(first == F.col("period_end"), F.col(flow)).otherwise(0) for flow in flows}
+    return pieces.withColumns(columns | {"period_end": first, "stands_until": stop}).drop("valid_from", "valid_to")
 
 
 def fill_quiet_periods(balances: DataFrame, grain: Grain, flows: Sequence[str] = ()) -> DataFrame:
     """Repeat each row of :func:`with_balances` for the quiet periods after it, in which ``flows`` are 0."""
-    step = F.col("_step")
+    step, end = F.col("_step"), F.col("period_end")
+    steps = F.sequence(F.lit(0), grain.periods_between(end, F.col("stands_until")) - 1)
     columns = {flow: F.when(step == 0, F.col(flow)).otherwise(0) for flow in flows}
-    columns["period_end"] = grain.shift(F.col("period_end"), step)
-    repeated = balances.withColumn("_step", F.explode(F.sequence(F.lit(0), F.col("_periods") - 1)))
-    return repeated.withColumns(columns).drop("_step", "_periods")
+    repeated = balances.withColumn("_step", F.explode(steps))
+    return repeated.withColumns(columns | {"period_end": grain.shift(end, step)}).drop("_step", "stands_until")
 
 
 def fill_fiscal_periods(totals: DataFrame, series: Sequence[str], periods: DataFrame, owner: str) -> DataFrame:

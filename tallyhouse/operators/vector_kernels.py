@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK = 1024
+SCORE_GROUPS = 64
 # A bound on the relative rounding error of a matrix product in double precision.
 ROUNDING_SLACK = 1e-12
 
@@ -61,10 +62,9 @@ def best_pairs(queries: pa.Table, items: pa.Table, k: int, centroids: np.ndarray
     waiting = 0
     for rows, columns in _meetings(left, queries, items, centroids):
         rough = left[rows] @ right[columns].T
-        hopeful = rough.max(axis=1) >= leaders[rows, 0] - slack[rows]
-        rows, rough = rows[hopeful], rough[hopeful]
-        leaders[rows] = np.partition(np.hstack([leaders[rows], rough]), -k, axis=1)[:, -k:]
-        at_row, at_column = np.nonzero(rough >= (leaders[rows, 0] - slack[rows])[:, None])
+        leaders[rows] = np.partition(np.hstack([leaders[rows], _high_scores(rough)]), -k, axis=1)[:, -k:]
+        hopeful = np.flatnonzero(rough >= (leaders[rows, 0] - slack[rows])[:, None])
+        at_row, at_column = np.divmod(hopeful, len(columns))
         shortlist.append((rows[at_row], columns[at_column], rough[at_row, at_column]))
         waiting += len(at_row)
         if waiting > 4 * BLOCK * BLOCK:
@@ -91,6 +91,12 @@ def _meetings(
                 yield row_block, column_block
 
 
+def _high_scores(scores: np.ndarray) -> np.ndarray:
+    """Per row, the maxima of a few groups of columns. They bound the k-th best score nearly as well as a sort."""
+    width = scores.shape[1] // SCORE_GROUPS
+    return scores[:, : width * SCORE_GROUPS].reshape(len(scores), width, -1).max(axis=1) if width else scores
+
+
 def _exact_top(
     left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, item_ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import vector_kernels
@@ -22,7 +22,10 @@ from tallyhouse.sinks.folders import materialize
 # The kernels travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(vector_kernels)
 
+MATCHES = "query_id long, item_id long, score double"
+
 TILE_ROWS = 50_000
+MIN_GROUP_ROWS = 2_000
 MAX_CELLS = 2048
 TRAINING_ROWS_PER_CELL = 32
 CALIBRATION_QUERIES = 400
@@ -40,8 +43,8 @@ def top_matches(queries: DataFrame, items: DataFrame, k: int, tile_rows: int = T
     query_count, item_count = concurrently(queries.sparkSession, [queries.count, items.count])
     item_tiles = max(1, math.ceil(item_count / tile_rows))
     tiled = _without_surplus_copies(items, k).withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(item_tiles)))
-    routed = queries.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(item_tiles - 1))).alias("tile"))
-    return _search(routed, tiled, k, math.ceil(query_count / tile_rows), None)
+    routed = queries.select("id", "vector", _each_below(item_tiles).alias("tile"))
+    return _search(routed, tiled, k, _query_groups(queries, query_count, tile_rows), None)
 
 
 def approximate_top_matches(
@@ -72,23 +75,29 @@ def approximate_top_matches(
     tiled = indexed.withColumn("tile", F.floor((start + F.pmod(F.xxhash64("id"), size)) / tile_rows))
     tiles_of_cells = np.stack([starts // tile_rows, (starts + sizes - 1) // tile_rows], axis=1)
     routed = _route(queries, centroids[sizes > 0], tiles_of_cells[sizes > 0], probes)
-    return _search(routed, tiled, k, math.ceil(query_count / tile_rows), centroids)
-
-
-def _search(queries: DataFrame, items: DataFrame, k: int, query_tiles: int, centroids: np.ndarray | None) -> DataFrame:
-    """Score the queries sent to each item ``tile`` against it, a bounded group of queries at a time."""
-    query_tiles = max(1, query_tiles)
-    tile = F.col("tile").cast("long")
-    queries = queries.withColumns({"tile": tile, "group": F.pmod(F.xxhash64("id"), F.lit(query_tiles)).cast("int")})
-    items = items.withColumn("tile", tile).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(query_tiles - 1))))
-    scored = (
-        queries.groupBy("tile", "group")
-        .cogroup(items.groupBy("tile", "group"))
-        .applyInArrow(lambda left, right: best_pairs(left, right, k, centroids), "query_id long, item_id long, score double")
-    )
+    return _search(routed, tiled, k, _query_groups(queries, query_count, tile_rows), centroids)
+
+
+def _query_groups(queries: DataFrame, count: int, tile_rows: int) -> int:
+    """Enough groups of queries to bound a task's memory, and to occupy all cores if that is worthwhile."""
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(count / tile_rows), min(4 * cores, count // MIN_GROUP_ROWS))
+
+
+def _search(queries: DataFrame, items: DataFrame, k: int, groups: int, centroids: np.ndarray | None) -> DataFrame:
+    """Score the queries sent to each item ``tile`` against it, one group of queries at a time."""
+    tile, group = F.col("tile").cast("long"), F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
+    queries = queries.withColumns({"tile": tile, "group": group})
+    items = items.withColumn("tile", tile).withColumn("group", _each_below(groups))
+    tasks = queries.groupBy("tile", "group").cogroup(items.groupBy("tile", "group"))
+    scored = tasks.applyInArrow(lambda left, right: best_pairs(left, right, k, centroids), MATCHES)
     return top_ranked(scored, ["query_id"], "item_id", k)
 
 
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
     """Of items with one and the same vector only the ``k`` least ids can ever be among the best ``k``."""
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))

@@ -1,16 +1,19 @@
 """Stock at its value: the material ledger, valued weekly stock, cost of goods sold and inventory turns."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.lists import first_entry
-from tallyhouse.functions.logic import ColumnOrName, as_column, or_else
+from tallyhouse.functions.dates import OPEN_END
+from tallyhouse.functions.lists import first_per_key
+from tallyhouse.functions.logic import or_else
 from tallyhouse.functions.measures import ratio
 from tallyhouse.functions.money import AMOUNT, true_amount
-from tallyhouse.operators.joins import without_nulls
-from tallyhouse.operators.series import MONTH, WEEK, fill_quiet_periods, with_balances
+from tallyhouse.operators.intervals import holds_on
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.series import MONTH, WEEK, fill_quiet_periods, split_by_intervals, with_balances
 from tallyhouse.plans.context import Context
-from tallyhouse.plans.dimensions.materials import with_material
 from tallyhouse.plans.inventory.movements import (
     BLOCKED_RETURNS,
     DELIVERY_ISSUES,
@@ -23,69 +26,82 @@ from tallyhouse.plans.inventory.movements import (
 from tallyhouse.plans.lookups import Lookups
 from tallyhouse.settings import DEFAULTS, Settings
 
-STANDARD_COST, MOVING_AVERAGE, STOCK_VALUE = "stprs", "verpr", "salk3"
-
+VALUED_AT = ("matnr", "werks")
+# The figures of the material ledger, and the field of a valuation that holds each.
+LEDGER_FIGURES = {"standard_cost": "stprs", "moving_average": "verpr", "stock_value": "salk3"}
 
-def plant_history(figure: str) -> Column:
-    """From a material's ``valuations``, the known values of one figure at the row's plant, newest first."""
-    entries = F.transform(
-        "valuations",
-        lambda entry, index: F.when(
-            (entry["werks"] == F.col("werks")) & entry["month_start"].isNotNull() & entry[figure].isNotNull(),
-            F.struct(entry["month_start"].alias("since"), (-index).alias("precedence"), entry[figure].alias("value")),
-        ),
-    )
-    return F.sort_array(F.array_compact(entries), asc=False)
 
+def ledger_intervals(materials: DataFrame, through: date = OPEN_END) -> DataFrame:
+    """Each material's stored :data:`LEDGER_FIGURES` per plant and interval between its valuations up to ``through``.
 
-def price_history() -> Column:
-    """The :func:`plant_history` that values a material: standard cost if produced, moving average if purchased."""
-    return by_material_type(plant_history(STANDARD_COST), plant_history(MOVING_AVERAGE))
+    A figure that a valuation lacks is inherited from earlier ones, and of two valuations of one month the first in
+    the list counts. One more interval, without a start or any figure, covers the time before the first valuation.
+    """
+    entries = (
+        materials.select("matnr", "mtart", F.posexplode("valuations").alias("index", "entry"))
+        .select("matnr", "mtart", "index", "entry.*")
+        .where(F.col("werks").isNotNull() & (F.col("month_start") <= F.lit(through)))
+    )
+    so_far = Window.partitionBy(*VALUED_AT).orderBy("month_start", F.desc("index"))
+    valued = F.struct(
+        F.col("month_start").alias("valid_from"),
+        or_else(F.date_sub(F.lead("month_start").over(so_far), 1), OPEN_END).alias("valid_to"),
+        *(F.last(field, ignorenulls=True).over(so_far).alias(name) for name, field in LEDGER_FIGURES.items()),
+    )
+    before = F.struct(
+        F.lit(None).alias("valid_from"),
+        F.date_sub("month_start", 1).alias("valid_to"),
+        *(F.lit(None).alias(name) for name in LEDGER_FIGURES),
+    )
+    intervals = F.when(F.row_number().over(so_far) == 1, F.array(before, valued)).otherwise(F.array(valued))
+    return (
+        entries.withColumn("intervals", intervals)
+        .select(*VALUED_AT, "mtart", F.inline("intervals"))
+        .where(F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("valid_to")))
+    )
 
 
-def in_force(history: ColumnOrName, day: ColumnOrName) -> Column:
-    """The true value that a :func:`plant_history` gives for ``day``; months without an entry inherit."""
-    return true_amount(_stored_on(history, day))
+def with_valuation(rows: DataFrame, materials: DataFrame, day: str) -> DataFrame:
+    """Add the stored :data:`LEDGER_FIGURES` that are in force for a row's material and plant on ``day``."""
+    return lookup(rows, ledger_intervals(materials), VALUED_AT, condition=holds_on(day))
 
 
-def carry_valuations_forward(materials: DataFrame) -> DataFrame:
-    """One row per material, plant and valuation month, with each stored figure as last known by then."""
-    months = F.transform("valuations", lambda entry: F.struct(*(entry[f].alias(f) for f in ("werks", "month_start"))))
-    ledger = materials.select("matnr", "valuations", F.inline(F.array_distinct(months)))
-    figures = {"standard_cost": STANDARD_COST, "moving_average": MOVING_AVERAGE, "stock_value": STOCK_VALUE}
-    latest = (_stored_on(plant_history(figure), "month_start").alias(name) for name, figure in figures.items())
-    return without_nulls(ledger, ["werks", "month_start"]).select("matnr", "werks", "month_start", *latest)
+def valuation_price() -> Column:
+    """The stored price that values a material: its standard cost if produced, its moving average if purchased."""
+    return by_material_type(F.col("standard_cost"), F.col("moving_average"))
 
 
 def material_ledger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Standard cost, moving average price and stock value per material, plant and valuation month, gaps filled."""
-    return carry_valuations_forward(Context(spark, data_dir, settings).table("material_master"))
+    ledger = ledger_intervals(Context(spark, data_dir, settings).table("material_master"))
+    months = ledger.where(F.col("valid_from").isNotNull())
+    return months.select(*VALUED_AT, F.col("valid_from").alias("month_start"), *LEDGER_FIGURES)
+
+
+def expired_batches(materials: DataFrame, key_date: date) -> DataFrame:
+    """The batches whose shelf life ended before ``key_date``."""
+    batches = materials.select("matnr", "mhdhb", F.inline(first_per_key("batches", "charg")))
+    return batches.where(F.date_add("hsdat", "mhdhb") < F.lit(key_date)).select("matnr", "charg")
 
 
 def value_weekly_stock(movements: DataFrame, materials: DataFrame, lookups: Lookups) -> DataFrame:
     """Weekly stock per plant and batch at the price in force, with the quantity that is past its shelf life.
 
-    Master data is attached before quiet weeks are filled in, so the dense rows are never shuffled.
+    Stock is valued only where its quantity or price changes; the weeks between are filled in last.
     """
-    series, key_date = ["matnr", "werks", "charg", "waers"], F.lit(lookups.settings.key_date)
+    series, key_date = [*VALUED_AT, "charg", "waers"], lookups.settings.key_date
     owned = classified(movements).where(F.col("stock_class") != BLOCKED_RETURNS)
-    totals = quantity_totals(owned, series, WEEK)
-    balances = with_balances(totals, series, WEEK, lookups.settings.key_date, {"quantity": "moved_quantity"})
-    expiry = F.date_add(first_entry("batches", "charg", F.col("charg"))["hsdat"], F.col("mhdhb"))
-    described = (
-        with_material(balances, materials, "mtart", "mhdhb", "valuations", "batches")
-        .withColumns({"prices": price_history(), "is_obsolete": expiry < key_date})
-        .transform(lookups.with_decimal_factor, "waers")
-    )
-    weeks = fill_quiet_periods(described, WEEK).withColumn("price", in_force("prices", F.least("period_end", key_date)))
-    return weeks.select(
-        *series,
-        F.col("period_end").alias("week_end"),
-        "quantity",
-        F.col("price").cast(AMOUNT).alias("unit_price"),
-        or_else(F.col("quantity") * F.col("price"), 0).cast(AMOUNT).alias("stock_value"),
-        F.when(F.col("is_obsolete"), F.col("quantity")).otherwise(0).alias("obsolete_quantity"),
-    )
+    balances = with_balances(quantity_totals(owned, series, WEEK), series, WEEK, key_date, {"quantity": "moved_quantity"})
+    expired = expired_batches(materials, key_date).withColumn("is_obsolete", F.lit(True))
+    marked = lookups.with_decimal_factor(lookup(balances, expired, ["matnr", "charg"]), "waers")
+    price = true_amount(valuation_price())
+    figures = {
+        "unit_price": price.cast(AMOUNT),
+        "stock_value": or_else(F.col("quantity") * price, 0).cast(AMOUNT),
+        "obsolete_quantity": F.when(F.col("is_obsolete"), F.col("quantity")).otherwise(0),
+    }
+    valued = split_by_intervals(marked, ledger_intervals(materials, key_date), VALUED_AT, WEEK).withColumns(figures)
+    return fill_quiet_periods(valued, WEEK).select(*series, F.col("period_end").alias("week_end"), "quantity", *figures)
 
 
 def inventory_by_plant(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -97,36 +113,36 @@ def inventory_by_plant(spark: SparkSession, data_dir: str, settings: Settings =
 
 def daily_cost_of_goods(movements: DataFrame, materials: DataFrame, lookups: Lookups) -> DataFrame:
     """Goods issued to deliveries at standard cost (``cogs``), per company, material, plant and day."""
-    grain = ["bukrs", "matnr", "werks", "waers", "budat"]
+    grain = ["bukrs", *VALUED_AT, "waers", "budat"]
     issues = classified(movements).where(F.col("bwart").isin(*DELIVERY_ISSUES))
     daily = count_once(issues, *grain, "quantity").groupBy(*grain).agg((-F.sum("quantity")).alias("issued"))
-    priced = lookups.with_decimal_factor(with_material(daily, materials, "valuations"), "waers")
-    return priced.select(*grain, (F.col("issued") * in_force(plant_history(STANDARD_COST), "budat")).alias("cogs"))
+    priced = lookups.with_decimal_factor(with_valuation(daily, materials, "budat"), "waers")
+    return priced.select(*grain, (F.col("issued") * true_amount("standard_cost")).alias("cogs"))
 
 
 def monthly_turns(movements: DataFrame, materials: DataFrame, lookups: Lookups) -> DataFrame:
     """Each month's cost of goods sold over the mean stock value of the two months before it."""
-    series = ["matnr", "werks", "waers"]
+    series = [*VALUED_AT, "waers"]
     issues = (
         count_once(classified(movements).where(F.col("matnr").isNotNull()), *series, "budat", "bwart", "quantity")
         .groupBy(*series, MONTH.end_of("budat").alias("period_end"))
         .agg(issued_to(DELIVERY_ISSUES).alias("issued"))
     )
-    months = fill_quiet_periods(with_balances(issues, series, MONTH, lookups.settings.key_date, {}), MONTH, ["issued"])
-    valued = lookups.with_decimal_factor(with_material(months, materials, "valuations"), "waers").select(
+    spans = lookups.with_decimal_factor(with_balances(issues, series, MONTH, lookups.settings.key_date, {}), "waers")
+    valued = split_by_intervals(spans, ledger_intervals(materials), VALUED_AT, MONTH, ["issued"])
+    valued = valued.withColumns({name: true_amount(name).cast(AMOUNT) for name in ("standard_cost", "stock_value")})
+    by_month = Window.partitionBy(*series).orderBy("period_end")
+    last, before_last = (F.lag("stock_value", months_back).over(by_month) for months_back in (1, 2))
+    months = fill_quiet_periods(valued, MONTH, ["issued"]).select(
         *series,
         F.col("period_end").alias("month_end"),
-        in_force(plant_history(STANDARD_COST), "period_end").cast(AMOUNT).alias("standard_cost"),
-        in_force(plant_history(STOCK_VALUE), "period_end").cast(AMOUNT).alias("stock_value"),
+        "standard_cost",
+        "stock_value",
         "issued",
+        (F.col("issued") * F.col("standard_cost")).cast(AMOUNT).alias("cogs"),
+        (F.coalesce(last + before_last, last, before_last) / 2).cast(AMOUNT).alias("average_value"),
     )
-    by_month = Window.partitionBy(*series).orderBy("month_end")
-    last, before_last = (F.lag("stock_value", months_back).over(by_month) for months_back in (1, 2))
-    figures = {
-        "cogs": (F.col("issued") * F.col("standard_cost")).cast(AMOUNT),
-        "average_value": (F.coalesce(last + before_last, last, before_last) / 2).cast(AMOUNT),
-    }
-    return valued.withColumns(figures).withColumn("turns", or_else(ratio("cogs", "average_value"), 0.0))
+    return months.withColumn("turns", or_else(ratio("cogs", "average_value"), 0.0))
 
 
 def inventory_turns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -134,7 +150,3 @@ def inventory_turns(spark: SparkSession, data_dir: str, settings: Settings = DEF
     context = Context(spark, data_dir, settings)
     turns = monthly_turns(context.table("stock_movements"), context.table("material_master"), context.lookups)
     return context.publish("inventory_turns", turns)
-
-
-def _stored_on(history: ColumnOrName, day: ColumnOrName) -> Column:
-    return F.get(F.filter(history, lambda entry: entry["since"] <= as_column(day)), 0)["value"]

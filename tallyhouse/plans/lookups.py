@@ -11,7 +11,7 @@ from tallyhouse.functions.logic import ColumnOrName, as_column
 from tallyhouse.functions.money import RATE, in_currency
 from tallyhouse.operators.calendars import FISCAL_PERIOD, fiscal_periods, period_number
 from tallyhouse.operators.currency import decimal_factors, rate_intervals
-from tallyhouse.operators.intervals import join_on_day
+from tallyhouse.operators.intervals import holds_on, join_on_day
 from tallyhouse.operators.joins import broadcast_if_small, stored_bytes
 from tallyhouse.settings import Settings
 
@@ -91,7 +91,7 @@ class Lookups:
 
     def period_holding(self, day: date, name: str) -> DataFrame:
         """Per company that has one, the number of the fiscal period that holds ``day``."""
-        holding = self.company_periods.where(F.lit(day).between(F.col("valid_from"), F.col("valid_to")))
+        holding = self.company_periods.where(holds_on(F.lit(day)))
         return self.per_company(holding.select("bukrs", period_number().alias(name)))
 
     def through_period_of(self, rows: DataFrame, day: date) -> DataFrame:

@@ -10,12 +10,11 @@ from tallyhouse.functions.logic import holds, or_else
 from tallyhouse.functions.measures import total_amount, total_quantity
 from tallyhouse.functions.money import true_amount
 from tallyhouse.functions.parsing import parse_compact_date
-from tallyhouse.operators.intervals import valid_until_next
+from tallyhouse.operators.intervals import holds_on, valid_until_next
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.context import Context
-from tallyhouse.plans.dimensions.materials import with_material
 from tallyhouse.plans.finance.journal import booked_lines
-from tallyhouse.plans.inventory.valuation import in_force, price_history
+from tallyhouse.plans.inventory.valuation import valuation_price, with_valuation
 from tallyhouse.plans.lookups import Lookups
 from tallyhouse.plans.procurement.purchases import (
     GOODS_RECEIPT,
@@ -80,8 +79,8 @@ def score_vendors(judged: DataFrame, materials: DataFrame, lookups: Lookups) ->
 
     The price variance measures order prices against the material's valuation on the order date.
     """
-    priced = lookups.with_decimal_factor(with_material(judged, materials, "mtart", "valuations"), "waers")
-    variance = F.abs(in_force(price_history(), "bedat") - true_amount("netpr")) * F.col("menge")
+    priced = lookups.with_decimal_factor(with_valuation(judged, materials, "bedat"), "waers")
+    variance = true_amount(F.abs(valuation_price() - F.col("netpr"))) * F.col("menge")
     exact_mean = F.try_divide(F.sum("cycle_days").cast("decimal(20,0)"), F.count("cycle_days"))
     return (
         priced.withColumn("variance", variance)
@@ -136,7 +135,7 @@ def sourcing_by_day(judged: DataFrame, scores: DataFrame) -> DataFrame:
             F.avg("cycle_days").alias("lead_days"),
         )
     )
-    return lookup(days, scores, ["lifnr"], condition=F.col("bedat").between(F.col("valid_from"), F.col("valid_to")))
+    return lookup(days, scores, ["lifnr"], condition=holds_on("bedat"))
 
 
 def sustainable_sourcing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

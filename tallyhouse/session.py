@@ -17,11 +17,20 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small shuffles often feed a fan-out to periods or ancestors, so they are not merged into a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs share much of their generated code; these two let them reuse the compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+LOCAL_OPTIONS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
 
 
 def build_session(local_cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,6 +38,7 @@ def build_session(local_cores: int | None = None, options: Mapping[str, str] | N
     builder = SparkSession.builder.appName("tallyhouse").config(map=RECOMMENDED_OPTIONS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config(map=LOCAL_OPTIONS)
     return builder.config(map=dict(options or {})).getOrCreate()
 
 

@@ -87,7 +87,11 @@ class ByRange:
 
 @dataclass(frozen=True)
 class ByHash:
-    """A fixed number of partitions by the hash of a key, for tables that are merged by that key."""
+    """A fixed number of partitions by the hash of a key, for tables that are merged by that key.
+
+    The hash is the one that Spark shuffles by. If one of ``buckets`` and ``spark.sql.shuffle.partitions`` divides
+    the other, the tasks of a merge line up with the buckets and write them without a second shuffle.
+    """
 
     columns: tuple[str, ...]
     buckets: int
@@ -99,7 +103,7 @@ class ByHash:
     def label(self, schema: StructType) -> Column:
         for column in self.columns:
             _require(schema, column, (AtomicType,), "hash")
-        return F.pmod(F.xxhash64(*self.columns), F.lit(self.buckets))
+        return F.pmod(F.hash(*self.columns), F.lit(self.buckets))
 
 
 Partitioning = ByValue | ByTime | ByRange | ByHash
@@ -126,7 +130,9 @@ class Layout:
             name = self.partition.name
             if name in schema.names and not isinstance(self.partition, ByValue):
                 raise ValueError(f"The partition column {name!r} would hide a column of the table")
-            rows = rows.withColumn(name, self.partition.label(schema)).hint("rebalance", name)
+            rows = rows.withColumn(name, self.partition.label(schema))
+            is_hashed = isinstance(self.partition, ByHash)
+            rows = rows.repartition(*self.partition.columns) if is_hashed else rows.hint("rebalance", name)
             partition_by = [name]
         if self.cluster:
             rows = rows.sortWithinPartitions(*partition_by, *self.cluster)

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import split_csv, unquote_csv
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.logic import blank_to_null
+from tallyhouse.functions.parsing import evaluated_once, split_csv
 from tallyhouse.sources.mapping import Field
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -21,28 +21,28 @@ DELIVERY_ORDER = ("modified_at", "file_name", "line_no")
 
 def match_headers(headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Replace each file's ``header`` by the ``positions`` of the mapped fields and the ``missing`` ones."""
-    line = F.regexp_replace("header", f"\\A{BYTE_ORDER_MARK}", "")
     sources = F.lit([field.source for field in fields])
-    names = F.col("header")
-    return (
-        headers.withColumn("header", F.transform(split_csv(line), unquote_csv))
-        .withColumn("positions", F.transform(sources, lambda name: F.array_position(names, name).cast("int") - 1))
-        .withColumn("missing", F.array_except(sources, names))
-        .drop("header")
-    )
+    names = split_csv(F.regexp_replace("header", f"\\A{BYTE_ORDER_MARK}", ""))
+    matched = {
+        "positions": F.transform(sources, lambda name: F.array_position("header", name).cast("int") - 1),
+        "missing": F.array_except(sources, "header"),
+    }
+    return headers.withColumn("header", evaluated_once(names)).withColumns(matched).drop("header")
 
 
-def split_records(lines: DataFrame, headers: DataFrame, file_key: str, fields: Sequence[Field]) -> DataFrame:
+def split_records(lines: DataFrame, headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Replace ``line`` by one text column per mapped field, given the result of :func:`match_headers`.
 
-    Empty lines, and all lines of a file that lacks a mapped field, give no record.
+    Empty fields and fields beyond the end of a line are null. Empty lines, and all lines of a file that lacks a
+    mapped field, give no record.
     """
-    valid = headers.where(F.size("missing") == 0).select(file_key, "positions")
-    split = lookup(lines.where(F.col("line") != ""), valid, [file_key], how="inner")
-    split = split.withColumn("line", split_csv("line"))
-    picked = {field.target: F.get("line", F.col("positions")[index]) for index, field in enumerate(fields)}
+    valid = headers.where(F.size("missing") == 0).select("file_name", "positions")
+    positions = F.col("positions")
+    picked = {field.target: blank_to_null(F.get("line", positions[index])) for index, field in enumerate(fields)}
     return (
-        split.withColumns(picked)
-        .withColumns({target: unquote_csv(F.col(target)) for target in picked})
+        lines.where(F.col("line") != "")
+        .join(valid, "file_name")
+        .withColumn("line", evaluated_once(split_csv("line")))
+        .withColumns(picked)
         .drop("line", "positions")
     )

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import parse_json_object
+from tallyhouse.functions.parsing import evaluated_once, parse_json_object
+from tallyhouse.sinks.folders import materialize
 from tallyhouse.sources.delimited import DELIVERY_ORDER, match_headers, split_records
 from tallyhouse.sources.mapping import Field, conform
 
@@ -21,11 +22,14 @@ class CsvFeed:
     file_pattern: str = "*.csv*"
 
     def records(self, feed_lines: DataFrame) -> DataFrame:
-        """The typed records of the valid files, with their place in the delivery order."""
+        """The typed records of the valid files, with their place in the delivery order.
+
+        The headers are stored first. Knowing how few they are, Spark sends them to the lines and shuffles no line.
+        """
         lines = feed_lines.where(F.col("feed") == self.name).select(*DELIVERY_ORDER, "line")
         headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
-        body = lines.where(F.col("line_no") > 1)
-        return self.typed(split_records(body, match_headers(headers, self.fields), "file_name", self.fields))
+        headers = materialize(match_headers(headers, self.fields))
+        return self.typed(split_records(lines.where(F.col("line_no") > 1), headers, self.fields))
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """Text records of this feed with their declared types; what does not read is null."""
@@ -40,10 +44,7 @@ class JsonFeed:
     schema: str
 
     def records(self, feed_lines: DataFrame) -> DataFrame:
-        """The members of the lines that parse, with their place in the delivery order.
-
-        Unpacking through a generator keeps later filters from being pushed below the parser, where each
-        would parse the line again.
-        """
-        record = F.array_compact(F.array(parse_json_object("line", self.schema)))
-        return feed_lines.where(F.col("feed") == self.name).select(*DELIVERY_ORDER, F.inline(record))
+        """The members of the lines that parse, with their place in the delivery order."""
+        lines = feed_lines.where(F.col("feed") == self.name)
+        parsed = lines.withColumn("record", evaluated_once(parse_json_object("line", self.schema)))
+        return parsed.where(F.col("record").isNotNull()).select(*DELIVERY_ORDER, "record.*")

@@ -48,7 +48,7 @@ def land_files(spark: SparkSession, update: Update, paths: Sequence[str], feed:
     names the missing columns and it adds no record. ``line_no`` only orders the lines of a file.
     """
     patterns = [path.translate(GLOB_CHARACTERS) for path in paths]
-    names = F.lit([path.rpartition("/")[2] for path in paths])
+    names = F.split(F.lit("/".join(path.rpartition("/")[2] for path in paths)), "/")
     first_lines = (
         _with_origin(spark.read.text(patterns).withColumnRenamed("value", "line"))
         .where(F.col("line_no.block") == 0)
@@ -64,7 +64,7 @@ def land_files(spark: SparkSession, update: Update, paths: Sequence[str], feed:
     files = update.append(FILES_TABLE, match_headers(headers, feed.fields))
 
     whole_lines = spark.read.csv(patterns, schema="line string", header=True, sep="\n", quote="")
-    records = split_records(_with_origin(whole_lines), files, "file_name", feed.fields)
+    records = split_records(_with_origin(whole_lines), files, feed.fields)
     return update.append(RAW_TABLE, records.withColumn("loaded_at", F.current_timestamp()))
 
 

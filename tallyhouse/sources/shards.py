@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import blank_to_null
+from tallyhouse.functions.parsing import evaluated_once
+from tallyhouse.sinks.folders import FileSystem
 
-# The end of a shard's path: a folder that ends in the source's number, one that ends in the day, a file.
-SHARD_PATH = r"(\d+)/[^/]*(\d{8})/[^/]*\z"
+# A folder that ends in the source's number, one that ends in the day, and a file.
+SHARD_PATH = r"\A(?:[^/]*\D)?(\d+)/[^/]*(\d{8})/"
 
 
 def read_shards(spark: SparkSession, folder: str, schema: str, source: str, day: str) -> DataFrame:
-    """All shards under ``folder`` as one table, tagged with the ``source`` number and ``day`` in their path.
+    """All shards under ``folder`` as one table, tagged with the ``source`` number and the ``day`` in their path.
 
-    Both ``site_42/events_20250131`` and ``site=42/day=20250131`` are understood. A file anywhere else
-    fails the job, because its rows could not be attributed.
+    Folders named after the two columns (``property_id=42/event_date=20250131``) are read as partitions, so that
+    filters skip whole shards. Otherwise the names' endings count (``site_42/events_20250131``), and a file
+    anywhere else fails the job, because its rows could not be attributed.
     """
+    if any(name.startswith(f"{source}=") for name in FileSystem(spark, folder).names(folder)):
+        return spark.read.schema(f"{schema}, {source} long, {day} string").parquet(folder)
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
-    path = F.substring_index("_metadata.file_path", "/", -3)
-    stray = F.raise_error(F.concat(F.lit("Not inside a shard: "), F.col("_metadata.file_path")))
-    number, suffix = (F.coalesce(blank_to_null(F.regexp_extract(path, SHARD_PATH, n)), stray) for n in (1, 2))
-    return rows.select(number.cast("long").alias(source), suffix.alias(day), "*")
+    located = rows.withColumn("_shard", evaluated_once(F.substring_index("_metadata.file_path", "/", -3)))
+    stray = F.raise_error(F.concat(F.lit("Not inside a shard: "), "_shard"))
+    number, suffix = (F.coalesce(blank_to_null(F.regexp_extract("_shard", SHARD_PATH, n)), stray) for n in (1, 2))
+    return located.withColumns({source: number.cast("long"), day: suffix}).drop("_shard")
