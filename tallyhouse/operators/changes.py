@@ -1,6 +1,6 @@
 """Change data capture: from change logs, extracts and snapshots to a table's next state.
 
-Every operator here picks winners with a ranking window. Spark applies the rank limit before the shuffle
+Winners are picked with a ranking window. Spark applies the rank limit before the shuffle
 as well as after it, so a key with a huge number of versions sends one row per task.
 """
 
@@ -11,8 +11,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import ColumnOrName, as_column, decode, holds
-from tallyhouse.operators.joins import union_all, without_nulls
+from tallyhouse.functions.logic import ColumnOrName, as_column, decode
+from tallyhouse.operators.joins import lookup, union_all, without_nulls
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -57,13 +57,16 @@ def keys_from_dictionary(dictionary: DataFrame, table: str) -> tuple[str, ...]:
     return tuple(sorted(name for (name,) in names))
 
 
-def latest(
-    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], with_ties: bool = False
-) -> DataFrame:
-    """Per key, the row that is greatest in ``order`` (null is least), or all such rows. Nulls are equal keys."""
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Per key, the row that is greatest in ``order``, where null is least. Nulls are equal keys."""
     newest_first = Window.partitionBy(*keys).orderBy(*(as_column(term).desc_nulls_last() for term in order))
-    place = (F.rank() if with_ties else F.row_number()).over(newest_first)
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
+
+
+def latest_with_ties(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
+    """All rows that have their key's greatest stamp. Any number may tie, so this is a join and not a window."""
+    newest = rows.groupBy(*keys).agg(F.max(stamp).alias(stamp))
+    return lookup(rows, newest, [*keys, stamp], "left_semi", match_nulls=True)
 
 
 def winning_changes(changes: DataFrame, log: ChangeLog) -> DataFrame:
@@ -83,7 +86,7 @@ def high_water_mark(rows: DataFrame | None, stamp: str) -> datetime | None:
 
 
 def replace_by_key(
-    target: DataFrame | None, fresh: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName] = ()
+    target: DataFrame | None, fresh: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = ()
 ) -> DataFrame:
     """``target`` with each key of ``fresh`` replaced by that key's last fresh row. New columns are added."""
     sides = [fresh.withColumn("_fresh", F.lit(True))] + ([] if target is None else [target])
@@ -91,7 +94,7 @@ def replace_by_key(
 
 
 def upsert_latest(
-    target: DataFrame | None, fresh: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
+    target: DataFrame | None, fresh: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """``target`` updated with the fresh rows that are later in ``order``; how rows are batched is irrelevant."""
     return latest(fresh if target is None else target.unionByName(fresh), keys, order)

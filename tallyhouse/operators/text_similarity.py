@@ -20,7 +20,7 @@ def score_categories(texts: DataFrame, keys: Sequence[str], categories: DataFram
 
     Terms are words and pairs of neighbouring words, in lower case. The score is the share of the category's
     name that the text covers, rare terms weighing more, so a long text is not diluted and a name that is
-    spelled out beats any partial match. Sums are decimal, so equal texts get exactly equal scores.
+    spelled out beats any partial match. Sums are decimal and rounded, so equal coverage ties exactly.
     """
     parts = F.inline(
         F.array(
@@ -38,7 +38,7 @@ def score_categories(texts: DataFrame, keys: Sequence[str], categories: DataFram
     return (
         lookup(mentions, index, ["term"], "inner")
         .groupBy(*keys, "node")
-        .agg(F.sum(gain.cast("decimal(13,12)")).cast("double").alias("score"))
+        .agg(F.round(F.sum(gain.cast("decimal(15,14)")), 9).cast("double").alias("score"))
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import vector_kernels
 from tallyhouse.operators.ranking import top_ranked
 from tallyhouse.operators.vector_kernels import ROUNDING_SLACK, best_pairs, fit_centroids, matrix, nearest_centroid
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, task_count
 from tallyhouse.sinks.folders import materialize
 
 # The kernels travel with the tasks, so executors do not need this package installed.
@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(vector_kernels)
 MATCHES = "query_id long, item_id long, score double"
 
 TILE_ROWS = 50_000
-MIN_GROUP_ROWS = 2_000
+MIN_TASK_QUERIES = 2_000
 MAX_CELLS = 2048
 TRAINING_ROWS_PER_CELL = 32
 CALIBRATION_QUERIES = 400
@@ -79,9 +79,9 @@ def approximate_top_matches(
 
 
 def _query_groups(queries: DataFrame, count: int, tile_rows: int) -> int:
-    """Enough groups of queries to bound a task's memory, and to occupy all cores if that is worthwhile."""
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(count / tile_rows), min(4 * cores, count // MIN_GROUP_ROWS))
+    """Twice the tasks wanted, because groups are spread over tasks by their hash and so not evenly."""
+    tasks = task_count(queries.sparkSession, count, MIN_TASK_QUERIES, tile_rows)
+    return 1 if tasks == 1 else 2 * tasks
 
 
 def _search(queries: DataFrame, items: DataFrame, k: int, groups: int, centroids: np.ndarray | None) -> DataFrame:

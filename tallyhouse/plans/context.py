@@ -1,7 +1,6 @@
 """What every job starts from: the source tables, the ERP's settings tables and a place to write."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +46,22 @@ class Context:
         """Replace the table ``name`` in the dataset of the same name, and return it as stored."""
         return self.dataset(name).publish(name, rows, layout)
 
+    def cutoffs(self, *rehearsed: date) -> list[datetime]:
+        """The moments up to which an incremental job takes arrivals, one for each run that it makes in this call.
 
-def outstanding_runs(dataset: Dataset, backfill: Sequence[datetime]) -> list[datetime]:
-    """The cut-offs at which an incremental job still has to run: past ones not yet made up for, then now."""
-    done = dataset.progress("cutoff")
-    missed = [cutoff for cutoff in sorted(backfill) if done is None or cutoff > datetime.fromisoformat(done)]
-    return [*missed, NO_CUTOFF]
+        With an output folder a job runs once, on everything that has arrived, and continues from what is stored.
+        Without one there is nothing to continue from. It then first rehearses the scheduled runs of the given
+        days, so that a trial shows what the schedule would have left, missed late rows included.
+        """
+        earlier = [] if self.settings.output_dir else sorted(rehearsed)
+        return [*(datetime.combine(day, time(), UTC) for day in earlier), NO_CUTOFF]
 
 
-def note_run(update: Update, cutoff: datetime) -> None:
-    """Record with a commit that the run for ``cutoff`` is done."""
-    update.note_progress("cutoff", cutoff.isoformat())
+def restatement_start(dataset: Dataset, usual: date) -> date:
+    """Where a rolling refresh begins: on the ``usual`` day, or after a long pause where the last run ended."""
+    return min(usual, date.fromisoformat(dataset.progress("through")))
+
+
+def note_through(update: Update, day: date) -> None:
+    """Record with a commit up to which day the tables are complete."""
+    update.note_progress("through", day.isoformat())

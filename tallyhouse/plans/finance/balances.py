@@ -1,6 +1,6 @@
 """Ledger balances per account, centre and fiscal period: the full load and the rolling refresh."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from tallyhouse.functions.measures import total_amount
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.operators.calendars import FISCAL_PERIOD, period_number
 from tallyhouse.operators.series import fill_fiscal_periods
-from tallyhouse.plans.context import Context
+from tallyhouse.plans.context import Context, note_through, restatement_start
 from tallyhouse.plans.finance.journal import is_parked, statement_lines, with_amount
 from tallyhouse.plans.lookups import Lookups
-from tallyhouse.settings import DEFAULTS, Settings, shift_months
+from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Dataset
 from tallyhouse.sinks.folders import materialize
 from tallyhouse.sinks.layout import ByValue, Layout
@@ -22,8 +22,6 @@ SERIES = ("bukrs", "rldnr", "racct", "rcntr", "prctr", "hwaer")
 TABLE = "period_balances"
 LAYOUT = Layout(ByValue("period_number"))
 
-FIRST_LOAD = datetime(2025, 6, 1, tzinfo=UTC)
-
 
 def period_totals(journal: DataFrame, lookups: Lookups) -> DataFrame:
     """The sum posted to each series in each fiscal period in which it has a line, over all ledgers."""
@@ -41,7 +39,9 @@ def dense_balances(totals: DataFrame, lookups: Lookups) -> DataFrame:
 
 def load_balances(dataset: Dataset, journal: DataFrame, lookups: Lookups) -> None:
     """Replace the stored balances with those of the whole journal."""
-    dataset.publish(TABLE, dense_balances(period_totals(journal, lookups), lookups), LAYOUT)
+    with dataset.update() as update:
+        update.replace(TABLE, dense_balances(period_totals(journal, lookups), lookups), LAYOUT)
+        note_through(update, lookups.settings.key_date)
 
 
 def restate_balances(dataset: Dataset, journal: DataFrame, lookups: Lookups, since: date) -> None:
@@ -68,8 +68,10 @@ def restate_balances(dataset: Dataset, journal: DataFrame, lookups: Lookups, sin
 
     # Companies number their periods differently, so a partition can hold rows of both kinds.
     partitions = [label for label in dataset.partitions(TABLE) if int(label) >= first_period]
+    rewritten = restated.unionByName(kept(dataset.read(TABLE, partitions)))
     with dataset.update() as update:
-        update.replace_partitions(TABLE, restated.unionByName(kept(dataset.read(TABLE, partitions))), LAYOUT, partitions)
+        update.replace_partitions(TABLE, rewritten, LAYOUT, partitions)
+        note_through(update, lookups.settings.key_date)
 
 
 def period_balances_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -81,15 +83,18 @@ def period_balances_load(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def period_balances_refresh(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, months: int = 3, first_load: datetime = FIRST_LOAD
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, months: int = 3
 ) -> DataFrame:
     """Restate the last ``months`` of the stored balances, which absorbs postings that arrived late.
 
-    If nothing is stored yet, the lines that had arrived by ``first_load`` are loaded in full beforehand.
+    The first run is a full load. A trial rehearses it as of a month ago.
     """
     context = Context(spark, data_dir, settings)
-    dataset, journal = context.dataset(TABLE), context.table("journal_lines")
-    if TABLE not in dataset.tables:
-        load_balances(dataset, journal.where(F.col("recordstamp") < F.lit(first_load)), context.lookups)
-    restate_balances(dataset, journal, context.lookups, shift_months(settings.key_date, -months))
+    dataset = context.dataset(TABLE)
+    for cutoff in context.cutoffs(settings.ago(months=1)):
+        arrived = context.table("journal_lines").where(F.col("recordstamp") < F.lit(cutoff))
+        if TABLE in dataset.tables:
+            restate_balances(dataset, arrived, context.lookups, restatement_start(dataset, settings.ago(months)))
+        else:
+            load_balances(dataset, arrived, context.lookups)
     return dataset.read(TABLE).drop("period_number")

@@ -22,7 +22,7 @@ from tallyhouse.plans.inventory.movements import (
 )
 from tallyhouse.plans.lookups import Lookups
 from tallyhouse.plans.sales.items import SALE, current_items, is_kind, order_progress
-from tallyhouse.settings import DEFAULTS, Settings, shift_months
+from tallyhouse.settings import DEFAULTS, Settings
 
 # The counted quantities of a storage location, by the stock type each stands for.
 STOCK_TYPES = {
@@ -83,7 +83,7 @@ def stock_on_hand(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def rate_usage(movements: DataFrame, materials: DataFrame, lookups: Lookups) -> DataFrame:
     """Each known material's stock per plant against its consumption in the twelve months before the key date."""
     key_date, series = lookups.settings.key_date, ["matnr", "werks", "waers"]
-    year_ago = shift_months(key_date, -12)
+    year_ago = lookups.settings.ago(months=12)
     days_counted = (key_date - year_ago).days + 1
     is_free, in_last_year = F.col("stock_class") == UNRESTRICTED, F.col("budat") >= F.lit(year_ago)
     posted = classified(movements).where(F.col("budat") < F.lit(key_date))

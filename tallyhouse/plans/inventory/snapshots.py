@@ -1,6 +1,6 @@
 """Stock balances at the end of every week and month, built in full or carried on from stored ones."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import or_else
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.series import MONTH, WEEK, Grain, fill_quiet_periods, with_balances
-from tallyhouse.plans.context import Context
+from tallyhouse.plans.context import Context, note_through, restatement_start
 from tallyhouse.plans.dimensions.materials import with_material
 from tallyhouse.plans.inventory.movements import (
     BLOCKED_RETURNS,
@@ -31,7 +31,6 @@ BALANCES = {"quantity": "moved_quantity", "amount": "moved_amount"}
 
 GRAINS = (MONTH, WEEK)
 BY_PERIOD = Layout(ByValue("period_end"))
-FIRST_BUILD = datetime(2025, 6, 15, tzinfo=UTC)
 
 
 def weekly_snapshots(totals: DataFrame, through: date) -> DataFrame:
@@ -94,11 +93,11 @@ def build_snapshots(dataset: Dataset, movements: DataFrame, through: date) -> No
     with dataset.update() as update:
 
         def build(grain: Grain) -> None:
-            totals = quantity_totals(movements.where(F.col("budat") <= F.lit(through)), PLANT_SERIES, grain)
+            totals = quantity_totals(movements, PLANT_SERIES, grain)
             update.replace(grain.name, plant_snapshots(totals, grain, through), BY_PERIOD)
 
         concurrently(dataset.spark, (partial(build, grain) for grain in GRAINS))
-        update.note_progress("through", through.isoformat())
+        note_through(update, through)
 
 
 def refresh_snapshots(dataset: Dataset, movements: DataFrame, since: date, through: date) -> None:
@@ -107,7 +106,7 @@ def refresh_snapshots(dataset: Dataset, movements: DataFrame, since: date, throu
     The closing balances of the period before enter as that period's movement and are dropped again once
     the running totals have picked them up. After a long pause, the rebuild starts where the last one ended.
     """
-    since = min(since, date.fromisoformat(dataset.progress("through")))
+    since = restatement_start(dataset, since)
     with dataset.update() as update:
 
         def rebuild(grain: Grain) -> None:
@@ -120,20 +119,21 @@ def refresh_snapshots(dataset: Dataset, movements: DataFrame, since: date, throu
             update.replace_partitions(grain.name, rebuilt.where(F.col("period_end") >= F.lit(start)), BY_PERIOD, stale)
 
         concurrently(dataset.spark, (partial(rebuild, grain) for grain in GRAINS))
-        update.note_progress("through", through.isoformat())
+        note_through(update, through)
 
 
-def stock_snapshots_refresh(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, first_build: datetime = FIRST_BUILD
-) -> DataFrame:
+def stock_snapshots_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the stored weekly and monthly plant snapshots from the start of yesterday's month.
 
-    If nothing is stored yet, they are first built in full from the movements that had arrived by ``first_build``.
+    The first run builds them in full. A trial rehearses it as of the 15th of the month before the key date's.
     """
     context = Context(spark, data_dir, settings)
-    dataset, movements = context.dataset("stock_snapshots_refresh"), classified(context.table("stock_movements"))
-    if not dataset.tables:
-        arrived = movements.where(F.col("recordstamp") < F.lit(first_build))
-        build_snapshots(dataset, arrived, first_build.date() - timedelta(days=1))
-    refresh_snapshots(dataset, movements, MONTH.start_of(settings.yesterday), settings.key_date)
+    dataset = context.dataset("stock_snapshots_refresh")
+    for cutoff in context.cutoffs(settings.ago(months=1).replace(day=15)):
+        arrived = classified(context.table("stock_movements").where(F.col("recordstamp") < F.lit(cutoff)))
+        through = min(settings.key_date, cutoff.date() - timedelta(days=1))
+        if dataset.tables:
+            refresh_snapshots(dataset, arrived, MONTH.start_of(settings.yesterday), through)
+        else:
+            build_snapshots(dataset, arrived, through)
     return union_all(dataset.read(grain.name).select(F.lit(grain.name).alias("grain"), "*") for grain in GRAINS)

@@ -1,7 +1,5 @@
 """Customer segments by k-means over language, country and ordering behaviour."""
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, StandardScaler, VectorAssembler
@@ -14,13 +12,14 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.learning.models import save_model
 from tallyhouse.plans.sales.items import ORDERS, current_items, with_value
+from tallyhouse.session import task_count
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.folders import materialize
 
 BEHAVIOUR = ("order_count", "items_per_order", "mean_item_value")
 TRAITS = ("spras", "land1")
 
-CUSTOMERS_PER_TASK = 500_000
+MIN_TASK_CUSTOMERS, MAX_TASK_CUSTOMERS = 5_000, 1_000_000
 SEED = 7
 
 
@@ -56,8 +55,8 @@ def fit_segments(features: DataFrame, customers: int, clusters: int) -> Pipeline
         VectorAssembler(inputCols=["scaled", "indicators"], outputCol="features"),
         KMeans(k=clusters, seed=SEED, maxIter=50, tol=1e-3, predictionCol="cluster_id"),
     ]
-    ordered = features.repartition(math.ceil(customers / CUSTOMERS_PER_TASK), "kunnr").sortWithinPartitions("kunnr")
-    training = _model_input(ordered).persist()
+    tasks = task_count(features.sparkSession, customers, MIN_TASK_CUSTOMERS, MAX_TASK_CUSTOMERS)
+    training = _model_input(features.repartition(tasks, "kunnr").sortWithinPartitions("kunnr")).persist()
     try:
         return Pipeline(stages=stages).fit(training)
     finally:
@@ -74,7 +73,9 @@ def customer_clusters(spark: SparkSession, data_dir: str, settings: Settings = D
     context = Context(spark, data_dir, settings)
     orders = with_value(current_items(context, *ORDERS), context.lookups)
     features = materialize(customer_features(orders, context.table("business_partners")))
-    if not (customers := features.count()):
+    point = F.struct(*TRAITS, *BEHAVIOUR)
+    customers, they_differ = features.agg(F.count("*"), F.min(point) != F.max(point)).first()
+    if not they_differ:
         return features.withColumn("cluster_id", F.lit(0))
     model, dataset = fit_segments(features, customers, clusters), context.dataset("customer_clusters")
     with dataset.update() as update:

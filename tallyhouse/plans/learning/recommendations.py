@@ -1,6 +1,5 @@
 """Product page recommendations from how long visitors looked at items."""
 
-import math
 from functools import partial
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -14,7 +13,7 @@ from tallyhouse.operators.vectors import top_matches
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.learning.models import save_model
 from tallyhouse.plans.marketing.web import USER, is_event, parameter
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, task_count
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.folders import materialize
 
@@ -24,7 +23,7 @@ PAGE = "page_location"
 FACTORS = 24
 ITERATIONS = 4
 CONFIDENCE_PER_RATING = 10.0
-RATINGS_PER_BLOCK = 200_000
+MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 20_000, 5_000_000
 SEED = 7
 
 
@@ -79,7 +78,7 @@ def product_recommendations(
     context = Context(spark, data_dir, settings)
     ratings = materialize(viewing_times(context.table("web_events")))
     raters = ratings.groupBy(USER).agg(F.count("*").alias("rated_pages"), F.sum("micros").alias("rated_micros"))
-    if not (blocks := math.ceil(ratings.count() / RATINGS_PER_BLOCK)):
+    if not (rating_count := ratings.count()):
         nothing = [F.lit(1).alias("item_rank"), F.lit("").alias(PAGE), F.lit(0.0).alias("score")]
         return raters.select(USER, *nothing, "rated_pages", "rated_micros")
 
@@ -91,6 +90,7 @@ def product_recommendations(
 
         sides = [partial(number, raters, USER, "user"), partial(number, ratings.select(PAGE).distinct(), PAGE, "item")]
         users, pages = concurrently(spark, sides)
+        blocks = task_count(spark, rating_count, MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS)
         model = fit_preferences(ratings, users, pages, blocks)
         save_model(dataset, update, model)
     return recommend(model, users, pages, count)

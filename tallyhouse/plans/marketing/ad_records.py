@@ -1,7 +1,7 @@
 """Records pulled from the advertising platforms' APIs: reading their payloads and settling restated days."""
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.measures import total, total_amount
 from tallyhouse.functions.money import AMOUNT
-from tallyhouse.operators.changes import high_water_mark, latest, upsert_latest
+from tallyhouse.operators.changes import high_water_mark, latest, latest_with_ties, upsert_latest
 from tallyhouse.operators.joins import without_nulls
-from tallyhouse.plans.context import NO_CUTOFF, Context
+from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Dataset
 from tallyhouse.sinks.layout import ByValue, Layout
@@ -43,8 +43,6 @@ CRITERION_FIELDS = (
     Field("quality.page.rating", "page_rating"),
 )
 
-LOAD_BACKFILL = (datetime(2025, 6, 1, tzinfo=UTC),)
-
 # Platforms that go on revising a day for longer than usual, and for how many days.
 LONG_RESTATEMENTS = {"social": 28}
 USUAL_RESTATEMENT_DAYS = 3
@@ -87,9 +85,9 @@ def ad_totals() -> list[Column]:
     return [total("impressions").alias("impressions"), total("clicks").alias("clicks"), total_amount("cost").alias("cost")]
 
 
-def load_ad_records(dataset: Dataset, records: DataFrame, cutoff: datetime, strict: bool) -> None:
-    """Append the pulls between the last one stored and ``cutoff`` to the raw table, and upsert their days."""
-    pulled = daily_records(records, "ad").where(F.col("recordstamp") < F.lit(cutoff))
+def load_ad_records(dataset: Dataset, records: DataFrame, strict: bool) -> None:
+    """Append the pulls after the last one stored to the raw table, and upsert their days."""
+    pulled = daily_records(records, "ad")
     if mark := dataset.progress("last_pull"):
         pulled = pulled.where(F.col("recordstamp") > F.lit(datetime.fromisoformat(mark)))
         if pulled.isEmpty():
@@ -104,28 +102,24 @@ def load_ad_records(dataset: Dataset, records: DataFrame, cutoff: datetime, stri
 
 
 def ad_insights_load(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = DEFAULTS,
-    backfill: Sequence[datetime] = LOAD_BACKFILL,
-    strict: bool = False,
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, strict: bool = False
 ) -> DataFrame:
     """Keep one typed row per ad, day, country and placement, rewriting only the days that a pull restates.
 
-    ``backfill`` cuts a long history into several loads. In ``strict`` mode a value that does not read as
-    its type fails the load instead of becoming null.
+    In ``strict`` mode a value that does not read as its type fails the load instead of becoming null. A trial first
+    rehearses the load of a month ago.
     """
     context = Context(spark, data_dir, settings)
     dataset = context.dataset("ad_insights")
-    for cutoff in (*sorted(backfill), NO_CUTOFF):
-        load_ad_records(dataset, context.table("ad_api_records"), cutoff, strict)
+    for cutoff in context.cutoffs(settings.ago(months=1)):
+        load_ad_records(dataset, context.table("ad_api_records").where(F.col("recordstamp") < F.lit(cutoff)), strict)
     figures = ["campaign_id", "campaign_name", "currency", "impressions", "clicks", "cost", "recordstamp"]
     return dataset.read("ad_insights").select(*DAILY_KEY, *figures).withColumnRenamed("object_id", "ad_id")
 
 
 def nest_criterion_stats(records: DataFrame) -> DataFrame:
     """Every row of each criterion's newest pull of a day, with its payload as typed nested records."""
-    newest = latest(daily_records(records, "criterion"), [*OBJECT, "report_date"], ["recordstamp"], with_ties=True)
+    newest = latest_with_ties(daily_records(records, "criterion"), [*OBJECT, "report_date"], "recordstamp")
     nested = nest_json_fields(newest, "payload", CRITERION_FIELDS).withColumnRenamed("object_id", "criterion_id")
     return nested.select("record_id", "platform", "criterion_id", "report_date", "metrics", "quality")
 

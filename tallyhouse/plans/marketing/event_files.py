@@ -13,7 +13,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sinks.dataset import Dataset
 from tallyhouse.sinks.layout import ByHash, Layout
 from tallyhouse.sources.feeds import CsvFeed
-from tallyhouse.sources.files import land_files, list_files, unloaded_files
+from tallyhouse.sources.files import land_files, list_files, raw_records, unloaded_files
 
 OTHER_EVENTS = "other_events"
 
@@ -49,7 +49,7 @@ class EventFeed:
                 merge = partial(update.merge, layout=layout, combine=self._upsert)
                 concurrently(spark, (partial(merge, table, records.where(share)) for table, share in shares.items()))
         if not dataset.tables:
-            raise FileNotFoundError(f"No file in {folder} matches {self.feed.file_pattern}")
+            return self.identify(self.feed.typed(raw_records(dataset, self.feed)))
         return union_all(map(dataset.read, shares))
 
     def _upsert(self, stored: DataFrame | None, records: DataFrame) -> DataFrame:

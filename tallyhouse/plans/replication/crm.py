@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,15 +13,12 @@ from tallyhouse.functions.logic import holds
 from tallyhouse.functions.parsing import parse_json_object
 from tallyhouse.operators.changes import latest, replace_by_key, sync_snapshot
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.context import NO_CUTOFF, Context, note_run, outstanding_runs
+from tallyhouse.plans.context import Context
 from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Dataset, Update
 from tallyhouse.sources.mapping import Field, rename_fields
 
-REPLICATION_BACKFILL = (datetime(2025, 2, 1, tzinfo=UTC), datetime(2025, 5, 1, tzinfo=UTC))
-SYNC_BACKFILL = (datetime(2025, 6, 1, tzinfo=UTC),)
-
 # More custom fields than this in one batch means that data is being sent as field names.
 MAX_CUSTOM_FIELDS = 10_000
 
@@ -61,11 +58,10 @@ def with_custom_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return parsed.select(*records.drop("custom_fields").columns, *values)
 
 
-def replicate_batch(dataset: Dataset, extracts: DataFrame, cutoff: datetime) -> None:
-    """Apply the extracts between the last one stored and ``cutoff`` to all object tables in one commit."""
-    batch = extracts.where(F.col("recordstamp") < F.lit(cutoff))
-    if (applied := dataset.progress("last_extract_micros")) is not None:
-        batch = batch.where(F.col("recordstamp") > F.timestamp_micros(F.lit(applied)))
+def replicate_extracts(dataset: Dataset, extracts: DataFrame) -> None:
+    """Apply the extracts after the last one stored to all object tables, in one commit."""
+    applied = dataset.progress("last_extract_micros")
+    batch = extracts if applied is None else extracts.where(F.col("recordstamp") > F.timestamp_micros(F.lit(applied)))
     found = (
         batch.select("object_name", "recordstamp", F.explode_outer(F.map_keys(_custom_members())).alias("field"))
         .groupBy("object_name", F.lower("field").alias("field"))
@@ -89,18 +85,16 @@ def crm_replicate_objects(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
-    backfill: Sequence[datetime] = REPLICATION_BACKFILL,
     custom_columns: Sequence[str] = ("tier__c", "score__c"),
 ) -> DataFrame:
     """Keep one table per CRM object, with a column per custom field, and list all stored records.
 
-    ``backfill`` cuts a long history into batches; it does not change the result. Of the custom fields, the
-    list shows ``custom_columns``.
+    Of the custom fields, the list shows ``custom_columns``. A trial first rehearses the runs of five and two months ago.
     """
     context = Context(spark, data_dir, settings)
     dataset, extracts = context.dataset("crm_replicate_objects"), context.table("crm_records")
-    for cutoff in (*sorted(backfill), NO_CUTOFF):
-        replicate_batch(dataset, extracts, cutoff)
+    for cutoff in context.cutoffs(settings.ago(months=5), settings.ago(months=2)):
+        replicate_extracts(dataset, extracts.where(F.col("recordstamp") < F.lit(cutoff)))
     all_columns = with_custom_columns(extracts, custom_columns).limit(0)
     stored = union_all([all_columns, *map(dataset.read, dataset.tables)])
     return stored.select("id", "object_name", "record_name", "status", "systemmodstamp", *custom_columns)
@@ -110,23 +104,20 @@ def crm_snapshot_sync(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
-    backfill: Sequence[datetime] = SYNC_BACKFILL,
+    fields: Sequence[Field] = SYNCED_FIELDS,
     overlap: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
-    """Bring a stored selection of CRM fields in line with the replica, after making up the syncs in ``backfill``.
+    """Bring a stored selection of CRM fields in line with the replica.
 
-    Only records modified since the last sync are taken over. The ``overlap`` catches changes that the CRM
-    stamped just before that sync but committed after it.
+    Only records modified since the last sync are taken over. The ``overlap`` catches changes that the CRM stamped
+    just before that sync but committed after it. A trial first rehearses the sync of a month ago.
     """
     context = Context(spark, data_dir, settings)
     dataset = context.dataset("crm_snapshot_sync")
-    for moment in outstanding_runs(dataset, backfill):
+    for moment in context.cutoffs(settings.ago(months=1)):
         replica = live_records(context.table("crm_records").where(F.col("recordstamp") <= F.lit(moment)))
-        stored = dataset.read("records") if dataset.tables else None
-        synced = sync_snapshot(stored, rename_fields(replica, SYNCED_FIELDS), "id", "systemmodstamp", overlap)
-        with dataset.update() as update:
-            update.replace("records", synced)
-            note_run(update, moment)
+        synced = sync_snapshot(dataset.find("records"), rename_fields(replica, fields), "id", "systemmodstamp", overlap)
+        dataset.publish("records", synced)
     return dataset.read("records")
 
 
@@ -138,5 +129,4 @@ def _replicate_object(dataset: Dataset, update: Update, batch: DataFrame, name:
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} cannot be the name of a CRM object")
     fresh = with_custom_columns(batch.where(F.col("object_name") == name), sorted(fields))
-    stored = dataset.read(name) if name in dataset.tables else None
-    update.replace(name, replace_by_key(stored, fresh, ["id"], ["recordstamp"]).where(~is_removed()))
+    update.replace(name, replace_by_key(dataset.find(name), fresh, ["id"], ["recordstamp"]).where(~is_removed()))

@@ -1,13 +1,12 @@
 """Current-state tables from the ERP's change logs, computed on read or kept up to date by merging."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import ChangeLog, current_state, high_water_mark, merge_changes
-from tallyhouse.plans.context import Context, note_run, outstanding_runs
+from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Dataset
 from tallyhouse.sinks.layout import ByHash, Layout
@@ -15,7 +14,6 @@ from tallyhouse.sinks.layout import ByHash, Layout
 SALES_LOG = ChangeLog(keys=("vbeln", "posnr"))
 
 STATE_TABLE = "current_state"
-MERGE_BACKFILL = (datetime(2024, 7, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC))
 
 
 def erp_cdc_current_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,28 +22,26 @@ def erp_cdc_current_view(spark: SparkSession, data_dir: str, settings: Settings
     return items.select(*SALES_LOG.keys, "vbtyp", "kunnr", "matnr", "erdat", "menge", "netpr", "waerk")
 
 
-def merge_landed_changes(dataset: Dataset, changes: DataFrame, log: ChangeLog, cutoff: datetime, buckets: int) -> None:
-    """One scheduled merge: apply what landed before ``cutoff`` and is no older than the stored table.
+def merge_landed_changes(dataset: Dataset, landed: DataFrame, log: ChangeLog, buckets: int) -> None:
+    """One scheduled merge of any logged table: apply the changes that are no older than the stored rows.
 
     Comparing with the table's newest stamp lets the scan skip the log's history. The price is that a change
     which lands later than newer ones is never applied; the streaming merge has no such gap.
     """
-    landed = changes.where(F.col(log.arrival) < F.lit(cutoff))
-    stored = dataset.read(STATE_TABLE) if STATE_TABLE in dataset.tables else None
-    if mark := high_water_mark(stored, log.stamp):
+    if mark := high_water_mark(dataset.find(STATE_TABLE), log.stamp):
         landed = landed.where(F.col(log.stamp) >= F.lit(mark))
     with dataset.update() as update:
-        layout = Layout(ByHash(log.keys, buckets))
-        update.merge(STATE_TABLE, landed, layout, lambda target, fresh: merge_changes(target, fresh, log))
-        note_run(update, cutoff)
+        update.merge(STATE_TABLE, landed, Layout(ByHash(log.keys, buckets)), partial(merge_changes, log=log))
 
 
-def erp_cdc_merge(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, backfill: Sequence[datetime] = MERGE_BACKFILL
-) -> DataFrame:
-    """Merge newly landed changes into the stored sales items, after making up the runs in ``backfill``."""
+def erp_cdc_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge newly landed inserts, updates and deletes into the stored sales items.
+
+    A trial first rehearses the merges of twelve and six months ago.
+    """
     context = Context(spark, data_dir, settings)
-    dataset = context.dataset("erp_cdc_merge")
-    for cutoff in outstanding_runs(dataset, backfill):
-        merge_landed_changes(dataset, context.table("sales_doc_log"), SALES_LOG, cutoff, settings.merge_buckets)
+    dataset, changes = context.dataset("erp_cdc_merge"), context.table("sales_doc_log")
+    for cutoff in context.cutoffs(settings.ago(months=12), settings.ago(months=6)):
+        landed = changes.where(F.col(SALES_LOG.arrival) < F.lit(cutoff))
+        merge_landed_changes(dataset, landed, SALES_LOG, settings.merge_buckets)
     return dataset.read(STATE_TABLE).select(*SALES_LOG.keys, "log_id", "vbtyp", "menge", "netpr", "recordstamp")

@@ -1,5 +1,6 @@
-"""Creating a Spark session, and running independent Spark actions side by side."""
+"""Creating a Spark session and keeping its cores busy."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -42,6 +43,11 @@ def build_session(local_cores: int | None = None, options: Mapping[str, str] | N
     return builder.config(map=dict(options or {})).getOrCreate()
 
 
+def task_count(spark: SparkSession, rows: int, worthwhile: int, at_most: int) -> int:
+    """Enough tasks that none gets more than ``at_most`` rows, and one per core if each has ``worthwhile`` rows."""
+    return max(1, math.ceil(rows / at_most), min(spark.sparkContext.defaultParallelism, rows // worthwhile))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at the same time, so that one fills the cores that another leaves idle.
 

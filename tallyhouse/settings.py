@@ -32,7 +32,7 @@ class Settings:
     Attributes:
         key_date: The day that reports treat as today.
         output_dir: The folder that stored tables go to. Incremental jobs continue from what they find
-            there. Without one, each call gets a new folder under ``spark.checkpoint.dir``.
+            there. Without one, each call is a trial in a new folder under ``spark.checkpoint.dir``.
         languages: Language keys for which localised reports repeat their rows.
         group_currency: The currency of reports that convert into a single currency.
         corporate_currency: The currency of CRM amounts, which cash and advertising reports also use.
@@ -76,7 +76,11 @@ class Settings:
     @property
     def yesterday(self) -> date:
         """The last complete day."""
-        return self.key_date - timedelta(days=1)
+        return self.ago(days=1)
+
+    def ago(self, months: int = 0, days: int = 0) -> date:
+        """The day that lies so long before the key date."""
+        return shift_months(self.key_date, -months) - timedelta(days=days)
 
     @property
     def calendar_span(self) -> DateSpan:
@@ -87,7 +91,7 @@ class Settings:
     @property
     def rate_span(self) -> DateSpan:
         """The days that daily rate tables cover."""
-        return DateSpan(shift_months(self.key_date, -12 * self.rate_history_years), self.key_date)
+        return DateSpan(self.ago(months=12 * self.rate_history_years), self.key_date)
 
 
 DEFAULTS = Settings()

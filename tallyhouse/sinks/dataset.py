@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ from tallyhouse.sinks.layout import UNPARTITIONED, Layout
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that Spark knows to be empty, so that it drops out of the plans it is part of."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def _label(folder: str) -> str | None:
     label = unquote(folder.rpartition("=")[2])
     return None if label == NULL_PARTITION else label
@@ -69,11 +75,14 @@ class Dataset:
             folders = [folder for folder in folders if _label(folder) in wanted]
         return self.scan(table, folders, StructType.fromJson(entry["schema"]))
 
+    def find(self, table: str) -> DataFrame | None:
+        """A table, or None if it has not been written yet."""
+        return self.read(table) if table in self._manifest["tables"] else None
+
     def scan(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
         """The rows in some folders of a table. Columns added since a folder was written are null."""
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, schema)
         base = f"{self.path}/{table}"
         reader = self.spark.read.schema(schema).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
@@ -137,6 +146,13 @@ class Update:
             entry["folders"] = [folder for folder in entry["folders"] if _label(folder) not in emptied]
         self._add(table, rows, layout)
 
+    def restate(self, table: str, rows: DataFrame, layout: Layout, since: date) -> None:
+        """In a table that is partitioned by a date, replace everything from ``since`` on with such ``rows``."""
+        is_restated = F.col(layout.partition.column) >= F.lit(since)
+        recent = [label for label in self._dataset.partitions(table) if label and label >= str(since)[: len(label)]]
+        earlier = self._dataset.read(table, recent).where(~is_restated)
+        self.replace_partitions(table, earlier.unionByName(rows.where(is_restated)), layout, recent)
+
     def merge(
         self,
         table: str,

@@ -47,6 +47,10 @@ class FileSystem:
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def delete_on_exit(self, path: str) -> None:
+        """Have Hadoop remove a folder when the Spark application ends."""
+        self._hadoop.deleteOnExit(self._path(path))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
@@ -68,9 +72,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
-    Unlike a cache, the copy survives the loss of executors, and Spark plans what follows from its real size.
+    Unlike a cache, the copy survives the loss of executors, and Spark plans what follows from its real size. The
+    copy lies in a new folder, which is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.parquet(folder)
+    FileSystem(spark, folder).delete_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)

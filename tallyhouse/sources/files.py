@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import or_else
-from tallyhouse.sinks.dataset import Dataset, Update
+from tallyhouse.sinks.dataset import Dataset, Update, no_rows
 from tallyhouse.sources.delimited import match_headers, split_records
 from tallyhouse.sources.feeds import CsvFeed
 
@@ -15,6 +15,7 @@ FILES_TABLE = "files"
 
 FILES_PER_LOAD = 10_000
 FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+ORIGIN = "file_name: string, modified_at: timestamp, line_no: struct<block: long, row: long>"
 GLOB_CHARACTERS = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
 
@@ -68,6 +69,12 @@ def land_files(spark: SparkSession, update: Update, paths: Sequence[str], feed:
     return update.append(RAW_TABLE, records.withColumn("loaded_at", F.current_timestamp()))
 
 
+def raw_records(dataset: Dataset, feed: CsvFeed) -> DataFrame:
+    """All records landed so far, which are none before the first file."""
+    fields = ", ".join(f"{field.target}: string" for field in feed.fields)
+    return dataset.find(RAW_TABLE) or no_rows(dataset.spark, f"struct<{ORIGIN}, {fields}, loaded_at: timestamp>")
+
+
 def refused_files(dataset: Dataset) -> DataFrame:
     """The files that were not loaded, with the columns they lack."""
     return dataset.read(FILES_TABLE).where(F.size("missing") > 0).drop("positions")

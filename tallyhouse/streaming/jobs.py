@@ -20,8 +20,15 @@ from tallyhouse.plans.replication.erp import SALES_LOG
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Update
 from tallyhouse.sinks.layout import ByHash, ByTime, Layout
-from tallyhouse.sources.files import FILE_LISTING, RAW_TABLE, land_files, unloaded_files
-from tallyhouse.streaming.updates import CATCH_UP, Pace, apply_stream, read_table_stream
+from tallyhouse.sources.files import FILE_LISTING, land_files, raw_records, unloaded_files
+from tallyhouse.streaming.updates import (
+    CATCH_UP,
+    Pace,
+    apply_stream,
+    arriving_files,
+    read_table_stream,
+    stored_or_empty,
+)
 
 
 def erp_cdc_stream_merge(
@@ -34,8 +41,9 @@ def erp_cdc_stream_merge(
     def merge(update: Update, changes: DataFrame) -> None:
         update.merge("items", changes, layout, partial(merge_keeping_tombstones, log=SALES_LOG))
 
-    apply_stream(read_table_stream(spark, log_folder, "sales_doc_log", pace), dataset, merge, pace)
-    items = dataset.read("items").where(~SALES_LOG.is_delete)
+    log = read_table_stream(spark, log_folder, "sales_doc_log", pace)
+    apply_stream(log, dataset, merge, pace)
+    items = stored_or_empty(dataset, "items", log).where(~SALES_LOG.is_delete)
     return items.select(*SALES_LOG.keys, "log_id", "vbtyp", "menge", "netpr", "recordstamp")
 
 
@@ -44,17 +52,16 @@ def feed_stream_ingest(
 ) -> DataFrame:
     """Append arriving e-mail export files to a raw table, each once, and return what every file contributed."""
     dataset = Context(spark, drop_folder, settings).dataset("feed_stream_ingest")
-    reader = spark.readStream.format("binaryFile").schema(FILE_LISTING)
-    arrivals = reader.options(pathGlobFilter=EMAIL_FILES.file_pattern, maxFilesPerTrigger=pace.files_per_batch)
+    arrivals = arriving_files(spark, pace).option("pathGlobFilter", EMAIL_FILES.file_pattern)
 
     def land(update: Update, files: DataFrame) -> None:
         if paths := next(unloaded_files(dataset, files, pace.files_per_batch), None):
             land_files(spark, update, paths, EMAIL_FILES)
 
-    apply_stream(arrivals.load(drop_folder).select("path"), dataset, land, pace)
+    apply_stream(arrivals.load(drop_folder, "binaryFile", FILE_LISTING).select("path"), dataset, land, pace)
     is_complete = F.concat(*(field.target for field in EMAIL_FILES.fields)).isNotNull()
     return (
-        dataset.read(RAW_TABLE)
+        raw_records(dataset, EMAIL_FILES)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("record_count"),
@@ -76,7 +83,7 @@ def stock_on_hand_stream(
 
     new_movements = unrestricted_movements(read_table_stream(spark, movement_folder, "stock_movements", pace))
     apply_stream(new_movements, dataset, add, pace)
-    return on_hand(dataset.read("balances"), settings.key_date)
+    return on_hand(stored_or_empty(dataset, "balances", new_movements), settings.key_date)
 
 
 def running_event_totals(events: DataFrame) -> DataFrame:
@@ -111,4 +118,4 @@ def web_daily_stream(
 
     totals = running_event_totals(read_table_stream(spark, event_folder, "web_events", pace))
     apply_stream(totals, dataset, upsert, pace, mode="update")
-    return dataset.read("days")
+    return stored_or_empty(dataset, "days", totals)

@@ -4,8 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.sinks.dataset import Dataset, Update
+from tallyhouse.sinks.dataset import Dataset, Update, no_rows
 from tallyhouse.sources.tables import SCHEMAS
 
 
@@ -26,10 +27,19 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def arriving_files(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    """A reader of new files. By default Spark would ignore those that are a week older than the newest it has seen."""
+    return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+
+
 def read_table_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, with the declared schema of a source table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True).parquet(folder)
+    return arriving_files(spark, pace).schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+
+
+def stored_or_empty(dataset: Dataset, table: str, like: DataFrame) -> DataFrame:
+    """A table that a stream maintains; before the first batch, no rows with the columns of ``like``."""
+    return dataset.find(table) or no_rows(dataset.spark, like.schema)
 
 
 def apply_stream(
