@@ -105,6 +105,15 @@ def segment_report(dataset: Dataset) -> DataFrame:
     )
 
 
+def audience_identities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Queue new leads, resolve the segments that are due against the table ``identity_directory``, and report."""
+    context = Context(spark, data_dir, settings)
+    dataset = context.dataset("audience_identities")
+    queue_inputs(dataset, identity_match_keys(spark, data_dir, settings))
+    resolve_segments(dataset, context.table("identity_directory"))
+    return segment_report(dataset)
+
+
 def _attempt(number: int, details: tuple[str, ...]) -> Column:
     """A rule's number and text, or null if a detail that it needs is missing."""
     attempt = F.struct(F.lit(number).alias("rule_no"), F.concat_ws(" ", *details).alias("text"))

@@ -104,12 +104,18 @@ def balance_sheet(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return context.publish("balance_sheet", labelled.select(*heading, *figures.drop(*heading).columns))
 
 
-def profit_and_loss(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store profit and loss per node, centre and period, in local and group currency. Income is negative."""
+def profit_and_loss(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, nodes: Sequence[str] = ()
+) -> DataFrame:
+    """Store profit and loss per node, centre and period, in local and group currency. Income is negative.
+
+    With ``nodes``, only these are returned.
+    """
     context = Context(spark, data_dir, settings)
     totals, tree = _statement_inputs(context, PROFIT_AND_LOSS_ACCOUNTS, CENTERS)
     statement = roll_up_accounts(totals, tree, context.lookups, CENTERS)
-    return context.publish("profit_and_loss", translate_at_closing_rate(statement, context.lookups, CENTERS))
+    report = context.publish("profit_and_loss", translate_at_closing_rate(statement, context.lookups, CENTERS))
+    return report.where(F.col("node").isin(*nodes)) if nodes else report
 
 
 def derive_profit(totals: DataFrame, tree: DataFrame) -> DataFrame:

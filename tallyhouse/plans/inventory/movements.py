@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import is_set
+from tallyhouse.functions.logic import decode, is_set
 from tallyhouse.functions.measures import total_quantity
 from tallyhouse.functions.money import AMOUNT, signed
 from tallyhouse.operators.series import Grain
@@ -25,6 +25,19 @@ TRANSFER_CLASSES = {
     "Restricted": ("341S", "342H"),
 }
 
+# The newer ERP generation states the class outright, as a stock status (bstaus_sg).
+STATUS_CLASSES = {
+    "A": UNRESTRICTED,
+    "B": "QualityInspection",
+    "C": BLOCKED_RETURNS,
+    "D": "Blocked",
+    "E": "Restricted",
+    "F": "StockTransfer",
+    "H": "InTransit",
+    "K": "CustomerConsignment",
+    "Q": "ProvidedToVendor",
+}
+
 # Movement types of issues to deliveries and to production orders, each with its reversal.
 DELIVERY_ISSUES = ("601", "602")
 PRODUCTION_ISSUES = ("261", "262")
@@ -47,6 +60,12 @@ def stock_class() -> Column:
     return rules.when(F.col("sobkz") == "K", "VendorManaged").otherwise(UNRESTRICTED)
 
 
+def stock_class_by_status() -> Column:
+    """The class of stock that a movement with a stock status changes."""
+    vendor_owned = (F.col("bstaus_sg") == "A") & (F.col("sobkz") == "K")
+    return F.when(vendor_owned, "VendorManaged").otherwise(decode("bstaus_sg", STATUS_CLASSES))
+
+
 def by_material_type(produced: Column, purchased: Column) -> Column:
     """One value for produced materials, another for purchased ones, and null for the rest."""
     return F.when(F.col("mtart").isin(*PRODUCED_TYPES), produced).when(F.col("mtart").isin(*PURCHASED_TYPES), purchased)
@@ -54,9 +73,8 @@ def by_material_type(produced: Column, purchased: Column) -> Column:
 
 def classified(movements: DataFrame) -> DataFrame:
     """Add the ``stock_class`` and the signed ``quantity`` and ``stored_amount``, which are negative for issues."""
-    return movements.withColumns(
-        {"stock_class": stock_class(), "quantity": signed("menge"), "stored_amount": signed("dmbtr")}
-    )
+    found = stock_class_by_status() if "bstaus_sg" in movements.columns else stock_class()
+    return movements.withColumns({"stock_class": found, "quantity": signed("menge"), "stored_amount": signed("dmbtr")})
 
 
 def count_once(movements: DataFrame, *columns: str) -> DataFrame:

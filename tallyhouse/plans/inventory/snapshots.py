@@ -33,6 +33,12 @@ GRAINS = (MONTH, WEEK)
 BY_PERIOD = Layout(ByValue("period_end"))
 
 
+def stock_movement_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What moved in and out of each stock series in the months in which it moved at all."""
+    context = Context(spark, data_dir, settings)
+    return movement_totals(classified(context.table("stock_movements")), MONTHLY_SERIES, MONTH, context.lookups)
+
+
 def weekly_snapshots(totals: DataFrame, through: date) -> DataFrame:
     """Weekly movement totals as running balances, with a row for every week from a series' first."""
     flows = list(BALANCES.values())

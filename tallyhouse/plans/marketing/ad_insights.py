@@ -44,6 +44,7 @@ ACTION_TYPES = {
     "page_likes": "like",
 }
 REACTIONS = {"likes": "like", "loves": "love"}
+OUTCOMES = {"engagement": "post_engagements", "view": "video_views", "link_click": "link_clicks"}
 
 # Platforms whose own reports show an undefined ratio as 0.
 ZERO_WHEN_UNDEFINED = ("video",)
@@ -105,7 +106,7 @@ def keyword_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def total_actions(ads: DataFrame) -> DataFrame:
-    """Each record's ``actions`` as typed structs, with totals by type and by reaction summed within the row."""
+    """Add the payload's ``actions`` as typed structs, and their totals by type and by reaction, summed within the row."""
 
     def typed(action: Column) -> Column:
         return F.struct(
@@ -123,7 +124,7 @@ def total_actions(ads: DataFrame) -> DataFrame:
         return or_else(sum_entries("actions", counted, "long"), 0)
 
     actions = or_empty(F.transform(parse_json_object("payload", ACTIONS_SCHEMA)["actions"], typed))
-    return ads.select("record_id", actions.alias("actions")).select(
+    return ads.withColumn("actions", actions).select(
         "*",
         *(amount_where(action_type=kind).alias(name) for name, kind in ACTION_TYPES.items()),
         amount_where(action_type="post_reaction", action_reaction=None).alias("post_reactions"),
@@ -134,7 +135,21 @@ def total_actions(ads: DataFrame) -> DataFrame:
 def ad_action_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What people did with each ad on each day: engagements, link clicks, shares, comments, views and reactions."""
     ads = daily_records(Context(spark, data_dir, settings).table("ad_api_records"), "ad")
-    return total_actions(latest(ads, DAILY_KEY, PULL_ORDER))
+    return total_actions(latest(ads, DAILY_KEY, PULL_ORDER).select("record_id", "payload")).drop("payload")
+
+
+def engagement_ratios(ads: DataFrame) -> DataFrame:
+    """Ads with their :func:`total_actions` per campaign, day and currency, with the rate and cost of each outcome."""
+    outcomes = (total(actions).alias(actions) for actions in OUTCOMES.values())
+    days = ads.groupBy("platform", "campaign_id", "report_date", "currency").agg(*ad_totals(), *outcomes)
+    rates = {f"{outcome}_rate": percent(actions, "impressions") for outcome, actions in OUTCOMES.items()}
+    costs = {f"cost_per_{outcome}": ratio("cost", actions) for outcome, actions in OUTCOMES.items()}
+    return _with_ratios(days, rates | costs)
+
+
+def campaign_engagement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How often each campaign's impressions led to an engagement, a video view or a link click, and at what cost."""
+    return engagement_ratios(total_actions(latest_ads(Context(spark, data_dir, settings).table("ad_api_records"))))
 
 
 def media_ratios(records: DataFrame) -> DataFrame:
@@ -155,11 +170,15 @@ def media_ratios(records: DataFrame) -> DataFrame:
         "cost_per_thousand": ratio(F.col("cost") * 1000, "impressions"),
         "frequency": ratio("impressions", "reach"),
     }
-    undefined = F.when(F.col("platform").isin(*ZERO_WHEN_UNDEFINED), 0.0)
     totals = lookup(latest_ads(records).groupBy(*grain).agg(*ad_totals()), reach, grain, "inner", match_nulls=True)
-    return totals.withColumns({name: F.coalesce(value, undefined) for name, value in ratios.items()})
+    return _with_ratios(totals, ratios)
 
 
 def adgroup_media_ratios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Click-through rate, cost per click, cost per thousand and frequency per ad group, day and country."""
     return media_ratios(Context(spark, data_dir, settings).table("ad_api_records"))
+
+
+def _with_ratios(totals: DataFrame, ratios: dict[str, Column]) -> DataFrame:
+    undefined = F.when(F.col("platform").isin(*ZERO_WHEN_UNDEFINED), 0.0)
+    return totals.withColumns({name: F.coalesce(value, undefined) for name, value in ratios.items()})

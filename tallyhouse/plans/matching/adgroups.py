@@ -63,6 +63,19 @@ def shortlist_embeddings(queries: DataFrame, categories: DataFrame, dimensions:
     return best.select("query_id", F.col("item_id").alias("category_id"), "match_rank", "score")
 
 
+def adgroup_embedding_matching(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, dimensions: int = 64, recall: float | None = None
+) -> DataFrame:
+    """Store the matches between the tables ``adgroup_embeddings`` and ``category_embeddings``.
+
+    With a ``recall``, they are shortlisted approximately instead.
+    """
+    context = Context(spark, data_dir, settings)
+    sides = (context.table("adgroup_embeddings"), context.table("category_embeddings"), dimensions)
+    matches = match_embeddings(*sides) if recall is None else shortlist_embeddings(*sides, recall)
+    return context.publish("adgroup_embedding_matching", matches)
+
+
 def rerank_matches(
     matches: DataFrame, queries: DataFrame, categories: DataFrame, score_pair: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -1,12 +1,3 @@
--- uses: latest_pulls, matcher_entries
+-- uses: campaign_texts, matcher_entries
 -- The campaigns that go into requests, however they are packed.
-WITH names AS (
-    SELECT DISTINCT platform, campaign_id, unnest([1, 2, 3]) AS part,
-        unnest([campaign_name, body ->> '$.ad_group.name', body ->> '$.ad.name']) AS name
-    FROM latest_pulls
-    ANTI JOIN matcher_entries ON campaign_ref = platform || '::' || campaign_id
-    WHERE report = 'ad' AND campaign_id IS NOT NULL
-)
-SELECT platform, campaign_id, coalesce(string_agg(nullif(name, ''), ' ' ORDER BY part, name), '') AS campaign_text
-FROM names
-GROUP BY ALL
+FROM campaign_texts ANTI JOIN matcher_entries ON campaign_ref = platform || '::' || campaign_id

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.lists import first_per_key, sum_entries
 from tallyhouse.functions.logic import is_set, or_else
 from tallyhouse.functions.measures import ratio
-from tallyhouse.functions.money import AMOUNT, QUANTITY, signed, true_amount
+from tallyhouse.functions.money import AMOUNT, QUANTITY, converted, in_currency, signed, true_amount
+from tallyhouse.operators.calendars import FISCAL_PERIOD
 from tallyhouse.operators.joins import lookup, union_all, without_nulls
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.dimensions.partners import with_partner
@@ -41,6 +42,32 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
     return invoice_lines(lines).groupBy(*PURCHASE_ITEM).agg(*(value.alias(name) for name, value in totals.items()))
 
 
+def present_purchases(items: DataFrame, partners: DataFrame, lookups: Lookups) -> DataFrame:
+    """Purchase items in true amounts, with vendor, fiscal period and value in the group currency."""
+    currency, value = lookups.settings.group_currency, F.col("menge") * true_amount("netpr")
+    valued = lookups.with_rate(lookups.with_decimal_factor(items, "waers"), "waers", "bedat", currency)
+    return with_partner(lookups.with_fiscal_period(valued, "bedat"), partners, "lifnr", vendor_name="name1").select(
+        *PURCHASE_ITEM,
+        "bukrs",
+        "bedat",
+        *FISCAL_PERIOD,
+        "lifnr",
+        "vendor_name",
+        "matnr",
+        "menge",
+        "waers",
+        true_amount("netpr").cast(AMOUNT).alias("net_price"),
+        value.cast(AMOUNT).alias("net_value"),
+        converted(value).alias(in_currency("value", currency)),
+    )
+
+
+def purchase_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every purchase order item, ready for spend analysis by vendor, material and fiscal period."""
+    context = Context(spark, data_dir, settings)
+    return present_purchases(context.table("purchase_items"), context.table("business_partners"), context.lookups)
+
+
 def list_history(items: DataFrame, movements: DataFrame, lines: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per goods receipt and invoice line of a known purchase item, signed and in true amounts."""
     receipts = goods_receipts(movements, "bukrs", "budat", "shkzg", "menge", "dmbtr", "waers")

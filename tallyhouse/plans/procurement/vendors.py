@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import first_per_key
@@ -13,6 +13,7 @@ from tallyhouse.functions.parsing import parse_compact_date
 from tallyhouse.operators.intervals import holds_on, valid_until_next
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.context import Context
+from tallyhouse.plans.dimensions.partners import with_partner
 from tallyhouse.plans.finance.journal import booked_lines
 from tallyhouse.plans.inventory.valuation import valuation_price, with_valuation
 from tallyhouse.plans.lookups import Lookups
@@ -81,7 +82,6 @@ def score_vendors(judged: DataFrame, materials: DataFrame, lookups: Lookups) ->
     """
     priced = lookups.with_decimal_factor(with_valuation(judged, materials, "bedat"), "waers")
     variance = true_amount(F.abs(valuation_price() - F.col("netpr"))) * F.col("menge")
-    exact_mean = F.try_divide(F.sum("cycle_days").cast("decimal(20,0)"), F.count("cycle_days"))
     return (
         priced.withColumn("variance", variance)
         .groupBy("lifnr", "bukrs", "waers")
@@ -93,7 +93,7 @@ def score_vendors(judged: DataFrame, materials: DataFrame, lookups: Lookups) ->
             F.count_if("invoice_accurate").alias("accurate_count"),
             F.count_if("past_due").alias("past_due_count"),
             F.count_if(F.col("rejected") > 0).alias("rejected_count"),
-            exact_mean.cast("decimal(10,1)").alias("lead_days"),
+            _lead_days(),
             total_amount("invoiced_value").alias("spend"),
             total_amount("variance").alias("price_variance"),
         )
@@ -106,6 +106,13 @@ def vendor_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DE
     return score_vendors(_judged_items(context), context.table("material_master"), context.lookups)
 
 
+def vendor_lead_time(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each vendor's mean days from order to complete delivery across all companies, for planning purchases."""
+    context = Context(spark, data_dir, settings)
+    vendors = _judged_items(context).groupBy("lifnr").agg(F.count("cycle_days").alias("delivered_items"), _lead_days())
+    return with_partner(vendors, context.table("business_partners"), "lifnr", vendor_name="name1", country="land1")
+
+
 def score_intervals(partners: DataFrame, key_date: date) -> DataFrame:
     """Each sustainability score with the days on which it holds: until the next one, or through ``key_date``."""
     scores = partners.select(F.col("partner_id").alias("lifnr"), F.inline(first_per_key("esg_scores", "load_date")))
@@ -145,6 +152,12 @@ def sustainable_sourcing(spark: SparkSession, data_dir: str, settings: Settings
     return sourcing_by_day(_judged_items(context), scores)
 
 
+def _lead_days() -> Column:
+    """Aggregate the mean cycle time to one place, in decimal so that a half always rounds away from zero."""
+    mean = F.try_divide(F.sum("cycle_days").cast("decimal(20,0)"), F.count("cycle_days"))
+    return mean.cast("decimal(10,1)").alias("lead_days")
+
+
 def _judged_items(context: Context) -> DataFrame:
     items, movements = context.table("purchase_items"), context.table("stock_movements")
     return judge_purchases(items, movements, booked_lines(context), context.settings.key_date)

@@ -1,10 +1,12 @@
 """Deliveries and invoices, the chain that links them to orders, and billed revenue."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import met_deadline, week_start
-from tallyhouse.functions.measures import total_cents
+from tallyhouse.functions.measures import total_cents, total_quantity
 from tallyhouse.functions.money import AMOUNT, QUANTITY, converted_to_cents, in_currency, true_amount
 from tallyhouse.operators.calendars import FISCAL_PERIOD
 from tallyhouse.operators.joins import lookup
@@ -23,6 +25,7 @@ from tallyhouse.plans.sales.items import (
     SALE,
     current_items,
     is_kind,
+    processing_status,
     with_value,
 )
 from tallyhouse.plans.sales.orders import condition_total, is_active
@@ -58,6 +61,22 @@ def delivery_performance(spark: SparkSession, data_dir: str, settings: Settings
     return judge_deliveries(current_items(context), context.lookups)
 
 
+def delivery_workload(deliveries: DataFrame, key_date: date) -> DataFrame:
+    """Delivery items per sales organisation, direction and processing status."""
+    is_overdue = F.col("podat").isNull() & (F.col("lfdat") < F.lit(key_date))
+    return deliveries.groupBy("vkorg", is_kind(RETURN_DELIVERY).alias("is_return"), processing_status()).agg(
+        F.count("*").alias("item_count"),
+        total_quantity("menge").alias("quantity"),
+        F.count("podat").alias("proven_count"),
+        F.count_if(is_overdue).alias("overdue_count"),
+    )
+
+
+def delivery_status_by_sales_org(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How far each sales organisation has got with its deliveries, and how many still lack a proof that is due."""
+    return delivery_workload(current_items(Context(spark, data_dir, settings), *DELIVERIES), settings.key_date)
+
+
 def describe_billing(invoices: DataFrame, lookups: Lookups) -> DataFrame:
     """Invoice items with value, tax and rebate, and the number of items billed in their year, month and week.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import holds
+from tallyhouse.functions.logic import decode, holds
 from tallyhouse.functions.measures import total_quantity
 from tallyhouse.functions.money import true_amount
 from tallyhouse.operators.changes import current_state
@@ -21,12 +21,20 @@ ORDERS = (SALE, RETURN)
 DELIVERIES = (DELIVERY, RETURN_DELIVERY)
 INVOICES = (INVOICE, CREDIT_MEMO)
 
+# What an item's overall processing status (gbsta) means.
+PROCESSING_STATUS = {"A": "Not yet Processed", "B": "Partially Processed", "C": "Completely Processed"}
+
 
 def is_kind(*categories: str) -> Column:
     """Whether an item belongs to a document of one of the categories."""
     return F.col("vbtyp").isin(*categories)
 
 
+def processing_status() -> Column:
+    """An item's processing status in words."""
+    return decode("gbsta", PROCESSING_STATUS, "Not relevant").alias("processing")
+
+
 def current_items(context: Context, *categories: str) -> DataFrame:
     """The items as they stand after all changes; with ``categories``, only those of such documents."""
     items = current_state(context.table("sales_doc_log"), SALES_LOG)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import sum_entries
-from tallyhouse.functions.logic import decode, holds, is_set
+from tallyhouse.functions.logic import holds, is_set, or_else
 from tallyhouse.functions.measures import percent, total_quantity
 from tallyhouse.functions.money import AMOUNT, QUANTITY, converted, in_currency, true_amount
 from tallyhouse.operators.changes import ChangeLog, current_state
@@ -26,12 +26,11 @@ from tallyhouse.plans.sales.items import (
     is_closed,
     is_kind,
     order_progress,
+    processing_status,
     with_value,
 )
 from tallyhouse.settings import DEFAULTS, Settings
 
-# What the overall processing status (gbsta) means.
-PROCESSING_STATUS = {"A": "Not yet Processed", "B": "Partially Processed", "C": "Completely Processed"}
 # The partner function (parvw) behind each role.
 PARTNER_ROLES = {"sold_to": "AG", "ship_to": "WE", "bill_to": "RE", "payer": "RG"}
 HEADER_ITEM = "000000"
@@ -54,7 +53,7 @@ def describe_orders(items: DataFrame, partners: DataFrame, lookups: Lookups) ->
         "billed",
         F.when(undelivered < 0, 0).otherwise(undelivered).cast(QUANTITY).alias("open_quantity"),
         F.when(is_set("abgru"), "Canceled").when(is_closed(), "Closed").otherwise("Open").alias("order_status"),
-        decode("gbsta", PROCESSING_STATUS, "Not relevant").alias("processing"),
+        processing_status(),
     )
 
 
@@ -154,23 +153,53 @@ def is_active(condition: Column, condition_class: str) -> Column:
     return ~is_set(condition["kinak"]) & (condition["koaid"] == condition_class)
 
 
-def price_components(orders: DataFrame, lookups: Lookups) -> DataFrame:
-    """Order items that have pricing conditions, with these summed into four figures within the row."""
+def price_components() -> list[Column]:
+    """An item's pricing conditions summed into four figures within the row. A condition may count in several."""
     components = {
         "list_price": lambda entry: is_active(entry, "B") & (entry["krech"] == "C"),
         "adjusted_price": lambda entry: (entry["koaid"] == "B") & (entry["krech"] == "C") & (entry["kschl"] == "PB00"),
         "discount": lambda entry: is_active(entry, "A"),
         "intercompany_price": lambda entry: is_active(entry, "B") & (entry["kfkiv"] == "X"),
     }
-    priced = lookups.with_decimal_factor(orders.where(F.size("conditions") > 0), "waerk")
-    figures = (condition_total(applies).alias(name) for name, applies in components.items())
-    return priced.select(*ITEM_KEY, "waerk", *figures)
+    return [condition_total(applies).alias(name) for name, applies in components.items()]
 
 
 def order_pricing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each order item's list price, manually adjusted price, discount and intercompany price."""
     context = Context(spark, data_dir, settings)
-    return price_components(current_items(context, *ORDERS), context.lookups)
+    priced = current_items(context, *ORDERS).where(F.size("conditions") > 0)
+    return context.lookups.with_decimal_factor(priced, "waerk").select(*ITEM_KEY, "waerk", *price_components())
+
+
+def widen_order_lines(orders: DataFrame, lookups: Lookups) -> DataFrame:
+    """Order items in true amounts, with their price components and their partners, which default to the header's."""
+
+    def holder(code: str, item: Column) -> Column:
+        entries = F.filter("partners", lambda entry: entry["parvw"] == code)
+        return F.array_max(F.filter(entries, lambda entry: or_else(entry["posnr"], HEADER_ITEM) == item)["kunnr"])
+
+    return with_value(orders, lookups).select(
+        *ITEM_KEY,
+        "vbtyp",
+        "vkorg",
+        "matnr",
+        "erdat",
+        "menge",
+        "waerk",
+        true_amount("netpr").cast(AMOUNT).alias("net_price"),
+        F.col("value").cast(AMOUNT).alias("net_value"),
+        *price_components(),
+        *(
+            F.coalesce(holder(code, F.col("posnr")), holder(code, F.lit(HEADER_ITEM))).alias(role)
+            for role, code in PARTNER_ROLES.items()
+        ),
+    )
+
+
+def sales_order_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The wide order line table for self-service analysis: value, pricing and partners on one row."""
+    context = Context(spark, data_dir, settings)
+    return widen_order_lines(current_items(context, *ORDERS), context.lookups)
 
 
 def pivot_partners(orders: DataFrame, partners: DataFrame) -> DataFrame:
@@ -180,7 +209,7 @@ def pivot_partners(orders: DataFrame, partners: DataFrame) -> DataFrame:
         F.max(F.when((F.col("parvw") == code) & F.col("kunnr").isNotNull(), F.struct("kunnr", "name"))).alias(role)
         for role, code in PARTNER_ROLES.items()
     )
-    pivoted = entries.groupBy("vbeln", F.coalesce("posnr", F.lit(HEADER_ITEM)).alias("posnr")).agg(*holders)
+    pivoted = entries.groupBy("vbeln", or_else("posnr", HEADER_ITEM).alias("posnr")).agg(*holders)
     return pivoted.select(
         *ITEM_KEY,
         *(F.col(f"{role}.kunnr").alias(role) for role in PARTNER_ROLES),

@@ -7,7 +7,13 @@ import pytest
 from tallyhouse.functions import masking
 from tallyhouse.operators.access import ColumnPolicy, RowPolicy
 from tallyhouse.plans.crm.activities import activity_effectiveness, sales_activities
-from tallyhouse.plans.crm.identity import derive_match_keys, queue_inputs, resolve_segments, segment_report
+from tallyhouse.plans.crm.identity import (
+    audience_identities,
+    derive_match_keys,
+    queue_inputs,
+    resolve_segments,
+    segment_report,
+)
 from tallyhouse.plans.crm.leads import lead_funnel, masked_lead_export
 from tallyhouse.plans.crm.opportunities import opportunity_overview
 from tests.builders import factor, frame, quote, values
@@ -86,3 +92,11 @@ def test_segments_resolve_together_with_their_marks(spark, stored, failing_write
     queue_inputs(dataset, inputs("large", 100).unionByName(inputs("small", 100)))
     resolve_segments(dataset, frame("match_key string, identity string", ("3", "z")))
     assert values(segment_report(dataset)) == [("large", 100, 100, 2), ("small", 100, 100, 1)]
+
+
+def test_leads_are_resolved_against_the_directory_table(spark, sources, settings):
+    data = sources(crm_records=[{"industry": "Media", "phone": str(number)} for number in range(100)])
+    known = (hashlib.sha1(b"7").hexdigest(), "someone")
+    frame("match_key string, identity string", known).write.parquet(f"{data}/identity_directory.parquet")
+    for _ in range(2):
+        assert values(audience_identities(spark, data, settings)) == [("Media", 100, 100, 1)]

@@ -81,6 +81,13 @@ def test_stock_type_outranks_transfer_which_outranks_owner(spark):
     assert all(row.expected == row.found for row in movements.withColumn("found", stock_class()).collect())
 
 
+def test_a_stock_status_decides_where_the_source_has_one(spark):
+    schema = "bstaus_sg string, sobkz string, shkzg string, menge int, dmbtr int"
+    movements = frame(schema, *((status, owner, "S", n, 0) for n, (status, owner) in enumerate(["AK", "A ", "DK"])))
+    found = values(classified(movements), "quantity", "stock_class")
+    assert found == [(0, "VendorManaged"), (1, "Unrestricted"), (2, "Blocked")]
+
+
 def test_quiet_weeks_repeat_the_balance(spark, sources):
     moved = [("2025-06-14", "S"), ("2025-06-29", "H"), ("2025-07-05", "H"), ("2025-07-06", "S")]
     data = sources(stock_movements=[{"budat": day, "shkzg": side, "menge": 2} for day, side in moved])

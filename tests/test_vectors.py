@@ -7,7 +7,12 @@ import pytest
 
 from tallyhouse.operators.ranking import rerank
 from tallyhouse.operators.vectors import approximate_top_matches, top_matches
-from tallyhouse.plans.matching.adgroups import match_embeddings, rerank_matches, shortlist_embeddings
+from tallyhouse.plans.matching.adgroups import (
+    adgroup_embedding_matching,
+    match_embeddings,
+    rerank_matches,
+    shortlist_embeddings,
+)
 from tests.builders import frame, values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -57,6 +62,12 @@ def test_unusable_vectors_and_hopeless_queries_have_no_matches():
     assert shortlist_embeddings(queries, table([]), 2).collect() == []
 
 
+def test_the_job_reads_both_embedding_tables(spark, tmp_path):
+    table([[0, 1]]).write.parquet(f"{tmp_path}/adgroup_embeddings.parquet")
+    table([[1, 0], [0, 2]]).write.parquet(f"{tmp_path}/category_embeddings.parquet")
+    assert values(adgroup_embedding_matching(spark, str(tmp_path), dimensions=2)) == [(0, 1, 1, 2, 1)]
+
+
 def test_reranking_shifts_negative_scores():
     candidates = frame(
         "query string, item int, weight double, pair_score double",
