@@ -1,4 +1,4 @@
-"""Conditions that are never null, and small translation tables."""
+"""Conditions that are never null, small translation tables, and repeating rows."""
 
 from collections.abc import Iterable, Mapping
 
@@ -43,3 +43,9 @@ def decode(code: ColumnOrName, meanings: Mapping[str, object], default: object =
 def each_of(values: Iterable[object]) -> Column:
     """Repeat a row once for each constant, such as each reporting language."""
     return F.explode(F.lit(list(values)))
+
+
+def each_tagged(values: Mapping[str, ColumnOrName], tag: str, name: str) -> Column:
+    """Repeat a row once for each entry, with the entry's key in the column ``tag`` and its value in ``name``."""
+    entries = (F.struct(F.lit(key).alias(tag), as_column(value).alias(name)) for key, value in values.items())
+    return F.inline(F.array(*entries))

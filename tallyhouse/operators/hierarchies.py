@@ -21,6 +21,7 @@ def with_paths(nodes: DataFrame, scope: str) -> DataFrame:
     missing parent or runs into itself, which removes orphans, cycles and everything below them.
     """
     known = nodes.withColumns({"path": F.array("node"), "_above": F.col("parent")})
+    longer_path = F.concat(or_empty("_upper"), "path").alias("path")
     while True:
         upper = known.select(
             scope, F.col("node").alias("_above"), F.col("path").alias("_upper"), F.col("_above").alias("_next")
@@ -29,7 +30,7 @@ def with_paths(nodes: DataFrame, scope: str) -> DataFrame:
             known = (
                 known.join(upper, [scope, "_above"], "left")
                 .where(F.col("_above").isNull() | ~F.arrays_overlap("_upper", "path"))
-                .select(*nodes.columns, F.concat(or_empty("_upper"), "path").alias("path"), F.col("_next").alias("_above"))
+                .select(*nodes.columns, longer_path, F.col("_next").alias("_above"))
             )
         unfinished = Observation()
         known = materialize(known.observe(unfinished, F.count("_above").alias("nodes")))
@@ -110,7 +111,8 @@ def with_prefix_lineage(nodes: DataFrame, scope: str, level: str) -> DataFrame:
         return F.when(is_next & (entry[level] >= 1), F.array_prepend(found, entry)).otherwise(found)
 
     lineage = F.aggregate("_longest_first", F.slice(F.array(F.get("_longest_first", 0)), 1, 0), climb)
-    complete = candidates.withColumn("lineage", lineage).where((F.size("lineage") == F.col(level)) & (F.col(level) >= 1))
+    reaches_top = (F.size("lineage") == F.col(level)) & (F.col(level) >= 1)
+    complete = candidates.withColumn("lineage", lineage).where(reaches_top)
     itself = F.try_element_at("lineage", F.lit(-1))
     return complete.select(scope, "node", *(itself[name].alias(name) for name in attributes), "lineage")
 

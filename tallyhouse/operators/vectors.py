@@ -67,7 +67,7 @@ def approximate_top_matches(
     sizes = np.zeros(len(centroids), np.int64)
     for cell, size in indexed.groupBy("cell").count().collect():
         sizes[cell] = size
-    probes = _probes_needed(queries, indexed, centroids, sizes, k, recall, tile_rows)
+    probes = _probes_needed(_cells_of_exact_matches(queries, indexed, k, tile_rows), centroids, sizes, recall)
 
     # Cells are laid end to end and cut into tiles, so small cells share a tile and a huge one has many.
     starts = np.cumsum(sizes) - sizes
@@ -118,20 +118,22 @@ def _with_cell(items: DataFrame, centroids: np.ndarray) -> DataFrame:
     return items.mapInArrow(assign, f"{items.schema.toDDL()}, cell int")
 
 
-def _probes_needed(
-    queries: DataFrame, indexed: DataFrame, centroids: np.ndarray, sizes: np.ndarray, k: int, recall: float, tile_rows: int
-) -> int:
-    """How many cells, best first, hold the share ``recall`` of a query sample's exact matches."""
+def _cells_of_exact_matches(queries: DataFrame, indexed: DataFrame, k: int, tile_rows: int) -> pa.Table:
+    """For each exact match of a sample of queries, the query's ``vector`` and the item's ``cell``."""
     sample = materialize(_sample(queries, CALIBRATION_QUERIES))
-    truth = (
+    return (
         top_matches(sample, indexed, k, tile_rows)
         .join(sample.withColumnRenamed("id", "query_id"), "query_id")
         .join(indexed.select(F.col("id").alias("item_id"), "cell"), "item_id")
         .select("vector", "cell")
         .toArrow()
     )
-    promise = matrix(truth) @ centroids.T
-    of_match = promise[np.arange(len(truth)), truth["cell"].to_numpy()]
+
+
+def _probes_needed(matches: pa.Table, centroids: np.ndarray, sizes: np.ndarray, recall: float) -> int:
+    """How many occupied cells, best first, a query has to visit for the share ``recall`` of these matches."""
+    promise = matrix(matches) @ centroids.T
+    of_match = promise[np.arange(len(matches)), matches["cell"].to_numpy()]
     places = (promise[:, sizes > 0] >= of_match[:, None]).sum(axis=1)
     return int(np.quantile(places, recall, method="higher"))
 

@@ -48,11 +48,14 @@ def follow_leads(extracts: DataFrame, lookups: Lookups) -> DataFrame:
     leads = with_owner_name(answered_leads(extracts), extracts)
     leads = with_related(leads, extracts, "converted_opportunity_id", "Opportunity", **opportunity)
     valued_on = or_else("closes_on", settings.key_date)
-    return (
-        lookups.with_rate(leads, F.lit(settings.corporate_currency), valued_on, settings.group_currency)
-        .select(F.col("id").alias("lead_id"), "status", "owner_name", "first_response", "opportunity_id", amount, "rate")
-        .withColumn(in_currency("amount", settings.group_currency), converted(amount))
-        .drop("rate")
+    return lookups.with_rate(leads, F.lit(settings.corporate_currency), valued_on, settings.group_currency).select(
+        F.col("id").alias("lead_id"),
+        "status",
+        "owner_name",
+        "first_response",
+        "opportunity_id",
+        amount,
+        converted(amount).alias(in_currency("amount", settings.group_currency)),
     )
 
 
@@ -101,4 +104,5 @@ def masked_lead_export(
         "email",
         utc_date("created_at").alias("created_year"),
     )
-    return context.dataset(f"masked_lead_export/{reader}").publish("leads", mask_columns(leads, column_policies, reader))
+    export = context.dataset(f"masked_lead_export/{reader}")
+    return export.publish("leads", mask_columns(leads, column_policies, reader))

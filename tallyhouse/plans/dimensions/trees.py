@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import each_tagged
 from tallyhouse.operators.hierarchies import (
     member_bridge,
     with_descendant_counts,
@@ -32,8 +33,7 @@ def current_trees(context: Context, *kinds: str) -> DataFrame:
 
 def posted_members(*kinds: str) -> Column:
     """Repeat a journal row per kind of hierarchy, as ``hier_type`` and the ``member`` code it is posted to."""
-    members = (F.struct(F.lit(kind).alias("hier_type"), F.col(MEMBER_COLUMNS[kind]).alias("member")) for kind in kinds)
-    return F.inline(F.array(*members))
+    return each_tagged({kind: MEMBER_COLUMNS[kind] for kind in kinds}, "hier_type", "member")
 
 
 def hierarchy_flatten(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

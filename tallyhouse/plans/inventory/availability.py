@@ -54,7 +54,11 @@ def add_to_balances(balances: DataFrame | None, movements: DataFrame, key_date:
     rows = movements if balances is None else balances.unionByName(movements)
     return (
         rows.groupBy("matnr", "werks", F.when(_is_recent(key_date), F.col("budat")).alias("recent_day"))
-        .agg(F.max("budat").alias("budat"), total_quantity("quantity").alias("quantity"), total("movements").alias("movements"))
+        .agg(
+            F.max("budat").alias("budat"),
+            total_quantity("quantity").alias("quantity"),
+            total("movements").alias("movements"),
+        )
         .drop("recent_day")
     )
 

@@ -4,7 +4,8 @@ SELECT matnr, werks, lgort, charg, waers, stock_class, month_end, sum(quantity)
     sum(if(own_month = month_end AND bwart IN ('601', '602'), -quantity, 0)) AS issued,
     sum(if(
         own_month = month_end AND (
-            mtart IN ('FERT', 'HALB') AND bwart IN ('601', '602') OR mtart IN ('ROH', 'HIBE') AND bwart IN ('261', '262')
+            mtart IN ('FERT', 'HALB') AND bwart IN ('601', '602') OR mtart IN ('ROH', 'HIBE') AND bwart
+                IN ('261', '262')
         ), -quantity, 0
     )) AS consumed
 FROM movements

@@ -91,7 +91,8 @@ def value_weekly_stock(movements: DataFrame, materials: DataFrame, lookups: Look
     """
     series, key_date = [*VALUED_AT, "charg", "waers"], lookups.settings.key_date
     owned = classified(movements).where(F.col("stock_class") != BLOCKED_RETURNS)
-    balances = with_balances(quantity_totals(owned, series, WEEK), series, WEEK, key_date, {"quantity": "moved_quantity"})
+    totals = quantity_totals(owned, series, WEEK)
+    balances = with_balances(totals, series, WEEK, key_date, {"quantity": "moved_quantity"})
     expired = expired_batches(materials, key_date).withColumn("is_obsolete", F.lit(True))
     marked = lookups.with_decimal_factor(lookup(balances, expired, ["matnr", "charg"]), "waers")
     price = true_amount(valuation_price())

@@ -68,7 +68,9 @@ def assign_segments(model: PipelineModel, features: DataFrame) -> DataFrame:
     return model.transform(_model_input(features)).select(*features.columns, "cluster_id")
 
 
-def customer_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, clusters: int = 3) -> DataFrame:
+def customer_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, clusters: int = 3
+) -> DataFrame:
     """Segment the customers who have ordered, and store the model for scoring new ones."""
     context = Context(spark, data_dir, settings)
     orders = with_value(current_items(context, *ORDERS), context.lookups)

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import first_per_key, or_empty, sorted_structs, sum_entries
-from tallyhouse.functions.logic import or_else
-from tallyhouse.functions.measures import percent, ratio, total, total_amount
+from tallyhouse.functions.logic import each_tagged, or_else
+from tallyhouse.functions.measures import percent, ratio, total
 from tallyhouse.functions.parsing import parse_json_object
 from tallyhouse.operators.changes import latest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.marketing.ad_records import (
+    AD_FIGURES,
     COST_MICROS,
     COUNTS,
     DAILY_KEY,
@@ -33,7 +34,7 @@ from tallyhouse.sources.mapping import Field
 ENTITY_IDS = {"campaign": "campaign_id", "adgroup": "adgroup_id", "ad": "object_id"}
 BREAKDOWNS = ("country", "placement")
 
-ACTIONS_SCHEMA = "actions array<struct<action_type: string, action_reaction: string, value: string, `7d_click`: string>>"
+ACTION = "struct<action_type: string, action_reaction: string, value: string, `7d_click`: string>"
 # Report columns, and the action type or the reaction that each totals.
 ACTION_TYPES = {
     "post_engagements": "post_engagement",
@@ -52,26 +53,18 @@ ZERO_WHEN_UNDEFINED = ("video",)
 
 def nest_breakdowns(ads: DataFrame) -> DataFrame:
     """One row per campaign, ad group or ad and day, with a list of totals for each of the :data:`BREAKDOWNS`."""
-    entities = (F.struct(F.lit(grain).alias("grain"), F.col(key).alias("entity_id")) for grain, key in ENTITY_IDS.items())
-    labels = (F.struct(F.lit(name).alias("breakdown"), or_else(name, UNKNOWN).alias("label")) for name in BREAKDOWNS)
-    day = ["grain", "platform", "entity_id", "report_date"]
+    day, breakdown = ["grain", "platform", "entity_id", "report_date"], F.col("breakdown")
     slices = (
-        ads.select("*", F.inline(F.array(*entities)))
+        ads.select("*", each_tagged(ENTITY_IDS, "grain", "entity_id"))
         .where(F.col("entity_id").isNotNull())
-        .select("*", F.inline(F.array(*labels)))
+        .select("*", each_tagged({name: or_else(name, UNKNOWN) for name in BREAKDOWNS}, "breakdown", "label"))
         .groupBy(*day, "breakdown", "label")
         .agg(*ad_totals())
     )
-    once = F.col("breakdown") == BREAKDOWNS[0]
-    return slices.groupBy(*day).agg(
-        total("impressions", once).alias("impressions"),
-        total("clicks", once).alias("clicks"),
-        total_amount("cost", once).alias("cost"),
-        *(
-            sorted_structs("label", "impressions", "clicks", "cost", where=F.col("breakdown") == name).alias(f"by_{name}")
-            for name in BREAKDOWNS
-        ),
+    lists = (
+        sorted_structs("label", *AD_FIGURES, where=breakdown == name).alias(f"by_{name}") for name in BREAKDOWNS
     )
+    return slices.groupBy(*day).agg(*ad_totals(where=breakdown == BREAKDOWNS[0]), *lists)
 
 
 def ad_insights_daily_nested(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -106,7 +99,7 @@ def keyword_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def total_actions(ads: DataFrame) -> DataFrame:
-    """Add the payload's ``actions`` as typed structs, and their totals by type and by reaction, summed within the row."""
+    """Add the payload's ``actions`` as typed structs, and their totals by type and by reaction."""
 
     def typed(action: Column) -> Column:
         return F.struct(
@@ -123,7 +116,7 @@ def total_actions(ads: DataFrame) -> DataFrame:
 
         return or_else(sum_entries("actions", counted, "long"), 0)
 
-    actions = or_empty(F.transform(parse_json_object("payload", ACTIONS_SCHEMA)["actions"], typed))
+    actions = or_empty(F.transform(parse_json_object("payload", f"actions array<{ACTION}>")["actions"], typed))
     return ads.withColumn("actions", actions).select(
         "*",
         *(amount_where(action_type=kind).alias(name) for name, kind in ACTION_TYPES.items()),

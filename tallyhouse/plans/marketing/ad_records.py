@@ -24,6 +24,9 @@ DAILY_KEY = (*OBJECT, "report_date", "country", "placement")
 PULL_ORDER = ("recordstamp", "record_id")
 UNKNOWN = "UNKNOWN"
 
+# The figures of advertising that may be added up.
+AD_FIGURES = ("impressions", "clicks", "cost")
+
 COUNTS = (Field("metrics.impressions", "impressions", "long"), Field("metrics.clicks", "clicks", "long"))
 COST_MICROS = Field("metrics.cost_micros", "cost_micros", "long")
 AD_FIELDS = (
@@ -80,9 +83,10 @@ def latest_ads(records: DataFrame) -> DataFrame:
     return with_cost(latest_daily(records, "ad", AD_FIELDS))
 
 
-def ad_totals() -> list[Column]:
-    """Aggregate the three additive figures of advertising: impressions, clicks and cost."""
-    return [total("impressions").alias("impressions"), total("clicks").alias("clicks"), total_amount("cost").alias("cost")]
+def ad_totals(where: Column | None = None) -> list[Column]:
+    """Aggregate the :data:`AD_FIGURES`."""
+    counts = [total(name, where).alias(name) for name in ("impressions", "clicks")]
+    return [*counts, total_amount("cost", where).alias("cost")]
 
 
 def load_ad_records(dataset: Dataset, records: DataFrame, strict: bool) -> None:

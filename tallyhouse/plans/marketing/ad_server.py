@@ -120,4 +120,5 @@ def click_attribution(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def _total_cost(billionths: Column) -> Column:
     """Aggregate costs that are logged in billionths. The sum is decimal, as a 64-bit one could overflow."""
-    return (total(billionths.cast("decimal(28,0)")).cast("decimal(28,0)") * F.lit(Decimal("1e-9"))).cast("decimal(28,9)")
+    summed = total(billionths.cast("decimal(28,0)")).cast("decimal(28,0)")
+    return (summed * F.lit(Decimal("1e-9"))).cast("decimal(28,9)")

@@ -33,7 +33,11 @@ EMAIL_FILES = CsvFeed(
 )
 JOB_FILES = CsvFeed(
     name="email_job",
-    fields=(Field("JobID", "job_id", "long"), Field("EmailName", "email_name"), Field("SchedTime", "sched_time", "timestamp")),
+    fields=(
+        Field("JobID", "job_id", "long"),
+        Field("EmailName", "email_name"),
+        Field("SchedTime", "sched_time", "timestamp"),
+    ),
     zone=EXPORT_ZONE,
 )
 

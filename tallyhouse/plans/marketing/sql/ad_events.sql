@@ -1,5 +1,6 @@
 -- uses: csv_records
-SELECT try_cast(regexp_extract(file_name, 'account(\d+)', 1) AS BIGINT) AS account_id, field['Event Type'] AS event_type,
+SELECT try_cast(regexp_extract(file_name, 'account(\d+)', 1) AS BIGINT) AS account_id,
+    field['Event Type'] AS event_type,
     try_cast(field['Campaign ID'] AS BIGINT) AS campaign_id, try_cast(field['Ad ID'] AS BIGINT) AS ad_id,
     field['Impression ID'] AS impression_id, make_timestamp(try_cast(field['Event Time'] AS BIGINT)) AS event_time,
     field['Event Sub-Type'] AS sub_type, field['Country Code'] AS country, field['URL'] AS url,

@@ -2,7 +2,8 @@
 WITH split AS (
     SELECT *, [
         nullif(if(f LIKE '"%', replace(regexp_extract(f, '^"((?:[^"]|"")*)"$', 1), '""', '"'), f), '')
-        FOR f IN regexp_extract_all(',' || if(line_no = 1, ltrim(line, chr(65279)), line), ',("(?:[^"]|"")*"?|[^,]*)', 1)
+        FOR f IN regexp_extract_all(',' || if(line_no = 1, ltrim(line, chr(65279)), line),
+            ',("(?:[^"]|"")*"?|[^,]*)', 1)
     ] AS fields
     FROM feed_lines
     WHERE feed NOT IN ('places', 'weather', 'matcher') AND line <> ''

@@ -4,7 +4,8 @@ WITH targeted AS (
     FROM (
         SELECT *, EXISTS (
             FROM adgroup_criteria c
-            WHERE c.platform = p.platform AND c.adgroup_id = p.adgroup_id AND criterion_id = object_id AND type = 'AUDIENCE'
+            WHERE c.platform = p.platform AND c.adgroup_id = p.adgroup_id AND criterion_id = object_id
+                AND type = 'AUDIENCE'
         ) AS is_audience
         FROM latest_pulls p
         WHERE report = 'criterion'

@@ -1,6 +1,7 @@
 -- uses: flat_web_events
 SELECT grain,
-    if(grain = 'week', report_date - dayofweek(report_date)::INT, date_trunc('month', report_date)::DATE) AS period_start,
+    if(grain = 'week', report_date - dayofweek(report_date)::INT, date_trunc('month', report_date)::DATE)
+        AS period_start,
     property_id, medium, country, count(DISTINCT user_pseudo_id) AS users,
     count(DISTINCT user_pseudo_id) FILTER (event_name = 'page_view') AS viewers,
     count(DISTINCT user_pseudo_id) FILTER (event_name = 'view_item') AS item_viewers,

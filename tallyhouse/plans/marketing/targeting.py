@@ -18,7 +18,9 @@ KEYWORD, AUDIENCE = "KEYWORD", "AUDIENCE"
 
 CRITERIA_SCHEMA = "criteria array<struct<id: string, type: string, text: string, negative: string, status: string>>"
 NAMED_IDS = "array<struct<id: string, name: string>>"
-TARGETING_SCHEMA = f"targeting struct<flexible_spec: array<struct<interests: {NAMED_IDS}>>, custom_audiences: {NAMED_IDS}>"
+TARGETING_SCHEMA = (
+    f"targeting struct<flexible_spec: array<struct<interests: {NAMED_IDS}>>, custom_audiences: {NAMED_IDS}>"
+)
 AUDIENCE_FIELDS = (Field("subtype", "declared"), Field("lookalike_spec", "lookalike_spec"))
 
 

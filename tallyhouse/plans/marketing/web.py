@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MICROS_PER_SECOND, month_start, week_start
 from tallyhouse.functions.lists import first_entry
-from tallyhouse.functions.logic import or_else
+from tallyhouse.functions.logic import each_tagged, or_else
 from tallyhouse.functions.measures import ratio, total
 from tallyhouse.functions.parsing import parse_compact_date
 from tallyhouse.plans.context import Context
@@ -190,8 +190,7 @@ def web_session_summary(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def _periods(*grains: str) -> Column:
-    starts = (F.struct(F.lit(g).alias("grain"), PERIOD_STARTS[g]("report_date").alias("period_start")) for g in grains)
-    return F.inline(F.array(*starts))
+    return each_tagged({grain: PERIOD_STARTS[grain]("report_date") for grain in grains}, "grain", "period_start")
 
 
 def _did(steps: Mapping[str, str]) -> list[Column]:

@@ -89,5 +89,6 @@ def rerank_matches(
     for table, side in ((queries, "query"), (categories, "category")):
         rows = table.select(F.col("id").alias(f"{side}_id"), F.struct(*table.columns).alias(side))
         pairs = lookup(pairs, rows, [f"{side}_id"], "inner")
-    scored = pairs.select("query_id", "category_id", "weight", score_pair(F.col("query"), F.col("category")).alias("pair_score"))
+    pair_score = score_pair(F.col("query"), F.col("category")).alias("pair_score")
+    scored = pairs.select("query_id", "category_id", "weight", pair_score)
     return rerank(scored, ["query_id"], SECOND_CLOSENESS).drop("weight")

@@ -108,6 +108,7 @@ def ads_vs_sales_weekly(spark: SparkSession, data_dir: str, settings: Settings =
     figures = {name: name for name in ("impressions", "clicks")}
     figures |= {in_currency(name, settings.corporate_currency): name for name in ("cost", "sales")}
     grain = ["week_start", "node", "country"]
-    weeks = union_all([advertising, sales]).groupBy(*grain).agg(*(total(of).alias(name) for name, of in figures.items()))
+    totals = (total(column).alias(name) for name, column in figures.items())
+    weeks = union_all([advertising, sales]).groupBy(*grain).agg(*totals)
     paths = products.select("node", F.col("full_path").alias("product_path"))
     return lookup(weeks, paths, ["node"], "inner").select(*grain, "product_path", *figures)

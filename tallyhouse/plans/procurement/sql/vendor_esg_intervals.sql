@@ -1,7 +1,8 @@
 WITH scores AS (
     SELECT partner_id AS lifnr, arg_min_null(s.esg_ranking_score, place) AS esg_score,
         try_strptime(s.load_date::VARCHAR, '%Y%m%d')::DATE AS valid_from
-    FROM (SELECT partner_id, unnest(esg_scores) AS s, generate_subscripts(esg_scores, 1) AS place FROM business_partners)
+    FROM (SELECT partner_id, unnest(esg_scores) AS s,
+        generate_subscripts(esg_scores, 1) AS place FROM business_partners)
     WHERE valid_from IS NOT NULL
     GROUP BY lifnr, valid_from
 )

@@ -1,6 +1,7 @@
 SELECT *, count(*) AS copies
 FROM (
-    SELECT 'stock_movements' AS table_name, mblnr AS key1, zeile AS key2, NULL AS key3, NULL AS key4 FROM stock_movements
+    SELECT 'stock_movements' AS table_name, mblnr AS key1, zeile AS key2, NULL AS key3,
+    NULL AS key4 FROM stock_movements
     UNION ALL
     SELECT 'journal_lines', belnr, bukrs, buzei, rldnr FROM journal_lines
     UNION ALL

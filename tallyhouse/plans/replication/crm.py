@@ -89,7 +89,8 @@ def crm_replicate_objects(
 ) -> DataFrame:
     """Keep one table per CRM object, with a column per custom field, and list all stored records.
 
-    Of the custom fields, the list shows ``custom_columns``. A trial first rehearses the runs of five and two months ago.
+    Of the custom fields, the list shows ``custom_columns``. A trial first rehearses the runs of five and two
+    months ago.
     """
     context = Context(spark, data_dir, settings)
     dataset, extracts = context.dataset("crm_replicate_objects"), context.table("crm_records")

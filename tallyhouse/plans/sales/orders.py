@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import sum_entries
-from tallyhouse.functions.logic import holds, is_set, or_else
+from tallyhouse.functions.logic import each_tagged, holds, is_set, or_else
 from tallyhouse.functions.measures import percent, total_quantity
 from tallyhouse.functions.money import AMOUNT, QUANTITY, converted, in_currency, true_amount
 from tallyhouse.operators.changes import ChangeLog, current_state
@@ -93,13 +93,10 @@ def order_to_cash(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def fulfillment_totals(items: DataFrame) -> DataFrame:
     """Ordered, delivered, billed and pending quantities of sales at each of the :data:`FULFILLMENT_GRAINS`."""
-    grains = (
-        F.struct(F.lit(grain).alias("grain"), F.col(key).alias("grain_key")) for grain, key in FULFILLMENT_GRAINS.items()
-    )
     totals = (
         order_progress(items, "vbtyp", "matnr", "vkorg", "menge")
         .where(is_kind(SALE))
-        .select("menge", "delivered", "billed", F.inline(F.array(*grains)))
+        .select("menge", "delivered", "billed", each_tagged(FULFILLMENT_GRAINS, "grain", "grain_key"))
         .groupBy("grain", "grain_key")
         .agg(
             F.count("*").alias("item_count"),

@@ -40,4 +40,5 @@ def postcode_centroids(spark: SparkSession, data_dir: str, settings: Settings =
     """Store a location for every customer postcode that the map knows."""
     context = Context(spark, data_dir, settings)
     features, borders = MAP_FEATURES.records(context.table("feed_lines")), context.lookups.table("borders")
-    return context.publish("postcode_centroids", locate_postcodes(features, borders, context.table("business_partners")))
+    located = locate_postcodes(features, borders, context.table("business_partners"))
+    return context.publish("postcode_centroids", located)

@@ -33,6 +33,7 @@ TEMPERATURE = "decimal(9,4)"
 CELL = ("west", "south")
 CELL_DEGREES = 0.25
 PLACE_DAY = [*PLACE, "weather_date"]
+BY_MONTH = Layout(ByTime("weather_date", "month"))
 
 # The hour of a day's last model run, and the hours at which a complete day's forecast ends.
 LAST_RUN_HOUR = 18
@@ -56,7 +57,8 @@ def model_readings(feed_lines: DataFrame) -> DataFrame:
 def observed_days(readings: DataFrame, places: DataFrame, through: date) -> DataFrame:
     """Daily extremes up to ``through``. A reading for the very time of its model run is an observation."""
     observed = readings.where((F.col("time") == F.col("created")) & (utc_date("time") <= F.lit(through)))
-    cells = observed.groupBy(*CELL, utc_date("time").alias("weather_date")).agg(*_extremes("temperature", "temperature"))
+    cell_days = observed.groupBy(*CELL, utc_date("time").alias("weather_date"))
+    cells = cell_days.agg(*_extremes("temperature", "temperature"))
     days = points_in_cells(places, cells, CELL_DEGREES).groupBy(*PLACE_DAY).agg(*_extremes("min_temp", "max_temp"))
     return days.withColumn("value_type", F.lit("OBSERVED"))
 
@@ -111,7 +113,7 @@ def weather_daily_refresh(spark: SparkSession, data_dir: str, settings: Settings
 
     dataset = context.dataset("weather_daily")
     with dataset.update() as update:
-        update.merge("weather_daily", days, Layout(ByTime("weather_date", "month")), partial(replace_by_key, keys=PLACE_DAY))
+        update.merge("weather_daily", days, BY_MONTH, partial(replace_by_key, keys=PLACE_DAY))
     return dataset.read("weather_daily")
 
 

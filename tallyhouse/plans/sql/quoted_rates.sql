@@ -12,6 +12,7 @@ WITH fractions AS (
         ON f.kurst = pairs.kurst AND f.fcurr = pairs.fcurr AND f.tcurr = pairs.tcurr AND cal_date >= f.starts
 )
 SELECT kurst, fcurr, tcurr, cal_date AS rate_date,
-    (((2000000000 * numerator + denominator) // (2 * denominator))::DECIMAL(19, 0) * 0.000000001)::DECIMAL(18, 9) AS rate,
+    (((2000000000 * numerator + denominator) // (2 * denominator))::DECIMAL(19, 0) * 0.000000001)::DECIMAL(18, 9)
+        AS rate,
     quote_date
 FROM fractions

@@ -30,6 +30,8 @@ from tallyhouse.streaming.updates import (
     stored_or_empty,
 )
 
+DAILY_EVENT_KEY = ("property_id", "report_date", "event_name")
+
 
 def erp_cdc_stream_merge(
     spark: SparkSession, log_folder: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
@@ -114,7 +116,7 @@ def web_daily_stream(
     layout = Layout(ByTime("report_date", "month"), cluster=("report_date",))
 
     def upsert(update: Update, changed: DataFrame) -> None:
-        update.merge("days", changed, layout, partial(replace_by_key, keys=["property_id", "report_date", "event_name"]))
+        update.merge("days", changed, layout, partial(replace_by_key, keys=DAILY_EVENT_KEY))
 
     totals = running_event_totals(read_table_stream(spark, event_folder, "web_events", pace))
     apply_stream(totals, dataset, upsert, pace, mode="update")

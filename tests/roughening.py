@@ -35,13 +35,6 @@ def roughened_copy(data_dir: str, folder: Path, seed: int = 1) -> str:
     return str(folder)
 
 
-def emptied_copy(data_dir: str, folder: Path) -> str:
-    """Copy the tables without any row."""
-    for name in {*ALWAYS_FILLED, *INTACT}:
-        pq.write_table(pq.read_schema(f"{data_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
-    return str(folder)
-
-
 def _damage_row(row: dict, intact: set[str], seed: int) -> dict:
     """The damage follows from the row's content, so that exact repeats stay exact, as they are in the sources."""
     chance = random.Random(f"{seed} {row}")

@@ -57,7 +57,9 @@ def test_tombstones_make_the_order_of_batches_irrelevant(spark, seed):
     flags, stamps = ["I", "U", "D", None], ["2025-01-01", "2025-01-02", "2025-01-03"]
     changes = [change(str(chance.randrange(15)), chance.choice(flags), chance.choice(stamps), n) for n in range(60)]
     log = arrow_table("sales_doc_log", changes)
-    batches = [spark.createDataFrame(log.take(list(range(start, start + 20)))) for start in chance.sample([0, 20, 40], 3)]
+    batches = [
+        spark.createDataFrame(log.take(list(range(start, start + 20)))) for start in chance.sample([0, 20, 40], 3)
+    ]
     merged = reduce(lambda target, batch: merge_keeping_tombstones(target, batch, SALES_LOG), batches, None)
     expected = current_state(spark.createDataFrame(log), SALES_LOG)
     assert values(merged.where(~SALES_LOG.is_delete), "vbeln", "menge") == values(expected, "vbeln", "menge")

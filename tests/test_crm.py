@@ -31,14 +31,18 @@ def test_future_deals_use_the_last_quote(spark, sources, settings, stored):
     deals = [deal | {"is_closed": False}, deal | {"is_closed": True, "is_won": True}, deal | {"is_closed": True}]
     rates = [quote("USD", "EUR", "2025-01-01", 2), factor("USD", "EUR", "2025-01-01")]
     overview = opportunity_overview(spark, sources(crm_records=deals, config_entries=rates), settings)
-    assert values(overview, "total_count", "open_value", "won_value", "lost_count", "expected_value") == [(3, 20, 20, 0, 30)]
+    assert values(
+        overview, "total_count", "open_value", "won_value", "lost_count", "expected_value"
+    ) == [(3, 20, 20, 0, 30)]
     assert values(stored("corporate_exchange_rates").read("corporate_exchange_rates"), "rate_date")[-1] == "2045-07-31"
 
 
 def test_events_take_their_status_from_their_dates(spark, sources):
     spans = [("2025-06-01", "2025-06-30"), ("2025-07-01", "2025-07-01"), ("2025-07-02", None), (None, None)]
     events = [{"object_name": "Event", "activity_date": start, "end_date": end} for start, end in spans]
-    statuses = [status for _, status in values(sales_activities(spark, sources(crm_records=events)), "activity_id", "status")]
+    statuses = [
+        status for _, status in values(sales_activities(spark, sources(crm_records=events)), "activity_id", "status")
+    ]
     assert statuses == ["Completed", "In Progress", "Not Started", "In Progress"]
 
 
@@ -56,16 +60,22 @@ def test_each_reader_gets_only_what_their_policies_grant(spark, sources, setting
         "row_policies": [RowPolicy(["sales", "audit"], "country = 'DE'")],
         "column_policies": [ColumnPolicy("email", masking.email_domain, unmasked_readers=["audit"])],
     }
-    exports = {reader: masked_lead_export(spark, data, settings, reader, **policies) for reader in ("sales", "audit", "guest")}
-    assert [values(export, "email") for export in exports.values()] == [["XXXXX@firm.example"], ["kim@firm.example"], []]
+    exports = {
+        reader: masked_lead_export(spark, data, settings, reader, **policies) for reader in ("sales", "audit", "guest")
+    }
+    assert [values(export, "email") for export in exports.values()] == [
+        ["XXXXX@firm.example"],
+        ["kim@firm.example"],
+        [],
+    ]
     assert "kim" not in str(spark.read.parquet(*exports["sales"].inputFiles()).collect())
 
 
 def test_the_first_complete_rule_makes_the_key(spark):
     people = frame(
         "lead_id string, segment_name string, name string, email string, phone string, postal_code string",
-        ("1", "s", " Dr. Ö ", " A@B.example", None, None),
-        ("2", "s", " Dr. Ö ", " A@B.example", None, None),
+        ("1", "s", " Dr. Ö\u00a0", " A@B.example", None, None),
+        ("2", "s", " Dr. Ö\u00a0", " A@B.example", None, None),
         ("3", "s", "Kim", None, "n/a", "123"),
         ("4", "s", None, None, "+1 (555) 01", None),
         ("5", "s", None, None, None, "123"),
@@ -77,7 +87,10 @@ def test_the_first_complete_rule_makes_the_key(spark):
 
 def test_segments_resolve_together_with_their_marks(spark, stored, failing_write):
     def inputs(segment, count):
-        return frame("lead_id string, segment_name string, match_key string", *((str(n), segment, str(n % 4)) for n in range(count)))
+        return frame(
+            "lead_id string, segment_name string, match_key string",
+            *((str(n), segment, str(n % 4)) for n in range(count)),
+        )
 
     dataset = stored("identity")
     directory = frame("match_key string, identity string", ("0", "x"), ("1", "x"), ("2", "y"))

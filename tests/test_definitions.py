@@ -15,7 +15,9 @@ from tests.roughening import roughened_copy
 JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}
 
 # Joins without a key, Python called row by row, and windows over a whole table.
-UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\((\S+ [AD]|spec)")
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\((\S+ [AD]|spec)"
+)
 
 
 def assert_scalable(rows: DataFrame) -> None:

@@ -26,7 +26,10 @@ def test_fiscal_periods_follow_listed_ends(spark, sources, settings):
     ends = [period_end(0, 2, 29, 1), period_end(0, 12, 25, 2), period_end(0, 12, 31, 1, 1), period_end(2026, 12, 25, 9)]
     data = sources(config_entries=[{"tabname": "t009", "periv": "V"}, *ends, period_end(2026, 12, 31, None)])
     calendar = fiscal_calendar(spark, data, replace(settings, calendar_years=2))
-    days = {row[0]: row[1:] for row in values(calendar, "cal_date", "fiscal_year", "fiscal_period", "period_end", "fiscal_week")}
+    days = {
+        row[0]: row[1:]
+        for row in values(calendar, "cal_date", "fiscal_year", "fiscal_period", "period_end", "fiscal_week")
+    }
     assert days["2024-02-29"][:3] == (2024, 1, "2024-02-29")
     assert days["2024-12-26"] == (2025, 1, "2025-02-28", 1)
     assert days["2024-12-29"] == (2025, 1, "2025-02-28", 2)
@@ -68,7 +71,9 @@ def test_days_outside_the_span_still_find_their_interval(spark):
         (1, "1960-01-01", "2099-12-31", "long"),
         (1, "2100-01-01", "9999-12-31", "open"),
     )
-    rows = frame("id int, day date", *((1, day) for day in (None, "1949-12-31", "1959-12-31", "2025-03-01", "2100-01-01")))
+    rows = frame(
+        "id int, day date", *((1, day) for day in (None, "1949-12-31", "1959-12-31", "2025-03-01", "2100-01-01"))
+    )
     joined = join_on_day(rows, intervals, {"key": "id"}, "day", DateSpan(date(2025, 1, 1), date(2025, 12, 31)))
     assert [label for _, label in values(joined, "day", "label")] == [None, None, "old", "long", "open"]
 
@@ -151,7 +156,12 @@ def test_units_convert_through_their_base(spark, sources):
         {"matnr": "tie", "ntgew": -2.5, "gewei": "MG"},
         {"matnr": "unusable", "ntgew": 1, "gewei": "BAD"},
     ]
-    assert values(unit_conversion(spark, sources(config_entries=units, material_master=materials)), "matnr", "outcome", "converted") == [
+    assert values(
+        unit_conversion(spark, sources(config_entries=units, material_master=materials)),
+        "matnr",
+        "outcome",
+        "converted",
+    ) == [
         ("boiling", "ok", 100),
         ("huge", "ok", 9876543210.987),
         ("mismatch", "dimension_mismatch", None),

@@ -31,7 +31,7 @@ def deliver(folder, name, modified, *lines):
 
 
 def test_columns_are_matched_by_name_and_read_leniently(spark, drop, settings, stored):
-    deliver(drop, "open_1.csv", 1, f"﻿{HEADER}", '1,"a,""b""",2025-01-01 20:00:00.5,TRUE', "", "n/a,c", "1,d,never,1")
+    deliver(drop, "open_1.csv", 1, f"\ufeff{HEADER}", '1,"a,""b""",2025-01-01 20:00:00.5,TRUE', "", "n/a,c", "1,d,never,1")
     deliver(drop, "sent_2 [a+b].csv.gz", 2, "IsUnique,Extra,EventDate,SubscriberKey,JobID", "maybe,x,, e ,1", "1,x")
     deliver(drop, "sent_3.csv", 3, "JobID,SubscriberKey,EventDate", "1,f,2025-01-01 00:00:00")
     deliver(drop, "sent_4.csv.gz", 4)
@@ -53,12 +53,17 @@ def test_reruns_load_only_new_files_and_the_last_delivered_wins(spark, drop, set
         email_events_load(spark, drop, settings)
     assert stored("email_events").read("raw").count() == 2
     for _ in range(2):
-        assert values(email_events_load(spark, drop, settings), "subscriber_key", "is_unique") == [("a", True), ("b", False)]
+        assert values(email_events_load(spark, drop, settings), "subscriber_key", "is_unique") == [
+            ("a", True),
+            ("b", False),
+        ]
         assert stored("email_events").read("raw").count() == 4
 
 
 def test_line_order_survives_splitting_a_file(spark, drop):
-    deliver(drop, "sent_1.csv", 1, HEADER, *(f"1,{n % 3},2025-01-01 00:{n // 60:02d}:{n % 60:02d}," for n in range(600)))
+    deliver(
+        drop, "sent_1.csv", 1, HEADER, *(f"1,{n % 3},2025-01-01 00:{n // 60:02d}:{n % 60:02d}," for n in range(600))
+    )
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     last = [f"2025-01-01 06:09:{second}" for second in (57, 58, 59)]

@@ -16,7 +16,11 @@ def node(name, parent, *ranges):
 
 
 def test_documents_are_signed_scaled_and_converted(spark, sources):
-    yen = [{"tabname": "tcurx", "waers": "JPY"}, quote("JPY", "CHF", "2025-01-01", 0.6), factor("JPY", "CHF", "2020-01-01", 100)]
+    yen = [
+        {"tabname": "tcurx", "waers": "JPY"},
+        quote("JPY", "CHF", "2025-01-01", 0.6),
+        factor("JPY", "CHF", "2020-01-01", 100),
+    ]
     lines = [
         {"dmbtr": 12.34, "hwaer": "JPY", "shkzg": "H"},
         {"dmbtr": 5, "hwaer": "JPY", "budat": "2024-12-31", "bukrs": "unknown"},
@@ -25,13 +29,22 @@ def test_documents_are_signed_scaled_and_converted(spark, sources):
     ]
     data = sources(config_entries=COMPANY + yen, journal_lines=lines)
     documents = accounting_documents(spark, data, Settings(group_currency="CHF"))
-    assert values(documents, "amount", "fiscal_period", "amount_chf") == [(-1234, 1, pytest.approx(-7.404)), (500, None, None)]
+    assert values(documents, "amount", "fiscal_period", "amount_chf") == [
+        (-1234, 1, pytest.approx(-7.404)),
+        (500, None, None),
+    ]
 
 
 def test_only_unreferenced_customer_credits_are_due_at_once(spark, sources):
     terms = {"zfbdt": "2025-01-01", "zbd1t": 10, "zbd3t": 30, "shkzg": "H"}
-    lines = [terms | {"koart": "D", "rebzg": ""}, terms | {"koart": "D", "rebzg": "9"}, terms | {"koart": "K", "zfbdt": None}]
-    assert values(payment_due_dates(spark, sources(journal_lines=lines)), "belnr", "net_due", "discount1_due", "discount2_due") == [
+    lines = [
+        terms | {"koart": "D", "rebzg": ""},
+        terms | {"koart": "D", "rebzg": "9"},
+        terms | {"koart": "K", "zfbdt": None},
+    ]
+    assert values(
+        payment_due_dates(spark, sources(journal_lines=lines)), "belnr", "net_due", "discount1_due", "discount2_due"
+    ) == [
         ("1", "2025-01-01", "2025-01-11", "2025-01-01"),
         ("2", "2025-01-31", "2025-01-11", "2025-01-31"),
         ("3", "2025-02-14", None, "2025-02-14"),
@@ -42,12 +55,19 @@ def test_aging_boundaries(spark, sources):
     due = {"2025-07-01": 1, "2025-06-30": 10, "2025-04-02": 100, "2025-04-01": 1000}
     lines = [{"koart": "D", "zfbdt": day, "dmbtr": amount} for day, amount in due.items()]
     aged = receivables_aging(spark, sources(journal_lines=[*lines, {"koart": "D", "budat": "2025-07-01", "dmbtr": 7}]))
-    assert values(aged, "receivable", "not_due", "overdue", "doubtful", "max_days_in_arrears") == [(1111, 1, 1110, 1000, 91)]
+    assert values(aged, "receivable", "not_due", "overdue", "doubtful", "max_days_in_arrears") == [
+        (1111, 1, 1110, 1000, 91),
+    ]
 
 
 def test_instalments_reduce_what_remains(spark, sources):
     instalment = {"koart": "D", "blart": "DZ", "shkzg": "H", "rebzt": "Z", "rebzg": "invoice", "dmbtr": 30}
-    lines = [{"belnr": "invoice", "koart": "D", "blart": "RV", "dmbtr": 100}, instalment, instalment, instalment | {"bukrs": "2"}]
+    lines = [
+        {"belnr": "invoice", "koart": "D", "blart": "RV", "dmbtr": 100},
+        instalment,
+        instalment,
+        instalment | {"bukrs": "2"},
+    ]
     assert values(invoice_payment_status(spark, sources(journal_lines=lines)), "original", "remaining") == [(100, 40)]
 
 
@@ -76,7 +96,15 @@ def test_overdue_payables_include_paid_ones_but_not_parked_ones(spark, sources):
 
 
 def test_a_discount_needs_payment_strictly_before_its_date(spark, sources):
-    invoice = {"koart": "K", "shkzg": "H", "augbl": "paid", "zfbdt": "2025-01-01", "zbd1t": 10, "skfbt": 100, "zbd1p": 2}
+    invoice = {
+        "koart": "K",
+        "shkzg": "H",
+        "augbl": "paid",
+        "zfbdt": "2025-01-01",
+        "zbd1t": 10,
+        "skfbt": 100,
+        "zbd1p": 2,
+    }
     lines = [invoice | {"augdt": day} for day in ("2025-01-09", "2025-01-10", "2025-01-11")]
     lines.append({"belnr": "paid", "blart": "KZ", "ktosl": "SKE", "shkzg": "H", "dmbtr": 3})
     taken = cash_discount_utilization(spark, sources(journal_lines=lines))
@@ -84,7 +112,11 @@ def test_a_discount_needs_payment_strictly_before_its_date(spark, sources):
 
 
 def test_overlapping_ranges_count_an_account_once(spark, sources):
-    nodes = [node("root", None), node("assets", "root", ("100", "199")), node("cash", "assets", ("100", "100"), ("1", "2"))]
+    nodes = [
+        node("root", None),
+        node("assets", "root", ("100", "199")),
+        node("cash", "assets", ("100", "100"), ("1", "2")),
+    ]
     lines = [{"dmbtr": 5, "budat": "2024-12-01"}, {"dmbtr": 9, "racct": "900"}, {"dmbtr": 7, "xreversal": "1"}]
     statement = financial_statement(spark, sources(config_entries=COMPANY, hierarchy_nodes=nodes, journal_lines=lines))
     assert values(statement, "node", "fiscal_year", "amount", "cumulative") == [
@@ -96,7 +128,11 @@ def test_overlapping_ranges_count_an_account_once(spark, sources):
 
 
 def test_each_movement_is_translated_at_its_own_closing_rate(spark, sources):
-    rates = [factor("USD", "EUR", "2020-01-01"), quote("USD", "EUR", "2025-02-28", 2), quote("USD", "EUR", "2025-03-31", 3)]
+    rates = [
+        factor("USD", "EUR", "2020-01-01"),
+        quote("USD", "EUR", "2025-02-28", 2),
+        quote("USD", "EUR", "2025-03-31", 3),
+    ]
     rates.append(quote("USD", "EUR", "2025-07-02", 100))
     lines = [{"dmbtr": 10, "hwaer": "USD", "budat": f"2025-0{month}-01"} for month in (1, 2, 3, 7)]
     nodes = [node("root", None), node("cash", "root", ("100", "100"))]
@@ -106,7 +142,10 @@ def test_each_movement_is_translated_at_its_own_closing_rate(spark, sources):
 
 
 def test_refresh_absorbs_late_lines_only_inside_its_window(spark, sources, settings, stored, failing_write):
-    lines = [{"racct": "early", "budat": "2025-03-10", "dmbtr": 1}, {"racct": "recent", "budat": "2025-05-01", "dmbtr": 7}]
+    lines = [
+        {"racct": "early", "budat": "2025-03-10", "dmbtr": 1},
+        {"racct": "recent", "budat": "2025-05-01", "dmbtr": 7},
+    ]
     period_balances_refresh(spark, sources(config_entries=COMPANY, journal_lines=lines), settings)
     lines += [
         {"racct": "early", "budat": "2025-03-31", "dmbtr": 10},

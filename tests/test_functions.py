@@ -86,7 +86,7 @@ def test_compact_dates_must_be_possible():
 
 
 def test_white_space_is_stripped_only_at_the_ends():
-    assert applied(strip_white_space, "  a \t b \n", "  ") == ["a \t b", ""]
+    assert applied(strip_white_space, "\u00a0 a \t b\u2003\n", "  ") == ["a \t b", ""]
 
 
 def test_weeks_start_on_sunday():
@@ -138,7 +138,11 @@ def test_the_first_list_entry_for_a_key_counts():
     [
         (masking.first_four, ["12345", "1234", "", "😀😀😀😀😀", None], ["1234XXXXX", "XXXXX", "XXXXX", "😀😀😀😀XXXXX", None]),
         (masking.last_four, ["12345", "1234", None], ["XXXXX2345", "XXXXX", None]),
-        (masking.email_domain, ["a@b.example", "a@b@c", "ab", "a@", None], ["XXXXX@b.example", "XXXXX", "XXXXX", "XXXXX@", None]),
+        (
+            masking.email_domain,
+            ["a@b.example", "a@b@c", "ab", "a@", None],
+            ["XXXXX@b.example", "XXXXX", "XXXXX", "XXXXX@", None],
+        ),
         (masking.default_value(""), ["a", None], ["", ""]),
         (masking.always_null, ["a"], [None]),
     ],

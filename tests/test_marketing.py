@@ -24,10 +24,15 @@ def test_a_restated_day_rewrites_only_its_partition(spark, sources, settings, st
     first = [pull({"metrics": {"spend": "1.5"}}), pull({"metrics": {"cost_micros": 250}}, report_date="2025-05-02")]
     ad_insights_load(spark, sources(ad_api_records=first), settings)
     untouched = set(stored("ad_insights").read("ad_insights", ["2025-05-02"]).inputFiles())
-    data = sources(ad_api_records=[*first, pull('{"metrics": {"spend": 9, "cli', country="UNKNOWN", recordstamp="2025-06-02")])
+    data = sources(
+        ad_api_records=[*first, pull('{"metrics": {"spend": 9, "cli', country="UNKNOWN", recordstamp="2025-06-02")]
+    )
     for _ in range(2):
         loaded = ad_insights_load(spark, data, settings)
-        assert values(loaded, "report_date", "country", "cost") == [("2025-05-01", "UNKNOWN", None), ("2025-05-02", "UNKNOWN", 0.00025)]
+        assert values(loaded, "report_date", "country", "cost") == [
+            ("2025-05-01", "UNKNOWN", None),
+            ("2025-05-02", "UNKNOWN", 0.00025),
+        ]
     assert untouched < set(loaded.inputFiles())
     assert stored("ad_insights").read("raw").count() == 3
 
@@ -42,9 +47,15 @@ def test_strict_mode_refuses_the_whole_load(spark, sources, settings, stored):
 
 
 def test_nested_records_have_null_leaves_but_are_never_null(spark, sources):
-    pulls = [pull({"metrics": 5, "quality": {"score": "7", "page": {"rating": "GOOD"}}}, "criterion"), pull("{", "criterion")]
+    pulls = [
+        pull({"metrics": 5, "quality": {"score": "7", "page": {"rating": "GOOD"}}}, "criterion"),
+        pull("{", "criterion"),
+    ]
     nested = criterion_stats_nested(spark, sources(ad_api_records=pulls))
-    assert values(nested, "record_id", "metrics", "quality") == [(1, (None,) * 3, (7, ("GOOD",))), (2, (None,) * 3, (None, (None,)))]
+    assert values(nested, "record_id", "metrics", "quality") == [
+        (1, (None,) * 3, (7, ("GOOD",))),
+        (2, (None,) * 3, (None, (None,))),
+    ]
 
 
 @pytest.mark.parametrize("paths", [("a", "a.b"), ("a.b", "a"), ("a", "a")])
@@ -67,7 +78,9 @@ def test_actions_are_totalled_by_type_and_by_reaction(spark, sources):
 def test_reach_is_never_summed_and_undefined_ratios_depend_on_the_platform(spark, sources):
     pulls = []
     for platform in ("social", "video"):
-        pulls += [pull({"metrics": {"impressions": 30}}, object_id=ad, adgroup_id=9, platform=platform) for ad in (1, 2)]
+        pulls += [
+            pull({"metrics": {"impressions": 30}}, object_id=ad, adgroup_id=9, platform=platform) for ad in (1, 2)
+        ]
         pulls += [pull({"metrics": {"reach": n}}, "reach", 9, placement=str(n), platform=platform) for n in (15, 20)]
     ratios = adgroup_media_ratios(spark, sources(ad_api_records=pulls))
     assert values(ratios, "platform", "frequency", "cost_per_click") == [("social", 3, None), ("video", 3, 0)]
@@ -80,7 +93,9 @@ def test_settled_days_are_not_reloaded(spark, sources):
         pull({}, campaign_id=3, report_date="2025-01-01", recordstamp="2025-06-30", platform="social"),
         pull({}, campaign_id=4, report_date=None, platform="social"),
     ]
-    starts = [start for _, start in values(ad_reload_ranges(spark, sources(ad_api_records=pulls)), "campaign_id", "load_from")]
+    starts = [
+        start for _, start in values(ad_reload_ranges(spark, sources(ad_api_records=pulls)), "campaign_id", "load_from")
+    ]
     assert starts == ["2025-06-26", "2025-06-02", "2025-01-02", "2024-06-29"]
 
 
@@ -92,7 +107,9 @@ def test_audiences_describe_a_group_only_if_they_bring_all_its_impressions(spark
         enabled | {"id": 3, "type": "KEYWORD", "text": "paused", "status": "PAUSED", "negative": True},
     ]
     pulls = [pull({"criteria": criteria}, "adgroup", 9, platform=platform) for platform in ("all", "some")]
-    pulls += [pull({"metrics": {"impressions": 5}}, "criterion", 1, adgroup_id=9, platform=name) for name in ("all", "some")]
+    pulls += [
+        pull({"metrics": {"impressions": 5}}, "criterion", 1, adgroup_id=9, platform=name) for name in ("all", "some")
+    ]
     pulls.append(pull({"metrics": {"impressions": 1}}, "criterion", 2, adgroup_id=9, platform="some"))
     texts = targeting_texts(spark, sources(ad_api_records=pulls))
     assert values(texts, "platform", "group_text") == [("all", "boots. Sports, Hiking"), ("some", "boots")]
@@ -117,7 +134,9 @@ def test_more_bounces_than_sends_leave_nothing_delivered(spark, sources):
         *feed_file("email", "bounce_1.csv", "2025-01-01", header, "1,a,,", "1,b,,"),
     ]
     jobs = email_performance(spark, sources(feed_lines=lines))
-    assert values(jobs, "sched_date", "sent", "delivered", "open_rate", "bounce_rate") == [("2025-01-01", 1, 0, None, 200)]
+    assert values(jobs, "sched_date", "sent", "delivered", "open_rate", "bounce_rate") == [
+        ("2025-01-01", 1, 0, None, 200),
+    ]
 
 
 def test_users_count_once_per_period(spark, sources):
@@ -135,7 +154,10 @@ def test_sessions_split_at_midnight_and_not_at_a_pause(spark, sources):
     moments = [("20250101", 0), ("20250101", 7_200_999_999), ("20250102", 7_300_000_000)]
     events = [{"event_date": day, "event_timestamp": micros} for day, micros in moments]
     sessions = web_session_summary(spark, sources(web_events=events))
-    assert values(sessions, "report_date", "sessions", "users", "total_seconds") == [("2025-01-01", 1, 0, 7200), ("2025-01-02", 1, 0, 0)]
+    assert values(sessions, "report_date", "sessions", "users", "total_seconds") == [
+        ("2025-01-01", 1, 0, 7200),
+        ("2025-01-02", 1, 0, 0),
+    ]
 
 
 def test_merged_sketches_estimate_overlapping_days(spark):

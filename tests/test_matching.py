@@ -32,7 +32,9 @@ def ad(campaign, name="", **fields):
 
 
 def reply(*entries):
-    return {"matches": [{"campaign_id": ref, "category_id": category, "reason": "too vague"} for ref, category in entries]}
+    return {
+        "matches": [{"campaign_id": ref, "category_id": category, "reason": "too vague"} for ref, category in entries]
+    }
 
 
 def test_replies_are_checked_and_versioned(spark, sources, settings, stored):
@@ -40,7 +42,9 @@ def test_replies_are_checked_and_versioned(spark, sources, settings, stored):
     lines += feed_file("matcher", "a", "2025-02-01", reply(("search::1", ""), ("search::1", "11")))
     data = sources(feed_lines=lines, ad_api_records=[ad(1)], hierarchy_nodes=PRODUCTS)
     campaign_match_validation(spark, data, settings, deepest_level=1)
-    assert values(stored("campaign_mapping").read("campaign_mapping"), "file_name", "entry_no", "problem", "valid_to") == [
+    assert values(
+        stored("campaign_mapping").read("campaign_mapping"), "file_name", "entry_no", "problem", "valid_to"
+    ) == [
         ("a", 1, "too vague", "2025-02-01 00:00:00"),
         ("a", 2, "[WRONG_PROD]", None),
         ("b", 1, "", "2025-02-01 00:00:00"),
@@ -77,7 +81,9 @@ def test_a_models_replies_are_never_taken_on_trust(spark, sources):
     def model(request):
         assert [campaign["text"] for campaign in json.loads(request)["campaigns"]] == list("abcd")
         entries = [("search::1", "11"), ("search::1", "2"), ("search::2", ""), ("search::3", "99"), ("search::9", "1")]
-        return json.dumps({"matches": [{"campaign_id": c, "category_id": node, "reason": "vague"} for c, node in entries]})
+        return json.dumps(
+            {"matches": [{"campaign_id": c, "category_id": node, "reason": "vague"} for c, node in entries]}
+        )
 
     data = sources(ad_api_records=[ad(n, name) for n, name in enumerate("abcd", start=1)], hierarchy_nodes=PRODUCTS)
     assert values(campaign_product_matching(spark, data, matcher=model), "campaign_id", "product_path", "problem") == [
@@ -115,7 +121,9 @@ def test_an_exclusion_above_a_sought_category_is_dropped(spark):
 def test_texts_that_name_a_product_rank_it_first(spark, medium_data, settings, stored):
     mapping = values(adgroup_category_matching(spark, medium_data, settings))
     assert values(adgroup_category_matching(spark, medium_data, settings)) == mapping
-    assert Counter(values(stored("adgroup_category_matching").read("mapping_log"), "run_at")).most_common()[1][1] == len(mapping)
+    assert Counter(
+        values(stored("adgroup_category_matching").read("mapping_log"), "run_at")
+    ).most_common()[1][1] == len(mapping)
 
     weights, best = defaultdict(float), {}
     for *query, node, rank, weight in mapping:
@@ -147,7 +155,11 @@ def test_refresh_restates_only_the_lookback_window(spark, sources, settings):
     pulls = [ad(2), *(ad(1, report_date=day, clicks=1) for day in days)]
     cross_media_refresh(spark, sources(ad_api_records=pulls, feed_lines=replies), settings)
     pulls += [ad(1, report_date=day, clicks=2) for day in days]
-    data, expected = sources(ad_api_records=pulls, feed_lines=replies), [(days[0], 1, 1), (days[1], 1, 1), (days[2], 2, 2)]
+    data, expected = sources(ad_api_records=pulls, feed_lines=replies), [
+        (days[0], 1, 1),
+        (days[1], 1, 1),
+        (days[2], 2, 2),
+    ]
     for _ in range(2):
         assert values(cross_media_refresh(spark, data, settings), "report_date", "clicks", "load_no") == expected
 

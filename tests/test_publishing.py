@@ -18,12 +18,16 @@ from tests.comparison import assert_matches_sql
 MODELS = ("fiscal_calendar", "sales_items", "accounting_documents", "order_to_cash", "stock_monthly_snapshots")
 
 
-def test_a_failed_model_holds_back_its_dependants_until_the_run_resumes(spark, small_data, settings, stored, failing_write):
+def test_a_failed_model_holds_back_its_dependants_until_the_run_resumes(
+    spark, small_data, settings, stored, failing_write
+):
     with failing_write("sales_items"), pytest.raises(ExceptionGroup, match="Not published: sales_items, order_to_cash"):
         erp_reporting_run(spark, small_data, settings)
     assert [stored(model).version for model in MODELS] == [1, 0, 1, 0, 1]
     for _ in range(2):
-        assert_matches_sql(erp_reporting_run(spark, small_data, settings), sql_definition("erp_reporting_run"), small_data)
+        assert_matches_sql(
+            erp_reporting_run(spark, small_data, settings), sql_definition("erp_reporting_run"), small_data
+        )
         assert [stored(model).version for model in MODELS] == [1] * 5
 
 
@@ -72,7 +76,16 @@ def test_spans_around_a_leap_day():
 def test_the_command_line_stores_a_jobs_result(spark, small_data, settings, stored, tmp_path, capsys):
     file = tmp_path / "settings.toml"
     file.write_text('key_date = 2020-01-01\nlanguages = ["F"]\n')
-    options = ["--input", small_data, "--output", settings.output_dir, "--settings", str(file), "--key-date", "2025-07-01"]
+    options = [
+        "--input",
+        small_data,
+        "--output",
+        settings.output_dir,
+        "--settings",
+        str(file),
+        "--key-date",
+        "2025-07-01",
+    ]
     cli.main(["run", "material_master_localized", *options])
     result = stored("results/material_master_localized").read("material_master_localized")
     assert set(values(result, "spras")) == {"F"} and not result.where("size(categories) > 0").isEmpty()

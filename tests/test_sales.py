@@ -31,7 +31,9 @@ def test_split_deliveries_and_invoices_do_not_multiply(spark, sources):
         delivery("d4", "deleted order"),
     ]
     judged = order_to_cash(spark, sources(sales_doc_log=log))
-    assert values(judged, "vbeln", "delivered", "billed", "on_time", "in_full", "is_open", "fill_rate", "cycle_days") == [
+    assert values(
+        judged, "vbeln", "delivered", "billed", "on_time", "in_full", "is_open", "fill_rate", "cycle_days"
+    ) == [
         ("split", 10, 10, True, True, False, 80, 9),
         ("unproven", 10, 0, False, True, True, None, None),
         ("untouched", 0, 0, False, False, True, None, None),
@@ -94,14 +96,22 @@ def test_revenue_nets_credits_and_flags_missing_rates(spark, sources):
         config_entries=COMPANY,
         hierarchy_nodes=[product("1", 1, "family"), product("12", 2, "range")],
         material_master=[{"matnr": "M", "prdha": "12"}],
-        sales_doc_log=[invoice("1", **sold), invoice("2", menge=2, vbtyp="O", **sold), invoice("3", **sold | {"waerk": "XXX"})],
+        sales_doc_log=[
+            invoice("1", **sold), invoice("2", menge=2, vbtyp="O", **sold), invoice("3", **sold | {"waerk": "XXX"})
+        ],
     )
     assert values(billed_revenue_by_period(spark, data)) == [("1000", 2025, 1, None, "1", 3, 12, True)]
 
 
 def test_an_order_is_fulfilled_only_when_all_its_lines_are(spark, sources):
-    log = [order("o", posnr="20", lfdat="2025-08-01"), order("o", lfdat="2025-01-10"), delivery("d", "o", 11, podat="2025-01-09")]
-    assert values(nested_orders(spark, sources(sales_doc_log=log)), "lines_on_time", "fulfilled_date", "order_lines") == [
+    log = [
+        order("o", posnr="20", lfdat="2025-08-01"),
+        order("o", lfdat="2025-01-10"),
+        delivery("d", "o", 11, podat="2025-01-09"),
+    ]
+    assert values(
+        nested_orders(spark, sources(sales_doc_log=log)), "lines_on_time", "fulfilled_date", "order_lines"
+    ) == [
         (1, None, [("10", None, None, False, False, "2025-01-09", True), ("20", None, None, False, False, None, None)])
     ]
 

@@ -77,7 +77,9 @@ def test_lookups_are_broadcast_only_while_their_source_is_small(strained, small_
 
 def test_filters_and_column_choices_reach_the_scan(strained, small_data):
     strained.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    (scan,) = (line for line in final_plan(receivables_aging(strained, small_data)).splitlines() if "journal_lines" in line)
+    (scan,) = (
+        line for line in final_plan(receivables_aging(strained, small_data)).splitlines() if "journal_lines" in line
+    )
     assert "EqualTo(koart,D)" in scan and "EqualTo(rldnr,0L)" in scan and "LessThan(budat,2025-07-01)" in scan
     assert "sgtxt" not in scan and "racct" not in scan
 

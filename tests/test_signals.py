@@ -37,7 +37,16 @@ def weather_data(sources):
 def test_points_on_a_border_or_in_a_notch_are_outside(spark):
     notched = ring((0, 0), (8, 0), (8, 8), (6, 8), (4, 4), (2, 8), (0, 8))
     polygons = frame("name string, ring array<struct<lon: double, lat: double>>", ("a", notched), ("none", None))
-    inside, outside = [(1, 4), (4, 3.9), (7, 4), (7, 7)], [(0, 3), (4, 0), (4, 4), (5, 6), (4, 5), (8, 8), (-1, 4), (4, 8)]
+    inside, outside = [(1, 4), (4, 3.9), (7, 4), (7, 7)], [
+        (0, 3),
+        (4, 0),
+        (4, 4),
+        (5, 6),
+        (4, 5),
+        (8, 8),
+        (-1, 4),
+        (4, 8),
+    ]
     points = frame("lon double, lat double", *inside, *outside)
     assert values(points_in_polygons(points, polygons, "name"), "lon", "lat") == inside
 
@@ -45,7 +54,11 @@ def test_points_on_a_border_or_in_a_notch_are_outside(spark):
 def test_cells_need_not_be_aligned(spark):
     cells = frame("west double, south double, cell string", (-0.25, -0.25, "aligned"), (-0.3, -0.3, "shifted"))
     points = frame("lon double, lat double", (-0.1, -0.1), (-0.25, -0.1), (0, -0.1))
-    assert values(points_in_cells(points, cells, 0.25), "lon", "cell") == [(-0.25, "shifted"), (-0.1, "aligned"), (-0.1, "shifted")]
+    assert values(points_in_cells(points, cells, 0.25), "lon", "cell") == [
+        (-0.25, "shifted"),
+        (-0.1, "aligned"),
+        (-0.1, "shifted"),
+    ]
 
 
 def test_days_are_observed_forecast_or_estimated(spark, weather_data, settings):
@@ -70,4 +83,7 @@ def test_a_term_belongs_to_every_product_of_that_name(spark, sources):
     rows = ["2025-01-05,DE,,ÖFEN,1", "2025-01-05,DE,,öfen,n/a", "2025-01-05,DE,, öfen,3", "soon,DE,,öfen,4"]
     lines = feed_file("trends", "t.csv", "2025-01-09", "WeekStart,Country,Region,Term,Interest", *rows)
     data = sources(feed_lines=lines, hierarchy_nodes=[product("1", 1, "Öfen"), product("2", 1, "öfen")])
-    assert values(search_interest_load(spark, data), "node", "area", "interest") == [("1", None, None), ("2", None, None)]
+    assert values(search_interest_load(spark, data), "node", "area", "interest") == [
+        ("1", None, None),
+        ("2", None, None),
+    ]

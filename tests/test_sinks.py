@@ -89,7 +89,12 @@ def test_appending_may_add_a_column_but_not_change_one(stored):
     ],
 )
 def test_partitioning_loses_nothing(stored, partition, labels):
-    rows = frame("n int, at timestamp, code string", (-1, "2024-12-31 23:59", "007"), (19, "2025-01-01", "a/b=c"), (20, None, None))
+    rows = frame(
+        "n int, at timestamp, code string",
+        (-1, "2024-12-31 23:59", "007"),
+        (19, "2025-01-01", "a/b=c"),
+        (20, None, None),
+    )
     assert values(stored("d").publish("t", rows, Layout(partition, cluster=("n",)))) == values(rows)
     assert stored("d").partitions("t") == labels
 

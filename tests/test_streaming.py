@@ -27,7 +27,7 @@ DAILY_EVENTS = """
 
 @pytest.fixture
 def streamed(spark, small_data, settings, tmp_path, monkeypatch):
-    """Streams a shuffled table in three batches. The job dies right after committing the second, so Spark repeats it."""
+    """Streams a shuffled table in three batches. The job dies after committing the second, so Spark repeats it."""
 
     def stream(job, table):
         rows = pq.read_table(f"{small_data}/{table}.parquet")
@@ -61,7 +61,9 @@ def test_merged_changes_equal_the_current_view(spark, small_data, streamed):
 def test_streamed_stock_equals_batch_stock_also_on_a_later_day(spark, small_data, streamed, settings, tmp_path):
     assert values(streamed(stock_on_hand_stream, "stock_movements")) == values(stock_on_hand(spark, small_data))
     later = replace(settings, key_date=date(2025, 7, 5))
-    assert values(stock_on_hand_stream(spark, str(tmp_path / "arrivals"), later)) == values(stock_on_hand(spark, small_data, later))
+    assert values(stock_on_hand_stream(spark, str(tmp_path / "arrivals"), later)) == values(
+        stock_on_hand(spark, small_data, later)
+    )
 
 
 def test_users_are_distinct_across_batches(small_data, streamed):

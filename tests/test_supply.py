@@ -47,7 +47,11 @@ def test_delivery_tolerances_are_inclusive(spark, sources):
 
 def test_prorated_parts_add_up_and_repeats_count_once(spark, sources):
     item = {"ebeln": "po", "menge": 8, "netpr": 10, "assignments": [{"menge": 2}, {"menge": 6}]}
-    movements = [receipt("po", 5, mblnr="a"), receipt("po", 5, mblnr="a"), receipt("po", 1, mblnr="b", bwart="102", shkzg="H")]
+    movements = [
+        receipt("po", 5, mblnr="a"),
+        receipt("po", 5, mblnr="a"),
+        receipt("po", 1, mblnr="b", bwart="102", shkzg="H"),
+    ]
     flow = purchase_flow(spark, sources(purchase_items=[item], stock_movements=movements))
     assert values(flow, "entry_no", "order_value", "received", "last_receipt") == [(1, 20, 1, "b"), (2, 60, 3, "b")]
 
@@ -55,8 +59,14 @@ def test_prorated_parts_add_up_and_repeats_count_once(spark, sources):
 def test_unpaired_invoices_and_assignments_both_stay(spark, sources):
     assignments = [{"zekkn": "1", "kostl": "first"}, {"zekkn": "1", "kostl": "again"}, {"zekkn": "2", "menge": 4}, {}]
     lines = [receipt("po", 1, blart="RE", zekkn=number, dmbtr=9) for number in ("1", None)]
-    flow = vendor_invoice_flow(spark, sources(purchase_items=[{"ebeln": "po", "assignments": assignments}], journal_lines=lines))
-    assert values(flow, "origin", "cost_center", "amount") == [("assignment", None, 4), ("both", "first", 9), ("invoice", None, 9)]
+    flow = vendor_invoice_flow(
+        spark, sources(purchase_items=[{"ebeln": "po", "assignments": assignments}], journal_lines=lines)
+    )
+    assert values(flow, "origin", "cost_center", "amount") == [
+        ("assignment", None, 4),
+        ("both", "first", 9),
+        ("invoice", None, 9),
+    ]
 
 
 def test_the_score_in_force_on_the_order_date(spark, sources):
@@ -100,7 +110,10 @@ def test_quiet_weeks_repeat_the_balance(spark, sources):
 
 
 def test_raw_materials_are_consumed_by_production(spark, sources):
-    issues = [{"matnr": "M", "budat": "2025-06-30", "shkzg": "H", "bwart": kind, "menge": menge} for kind, menge in (("601", 1), ("261", 5))]
+    issues = [
+        {"matnr": "M", "budat": "2025-06-30", "shkzg": "H", "bwart": kind, "menge": menge}
+        for kind, menge in (("601", 1), ("261", 5))
+    ]
     data = sources(stock_movements=[*issues, {"bwart": "651"}], material_master=[{"mtart": "ROH"}])
     months = values(stock_monthly_snapshots(spark, data), "month_end", "on_hand", "issued", "consumed")
     assert months == [("2025-06-30", -6, 1, 5), ("2025-07-31", -6, 0, 0)]
@@ -124,13 +137,17 @@ def test_a_stopped_refresh_keeps_both_grains_and_can_be_repeated(spark, sources,
         stock_snapshots_refresh(spark, data, settings)
     assert values(stored("stock_snapshots_refresh").read("month"), "quantity") == [1, 1, 1]
     for _ in range(2):
-        assert values(stock_snapshots_refresh(spark, data, settings).where("grain = 'month'"), "quantity") == [1, 101, 101]
+        assert values(
+            stock_snapshots_refresh(spark, data, settings).where("grain = 'month'"), "quantity"
+        ) == [1, 101, 101]
 
 
 def test_prices_carry_forward_but_not_from_beyond_the_key_date(spark, sources, settings):
     prices = [valuation(5, stprs=None), valuation(6, stprs=2), valuation(6, stprs=3), valuation(7, stprs=9)]
     material = {"valuations": prices, "mhdhb": 10, "batches": [{"charg": "b", "hsdat": "2025-06-19"}]}
-    data = sources(material_master=[material], stock_movements=[{"matnr": "M", "charg": "b", "budat": "2025-05-30", "menge": 4}])
+    data = sources(
+        material_master=[material], stock_movements=[{"matnr": "M", "charg": "b", "budat": "2025-05-30", "menge": 4}]
+    )
     stock = inventory_by_plant(spark, data, replace(settings, key_date=date(2025, 6, 30)))
     weeks = [row[1:] for row in values(stock, "week_end", "unit_price", "stock_value", "obsolete_quantity")]
     assert weeks == [(None, 0, 4)] + [(2, 8, 4)] * 5
@@ -138,7 +155,9 @@ def test_prices_carry_forward_but_not_from_beyond_the_key_date(spark, sources, s
 
 def test_turns_use_the_two_previous_months(spark, sources):
     material = {"valuations": [valuation(5, stprs=2, salk3=100), valuation(6, salk3=300)]}
-    issues = [{"matnr": "M", "budat": day, "bwart": "601", "shkzg": "H", "menge": 50} for day in ("2025-05-02", "2025-07-31")]
+    issues = [
+        {"matnr": "M", "budat": day, "bwart": "601", "shkzg": "H", "menge": 50} for day in ("2025-05-02", "2025-07-31")
+    ]
     turns = inventory_turns(spark, sources(material_master=[material], stock_movements=issues))
     months = [row[1:] for row in values(turns, "month_end", "cogs", "average_value", "turns")]
     assert months == [(100, None, 0), (0, 50, 0), (100, 200, 0.5)]
@@ -146,7 +165,10 @@ def test_turns_use_the_two_previous_months(spark, sources):
 
 def test_usage_exactly_at_the_threshold_is_not_slow(spark, sources):
     def moved(plant, used):
-        return [{"matnr": "M", "werks": plant, "menge": 1.12}, {"matnr": "M", "werks": plant, "bwart": "261", "shkzg": "H", "menge": used}]
+        return [
+            {"matnr": "M", "werks": plant, "menge": 1.12},
+            {"matnr": "M", "werks": plant, "bwart": "261", "shkzg": "H", "menge": used},
+        ]
 
     data = sources(material_master=[{"mtart": "ROH"}], stock_movements=moved("at", 0.42) + moved("below", 0.419))
     assert values(slow_moving_stock(spark, data), "werks", "is_slow") == [("at", False), ("below", True)]

@@ -44,7 +44,9 @@ def test_approximate_search_reaches_its_recall_on_clustered_and_on_shapeless_dat
     chance = np.random.default_rng(2)
     centres = chance.normal(size=(12, 16))
     queries, items = (chance.choice(centres, size) + spread * chance.normal(size=(size, 16)) for size in (900, 400))
-    found = values(approximate_top_matches(table(queries), table(items), 5, tile_rows=150), "query_id", "item_id", "score")
+    found = values(
+        approximate_top_matches(table(queries), table(items), 5, tile_rows=150), "query_id", "item_id", "score"
+    )
     exact = {(query, item) for query, _, item in brute_force(queries, items, 5)}
     assert len(exact & {(query, item) for query, item, _ in found}) >= 0.85 * len(exact)
     assert {query for query, _, _ in found} == set(range(900)) and len(set(found)) == len(found)
@@ -76,4 +78,10 @@ def test_reranking_shifts_negative_scores():
         *(("tied", item, 0.5, -1.0) for item in range(2)),
     )
     weights = values(rerank(candidates, ["query"], 0.9), "query", "item", "final_weight")
-    assert weights == [("alone", 1, 1), ("shifted", 2, 9 / 19), ("shifted", 3, 10 / 19), ("tied", 0, 0.5), ("tied", 1, 0.5)]
+    assert weights == [
+        ("alone", 1, 1),
+        ("shifted", 2, 9 / 19),
+        ("shifted", 3, 10 / 19),
+        ("tied", 0, 0.5),
+        ("tied", 1, 0.5),
+    ]
