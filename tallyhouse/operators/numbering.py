@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_BUCKET = 10_000
 
 
 def with_compact_id(rows: DataFrame, keys: Sequence[str], name: str, per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:

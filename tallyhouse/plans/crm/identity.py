@@ -1,7 +1,6 @@
 """Resolving people in audience segments to the ids of an outside identity service, by hashed keys only."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from tallyhouse.functions.parsing import strip_white_space
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.replication.crm import live_records
-from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Dataset
 
@@ -90,7 +88,7 @@ def resolve_segments(dataset: Dataset, directory: DataFrame, min_size: int = MIN
         INPUTS: inputs.withColumn("is_processed", F.coalesce("is_due", "is_processed")).drop("is_due"),
     }
     with dataset.update() as update:
-        concurrently(dataset.spark, (partial(update.replace, name, rows) for name, rows in tables.items()))
+        update.replace_all(tables)
 
 
 def segment_report(dataset: Dataset) -> DataFrame:

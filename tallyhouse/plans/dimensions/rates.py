@@ -1,7 +1,5 @@
 """Exchange rate tables by day, by fiscal period and by validity interval."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from tallyhouse.operators.currency import daily_rates, decimal_factors, factor_i
 from tallyhouse.operators.intervals import each_day
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.lookups import Lookups
-from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
 
 
@@ -25,7 +22,7 @@ def daily_exchange_rates(spark: SparkSession, data_dir: str, settings: Settings
         "decimal_factors": decimal_factors(lookups.table("currency_decimals")),
     }
     with dataset.update() as update:
-        concurrently(spark, (partial(update.replace, name, rows) for name, rows in tables.items()))
+        update.replace_all(tables)
     return dataset.read("rates")
 
 

@@ -1,8 +1,9 @@
 """Ledger balances per account, centre and fiscal period: the full load and the rolling refresh."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import holds
@@ -13,13 +14,14 @@ from tallyhouse.operators.series import fill_fiscal_periods
 from tallyhouse.plans.context import Context, note_through, restatement_start
 from tallyhouse.plans.finance.journal import is_parked, statement_lines, with_amount
 from tallyhouse.plans.lookups import Lookups
+from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Dataset
 from tallyhouse.sinks.folders import materialize
 from tallyhouse.sinks.layout import ByValue, Layout
 
 SERIES = ("bukrs", "rldnr", "racct", "rcntr", "prctr", "hwaer")
-TABLE = "period_balances"
+TABLE, STARTS = "period_balances", "series_starts"
 LAYOUT = Layout(ByValue("period_number"))
 
 
@@ -31,46 +33,52 @@ def period_totals(journal: DataFrame, lookups: Lookups) -> DataFrame:
 
 def dense_balances(totals: DataFrame, lookups: Lookups) -> DataFrame:
     """Give each series a row for every later period in which anything moved in its company."""
-    totals = materialize(totals)
     active = totals.where(F.col("amount") != 0).select("bukrs", *FISCAL_PERIOD).distinct()
     dense = fill_fiscal_periods(totals, SERIES, lookups.per_company(active), "bukrs")
     return dense.select(*SERIES, *FISCAL_PERIOD, "amount", period_number().alias("period_number"))
 
 
+def series_starts(totals: DataFrame) -> DataFrame:
+    """The fiscal period of each series' first line."""
+    return totals.groupBy(*SERIES).agg(F.min(F.struct(*FISCAL_PERIOD)).alias("start")).select(*SERIES, "start.*")
+
+
 def load_balances(dataset: Dataset, journal: DataFrame, lookups: Lookups) -> None:
     """Replace the stored balances with those of the whole journal."""
+    totals = materialize(period_totals(journal, lookups))
     with dataset.update() as update:
-        update.replace(TABLE, dense_balances(period_totals(journal, lookups), lookups), LAYOUT)
+        write_balances = partial(update.replace, TABLE, dense_balances(totals, lookups), LAYOUT)
+        concurrently(dataset.spark, [write_balances, partial(update.replace, STARTS, series_starts(totals))])
         note_through(update, lookups.settings.key_date)
 
 
 def restate_balances(dataset: Dataset, journal: DataFrame, lookups: Lookups, since: date) -> None:
     """Recompute each company's period that holds ``since`` and all later ones, in one commit.
 
-    Only the journal's recent postings are read. Series that began earlier are taken from the stored table,
-    so that they still get their zero rows.
+    Only the journal's recent postings are read. Series that began earlier are known from the stored starts, so
+    that they still get their zero rows.
     """
     first_restated = lookups.period_holding(since, "first_restated")
     is_restated = holds(period_number() >= F.col("first_restated"))
-    restated_periods = lookups.company_periods.join(first_restated, "bukrs").where(is_restated)
-    first_day, first_period = restated_periods.agg(F.min("valid_from"), F.min("first_restated")).first()
-    if first_period is None:
-        return
 
-    def kept(stored: DataFrame) -> DataFrame:
-        return stored.join(first_restated, "bukrs", "left").where(~is_restated).drop("first_restated")
+    def periods(rows: DataFrame, wanted: Column) -> DataFrame:
+        return rows.join(first_restated, "bukrs", "left").where(wanted).drop("first_restated")
 
-    recent = period_totals(journal.where(F.col("budat") >= F.lit(first_day)), lookups)
-    recent = recent.join(first_restated, "bukrs").where(is_restated).drop("first_restated")
-    before_all_periods = {"fiscal_year": F.lit(0), "fiscal_period": F.lit(0), "amount": F.lit(0).cast(AMOUNT)}
-    begun_earlier = kept(dataset.read(TABLE)).select(*SERIES).distinct().withColumns(before_all_periods)
-    restated = dense_balances(recent.unionByName(begun_earlier), lookups)
+    window = periods(lookups.company_periods, is_restated).agg(F.min("valid_from"), F.min(period_number()))
+    first_day, first_period = window.first()
+    if first_period is None:
+        return
+    recent = periods(period_totals(journal.where(F.col("budat") >= F.lit(first_day)), lookups), is_restated)
+    begun_earlier = periods(dataset.read(STARTS), ~is_restated).withColumn("amount", F.lit(0).cast(AMOUNT))
+    totals = materialize(recent.unionByName(begun_earlier))
 
     # Companies number their periods differently, so a partition can hold rows of both kinds.
     partitions = [label for label in dataset.partitions(TABLE) if int(label) >= first_period]
-    rewritten = restated.unionByName(kept(dataset.read(TABLE, partitions)))
+    kept = periods(dataset.read(TABLE, partitions), ~is_restated)
+    rewritten = periods(dense_balances(totals, lookups), is_restated).unionByName(kept)
     with dataset.update() as update:
-        update.replace_partitions(TABLE, rewritten, LAYOUT, partitions)
+        write_balances = partial(update.replace_partitions, TABLE, rewritten, LAYOUT, partitions)
+        concurrently(dataset.spark, [write_balances, partial(update.replace, STARTS, series_starts(totals))])
         note_through(update, lookups.settings.key_date)
 
 
@@ -90,11 +98,11 @@ def period_balances_refresh(
     The first run is a full load. A trial rehearses it as of a month ago.
     """
     context = Context(spark, data_dir, settings)
-    dataset = context.dataset(TABLE)
+    dataset, lookups = context.dataset(TABLE), context.lookups.with_stored_periods()
     for cutoff in context.cutoffs(settings.ago(months=1)):
         arrived = context.table("journal_lines").where(F.col("recordstamp") < F.lit(cutoff))
         if TABLE in dataset.tables:
-            restate_balances(dataset, arrived, context.lookups, restatement_start(dataset, settings.ago(months)))
+            restate_balances(dataset, arrived, lookups, restatement_start(dataset, settings.ago(months)))
         else:
-            load_balances(dataset, arrived, context.lookups)
+            load_balances(dataset, arrived, lookups)
     return dataset.read(TABLE).drop("period_number")

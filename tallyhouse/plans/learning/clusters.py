@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.learning.models import save_model
 from tallyhouse.plans.sales.items import ORDERS, current_items, with_value
-from tallyhouse.session import task_count
+from tallyhouse.session import cached, task_count
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.folders import materialize
 
@@ -56,11 +56,8 @@ def fit_segments(features: DataFrame, customers: int, clusters: int) -> Pipeline
         KMeans(k=clusters, seed=SEED, maxIter=50, tol=1e-3, predictionCol="cluster_id"),
     ]
     tasks = task_count(features.sparkSession, customers, MIN_TASK_CUSTOMERS, MAX_TASK_CUSTOMERS)
-    training = _model_input(features.repartition(tasks, "kunnr").sortWithinPartitions("kunnr")).persist()
-    try:
+    with cached(_model_input(features.repartition(tasks, "kunnr").sortWithinPartitions("kunnr"))) as training:
         return Pipeline(stages=stages).fit(training)
-    finally:
-        training.unpersist()
 
 
 def assign_segments(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -79,9 +76,9 @@ def customer_clusters(
     customers, they_differ = features.agg(F.count("*"), F.min(point) != F.max(point)).first()
     if not they_differ:
         return features.withColumn("cluster_id", F.lit(0))
-    model, dataset = fit_segments(features, customers, clusters), context.dataset("customer_clusters")
-    with dataset.update() as update:
-        save_model(dataset, update, model)
+    model = fit_segments(features, customers, clusters)
+    with context.dataset("customer_clusters").update() as update:
+        save_model(update, model)
     return assign_segments(model, features)
 
 

@@ -7,10 +7,10 @@ from pyspark.ml.util import MLWritable
 from tallyhouse.sinks.dataset import Dataset, Update
 
 
-def save_model(dataset: Dataset, update: Update, model: MLWritable) -> None:
+def save_model(update: Update, model: MLWritable) -> None:
     """Write ``model`` to a new folder, which becomes the current one when ``update`` commits."""
     folder = f"_models/{uuid.uuid4().hex}"
-    model.save(f"{dataset.path}/{folder}")
+    model.save(f"{update.path}/{folder}")
     update.note_progress("model", folder)
 
 

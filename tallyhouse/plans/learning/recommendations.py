@@ -82,8 +82,7 @@ def product_recommendations(
         nothing = [F.lit(1).alias("item_rank"), F.lit("").alias(PAGE), F.lit(0.0).alias("score")]
         return raters.select(USER, *nothing, "rated_pages", "rated_micros")
 
-    dataset = context.dataset("product_recommendations")
-    with dataset.update() as update:
+    with context.dataset("product_recommendations").update() as update:
 
         def number(rows: DataFrame, key: str, name: str) -> DataFrame:
             return update.replace(f"{name}_ids", with_compact_id(rows, [key], name))
@@ -92,5 +91,5 @@ def product_recommendations(
         users, pages = concurrently(spark, sides)
         blocks = task_count(spark, rating_count, MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS)
         model = fit_preferences(ratings, users, pages, blocks)
-        save_model(dataset, update, model)
+        save_model(update, model)
     return recommend(model, users, pages, count)

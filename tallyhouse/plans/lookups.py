@@ -14,6 +14,7 @@ from tallyhouse.operators.currency import decimal_factors, rate_intervals
 from tallyhouse.operators.intervals import holds_on, join_on_day
 from tallyhouse.operators.joins import broadcast_if_small, stored_bytes
 from tallyhouse.settings import Settings
+from tallyhouse.sinks.folders import materialize
 
 # The ERP's settings tables, which arrive stacked in one table, and the columns that each uses.
 SETTINGS_TABLES = {
@@ -37,11 +38,15 @@ class Lookups:
     """
 
     def __init__(self, config_entries: DataFrame, settings: Settings, periods: DataFrame | None = None) -> None:
-        """``periods`` is a stored copy of :attr:`variant_periods`, to be used instead of deriving it again."""
+        """``periods`` is a stored copy of :attr:`company_periods`, to be used instead of deriving it again."""
         self.settings = settings
         self._entries = config_entries
         self._stored_periods = periods
 
+    def with_stored_periods(self) -> "Lookups":
+        """The same lookups with the fiscal periods computed once, for a job that needs them in many steps."""
+        return Lookups(self._entries, self.settings, materialize(self.company_periods))
+
     def table(self, name: str) -> DataFrame:
         """One of the :data:`SETTINGS_TABLES`."""
         tabname, columns = SETTINGS_TABLES[name]
@@ -102,13 +107,13 @@ class Lookups:
     @cached_property
     def variant_periods(self) -> DataFrame:
         """The runs of days that make up the periods of each fiscal variant."""
-        if self._stored_periods is not None:
-            return self._stored_periods
         return fiscal_periods(self.table("fiscal_variants"), self.table("period_ends"), self.settings.calendar_span)
 
     @cached_property
     def company_periods(self) -> DataFrame:
         """:attr:`variant_periods` for each company, with its currency."""
+        if self._stored_periods is not None:
+            return self._stored_periods
         return self.variant_periods.join(self.table("companies").where(F.col("bukrs").isNotNull()), "periv")
 
     @cached_property

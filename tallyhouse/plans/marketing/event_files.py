@@ -11,7 +11,7 @@ from tallyhouse.operators.changes import upsert_latest
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.dataset import Dataset
-from tallyhouse.sinks.layout import ByHash, Layout
+from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sources.feeds import CsvFeed
 from tallyhouse.sources.files import land_files, list_files, raw_records, unloaded_files
 
@@ -40,17 +40,17 @@ class EventFeed:
 
     def load(self, dataset: Dataset, folder: str, buckets: int) -> DataFrame:
         """Land the folder's new files, upsert them into the event tables in the same commit, and return all events."""
-        spark, kind, layout = dataset.spark, F.col(self.keys[0]), Layout(ByHash(self.keys, buckets))
-        shares = {table: kind == value for value, table in self.tables.items()}
-        shares[OTHER_EVENTS] = ~kind.isin(*self.tables)
+        spark, kind = dataset.spark, F.col(self.keys[0])
+        shares = {name: kind == value for value, name in self.tables.items()} | {OTHER_EVENTS: ~kind.isin(*self.tables)}
+        tables = [KeyedTable(name, self.keys, self._upsert, buckets) for name in shares]
         for paths in unloaded_files(dataset, list_files(spark, folder, self.feed.file_pattern)):
             with dataset.update() as update:
-                records = self.identify(self.feed.typed(land_files(spark, update, paths, self.feed)))
-                merge = partial(update.merge, layout=layout, combine=self._upsert)
-                concurrently(spark, (partial(merge, table, records.where(share)) for table, share in shares.items()))
+                records = self.identify(self.feed.typed(land_files(update, paths, self.feed)))
+                upserts = (partial(table.apply, update, records.where(shares[table.name])) for table in tables)
+                concurrently(spark, upserts)
         if not dataset.tables:
             return self.identify(self.feed.typed(raw_records(dataset, self.feed)))
-        return union_all(map(dataset.read, shares))
+        return union_all(table.read(dataset) for table in tables)
 
     def _upsert(self, stored: DataFrame | None, records: DataFrame) -> DataFrame:
         return upsert_latest(stored, records, self.keys, self.order)

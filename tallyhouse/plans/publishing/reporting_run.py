@@ -38,8 +38,8 @@ class Model:
 
 
 def _write_fiscal_calendar(context: Context, update: Update) -> None:
-    periods = update.replace("fiscal_periods", context.lookups.variant_periods)
-    update.replace("fiscal_calendar", fiscal_days(periods, context.settings.calendar_span))
+    days = fiscal_days(context.lookups.variant_periods, context.settings.calendar_span)
+    update.replace_all({"fiscal_calendar": days, "company_periods": context.lookups.company_periods})
 
 
 def _write_sales_items(context: Context, update: Update) -> None:
@@ -47,7 +47,7 @@ def _write_sales_items(context: Context, update: Update) -> None:
 
 
 def _write_accounting_documents(context: Context, update: Update) -> None:
-    periods = context.dataset("fiscal_calendar").read("fiscal_periods")
+    periods = context.dataset("fiscal_calendar").read("company_periods")
     lookups = Lookups(context.table("config_entries"), context.settings, periods)
     update.replace("accounting_documents", present_documents(booked_lines(context), lookups))
 

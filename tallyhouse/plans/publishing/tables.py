@@ -1,7 +1,6 @@
 """Publishing tables for readers: atomic full refreshes, and a gate that withholds tables with repeated keys."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.quality import duplicate_keys
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.finance.journal import CUSTOMER, VENDOR, is_open
-from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Dataset
 from tallyhouse.sinks.layout import ByTime, Layout
@@ -59,8 +57,7 @@ def publish_unique(dataset: Dataset, tables: Mapping[str, tuple[DataFrame, Seque
     with dataset.update() as update:
         report = update.replace("duplicate_keys", findings.select(*findings.drop("copies").columns, "copies"))
         withheld = {name for (name,) in report.select("table_name").distinct().collect()}
-        passed = (partial(update.replace, name, rows) for name, (rows, _) in tables.items() if name not in withheld)
-        concurrently(dataset.spark, passed)
+        update.replace_all({name: rows for name, (rows, _) in tables.items() if name not in withheld})
     return report
 
 

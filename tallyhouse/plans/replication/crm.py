@@ -76,7 +76,7 @@ def replicate_extracts(dataset: Dataset, extracts: DataFrame) -> None:
     for row in found:
         fields[row.object_name] += [] if row.field is None else [row.field]
     with dataset.update() as update:
-        writes = (partial(_replicate_object, dataset, update, batch, *entry) for entry in fields.items())
+        writes = (partial(_replicate_object, update, batch, *entry) for entry in fields.items())
         concurrently(dataset.spark, writes)
         update.note_progress("last_extract_micros", max(row.newest for row in found))
 
@@ -126,8 +126,8 @@ def _custom_members() -> Column:
     return parse_json_object("custom_fields", "map<string, string>")
 
 
-def _replicate_object(dataset: Dataset, update: Update, batch: DataFrame, name: str, fields: list[str]) -> None:
+def _replicate_object(update: Update, batch: DataFrame, name: str, fields: list[str]) -> None:
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} cannot be the name of a CRM object")
     fresh = with_custom_columns(batch.where(F.col("object_name") == name), sorted(fields))
-    update.replace(name, replace_by_key(dataset.find(name), fresh, ["id"], ["recordstamp"]).where(~is_removed()))
+    update.replace(name, replace_by_key(update.find(name), fresh, ["id"], ["recordstamp"]).where(~is_removed()))

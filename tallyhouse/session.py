@@ -1,12 +1,13 @@
 """Creating a Spark session and keeping its cores busy."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -18,6 +19,9 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimates miss how much nested lists unpack to, so only tiny ones are trusted; the rest is measured at run time.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Small shuffles often feed a fan-out to periods or ancestors, so they are not merged into a single task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Jobs share much of their generated code; these two let them reuse the compiled classes.
@@ -43,6 +47,15 @@ def build_session(local_cores: int | None = None, options: Mapping[str, str] | N
     return builder.config(map=dict(options or {})).getOrCreate()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of the block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def task_count(spark: SparkSession, rows: int, worthwhile: int, at_most: int) -> int:
     """Enough tasks that none gets more than ``at_most`` rows, and one per core if each has ``worthwhile`` rows."""
     return max(1, math.ceil(rows / at_most), min(spark.sparkContext.defaultParallelism, rows // worthwhile))

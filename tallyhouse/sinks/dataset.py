@@ -13,15 +13,17 @@ to, and readers keep the version they opened. Nothing is ever deleted. A dataset
 import copy
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import concurrently
 from tallyhouse.sinks.folders import FileSystem
 from tallyhouse.sinks.layout import UNPARTITIONED, Layout
 
@@ -33,23 +35,14 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def _label(folder: str) -> str | None:
-    label = unquote(folder.rpartition("=")[2])
-    return None if label == NULL_PARTITION else label
+class Snapshot:
+    """The tables that one manifest describes."""
 
-
-class Dataset:
-    """The tables under ``path`` as of the newest manifest. A missing folder is an empty dataset."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, files: FileSystem, manifest: dict) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.files = FileSystem(spark, self.path)
-        manifests = [name for name in self.files.names(f"{self.path}/_manifests") if name.endswith(".json")]
-        self.version = int(manifests[-1].removesuffix(".json")) if manifests else 0
-        self._manifest = {"tables": {}, "progress": {}}
-        if manifests:
-            self._manifest = json.loads(self.files.read_text(self._manifest_path(self.version)))
+        self.path = path
+        self._files = files
+        self._manifest = manifest
 
     @property
     def tables(self) -> list[str]:
@@ -57,30 +50,35 @@ class Dataset:
         return sorted(self._manifest["tables"])
 
     def progress(self, name: str) -> str | int | None:
-        """What a job noted with its last commit, such as the last batch it applied."""
+        """What a job noted with its rows, such as the last batch it applied."""
         return self._manifest["progress"].get(name)
 
+    def folders(self, table: str) -> list[str]:
+        """The folders that hold a table's rows, relative to the table; none if it has not been written yet."""
+        return self._manifest["tables"].get(table, {}).get("folders", [])
+
     def partitions(self, table: str) -> set[str | None]:
-        """The labels of the partitions of a partitioned table; none if the table is not there yet."""
-        return {_label(folder) for folder in self._manifest["tables"].get(table, {}).get("folders", [])}
+        """The labels of the partitions of a partitioned table."""
+        return set(map(_label, self.folders(table)))
+
+    def size(self, table: str) -> int:
+        """The bytes that a table's files take."""
+        return sum(self._files.size(f"{self.path}/{table}/{folder}") for folder in self.folders(table))
 
     def read(self, table: str, partitions: Collection[str | None] | None = None) -> DataFrame:
         """A table, or only the partitions with the given labels."""
-        if table not in self._manifest["tables"]:
+        if table not in self.tables:
             raise KeyError(f"{self.path} has no table {table!r}")
-        entry = self._manifest["tables"][table]
-        folders = entry["folders"]
-        if partitions is not None:
-            wanted = set(partitions)
-            folders = [folder for folder in folders if _label(folder) in wanted]
-        return self.scan(table, folders, StructType.fromJson(entry["schema"]))
+        wanted = self.partitions(table) if partitions is None else set(partitions)
+        folders = [folder for folder in self.folders(table) if _label(folder) in wanted]
+        return self._scan(table, folders, StructType.fromJson(self._manifest["tables"][table]["schema"]))
 
     def find(self, table: str) -> DataFrame | None:
         """A table, or None if it has not been written yet."""
-        return self.read(table) if table in self._manifest["tables"] else None
+        return self.read(table) if table in self.tables else None
 
-    def scan(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
-        """The rows in some folders of a table. Columns added since a folder was written are null."""
+    def _scan(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
+        """Columns that were added after a folder was written are null there."""
         if not folders:
             return no_rows(self.spark, schema)
         base = f"{self.path}/{table}"
@@ -88,22 +86,24 @@ class Dataset:
         rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
         return rows.selectExpr(*("`" + name.replace("`", "``") + "`" for name in schema.names))
 
-    def superseded_folders(self) -> list[str]:
-        """The writes that the current version no longer uses, for a retention policy to clean up."""
-        superseded = []
-        for table, entry in self._manifest["tables"].items():
-            used = {folder.partition("/")[0] for folder in entry["folders"]}
-            base = f"{self.path}/{table}"
-            superseded += [f"{base}/{name}" for name in self.files.names(base) if name not in used]
-        return superseded
+
+class Dataset(Snapshot):
+    """The tables under ``path`` as of the newest manifest. A missing folder is an empty dataset."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path.rstrip("/"), FileSystem(spark, path), {"tables": {}, "progress": {}})
+        manifests = [name for name in self._files.names(f"{self.path}/_manifests") if name.endswith(".json")]
+        self.version = int(manifests[-1].removesuffix(".json")) if manifests else 0
+        if manifests:
+            self._manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
 
     @contextmanager
     def update(self) -> Iterator["Update"]:
         """Collect changes and commit them when the block ends. An exception discards them all."""
         manifest = copy.deepcopy(self._manifest)
-        yield Update(self, manifest)
+        yield Update(self.spark, self.path, self._files, manifest)
         if manifest != self._manifest:
-            self.files.create_text(self._manifest_path(self.version + 1), json.dumps(manifest))
+            self._files.create_text(self._manifest_path(self.version + 1), json.dumps(manifest))
             self._manifest = manifest
             self.version += 1
 
@@ -112,82 +112,92 @@ class Dataset:
         with self.update() as update:
             return update.replace(table, rows, layout)
 
+    def superseded_folders(self) -> list[str]:
+        """The writes that the current version no longer uses, for a retention policy to clean up."""
+        superseded = []
+        for table in (name for name in self._files.names(self.path) if not name.startswith("_")):
+            used, base = {folder.partition("/")[0] for folder in self.folders(table)}, f"{self.path}/{table}"
+            superseded += [f"{base}/{name}" for name in self._files.names(base) if name not in used]
+        return superseded
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:08d}.json"
 
 
-class Update:
-    """Pending changes to a dataset. Different tables may be written from different threads."""
-
-    def __init__(self, dataset: Dataset, manifest: dict) -> None:
-        self._dataset = dataset
-        self._tables = manifest["tables"]
-        self._progress = manifest["progress"]
+class Update(Snapshot):
+    """A dataset with changes that are not committed yet. Different tables may be written from different threads."""
 
     def note_progress(self, name: str, value: str | int) -> None:
         """Record how far the job has come, in the same commit as the rows."""
-        self._progress[name] = value
+        self._manifest["progress"][name] = value
+
+    def drop(self, table: str) -> None:
+        """Take a table out of the dataset. Its files stay."""
+        self._manifest["tables"].pop(table, None)
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as written."""
-        self._tables.pop(table, None)
+        self.drop(table)
         return self.append(table, rows, layout)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several unpartitioned tables, writing them side by side."""
+        concurrently(self.spark, (partial(self.replace, name, rows) for name, rows in tables.items()))
+
     def append(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> DataFrame:
         """Add rows, and any columns that are new, creating the table if need be. Returns them as written."""
-        return self._dataset.scan(table, self._add(table, rows, layout), rows.schema)
+        return self._scan(table, self._add(table, rows, layout), rows.schema)
 
     def replace_partitions(
         self, table: str, rows: DataFrame, layout: Layout, partitions: Collection[str | None]
     ) -> None:
-        """Empty the named partitions, then add ``rows``."""
-        if table in self._tables:
-            entry, emptied = self._tables[table], set(partitions)
-            entry["folders"] = [folder for folder in entry["folders"] if _label(folder) not in emptied]
+        """Empty the named partitions of a stored table, then add ``rows``."""
+        emptied = set(partitions)
+        kept = [folder for folder in self.folders(table) if _label(folder) not in emptied]
+        self._manifest["tables"][table]["folders"] = kept
         self._add(table, rows, layout)
 
     def restate(self, table: str, rows: DataFrame, layout: Layout, since: date) -> None:
         """In a table that is partitioned by a date, replace everything from ``since`` on with such ``rows``."""
         is_restated = F.col(layout.partition.column) >= F.lit(since)
-        recent = [label for label in self._dataset.partitions(table) if label and label >= str(since)[: len(label)]]
-        earlier = self._dataset.read(table, recent).where(~is_restated)
+        recent = [label for label in self.partitions(table) if label and label >= str(since)[: len(label)]]
+        earlier = self.read(table, recent).where(~is_restated)
         self.replace_partitions(table, earlier.unionByName(rows.where(is_restated)), layout, recent)
 
     def merge(
-        self,
-        table: str,
-        rows: DataFrame,
-        layout: Layout,
-        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+        self, table: str, rows: DataFrame, layout: Layout, combine: Callable[[DataFrame | None, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the partitions that ``rows`` touch as ``combine(stored rows, rows)``.
 
         Other partitions are neither read nor written. Before the table exists, ``combine`` is given None.
         """
-        if table not in self._dataset.tables:
+        if table not in self.tables:
             self._add(table, combine(None, rows), layout)
         elif touched := layout.partitions_of(rows):
-            self.replace_partitions(table, combine(self._dataset.read(table, touched), rows), layout, touched)
+            self.replace_partitions(table, combine(self.read(table, touched), rows), layout, touched)
 
     def _add(self, table: str, rows: DataFrame, layout: Layout) -> list[str]:
         partitioning = repr(layout.partition)
-        entry = self._tables.setdefault(
-            table, {"schema": StructType().jsonValue(), "partitioning": partitioning, "folders": []}
-        )
+        new_table = {"schema": StructType().jsonValue(), "partitioning": partitioning, "folders": []}
+        entry = self._manifest["tables"].setdefault(table, new_table)
         if entry["partitioning"] != partitioning:
             raise ValueError(f"{table} is partitioned as {entry['partitioning']}, not as {partitioning}")
         schema = _widen(StructType.fromJson(entry["schema"]), rows.schema.toNullable(), table)
 
         write = f"write_id=w{uuid.uuid4().hex}"
-        target = f"{self._dataset.path}/{table}/{write}"
-        layout.write(rows, target)
+        layout.write(rows, f"{self.path}/{table}/{write}")
         folders = [write]
         if layout.partition:
-            folders = [f"{write}/{name}" for name in self._dataset.files.names(target) if "=" in name]
+            folders = [f"{write}/{name}" for name in self._files.names(f"{self.path}/{table}/{write}") if "=" in name]
         entry.update(schema=schema.jsonValue(), folders=entry["folders"] + folders)
         return folders
 
 
+def _label(folder: str) -> str | None:
+    label = unquote(folder.rpartition("=")[2])
+    return None if label == NULL_PARTITION else label
+
+
 def _widen(stored: StructType, incoming: StructType, table: str) -> StructType:
     known = {field.name.lower(): field.dataType for field in stored}
     for field in incoming:

@@ -24,8 +24,8 @@ class FileSystem:
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
     def size(self, path: str) -> int:
-        """The length of a file in bytes."""
-        return self._hadoop.getFileStatus(self._path(path)).getLen()
+        """The bytes in a file, or in all files of a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -1,0 +1,60 @@
+"""Tables that receive frequent small batches of keyed changes."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sinks.dataset import Dataset, Update
+from tallyhouse.sinks.layout import ByHash, Layout
+
+# Waiting changes are merged into their table once they have this share of its size.
+MERGE_SHARE = 0.1
+MAX_WAITING_WRITES = 32
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that is merged by key, at a cost that follows the size of the batches and not its own.
+
+    Even a small batch has keys in nearly every bucket, so merging it at once would rewrite the table. Batches
+    therefore wait in a side table until they are worth a rewrite, and :meth:`read` applies them in the meantime.
+
+    Attributes:
+        combine: Folds rows into the stored ones, or into None. The result must not depend on how rows are batched.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    combine: Callable[[DataFrame | None, DataFrame], DataFrame]
+    buckets: int
+
+    @property
+    def waiting(self) -> str:
+        """The name of the side table."""
+        return f"{self.name}_waiting"
+
+    def apply(self, update: Update, rows: DataFrame) -> None:
+        """Take in a batch, which is read exactly once."""
+        layout = Layout(ByHash(self.keys, self.buckets))
+        if not update.folders(self.name):
+            update.replace(self.name, self.combine(None, rows), layout)
+            update.note_progress(f"{self.name}_bytes", update.size(self.name))
+            return
+        update.append(self.waiting, rows)
+        if update.size(self.waiting) >= MERGE_SHARE * update.progress(f"{self.name}_bytes"):
+            update.merge(self.name, update.read(self.waiting), layout, self.combine)
+            update.note_progress(f"{self.name}_bytes", update.size(self.name))
+            update.drop(self.waiting)
+        elif len(update.folders(self.waiting)) > MAX_WAITING_WRITES:
+            update.replace(self.waiting, self.combine(None, update.read(self.waiting)))
+
+    def read(self, dataset: Dataset) -> DataFrame | None:
+        """The table with all batches applied, or None before the first."""
+        stored, waiting = dataset.find(self.name), dataset.find(self.waiting)
+        if waiting is None:
+            return stored
+        changed = waiting.select(*self.keys).distinct()
+        touched, untouched = (lookup(stored, changed, self.keys, how, match_nulls=True) for how in ("semi", "anti"))
+        return untouched.unionByName(self.combine(touched, waiting))

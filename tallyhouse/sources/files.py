@@ -1,8 +1,9 @@
 """Landing CSV files from a drop folder in a raw table, each file once."""
 
+import logging
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import or_else
@@ -10,6 +11,8 @@ from tallyhouse.sinks.dataset import Dataset, Update, no_rows
 from tallyhouse.sources.delimited import match_headers, split_records
 from tallyhouse.sources.feeds import CsvFeed
 
+LOG = logging.getLogger(__name__)
+
 RAW_TABLE = "raw"
 FILES_TABLE = "files"
 
@@ -42,31 +45,19 @@ def unloaded_files(dataset: Dataset, listing: DataFrame, per_load: int = FILES_P
             return
 
 
-def land_files(spark: SparkSession, update: Update, paths: Sequence[str], feed: CsvFeed) -> DataFrame:
+def land_files(update: Update, paths: Sequence[str], feed: CsvFeed) -> DataFrame:
     """Append the records of plain or compressed files to the raw table, as text, and return them.
 
     Every file is entered in the ``files`` table. One that lacks a mapped column is refused: its entry
     names the missing columns and it adds no record. ``line_no`` only orders the lines of a file.
     """
-    patterns = [path.translate(GLOB_CHARACTERS) for path in paths]
-    names = F.split(F.lit("/".join(path.rpartition("/")[2] for path in paths)), "/")
-    first_lines = (
-        _with_origin(spark.read.text(patterns).withColumnRenamed("value", "line"))
-        .where(F.col("line_no.block") == 0)
-        .groupBy("file_name", "modified_at")
-        .agg(F.min_by("line", "line_no.row").alias("header"))
-    )
-    headers = (
-        spark.range(1)
-        .select(F.explode(names).alias("file_name"))
-        .join(first_lines, "file_name", "left")
-        .withColumns({"header": or_else("header", ""), "loaded_at": F.current_timestamp()})
-    )
-    files = update.append(FILES_TABLE, match_headers(headers, feed.fields))
-
-    whole_lines = spark.read.csv(patterns, schema="line string", header=True, sep="\n", quote="")
-    records = split_records(_with_origin(whole_lines), files, feed.fields)
-    return update.append(RAW_TABLE, records.withColumn("loaded_at", F.current_timestamp()))
+    refused, now = Observation(), F.current_timestamp()
+    headers = match_headers(_first_lines(update.spark, paths), feed.fields).withColumn("loaded_at", now)
+    files = update.append(FILES_TABLE, headers.observe(refused, F.count_if(F.size("missing") > 0).alias("files")))
+    if count := refused.get["files"]:
+        LOG.warning("Refused %d %s file(s); the files table of %s says what they lack", count, feed.name, update.path)
+    records = split_records(_further_lines(update.spark, paths), files, feed.fields)
+    return update.append(RAW_TABLE, records.withColumn("loaded_at", now))
 
 
 def raw_records(dataset: Dataset, feed: CsvFeed) -> DataFrame:
@@ -80,6 +71,28 @@ def refused_files(dataset: Dataset) -> DataFrame:
     return dataset.read(FILES_TABLE).where(F.size("missing") > 0).drop("positions")
 
 
+def _first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each file's ``header``, which is empty if the file has no line at all."""
+    names = F.split(F.lit("/".join(path.rpartition("/")[2] for path in paths)), "/")
+    headers = (
+        _with_origin(spark.read.schema("line string").text(_literally(paths)))
+        .where(F.col("line_no.block") == 0)
+        .groupBy("file_name", "modified_at")
+        .agg(F.min_by("line", "line_no.row").alias("header"))
+    )
+    files = spark.range(1).select(F.explode(names).alias("file_name"))
+    return files.join(headers, "file_name", "left").withColumn("header", or_else("header", ""))
+
+
+def _further_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines after each header. With a separator that cannot occur, the CSV reader does nothing but skip headers."""
+    return _with_origin(spark.read.csv(_literally(paths), schema="line string", header=True, sep="\n", quote=""))
+
+
+def _literally(paths: Sequence[str]) -> list[str]:
+    return [path.translate(GLOB_CHARACTERS) for path in paths]
+
+
 def _with_origin(lines: DataFrame) -> DataFrame:
     """Add each line's file name, file time and place in the file. Spark reports names URL-encoded."""
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

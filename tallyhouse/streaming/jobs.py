@@ -17,18 +17,13 @@ from tallyhouse.plans.inventory.availability import add_to_balances, on_hand, un
 from tallyhouse.plans.marketing.email import EMAIL_FILES
 from tallyhouse.plans.marketing.web import USER, report_date
 from tallyhouse.plans.replication.erp import SALES_LOG
+from tallyhouse.session import cached
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sinks.dataset import Update
-from tallyhouse.sinks.layout import ByHash, ByTime, Layout
+from tallyhouse.sinks.dataset import Update, no_rows
+from tallyhouse.sinks.keyed import KeyedTable
+from tallyhouse.sinks.layout import ByTime, Layout
 from tallyhouse.sources.files import FILE_LISTING, land_files, raw_records, unloaded_files
-from tallyhouse.streaming.updates import (
-    CATCH_UP,
-    Pace,
-    apply_stream,
-    arriving_files,
-    read_table_stream,
-    stored_or_empty,
-)
+from tallyhouse.streaming.updates import CATCH_UP, Pace, apply_stream, arriving_files, read_table_stream
 
 DAILY_EVENT_KEY = ("property_id", "report_date", "event_name")
 
@@ -38,15 +33,12 @@ def erp_cdc_stream_merge(
 ) -> DataFrame:
     """Merge arriving sales changes into a stored current-state table, whatever order they come in."""
     dataset = Context(spark, log_folder, settings).dataset("erp_cdc_stream_merge")
-    layout = Layout(ByHash(SALES_LOG.keys, settings.merge_buckets))
-
-    def merge(update: Update, changes: DataFrame) -> None:
-        update.merge("items", changes, layout, partial(merge_keeping_tombstones, log=SALES_LOG))
-
-    log = read_table_stream(spark, log_folder, "sales_doc_log", pace)
-    apply_stream(log, dataset, merge, pace)
-    items = stored_or_empty(dataset, "items", log).where(~SALES_LOG.is_delete)
-    return items.select(*SALES_LOG.keys, "log_id", "vbtyp", "menge", "netpr", "recordstamp")
+    combine = partial(merge_keeping_tombstones, log=SALES_LOG)
+    items = KeyedTable("items", SALES_LOG.keys, combine, settings.merge_buckets)
+    changes = read_table_stream(spark, log_folder, "sales_doc_log", pace)
+    apply_stream(changes, dataset, items.apply, pace)
+    current = (items.read(dataset) or no_rows(spark, changes.schema)).where(~SALES_LOG.is_delete)
+    return current.select(*SALES_LOG.keys, "log_id", "vbtyp", "menge", "netpr", "recordstamp")
 
 
 def feed_stream_ingest(
@@ -58,7 +50,7 @@ def feed_stream_ingest(
 
     def land(update: Update, files: DataFrame) -> None:
         if paths := next(unloaded_files(dataset, files, pace.files_per_batch), None):
-            land_files(spark, update, paths, EMAIL_FILES)
+            land_files(update, paths, EMAIL_FILES)
 
     apply_stream(arrivals.load(drop_folder, "binaryFile", FILE_LISTING).select("path"), dataset, land, pace)
     is_complete = F.concat(*(field.target for field in EMAIL_FILES.fields)).isNotNull()
@@ -78,14 +70,11 @@ def stock_on_hand_stream(
 ) -> DataFrame:
     """Add arriving goods movements to stored stock balances, counting a movement once however often it is sent."""
     dataset = Context(spark, movement_folder, settings).dataset("stock_on_hand_stream")
-    layout = Layout(ByHash(("matnr", "werks"), settings.merge_buckets))
-
-    def add(update: Update, movements: DataFrame) -> None:
-        update.merge("balances", movements, layout, partial(add_to_balances, key_date=settings.key_date))
-
+    combine = partial(add_to_balances, key_date=settings.key_date)
+    balances = KeyedTable("balances", ("matnr", "werks"), combine, settings.merge_buckets)
     new_movements = unrestricted_movements(read_table_stream(spark, movement_folder, "stock_movements", pace))
-    apply_stream(new_movements, dataset, add, pace)
-    return on_hand(stored_or_empty(dataset, "balances", new_movements), settings.key_date)
+    apply_stream(new_movements, dataset, balances.apply, pace)
+    return on_hand(balances.read(dataset) or no_rows(spark, new_movements.schema), settings.key_date)
 
 
 def running_event_totals(events: DataFrame) -> DataFrame:
@@ -116,8 +105,9 @@ def web_daily_stream(
     layout = Layout(ByTime("report_date", "month"), cluster=("report_date",))
 
     def upsert(update: Update, changed: DataFrame) -> None:
-        update.merge("days", changed, layout, partial(replace_by_key, keys=DAILY_EVENT_KEY))
+        with cached(changed):
+            update.merge("days", changed, layout, partial(replace_by_key, keys=DAILY_EVENT_KEY))
 
     totals = running_event_totals(read_table_stream(spark, event_folder, "web_events", pace))
     apply_stream(totals, dataset, upsert, pace, mode="update")
-    return stored_or_empty(dataset, "days", totals)
+    return dataset.find("days") or no_rows(spark, totals.schema)

@@ -37,6 +37,7 @@ def outcomes(spark, small_data, tmp_path_factory, request) -> Iterator[dict[tupl
     abroad = spark.newSession()
     abroad.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     abroad.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    abroad.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     rough_data = roughened_copy(small_data, tmp_path_factory.mktemp("rough"))
     setups = {"sample": (spark, small_data), "roughened": (abroad, rough_data)}
     cases = [item.callspec.params for item in request.session.items if item.function is test_job_matches_definition]

@@ -30,8 +30,10 @@ def deliver(folder, name, modified, *lines):
     os.utime(path, (modified, modified))
 
 
-def test_columns_are_matched_by_name_and_read_leniently(spark, drop, settings, stored):
-    deliver(drop, "open_1.csv", 1, f"\ufeff{HEADER}", '1,"a,""b""",2025-01-01 20:00:00.5,TRUE', "", "n/a,c", "1,d,never,1")
+def test_columns_are_matched_by_name_and_read_leniently(spark, drop, settings, stored, caplog):
+    deliver(
+        drop, "open_1.csv", 1, f"\ufeff{HEADER}", '1,"a,""b""",2025-01-01 20:00:00.5,TRUE', "", "n/a,c", "1,d,never,1"
+    )
     deliver(drop, "sent_2 [a+b].csv.gz", 2, "IsUnique,Extra,EventDate,SubscriberKey,JobID", "maybe,x,, e ,1", "1,x")
     deliver(drop, "sent_3.csv", 3, "JobID,SubscriberKey,EventDate", "1,f,2025-01-01 00:00:00")
     deliver(drop, "sent_4.csv.gz", 4)
@@ -40,6 +42,7 @@ def test_columns_are_matched_by_name_and_read_leniently(spark, drop, settings, s
         ("open", 1, 'a,"b"', "2025-01-02 02:00:00.500000", True),
         ("sent", 1, " e ", None, None),
     ]
+    assert "Refused 2 email file(s)" in caplog.text
     refused = values(refused_files(stored("email_events")), "file_name", "missing")
     assert refused == [("sent_3.csv", ["IsUnique"]), ("sent_4.csv.gz", HEADER.split(","))]
     assert values(stored("email_events").read("raw"), "job_id") == [None, "1", "1", "1", "n/a"]
@@ -76,7 +79,7 @@ def test_a_backlog_is_cut_into_loads_of_bounded_size(spark, drop, stored):
     dataset, sizes = stored("backlog"), []
     for paths in unloaded_files(dataset, list_files(spark, drop, "*"), per_load=2):
         with dataset.update() as update:
-            sizes.append(land_files(spark, update, paths, EMAIL_FILES).count())
+            sizes.append(land_files(update, paths, EMAIL_FILES).count())
     assert sizes == [2, 1]
 
 

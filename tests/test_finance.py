@@ -163,3 +163,11 @@ def test_refresh_absorbs_late_lines_only_inside_its_window(spark, sources, setti
         assert values(refreshed, *columns) == [("early", 3, 1), ("early", 4, 0), ("recent", 4, 100)]
     assert set(first_load.read("period_balances", ["2025003"]).inputFiles()) < set(refreshed.inputFiles())
     assert values(period_balances_load(spark, data, settings), *columns)[0] == ("early", 3, 11)
+
+
+def test_a_series_that_began_in_a_period_without_movement_is_not_forgotten(spark, sources, settings):
+    lines = [{"racct": "netted", "budat": "2025-03-10", "dmbtr": 5, "shkzg": side} for side in "SH"]
+    assert period_balances_refresh(spark, sources(config_entries=COMPANY, journal_lines=lines), settings).isEmpty()
+    data = sources(config_entries=COMPANY, journal_lines=[*lines, {"racct": "new", "budat": "2025-06-01", "dmbtr": 1}])
+    refreshed = period_balances_refresh(spark, data, settings)
+    assert values(refreshed, "racct", "fiscal_period", "amount") == [("netted", 6, 0), ("new", 6, 1)]

@@ -7,8 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import replace_by_key
+from tallyhouse.operators.changes import replace_by_key, upsert_latest
+from tallyhouse.sinks import keyed
 from tallyhouse.sinks.folders import materialize, shared_folder
+from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.layout import ByHash, ByRange, ByTime, ByValue, Layout
 from tests.builders import frame, values
 
@@ -56,6 +58,25 @@ def test_a_merge_leaves_other_partitions_files_alone(stored):
     assert dataset.read("t", ["2025-01-01"]).inputFiles() == untouched
 
 
+def test_small_batches_wait_until_they_are_worth_a_rewrite(spark, stored, monkeypatch):
+    def apply(keys, version):
+        rows = spark.range(*keys, numPartitions=1).withColumn("version", F.lit(version))
+        with dataset.update() as update:
+            table.apply(update, rows.withColumn("payload", F.sha1(F.col("id").cast("string"))))
+        return dict(values(table.read(stored("d")).groupBy("version").count()))
+
+    monkeypatch.setattr(keyed, "MAX_WAITING_WRITES", 2)
+    dataset, table = stored("d"), KeyedTable("t", ("id",), partial(upsert_latest, keys=["id"], order=["version"]), 4)
+    apply((0, 10_000), version=5)
+    first_files = dataset.folders("t")
+    assert apply((9_990, 10_010), version=7) == {5: 9_990, 7: 20}
+    assert apply((9_980, 10_000), version=6) == {5: 9_980, 6: 10, 7: 20}
+    assert apply((0, 20), version=4) == {5: 9_980, 6: 10, 7: 20}
+    assert dataset.folders("t") == first_files and len(dataset.folders(table.waiting)) == 1
+    assert apply((0, 2_000), version=8) == {5: 7_980, 6: 10, 7: 20, 8: 2_000}
+    assert dataset.tables == ["t"]
+
+
 def test_a_replaced_partition_may_end_up_empty(stored):
     dataset = stored("d")
     dataset.publish("t", days(("2025-01-01", 1)), BY_DAY)
