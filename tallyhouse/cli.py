@@ -16,6 +16,8 @@ def load_settings(file: Path | None, **overrides: object) -> Settings:
     """Settings from a TOML file whose keys are the fields of :class:`Settings`; given ``overrides`` win."""
     values = tomllib.loads(file.read_text(encoding="utf-8")) if file else {}
     values |= {name: value for name, value in overrides.items() if value is not None}
+    if "key_date" not in values:
+        raise ValueError("a key date is required")
     return Settings(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
 
 
@@ -26,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
     run = commands.add_parser("run", help="run jobs and store their results")
-    run.add_argument("jobs", nargs="+", choices=jobs, metavar="JOB")
+    run.add_argument("jobs", nargs="+", metavar="JOB")
     run.add_argument("--input", required=True, help="the folder of source tables, or a loader's drop folder")
     run.add_argument("--output", help="the folder for stored tables")
     run.add_argument("--key-date", type=date.fromisoformat, help="the day to report on, as yyyy-mm-dd")
@@ -36,9 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:30} {summary(job)}")
+        print("\n".join(f"{name:30} {summary(job)}" for name, job in jobs.items()))
         return
+    if unknown := [name for name in options.jobs if name not in jobs]:
+        parser.error(f"no such job: {', '.join(unknown)} (see the command list)")
     try:
         settings = load_settings(options.settings, output_dir=options.output, key_date=options.key_date)
     except (OSError, TypeError, ValueError) as problem:

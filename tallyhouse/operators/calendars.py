@@ -4,13 +4,40 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import is_leap_year, month_start, week_end, week_number, week_start
-from tallyhouse.functions.logic import ColumnOrName, as_column, is_set
-from tallyhouse.operators.intervals import clip, each_day
-from tallyhouse.operators.joins import without_nulls
+from tallyhouse.functions.logic import ColumnOrName, as_column
+from tallyhouse.operators.intervals import each_day
 from tallyhouse.settings import DateSpan
 
 FISCAL_PERIOD = ("fiscal_year", "fiscal_period")
 
+FISCAL_PERIODS = """
+    WITH ends AS (
+        SELECT periv, 0 AS bdatj, month AS bumon, 31 AS butag, month AS poper, 0 AS reljr
+        FROM (SELECT periv, explode(sequence(1, 12)) AS month FROM {variants} WHERE xkale <> '' AND periv IS NOT NULL)
+        UNION ALL
+        SELECT periv, bdatj, bumon, butag, poper, reljr
+        FROM {period_ends} SEMI JOIN (SELECT periv FROM {variants} WHERE coalesce(xkale, '') = '') USING (periv)
+        WHERE bumon >= 1 AND butag IS NOT NULL
+    ), dated AS (
+        -- An end that its month does not have, such as 29 February in most years, is the month's last day.
+        SELECT *, add_months(make_date(year, 1, 1), bumon - 1) AS month_start,
+            least(month_start + (greatest(butag, 0) - 1), last_day(month_start), make_date(year, 12, 31), :last)
+                AS valid_to
+        FROM (SELECT *, explode(sequence(year(:first), year(:last))) AS year FROM ends)
+        WHERE bdatj IN (0, year)
+    ), runs AS (
+        -- A year's own entry sorts before an every-year entry for the same day, which leaves that one empty.
+        SELECT periv, year + reljr AS fiscal_year, poper AS fiscal_period,
+            greatest(lag(valid_to) OVER in_order + 1, make_date(year, 1, 1), :first) AS valid_from, valid_to
+        FROM dated
+        WINDOW in_order AS (PARTITION BY periv ORDER BY year, bumon, butag, bdatj = 0)
+    )
+    SELECT *, min(valid_from) OVER period AS period_start, max(valid_to) OVER period AS period_end
+    FROM runs
+    WHERE valid_from <= valid_to AND fiscal_year IS NOT NULL AND fiscal_period IS NOT NULL
+    WINDOW period AS (PARTITION BY periv, fiscal_year, fiscal_period)
+"""
+
 
 def calendar_attributes(day: ColumnOrName) -> dict[str, Column]:
     """Everything the calendar says about a day, by column name. Facts can take these without a join."""
@@ -67,37 +94,7 @@ def fiscal_periods(variants: DataFrame, period_ends: DataFrame, span: DateSpan)
     one year (``bdatj``) or for every year (0). A period that crosses New Year has two runs, which share
     ``period_start`` and ``period_end``.
     """
-    month = F.explode(F.sequence(F.lit(1), F.lit(12))).alias("bumon")
-    by_month = variants.where(is_set("xkale")).select("periv", month)
-    by_month = by_month.withColumns({"bdatj": F.lit(0), "butag": F.lit(31), "poper": F.col("bumon"), "reljr": F.lit(0)})
-    listed = period_ends.join(variants.where(~is_set("xkale")), "periv", "left_semi").select(*by_month.columns)
-
-    year, end_month = F.col("year"), F.col("bumon")
-    first_of_month = F.make_date(year, end_month, F.lit(1))
-    last_day = (
-        F.when(end_month < 1, F.make_date(year - 1, F.lit(12), F.lit(31)))
-        .when(end_month > 12, F.make_date(year, F.lit(12), F.lit(31)))
-        .otherwise(F.least(F.date_add(first_of_month, F.greatest("butag", F.lit(0)) - 1), F.last_day(first_of_month)))
-    )
-    # A year's own entry sorts before an every-year entry for the same day, which leaves that one empty.
-    in_order = Window.partitionBy("periv").orderBy("year", "bumon", "butag", F.col("bdatj") == 0)
-    first_day = F.greatest(F.date_add(F.lag("valid_to").over(in_order), 1), F.make_date(year, F.lit(1), F.lit(1)))
-    runs = (
-        without_nulls(by_month.unionByName(listed), ["periv", "bdatj", "bumon", "butag"])
-        .withColumn("year", F.explode(F.sequence(F.lit(span.first.year), F.lit(span.last.year))))
-        .where((F.col("bdatj") == 0) | (F.col("bdatj") == year))
-        .withColumn("valid_to", last_day)
-        .select(
-            "periv",
-            (year + F.col("reljr")).alias("fiscal_year"),
-            F.col("poper").alias("fiscal_period"),
-            first_day.alias("valid_from"),
-            "valid_to",
-        )
-    )
-    period = Window.partitionBy("periv", *FISCAL_PERIOD)
-    bounds = {"period_start": F.min("valid_from").over(period), "period_end": F.max("valid_to").over(period)}
-    return clip(without_nulls(runs, FISCAL_PERIOD), span).withColumns(bounds)
+    return variants.sparkSession.sql(FISCAL_PERIODS, span._asdict(), variants=variants, period_ends=period_ends)
 
 
 def fiscal_days(periods: DataFrame, span: DateSpan) -> DataFrame:

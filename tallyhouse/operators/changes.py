@@ -28,18 +28,19 @@ class ChangeLog:
     keys: tuple[str, ...]
     stamp: str = "recordstamp"
     operation: str = "operation_flag"
-    sequence: str = "log_id"
+    sequence: str | None = "log_id"
     arrival: str = "landed_at"
 
     @property
     def control_columns(self) -> tuple[str, ...]:
         """The columns that describe a change and not the row."""
-        return (self.stamp, self.operation, self.sequence, self.arrival)
+        return tuple(filter(None, (self.stamp, self.operation, self.sequence, self.arrival)))
 
     @property
     def precedence(self) -> list[ColumnOrName]:
         """What decides between the changes of one key; the greatest wins."""
-        return [self.stamp, decode(self.operation, OPERATION_PRECEDENCE, 0), self.sequence]
+        order = [self.stamp, decode(self.operation, OPERATION_PRECEDENCE, 0)]
+        return [*order, self.sequence] if self.sequence else order
 
     @property
     def is_delete(self) -> Column:

@@ -1,6 +1,6 @@
 """Exchange rates and currency decimals from the ERP's quotes and factors."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import or_else
@@ -14,6 +14,31 @@ from tallyhouse.settings import DateSpan
 PAIR = ("kurst", "fcurr", "tcurr")
 STORED_DECIMALS = 2
 
+RATE_INTERVALS = """
+    WITH changes AS (
+        SELECT kurst, fcurr, tcurr, valid_from, ukurs, valid_from AS quote_date, NULL AS ffact, NULL AS tfact
+        FROM {quotes}
+        UNION ALL
+        SELECT kurst, fcurr, tcurr, valid_from, NULL, NULL, coalesce(ffact, 1), coalesce(tfact, 1)
+        FROM {factors}
+    ), in_force AS (
+        SELECT kurst, fcurr, tcurr, valid_from,
+            coalesce(lead(valid_from) OVER so_far - 1, DATE '9999-12-31') AS valid_to,
+            last(ukurs, true) OVER so_far AS ukurs, last(quote_date, true) OVER so_far AS quote_date,
+            last(ffact, true) OVER so_far AS ffact, last(tfact, true) OVER so_far AS tfact
+        FROM changes
+        WINDOW so_far AS (PARTITION BY kurst, fcurr, tcurr ORDER BY valid_from)
+    )
+    -- The rate is one exact division, so that it is rounded only once.
+    SELECT kurst, fcurr, tcurr, valid_from, valid_to, quote_date,
+        try_cast(try_divide(
+            CAST(if(ukurs > 0, ukurs, 1) * tfact AS DECIMAL(19, 5)),
+            CAST(if(ukurs < 0, -ukurs, 1) * ffact AS DECIMAL(19, 5))
+        ) AS DECIMAL(18, 9)) AS rate
+    FROM in_force
+    WHERE valid_from <= valid_to AND ukurs IS NOT NULL AND ffact IS NOT NULL
+"""
+
 
 def decimal_factors(decimals: DataFrame) -> DataFrame:
     """Per listed currency (``waers``), the ``decimal_factor`` that turns stored money into true money."""
@@ -33,18 +58,7 @@ def rate_intervals(quotes: DataFrame, factors: DataFrame) -> DataFrame:
     A rate exists once both a quote and a factor entry have started, and the last one holds for ever. A
     negative quote stands for its reciprocal.
     """
-    quote = F.struct("ukurs", F.col("valid_from").alias("since"))
-    factor = F.struct(or_else("ffact", 1).alias("ffact"), or_else("tfact", 1).alias("tfact"))
-    changes = _usable(quotes).select(*PAIR, "valid_from", quote.alias("quote"))
-    changes = changes.unionByName(
-        dated(factors).select(*PAIR, "valid_from", factor.alias("factor")), allowMissingColumns=True
-    )
-    so_far = Window.partitionBy(*PAIR).orderBy("valid_from")
-    in_force = changes.withColumns({name: F.last(name, True).over(so_far) for name in ("quote", "factor")})
-    intervals = without_nulls(valid_until_next(in_force, PAIR), ["quote", "factor"])
-    return intervals.where(F.col("valid_from") <= F.col("valid_to")).select(
-        *PAIR, "valid_from", "valid_to", _rate().alias("rate"), F.col("quote.since").alias("quote_date")
-    )
+    return quotes.sparkSession.sql(RATE_INTERVALS, quotes=_usable(quotes), factors=dated(factors))
 
 
 def daily_rates(quotes: DataFrame, factors: DataFrame, span: DateSpan) -> DataFrame:
@@ -69,11 +83,3 @@ def factor_intervals(factors: DataFrame, decimals: DataFrame) -> DataFrame:
 
 def _usable(quotes: DataFrame) -> DataFrame:
     return dated(quotes.where(F.col("ukurs") != 0))
-
-
-def _rate() -> Column:
-    """The quote times its factors, as one exact division so that it is rounded only once."""
-    quote = F.col("quote.ukurs")
-    numerator = F.when(quote > 0, quote).otherwise(1) * F.col("factor.tfact")
-    denominator = F.when(quote < 0, -quote).otherwise(1) * F.col("factor.ffact")
-    return F.try_divide(numerator.cast("decimal(19,5)"), denominator.cast("decimal(19,5)")).try_cast(RATE)

@@ -25,8 +25,8 @@ PRUNED_NODES = ((STATEMENT, "EXPENSES"), (COST_CENTERS, "CC_LEGAL05"))
 
 
 def current_trees(context: Context, *kinds: str) -> DataFrame:
-    """The key date's nodes of the given kinds that hang on a root, with their ``path`` and ``depth``."""
-    current = (F.col("extract_date") == F.lit(context.settings.key_date)) & F.col("hier_type").isin(*kinds)
+    """The current nodes of the given kinds that hang on a root, with their ``path`` and ``depth``."""
+    current = (F.col("extract_date") == F.lit(context.settings.current_extract)) & F.col("hier_type").isin(*kinds)
     nodes = context.table("hierarchy_nodes").where(current)
     return with_paths(nodes.select("hier_type", "node", "parent", "ranges", "texts"), "hier_type")
 
@@ -68,10 +68,10 @@ def hierarchy_prune(
 ) -> DataFrame:
     """Delete (kind, node) pairs and all below them from the stored hierarchies, and list what remains.
 
-    The stored table starts afresh from the full hierarchies on each new key date.
+    The stored table starts afresh from the full hierarchies with each new extract.
     """
     context = Context(spark, data_dir, settings)
-    dataset, extract = context.dataset("hierarchy_prune"), settings.key_date.isoformat()
+    dataset, extract = context.dataset("hierarchy_prune"), settings.current_extract.isoformat()
     if dataset.progress("extract") != extract:
         with dataset.update() as update:
             update.replace("nodes", current_trees(context, *MEMBER_COLUMNS))

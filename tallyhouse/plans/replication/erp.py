@@ -1,17 +1,21 @@
 """Current-state tables from the ERP's change logs, computed on read or kept up to date by merging."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import ChangeLog, current_state, high_water_mark, merge_changes
+from tallyhouse.operators.changes import ChangeLog, current_state, high_water_mark, keys_from_dictionary, merge_changes
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.context import Context
+from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Dataset
 from tallyhouse.sinks.layout import ByHash, Layout
 
 SALES_LOG = ChangeLog(keys=("vbeln", "posnr"))
+LOGS = {"sales_doc_log": SALES_LOG}
 
 STATE_TABLE = "current_state"
 
@@ -45,3 +49,22 @@ def erp_cdc_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         landed = changes.where(F.col(SALES_LOG.arrival) < F.lit(cutoff))
         merge_landed_changes(dataset, landed, SALES_LOG, settings.merge_buckets)
     return dataset.read(STATE_TABLE).select(*SALES_LOG.keys, "log_id", "vbtyp", "menge", "netpr", "recordstamp")
+
+
+def erp_replicate_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, logs: Mapping[str, ChangeLog | None] = LOGS
+) -> DataFrame:
+    """Merge every replicated table's log into a current-state table of its own, and report how fresh each one is.
+
+    A log that is given as None has the usual control columns and the key that the table ``field_dictionary`` names.
+    """
+    context = Context(spark, data_dir, settings)
+
+    def replicate(table: str, dataset: Dataset) -> DataFrame:
+        log = logs[table] or ChangeLog(keys_from_dictionary(context.table("field_dictionary"), table))
+        merge_landed_changes(dataset, context.table(table), log, settings.merge_buckets)
+        freshness = [F.count("*").alias("row_count"), F.max(log.stamp).alias("last_change")]
+        return dataset.read(STATE_TABLE).agg(F.lit(table).alias("table_name"), *freshness)
+
+    merges = [partial(replicate, table, context.dataset(f"replica/{table}")) for table in logs]
+    return union_all(concurrently(spark, merges))

@@ -13,21 +13,11 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Results do not depend on these options; they only make jobs faster.
-RECOMMENDED_OPTIONS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Estimates miss how much nested lists unpack to, so only tiny ones are trusted; the rest is measured at run time.
-    "spark.sql.autoBroadcastJoinThreshold": "2m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    # Small shuffles often feed a fan-out to periods or ancestors, so they are not merged into a single task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+# Results do not depend on any of these options; they only make jobs faster.
+STARTUP_OPTIONS = {
     # Jobs share much of their generated code; these two let them reuse the compiled classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -36,15 +26,30 @@ LOCAL_OPTIONS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
+QUERY_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimates miss how much nested lists unpack to, so only tiny ones are trusted; the rest is measured at run time.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Small shuffles often feed a fan-out to periods or ancestors, so they are not merged into a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def build_session(local_cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on ``local_cores`` threads of this machine, or on whatever ``spark-submit`` has set up."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map=RECOMMENDED_OPTIONS)
+    """A session on ``local_cores`` threads of this machine, or on whatever ``spark-submit`` has set up.
+
+    The :data:`QUERY_DEFAULTS` apply only where neither ``options`` nor the cluster's configuration says otherwise.
+    """
+    chosen = dict(STARTUP_OPTIONS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
-        builder = builder.config(map=LOCAL_OPTIONS)
-    return builder.config(map=dict(options or {})).getOrCreate()
+        chosen |= LOCAL_OPTIONS | {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": local_cores}
+    spark = SparkSession.builder.appName("tallyhouse").config(map=chosen | dict(options or {})).getOrCreate()
+    for option in QUERY_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(option, QUERY_DEFAULTS[option])
+    return spark
 
 
 @contextmanager

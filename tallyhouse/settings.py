@@ -33,6 +33,7 @@ class Settings:
         key_date: The day that reports treat as today.
         output_dir: The folder that stored tables go to. Incremental jobs continue from what they find
             there. Without one, each call is a trial in a new folder under ``spark.checkpoint.dir``.
+        hierarchy_date: The day of the hierarchy extract to report by, if none was taken on the key date.
         languages: Language keys for which localised reports repeat their rows.
         group_currency: The currency of reports that convert into a single currency.
         corporate_currency: The currency of CRM amounts, which cash and advertising reports also use.
@@ -47,6 +48,7 @@ class Settings:
 
     key_date: date = date(2025, 7, 1)
     output_dir: str | None = None
+    hierarchy_date: date | None = None
     languages: tuple[str, ...] = ("E", "D")
     group_currency: str = "EUR"
     corporate_currency: str = "USD"
@@ -58,8 +60,9 @@ class Settings:
     merge_buckets: int = 4
 
     def __post_init__(self) -> None:
-        if type(self.key_date) is not date:
-            raise ValueError(f"key_date must be a date, not {self.key_date!r}")
+        for day in (self.key_date, self.current_extract):
+            if type(day) is not date:
+                raise ValueError(f"{day!r} is not a date")
         if self.output_dir is not None and not self.output_dir.strip():
             raise ValueError("output_dir must not be blank")
         for name in ("languages", "currencies"):
@@ -73,6 +76,11 @@ class Settings:
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 
+    @property
+    def current_extract(self) -> date:
+        """The day of the hierarchy extract that counts as current."""
+        return self.hierarchy_date or self.key_date
+
     @property
     def yesterday(self) -> date:
         """The last complete day."""

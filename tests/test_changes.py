@@ -5,9 +5,15 @@ from functools import reduce
 
 import pytest
 
-from tallyhouse.operators.changes import current_state, keys_from_dictionary, latest_with_ties, merge_keeping_tombstones
+from tallyhouse.operators.changes import (
+    ChangeLog,
+    current_state,
+    keys_from_dictionary,
+    latest_with_ties,
+    merge_keeping_tombstones,
+)
 from tallyhouse.plans.replication.crm import crm_replicate_objects, crm_snapshot_sync
-from tallyhouse.plans.replication.erp import SALES_LOG, erp_cdc_current_view, erp_cdc_merge
+from tallyhouse.plans.replication.erp import SALES_LOG, erp_cdc_current_view, erp_cdc_merge, erp_replicate_tables
 from tests.builders import arrow_table, frame, values
 
 
@@ -46,6 +52,19 @@ def test_keys_can_come_from_the_field_dictionary(spark):
         keys_from_dictionary(dictionary, "unknown")
 
 
+def test_any_logged_table_can_be_replicated(spark, tmp_path, settings, stored):
+    schema = "doc string, part string, operation_flag string, recordstamp timestamp, log_id long"
+    log = frame(schema, ("a", "1", "I", "2025-01-01", 1), ("a", "2", "I", "2025-01-02", 2))
+    log.write.parquet(f"{tmp_path}/headers.parquet")
+    log.drop("log_id").write.parquet(f"{tmp_path}/items.parquet")
+    dictionary = frame("tabname string, fieldname string, keyflag string", ("HEADERS", "DOC", "X"))
+    dictionary.write.parquet(f"{tmp_path}/field_dictionary.parquet")
+    logs = {"headers": None, "items": ChangeLog(("doc", "part"), sequence=None)}
+    report = erp_replicate_tables(spark, str(tmp_path), settings, logs)
+    assert values(report, "table_name", "row_count") == [("headers", 1), ("items", 2)]
+    assert values(stored("replica/headers").read("current_state"), "part") == ["2"]
+
+
 def test_latest_can_keep_ties(spark):
     rows = frame("key string, stamp int, n int", (None, 2, 1), (None, 2, 2), (None, None, 3))
     assert values(latest_with_ties(rows, ["key"], "stamp"), "n") == [1, 2]

@@ -63,6 +63,12 @@ def test_reruns_load_only_new_files_and_the_last_delivered_wins(spark, drop, set
         assert stored("email_events").read("raw").count() == 4
 
 
+def test_odd_characters_reach_the_raw_table_unchanged(spark, drop):
+    keys = ["#comment", "back\\slash\\", " padded\t", 'mid"quote', "öü✨", "x" * 100_000]
+    deliver(drop, "sent_1.csv", 1, "SubscriberKey,JobID,EventDate,IsUnique", *(f"{key},1" for key in keys))
+    assert values(email_events_load(spark, drop), "subscriber_key") == sorted(keys)
+
+
 def test_line_order_survives_splitting_a_file(spark, drop):
     deliver(
         drop, "sent_1.csv", 1, HEADER, *(f"1,{n % 3},2025-01-01 00:{n // 60:02d}:{n % 60:02d}," for n in range(600))

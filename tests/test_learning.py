@@ -1,6 +1,7 @@
 """Fitted models: their inputs exactly, their results by quality."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,25 @@ def test_customers_lie_closest_to_their_own_cluster(spark, medium_data, settings
     assert values(customer_clusters(spark, medium_data)) == values(clustered)
 
 
+def test_planted_segments_are_found(spark, sources):
+    habits = {"frequent": (9, 1, 10), "bulky": (1, 9, 10), "lavish": (1, 1, 900)}
+    log = [
+        {"vbeln": f"{kind} {n} {order}", "posnr": str(item), "kunnr": f"{kind} {n}", "netpr": price + n % 2}
+        for kind, (orders, items, price) in habits.items()
+        for n, order, item in product(range(6), range(orders), range(items))
+    ]
+    partners = [{"partner_id": f"{kind} {n}", "spras": "E" if n else None} for kind, n in product(habits, range(6))]
+    log += [
+        {"vbeln": "unknown customer", "posnr": "1", "netpr": 1},
+        {"vbeln": "unpriced", "posnr": "1", "kunnr": "bulky 0"},
+    ]
+    data = sources(sales_doc_log=[row | {"vbtyp": "C", "menge": 1} for row in log], business_partners=partners)
+    found = {
+        (name.split()[0], cluster) for name, cluster in values(customer_clusters(spark, data), "kunnr", "cluster_id")
+    }
+    assert len(found) == 3 and {cluster for _, cluster in found} == {0, 1, 2}
+
+
 @pytest.mark.parametrize("customers", [0, 1])
 def test_too_few_customers_to_cluster(spark, sources, customers):
     order = {"vbeln": "1", "posnr": "1", "vbtyp": "C", "kunnr": "1", "menge": 1, "netpr": 1}
@@ -80,5 +100,15 @@ def test_recommendations_beat_the_most_popular_pages(spark, medium_data, setting
     assert values(product_recommendations(spark, medium_data)) == result
 
 
+def test_a_held_out_page_is_recommended_from_what_similar_visitors_viewed(spark, sources):
+    events, held_out = [], set()
+    for interest, member in product(range(40), range(8)):
+        user, pages = f"user {interest} {member}", [f"page {interest} {(member + n) % 4}" for n in range(4)]
+        held_out.add((user, pages[0]))
+        events += [visit(user, step * 30_000_000, page) for step, page in enumerate([*pages[1:], None])]
+    recommended = values(product_recommendations(spark, sources(web_events=events)), "user_pseudo_id", "page_location")
+    assert len(held_out & set(recommended)) >= 0.9 * len(held_out)
+
+
 def test_no_views_give_no_recommendations(spark, sources):
     assert product_recommendations(spark, sources()).collect() == []

@@ -75,7 +75,7 @@ def test_spans_around_a_leap_day():
 
 def test_the_command_line_stores_a_jobs_result(spark, small_data, settings, stored, tmp_path, capsys):
     file = tmp_path / "settings.toml"
-    file.write_text('key_date = 2020-01-01\nlanguages = ["F"]\n')
+    file.write_text('key_date = 2020-01-01\nhierarchy_date = 2025-06-01\nlanguages = ["F"]\n')
     options = [
         "--input",
         small_data,
@@ -92,6 +92,20 @@ def test_the_command_line_stores_a_jobs_result(spark, small_data, settings, stor
     assert f"{result.count()} rows" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("party_master --show 1", "a key date is required"),
+        ("party_master --key-date 2025-07-01", "give --output"),
+        ("no_such_report --key-date 2025-07-01 --show 1", "no such job"),
+    ],
+)
+def test_the_command_line_refuses_incomplete_requests(capsys, arguments, complaint):
+    with pytest.raises(SystemExit):
+        cli.main(["run", *arguments.split(), "--input", "anywhere"])
+    assert complaint in capsys.readouterr().err
+
+
 def test_the_command_line_lists_every_job(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
