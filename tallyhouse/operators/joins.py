@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sinks.folders import FileSystem
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 MAX_FILES_MEASURED = 256
 
 

@@ -1,23 +1,20 @@
-"""Top-k search by dot product between two tables of (``id``, ``vector``), exact or approximate.
+"""Exact top-k search by dot product between two tables of (``id``, ``vector``).
 
 Neither side is broadcast or collected. Both are cut into tiles of bounded size, a task scores one tile of
 queries against one of items with a matrix product, and only the k best per query leave the task.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import vector_kernels
 from tallyhouse.operators.ranking import top_ranked
-from tallyhouse.operators.vector_kernels import ROUNDING_SLACK, best_pairs, fit_centroids, matrix, nearest_centroid
+from tallyhouse.operators.vector_kernels import best_pairs
 from tallyhouse.session import concurrently, task_count
-from tallyhouse.sinks.folders import materialize
 
 # The kernels travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(vector_kernels)
@@ -25,14 +22,11 @@ cloudpickle.register_pickle_by_value(vector_kernels)
 MATCHES = "query_id long, item_id long, score double"
 
 TILE_ROWS = 50_000
-MIN_TASK_QUERIES = 2_000
-MAX_CELLS = 2048
-TRAINING_ROWS_PER_CELL = 32
-CALIBRATION_QUERIES = 400
+MIN_TASK_QUERIES = 500
 
 
 def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
-    """The rows whose ``vector`` has the right length and only finite values."""
+    """The rows whose ``vector`` has the right length and only finite values. Spark sorts NaN above infinity."""
     vector = F.col("vector")
     complete = (F.size(vector) == dimensions) & (F.size(F.array_compact(vector)) == dimensions)
     return rows.where(complete & (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf))
@@ -41,54 +35,27 @@ def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
 def top_matches(queries: DataFrame, items: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Each query's ``k`` best items: ``query_id``, ``item_id``, ``score`` and ``match_rank``."""
     query_count, item_count = concurrently(queries.sparkSession, [queries.count, items.count])
-    item_tiles = max(1, math.ceil(item_count / tile_rows))
-    tiled = _without_surplus_copies(items, k).withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(item_tiles)))
-    routed = queries.select("id", "vector", _each_below(item_tiles).alias("tile"))
-    return _search(routed, tiled, k, _query_groups(queries, query_count, tile_rows), None)
+    tiles = max(1, math.ceil(item_count / tile_rows))
+    tiled = without_surplus_copies(items, k).withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(tiles)))
+    routed = queries.select("id", "vector", _each_below(tiles).alias("tile"))
+    return search_tiles(routed, tiled, k, query_count, tile_rows)
 
 
-def approximate_top_matches(
-    queries: DataFrame, items: DataFrame, k: int, recall: float = 0.9, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """Like :func:`top_matches`, but a query is scored only against the items of its most promising cells.
+def without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
+    """Of items with one and the same vector only the ``k`` least ids can ever be among the best ``k``."""
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return items.withColumn("_copy", copy).where(F.col("_copy") <= k).select("id", "vector")
 
-    Items are grouped around k-means centres (an inverted file index). How many cells a query has to visit
-    depends on how clustered the data is, so that number is measured: it is the least at which a sample of
-    queries finds the share ``recall`` of its exact matches. Returned scores are always true dot products.
-    """
-    query_count, item_count = concurrently(queries.sparkSession, [queries.count, items.count])
-    if not query_count or item_count <= k:
-        return top_matches(queries, items, k, tile_rows)
-    cell_count = min(MAX_CELLS, math.ceil(2 * math.sqrt(item_count)))
-    training = _sample(items, cell_count * TRAINING_ROWS_PER_CELL).toArrow()
-    centroids = fit_centroids(matrix(training), cell_count)
-    indexed = materialize(_with_cell(_without_surplus_copies(items, k), centroids))
-
-    sizes = np.zeros(len(centroids), np.int64)
-    for cell, size in indexed.groupBy("cell").count().collect():
-        sizes[cell] = size
-    probes = _probes_needed(_cells_of_exact_matches(queries, indexed, k, tile_rows), centroids, sizes, recall)
-
-    # Cells are laid end to end and cut into tiles, so small cells share a tile and a huge one has many.
-    starts = np.cumsum(sizes) - sizes
-    start, size = (F.get(F.from_json(F.lit(str(v.tolist())), "array<long>"), "cell") for v in (starts, sizes))
-    tiled = indexed.withColumn("tile", F.floor((start + F.pmod(F.xxhash64("id"), size)) / tile_rows))
-    tiles_of_cells = np.stack([starts // tile_rows, (starts + sizes - 1) // tile_rows], axis=1)
-    routed = _route(queries, centroids[sizes > 0], tiles_of_cells[sizes > 0], probes)
-    return _search(routed, tiled, k, _query_groups(queries, query_count, tile_rows), centroids)
-
-
-def _query_groups(queries: DataFrame, count: int, tile_rows: int) -> int:
-    """Twice the tasks wanted, because groups are spread over tasks by their hash and so not evenly."""
-    tasks = task_count(queries.sparkSession, count, MIN_TASK_QUERIES, tile_rows)
-    return 1 if tasks == 1 else 2 * tasks
-
-
-def _search(queries: DataFrame, items: DataFrame, k: int, groups: int, centroids: np.ndarray | None) -> DataFrame:
-    """Score the queries sent to each item ``tile`` against it, one group of queries at a time."""
+
+def search_tiles(
+    queries: DataFrame, items: DataFrame, k: int, query_count: int, tile_rows: int, centroids: np.ndarray | None = None
+) -> DataFrame:
+    """Score the queries sent to each item ``tile`` against it, in groups of at most ``tile_rows`` queries."""
+    groups = task_count(queries.sparkSession, query_count, MIN_TASK_QUERIES, tile_rows)
     tile, group = F.col("tile").cast("long"), F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
     queries = queries.withColumns({"tile": tile, "group": group})
-    items = items.withColumn("tile", tile).withColumn("group", _each_below(groups))
+    # Fresh column identities keep the two sides apart when they come from one table.
+    items = items.toDF(*items.columns).withColumn("tile", tile).withColumn("group", _each_below(groups))
     tasks = queries.groupBy("tile", "group").cogroup(items.groupBy("tile", "group"))
     scored = tasks.applyInArrow(lambda left, right: best_pairs(left, right, k, centroids), MATCHES)
     return top_ranked(scored, ["query_id"], "item_id", k)
@@ -96,61 +63,3 @@ def _search(queries: DataFrame, items: DataFrame, k: int, groups: int, centroids
 
 def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
-    """Of items with one and the same vector only the ``k`` least ids can ever be among the best ``k``."""
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    kept = items.withColumn("_copy", copy).where(F.col("_copy") <= k)
-    return kept.select(F.col("id").alias("id"), F.col("vector").alias("vector"))
-
-
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """A repeatable pseudo-random sample of bounded size."""
-    return rows.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(size)
-
-
-def _with_cell(items: DataFrame, centroids: np.ndarray) -> DataFrame:
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield batch.append_column("cell", pa.array(nearest_centroid(matrix(batch), centroids), pa.int32()))
-
-    return items.mapInArrow(assign, f"{items.schema.toDDL()}, cell int")
-
-
-def _cells_of_exact_matches(queries: DataFrame, indexed: DataFrame, k: int, tile_rows: int) -> pa.Table:
-    """For each exact match of a sample of queries, the query's ``vector`` and the item's ``cell``."""
-    sample = materialize(_sample(queries, CALIBRATION_QUERIES))
-    return (
-        top_matches(sample, indexed, k, tile_rows)
-        .join(sample.withColumnRenamed("id", "query_id"), "query_id")
-        .join(indexed.select(F.col("id").alias("item_id"), "cell"), "item_id")
-        .select("vector", "cell")
-        .toArrow()
-    )
-
-
-def _probes_needed(matches: pa.Table, centroids: np.ndarray, sizes: np.ndarray, recall: float) -> int:
-    """How many occupied cells, best first, a query has to visit for the share ``recall`` of these matches."""
-    promise = matrix(matches) @ centroids.T
-    of_match = promise[np.arange(len(matches)), matches["cell"].to_numpy()]
-    places = (promise[:, sizes > 0] >= of_match[:, None]).sum(axis=1)
-    return int(np.quantile(places, recall, method="higher"))
-
-
-def _route(queries: DataFrame, centroids: np.ndarray, tiles_of_cells: np.ndarray, probes: int) -> DataFrame:
-    """One row per query and tile that holds any of its best cells; ``reach`` is the last such cell's score."""
-    queries = queries.select("id", "vector")
-    first_tile, last_tile = tiles_of_cells.T
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            promise = matrix(batch) @ centroids.T
-            reach = np.partition(promise, -probes, axis=1)[:, -probes] - ROUNDING_SLACK * np.abs(promise).max(axis=1)
-            visited = promise >= reach[:, None]
-            reaching = batch.append_column("reach", pa.array(reach))
-            for tile in range(last_tile.max() + 1):
-                sent = reaching.filter(visited[:, (first_tile <= tile) & (tile <= last_tile)].any(axis=1))
-                yield sent.append_column("tile", pa.array(np.full(len(sent), tile, np.int64)))
-
-    return queries.mapInArrow(route, f"{queries.schema.toDDL()}, reach double, tile long")

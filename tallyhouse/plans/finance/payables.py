@@ -4,6 +4,7 @@ Payables are credits in the journal; these reports show them as positive amounts
 """
 
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tallyhouse.functions.logic import holds
 from tallyhouse.functions.measures import ratio, total_amount, total_cents
 from tallyhouse.functions.money import AMOUNT, CREDIT, converted_to_cents, in_currency, true_amount
 from tallyhouse.operators.calendars import FISCAL_PERIOD
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.series import running_total
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.dimensions.partners import with_partner
@@ -28,6 +30,7 @@ from tallyhouse.plans.finance.journal import (
 )
 from tallyhouse.plans.inventory.valuation import daily_cost_of_goods
 from tallyhouse.plans.lookups import Lookups
+from tallyhouse.plans.procurement.purchases import REJECTIONS, purchase_order_history
 from tallyhouse.settings import DEFAULTS, Settings
 
 # Document types (blart), payment blocks (zlspr) and the transaction key (ktosl) of a discount received.
@@ -35,6 +38,8 @@ PURCHASE_INVOICE = "RE"
 VENDOR_PAYMENTS = ("KZ", "ZP")
 PAYMENT_BLOCKS = ("A", "B")
 DISCOUNT_RECEIVED = "SKE"
+# The special ledger indicator (umskz) of a payment in advance.
+DOWN_PAYMENT = "A"
 
 UPCOMING_DAYS = 14
 
@@ -96,6 +101,38 @@ def accounts_payable_overview(spark: SparkSession, data_dir: str, settings: Sett
     return summarize_payables(accounts_payable_lines(spark, data_dir, settings), partners, settings)
 
 
+def vendor_dealings(lines: DataFrame, history: DataFrame, penalty_percent: int | Decimal) -> DataFrame:
+    """Per company, currency and vendor, the figures that explain its payables, from journal and purchase history."""
+    owed, is_receipt = -F.col("amount"), F.col("event_type") == "receipt"
+    offered = F.when(F.col("shkzg") == CREDIT, true_amount("skfbt") * F.col("zbd1p") / 100)
+    posted = lines.where(F.col("koart") == VENDOR).withColumns(
+        {
+            "discount_offered": offered,
+            "down_payments": F.when(F.col("umskz") == DOWN_PAYMENT, F.col("amount")),
+            "potential_penalty": F.when(F.col("augdt") > net_due_date(), owed * F.lit(penalty_percent) / 100),
+        }
+    )
+    is_return = F.col("bwart").isin(*REJECTIONS)
+    goods = history.where(is_receipt).select(
+        "bukrs",
+        F.col("currency").alias("hwaer"),
+        "lifnr",
+        F.when(~is_return, F.col("amount")).alias("purchases"),
+        F.when(is_return, -F.col("amount")).alias("returns"),
+    )
+    figures = ("purchases", "returns", "discount_offered", "down_payments", "potential_penalty")
+    vendors = union_all([posted, goods]).groupBy("bukrs", "hwaer", "lifnr")
+    return vendors.agg(*(total_amount(figure).alias(figure) for figure in figures))
+
+
+def vendor_account_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, penalty_percent: int | Decimal = 0
+) -> DataFrame:
+    """Goods bought from and returned to each vendor, its discounts and down payments, and what paying late risks."""
+    context = Context(spark, data_dir, settings)
+    return vendor_dealings(booked_lines(context), purchase_order_history(spark, data_dir, settings), penalty_percent)
+
+
 def turnover_by_period(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """Each period's purchases over the mean of the open purchase invoices at its start and end."""
     is_purchase = (F.col("koart") == MATERIAL) & F.col("ebeln").isNotNull()

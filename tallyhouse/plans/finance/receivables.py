@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import each_of, holds, or_else
@@ -24,33 +24,53 @@ from tallyhouse.plans.finance.journal import (
 from tallyhouse.plans.lookups import Lookups
 from tallyhouse.settings import DEFAULTS, Settings
 
-# Document types (blart).
+# Document types (blart), and the special ledger indicator (umskz) of a debt that has been given up.
 CUSTOMER_INVOICE, CUSTOMER_RECEIPT = "RV", "DZ"
+BAD_DEBT = "D"
 
 DOUBTFUL_AFTER_DAYS = 90
 RECEIPT_DAY = ("bukrs", "hwaer", "receipt_date")
 
 
-def age_receivables(lines: DataFrame, partners: DataFrame, key_date: date) -> DataFrame:
-    """Per company and customer, the lines posted before ``key_date`` split by how they stand to their due date."""
+def customer_lines(lines: DataFrame, key_date: date) -> DataFrame:
+    """The customer lines posted before ``key_date``, with their due date and the days since then while still open."""
     posted = lines.where((F.col("koart") == CUSTOMER) & (F.col("budat") < F.lit(key_date)))
-    due = F.col("due_date")
-    arrears = F.datediff(F.lit(key_date), due)
-    buckets = {
+    arrears = F.when(is_open(), F.datediff(F.lit(key_date), "due_date"))
+    return posted.withColumn("due_date", net_due_date()).withColumn("days_in_arrears", arrears)
+
+
+def aging_buckets() -> dict[str, Column]:
+    """The conditions under which one of :func:`customer_lines` counts in each bucket. Buckets overlap."""
+    arrears = F.col("days_in_arrears")
+    return {
         "receivable": is_open(),
-        "not_due": is_open() & (arrears <= 0),
-        "overdue": is_open() & (arrears > 0),
-        "doubtful": is_open() & (arrears > DOUBTFUL_AFTER_DAYS),
-        "cleared_late": F.col("augdt") > due,
-        "cleared_on_time": F.col("augdt") <= due,
-        "bad_debt": F.col("umskz") == "D",
+        "not_due": arrears <= 0,
+        "overdue": arrears > 0,
+        "doubtful": arrears > DOUBTFUL_AFTER_DAYS,
+        "cleared_late": F.col("augdt") > F.col("due_date"),
+        "cleared_on_time": F.col("augdt") <= F.col("due_date"),
+        "bad_debt": F.col("umskz") == BAD_DEBT,
     }
+
+
+def accounts_receivable_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every customer line with the buckets that it falls into, for drilling down from the aging report."""
+    lines = customer_lines(booked_lines(Context(spark, data_dir, settings)), settings.key_date)
+    flags = (holds(condition).alias(f"is_{name}") for name, condition in aging_buckets().items())
+    return lines.select(
+        *LINE_KEY, "hwaer", "kunnr", F.col("amount").cast(AMOUNT), "due_date", "days_in_arrears", *flags
+    )
+
+
+def age_receivables(lines: DataFrame, partners: DataFrame, key_date: date) -> DataFrame:
+    """:func:`customer_lines` per company and customer, summed into the :func:`aging_buckets`."""
+    buckets = aging_buckets()
     aged = (
-        posted.withColumn("due_date", net_due_date())
+        customer_lines(lines, key_date)
         .groupBy("bukrs", "hwaer", "kunnr")
         .agg(
             *(total_amount("amount", condition).alias(name) for name, condition in buckets.items()),
-            F.max(F.when(buckets["overdue"], arrears)).alias("max_days_in_arrears"),
+            F.max(F.when(buckets["overdue"], F.col("days_in_arrears"))).alias("max_days_in_arrears"),
         )
     )
     named = with_partner(aged, partners, "kunnr", customer_name="name1")
@@ -65,13 +85,13 @@ def receivables_aging(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def payment_status(lines: DataFrame, key_date: date) -> DataFrame:
     """Customer invoice lines with what remains after instalments and how late they are or were paid."""
-    customer_lines = lines.where(F.col("koart") == CUSTOMER)
+    of_customers = lines.where(F.col("koart") == CUSTOMER)
     instalments = (
-        customer_lines.where(is_instalment())
+        of_customers.where(is_instalment())
         .groupBy("bukrs", F.col("rebzg").alias("belnr"))
         .agg(F.sum("amount").alias("instalments"))
     )
-    invoices = customer_lines.where(F.col("blart") == CUSTOMER_INVOICE).withColumn("due_date", net_due_date())
+    invoices = of_customers.where(F.col("blart") == CUSTOMER_INVOICE).withColumn("due_date", net_due_date())
     overdue, late = F.datediff(F.lit(key_date), "due_date"), F.datediff("augdt", "due_date")
     remaining = F.when(is_open(), F.col("amount") + or_else("instalments", 0)).otherwise(0)
     return lookup(invoices, instalments, ["bukrs", "belnr"]).select(

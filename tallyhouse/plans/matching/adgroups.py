@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import close_contenders, rerank, top_ranked, with_share
 from tallyhouse.operators.text_similarity import score_categories
-from tallyhouse.operators.vectors import approximate_top_matches, top_matches, usable_vectors
+from tallyhouse.operators.vector_index import approximate_top_matches
+from tallyhouse.operators.vectors import top_matches, usable_vectors
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.dimensions.products import as_categories, current_products
 from tallyhouse.plans.marketing.targeting import ADGROUP, describe_targeting

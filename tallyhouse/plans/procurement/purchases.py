@@ -70,7 +70,7 @@ def purchase_documents(spark: SparkSession, data_dir: str, settings: Settings =
 
 def list_history(items: DataFrame, movements: DataFrame, lines: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per goods receipt and invoice line of a known purchase item, signed and in true amounts."""
-    receipts = goods_receipts(movements, "bukrs", "budat", "shkzg", "menge", "dmbtr", "waers")
+    receipts = goods_receipts(movements, "bukrs", "budat", "bwart", "shkzg", "menge", "dmbtr", "waers")
     shared = [*PURCHASE_ITEM, "bukrs", "budat", signed("menge").cast(QUANTITY).alias("quantity")]
     received = lookups.with_decimal_factor(receipts, "waers").select(
         F.lit("receipt").alias("event_type"),
@@ -79,6 +79,7 @@ def list_history(items: DataFrame, movements: DataFrame, lines: DataFrame, looku
         *shared,
         true_amount(signed("dmbtr")).cast(AMOUNT).alias("amount"),
         F.col("waers").alias("currency"),
+        "bwart",
     )
     invoiced = invoice_lines(lines).select(
         F.lit("invoice").alias("event_type"),
@@ -89,7 +90,7 @@ def list_history(items: DataFrame, movements: DataFrame, lines: DataFrame, looku
         F.col("hwaer").alias("currency"),
     )
     ordered = items.select(*PURCHASE_ITEM, "lifnr", "matnr")
-    return lookup(received.unionByName(invoiced), ordered, PURCHASE_ITEM, "inner")
+    return lookup(union_all([received, invoiced]), ordered, PURCHASE_ITEM, "inner")
 
 
 def purchase_order_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

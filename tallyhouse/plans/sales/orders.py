@@ -63,12 +63,13 @@ def sales_order_details(spark: SparkSession, data_dir: str, settings: Settings =
     return describe_orders(current_items(context), context.table("business_partners"), context.lookups)
 
 
-def judge_orders(items: DataFrame) -> DataFrame:
-    """Order items judged for punctuality, completeness, fill rate and cycle time. Flags are never null."""
+def judge_orders(items: DataFrame, *also: str) -> DataFrame:
+    """Order items judged for punctuality, completeness, fill rate and cycle time, and their columns ``also``."""
     on_time = (F.col("deliveries") > 0) & (F.col("punctual_deliveries") == F.col("deliveries"))
     in_full = holds(F.col("delivered") == F.col("menge"))
-    return order_progress(items, "vbtyp", "erdat", "menge", "bmeng", "abgru", "lifsk").select(
+    return order_progress(items, "vbtyp", "erdat", "menge", "bmeng", "abgru", "lifsk", *also).select(
         *ITEM_KEY,
+        *also,
         F.col("menge").cast(QUANTITY).alias("ordered"),
         "delivered",
         "billed",
@@ -91,6 +92,18 @@ def order_to_cash(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return context.publish("order_to_cash", judge_orders(current_items(context)))
 
 
+def order_to_cash_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each sales organisation's orders and items, and the percentage of items with each verdict."""
+    judged = judge_orders(current_items(Context(spark, data_dir, settings)), "vkorg")
+    verdicts = (name for name, data_type in judged.dtypes if data_type == "boolean")
+    return judged.groupBy("vkorg").agg(
+        F.count_distinct("vbeln").alias("order_count"),
+        F.count("*").alias("item_count"),
+        *(percent(F.count_if(name), F.count("*")).alias(f"{name.removeprefix('is_')}_percent") for name in verdicts),
+        F.avg("cycle_days").alias("mean_cycle_days"),
+    )
+
+
 def fulfillment_totals(items: DataFrame) -> DataFrame:
     """Ordered, delivered, billed and pending quantities of sales at each of the :data:`FULFILLMENT_GRAINS`."""
     totals = (

@@ -4,7 +4,11 @@ import pytest
 
 from tallyhouse.plans.finance.balances import period_balances_load, period_balances_refresh
 from tallyhouse.plans.finance.journal import accounting_documents, payment_due_dates
-from tallyhouse.plans.finance.payables import accounts_payable_overview, cash_discount_utilization
+from tallyhouse.plans.finance.payables import (
+    accounts_payable_overview,
+    cash_discount_utilization,
+    vendor_account_summary,
+)
 from tallyhouse.plans.finance.receivables import applied_receivables_daily, invoice_payment_status, receivables_aging
 from tallyhouse.plans.finance.statements import balance_sheet, financial_statement
 from tallyhouse.settings import Settings
@@ -95,6 +99,17 @@ def test_overdue_payables_include_paid_ones_but_not_parked_ones(spark, sources):
     assert values(overview, *figures) == [(1, 0, 110, 10, 2000, 1, 1)]
 
 
+def test_penalties_returns_and_down_payments_are_told_apart(spark, sources):
+    invoice = {"koart": "K", "lifnr": "v", "shkzg": "H", "dmbtr": 200, "skfbt": 150, "zbd1p": 2}
+    moved = {"ebeln": "po", "ebelp": "10"}
+    data = sources(
+        journal_lines=[invoice | {"augdt": "2025-01-16"}, {"koart": "K", "lifnr": "v", "umskz": "A", "dmbtr": 40}],
+        purchase_items=[{"ebeln": "po", "lifnr": "v"}],
+        stock_movements=[moved | {"dmbtr": 90}, moved | {"dmbtr": 15, "bwart": "122", "shkzg": "H"}],
+    )
+    assert values(vendor_account_summary(spark, data, penalty_percent=5)) == [("1000", "EUR", "v", 90, 15, 3, 40, 10)]
+
+
 def test_a_discount_needs_payment_strictly_before_its_date(spark, sources):
     invoice = {
         "koart": "K",

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tallyhouse.operators.ranking import rerank
-from tallyhouse.operators.vectors import approximate_top_matches, top_matches
+from tallyhouse.operators.vector_index import approximate_top_matches
+from tallyhouse.operators.vectors import top_matches
 from tallyhouse.plans.matching.adgroups import (
     adgroup_embedding_matching,
     match_embeddings,
@@ -39,6 +40,11 @@ def test_exact_search_with_copies_and_zero_vectors(tile_rows):
     assert values(found, "query_id", "match_rank", "item_id") == brute_force(queries, items, 5)
 
 
+def test_a_table_can_be_searched_against_itself():
+    vectors = table([[1, 0], [0, 1]])
+    assert values(top_matches(vectors, vectors, 1), "query_id", "item_id") == [(0, 0), (1, 1)]
+
+
 @pytest.mark.parametrize("spread", [0.2, 10])
 def test_approximate_search_reaches_its_recall_on_clustered_and_on_shapeless_data(spread):
     chance = np.random.default_rng(2)
