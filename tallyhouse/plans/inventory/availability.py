@@ -42,8 +42,9 @@ RECENT_DAYS = 7
 def unrestricted_movements(movements: DataFrame) -> DataFrame:
     """Each movement of unrestricted stock once, as a signed ``quantity`` and a count. This also works on a stream."""
     unrestricted = classified(movements).where(F.col("stock_class") == UNRESTRICTED)
-    columns = ["matnr", "werks", "budat", "quantity"]
-    return count_once(unrestricted, *columns).select(*columns, F.lit(1).alias("movements"))
+    once = count_once(unrestricted, "matnr", "werks", "budat", "quantity")
+    figures = [F.col("quantity").cast(QUANTITY), F.lit(1).cast("long").alias("movements")]
+    return once.select("matnr", "werks", "budat", *figures)
 
 
 def add_to_balances(balances: DataFrame | None, movements: DataFrame, key_date: date) -> DataFrame:

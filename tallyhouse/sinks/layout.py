@@ -1,6 +1,7 @@
 """How a stored table is split into partitions and ordered inside its files."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,17 @@ def _require(schema: StructType, column: str, types: tuple[type[DataType], ...],
         raise ValueError(f"Cannot {purpose} by {column!r} of type {schema[column].dataType.simpleString()}")
 
 
+class Partitioning(Protocol):
+    """A way of assigning rows to partitions."""
+
+    @property
+    def name(self) -> str:
+        """The column whose values name the partitions' folders."""
+
+    def label(self, schema: StructType) -> Column:
+        """A row's partition. Raises ``ValueError`` if a table with this schema cannot be partitioned this way."""
+
+
 @dataclass(frozen=True)
 class ByValue:
     """One partition per value of a date, number or code. Filters on the column skip whole partitions."""
@@ -106,9 +118,6 @@ class ByHash:
         return F.pmod(F.hash(*self.columns), F.lit(self.buckets))
 
 
-Partitioning = ByValue | ByTime | ByRange | ByHash
-
-
 @dataclass(frozen=True)
 class Layout:
     """An optional partitioning, and the columns that rows are sorted by so that readers can skip ahead."""

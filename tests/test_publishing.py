@@ -106,6 +106,11 @@ def test_the_command_line_refuses_incomplete_requests(capsys, arguments, complai
     assert complaint in capsys.readouterr().err
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in documented] == []
+
+
 def test_the_command_line_lists_every_job(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())

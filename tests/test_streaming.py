@@ -8,22 +8,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.plans.definitions import sql_definition
 from tallyhouse.plans.inventory.availability import stock_on_hand
 from tallyhouse.plans.replication.erp import erp_cdc_current_view
+from tallyhouse.sinks import keyed
 from tallyhouse.sinks.folders import FileSystem
 from tallyhouse.streaming.jobs import erp_cdc_stream_merge, stock_on_hand_stream, web_daily_stream
 from tallyhouse.streaming.updates import Pace
 from tests.builders import values
 from tests.comparison import assert_matches_sql
 
-DAILY_EVENTS = """
-    SELECT property_id, strptime(event_date, '%Y%m%d')::DATE AS report_date, event_name, count(*) AS event_count,
-        count(DISTINCT user_pseudo_id) AS users, coalesce(sum(ecommerce.purchase_revenue), 0) AS revenue,
-        make_timestamp(max(event_timestamp)) AS last_event
-    FROM web_events
-    GROUP BY ALL
-"""
-
 
 @pytest.fixture
 def streamed(spark, small_data, settings, tmp_path, monkeypatch):
@@ -66,8 +60,26 @@ def test_streamed_stock_equals_batch_stock_also_on_a_later_day(spark, small_data
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "batch_job"),
+    [
+        (erp_cdc_stream_merge, "sales_doc_log", erp_cdc_current_view),
+        (stock_on_hand_stream, "stock_movements", stock_on_hand),
+    ],
+)
+def test_batches_that_are_still_waiting_count_too(spark, small_data, tmp_path, monkeypatch, job, table, batch_job):
+    monkeypatch.setattr(keyed, "MERGE_SHARE", 1000)
+    monkeypatch.setattr(keyed, "MAX_WAITING_WRITES", 1)
+    rows = pq.read_table(f"{small_data}/{table}.parquet")
+    for batch in range(4):
+        pq.write_table(rows[batch::4], tmp_path / f"{batch}.parquet")
+    result, expected = job(spark, str(tmp_path), pace=Pace(files_per_batch=1)), batch_job(spark, small_data)
+    shared = [column for column in result.columns if column in expected.columns]
+    assert values(result, *shared) == values(expected, *shared)
+
+
 def test_users_are_distinct_across_batches(small_data, streamed):
-    assert_matches_sql(streamed(web_daily_stream, "web_events"), DAILY_EVENTS, small_data)
+    assert_matches_sql(streamed(web_daily_stream, "web_events"), sql_definition("daily_event_totals"), small_data)
 
 
 @pytest.mark.parametrize("job", [erp_cdc_stream_merge, stock_on_hand_stream, web_daily_stream])
