@@ -7,14 +7,16 @@ stays on the executors.
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.vector_kernels import ROUNDING_SLACK, fit_centroids, matrix, nearest_centroid
-from tallyhouse.operators.vectors import TILE_ROWS, search_tiles, top_matches, without_surplus_copies
+from tallyhouse.operators.vectors import TILE_ROWS, search_all, search_tiles, top_matches, without_surplus_copies
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.folders import materialize
 
@@ -31,15 +33,15 @@ def approximate_top_matches(
     How many cells that takes depends on how clustered the data is, so it is measured on a sample of queries.
     """
     spark = queries.sparkSession
-    query_count, item_count = concurrently(spark, [queries.count, items.count])
+    sampling = _sample(queries, CALIBRATION_QUERIES).toArrow
+    query_count, item_count, sample = concurrently(spark, [queries.count, items.count, sampling])
     if not query_count or item_count <= k:
         return top_matches(queries, items, k, tile_rows)
     cell_count = min(MAX_CELLS, math.ceil(2 * math.sqrt(item_count)))
     centroids = fit_centroids(matrix(_sample(items, cell_count * TRAINING_ROWS_PER_CELL).toArrow()), cell_count)
     indexed = materialize(_with_cell(without_surplus_copies(items, k), centroids))
-    cells, exact = concurrently(
-        spark, [lambda: _cell_layout(indexed), lambda: _cells_of_exact_matches(queries, indexed, k, tile_rows)]
-    )
+    calibration = partial(_cells_of_exact_matches, sample, indexed, k, item_count, tile_rows)
+    cells, exact = concurrently(spark, [partial(_cell_layout, indexed), calibration])
 
     position = F.col("start") + F.pmod(F.xxhash64("id"), "size")
     tiled = indexed.join(spark.createDataFrame(cells), "cell").withColumn("tile", F.floor(position / tile_rows))
@@ -70,16 +72,12 @@ def _cell_layout(indexed: DataFrame) -> pa.Table:
     return cells.append_column("start", pa.array(np.cumsum(sizes) - sizes))
 
 
-def _cells_of_exact_matches(queries: DataFrame, indexed: DataFrame, k: int, tile_rows: int) -> pa.Table:
-    """For each exact match of a sample of queries, the query's ``vector`` and the item's ``cell``."""
-    sample = materialize(_sample(queries, CALIBRATION_QUERIES))
-    return (
-        top_matches(sample, indexed, k, tile_rows)
-        .join(sample.withColumnRenamed("id", "query_id"), "query_id")
-        .join(indexed.select(F.col("id").alias("item_id"), "cell"), "item_id")
-        .select("vector", "cell")
-        .toArrow()
-    )
+def _cells_of_exact_matches(sample: pa.Table, indexed: DataFrame, k: int, item_count: int, tile_rows: int) -> pa.Table:
+    """For each exact match of the sampled queries, the query's ``vector`` and the item's ``cell``."""
+    queries = indexed.sparkSession.createDataFrame(sample)
+    matches = search_all(queries, indexed, k, len(sample), item_count, tile_rows)
+    cells = matches.join(indexed, F.col("item_id") == F.col("id")).select("query_id", "cell").toArrow()
+    return cells.append_column("vector", sample["vector"].take(pc.index_in(cells["query_id"], sample["id"])))
 
 
 def _probes_needed(exact: pa.Table, centroids: np.ndarray, cells: pa.Table, recall: float) -> int:

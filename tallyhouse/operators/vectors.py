@@ -35,8 +35,15 @@ def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
 def top_matches(queries: DataFrame, items: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Each query's ``k`` best items: ``query_id``, ``item_id``, ``score`` and ``match_rank``."""
     query_count, item_count = concurrently(queries.sparkSession, [queries.count, items.count])
+    return search_all(queries, without_surplus_copies(items, k), k, query_count, item_count, tile_rows)
+
+
+def search_all(
+    queries: DataFrame, items: DataFrame, k: int, query_count: int, item_count: int, tile_rows: int
+) -> DataFrame:
+    """:func:`top_matches` for tables whose sizes are known: every query is sent to every tile."""
     tiles = max(1, math.ceil(item_count / tile_rows))
-    tiled = without_surplus_copies(items, k).withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(tiles)))
+    tiled = items.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(tiles)).alias("tile"))
     routed = queries.select("id", "vector", _each_below(tiles).alias("tile"))
     return search_tiles(routed, tiled, k, query_count, tile_rows)
 

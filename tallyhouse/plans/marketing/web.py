@@ -152,8 +152,13 @@ def daily_sketches(events: DataFrame) -> DataFrame:
 
 
 def estimate_users(sketches: DataFrame) -> DataFrame:
-    """Distinct users and buyers per day, week and month, by merging :func:`daily_sketches`."""
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in ("users", "buyers"))
+    """Distinct users and buyers per day, week and month, by merging :func:`daily_sketches`.
+
+    A sketch that was never merged is read with an estimator that depends on the order of its rows. Uniting each
+    with itself changes no register but makes every estimate repeatable.
+    """
+    merged = {f"{name}_estimate": F.hll_union_agg(name) for name in ("users", "buyers")}
+    estimates = (F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(name) for name, sketch in merged.items())
     periods = sketches.select("*", _periods(*PERIOD_STARTS)).groupBy("grain", "period_start", "property_id")
     return periods.agg(total("event_count").alias("event_count"), *estimates)
 

@@ -44,7 +44,12 @@ def live_records(extracts: DataFrame, *objects: str) -> DataFrame:
 
 
 def with_custom_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace ``custom_fields`` by one text column per lower-case name; the first member of a name counts."""
+    """Replace ``custom_fields`` by one text column per lower-case name; the first member of a name counts.
+
+    A name that would clash with another column gets the prefix ``custom_``.
+    """
+    if not names:
+        return records.drop("custom_fields")
     members = F.col("custom_fields")
     parsed = records.withColumn("custom_fields", _custom_members())
     parsed = parsed.withColumn("_names", F.transform(F.map_keys(members), lambda name: F.lower(name)))

@@ -172,3 +172,14 @@ def test_merged_sketches_estimate_overlapping_days(spark):
     for row in estimate_users(sketches).collect():
         assert row.users_estimate == pytest.approx(40_000 if row.grain == "day" else 50_000, rel=0.05)
         assert row.buyers_estimate == (0 if row.grain == "day" and row.period_start.day > 6 else 3)
+
+
+def test_estimates_depend_on_neither_order_nor_repeats(spark):
+    def estimate(ids):
+        events = ids.selectExpr(
+            "1 AS property_id", "'20250106' AS event_date", "'' AS event_name", "string(id) AS user_pseudo_id"
+        )
+        return values(estimate_users(daily_sketches(events)), "users_estimate")
+
+    once = spark.range(30_000, numPartitions=1)
+    assert estimate(once) == estimate(spark.range(29_999, -1, -1, numPartitions=1)) == estimate(once.union(once))
