@@ -53,11 +53,12 @@ def effort_by_outcome(extracts: DataFrame, key_date: date) -> DataFrame:
     An activity counts for its opportunity if it has one, and otherwise for its lead.
     """
     completed = unite_activities(extracts, key_date).where(F.col("status") == "Completed")
+    counted = completed.groupBy("what_id", "who_id").count()
     target = F.when(F.col("opportunity_id").isNotNull(), "Opportunity").otherwise("Lead")
     effort = (
-        with_related(completed, extracts, "what_id", "Opportunity", opportunity_id="id")
+        with_related(counted, extracts, "what_id", "Opportunity", opportunity_id="id")
         .groupBy(F.coalesce("opportunity_id", "who_id").alias("id"), target.alias("object_name"))
-        .agg(F.count("*").alias("activities"))
+        .agg(F.sum("count").alias("activities"))
     )
     outcome = (
         F.when(F.col("object_name") == "Opportunity", opportunity_outcome())

@@ -69,10 +69,11 @@ def holiday_enrichment(spark: SparkSession, data_dir: str, settings: Settings =
     context = Context(spark, data_dir, settings)
     calendar = context.publish("holiday_calendar", holiday_calendar(context.lookups.table("holidays")))
     sales = current_items(context, SALE).where(F.col("erdat").isNotNull())
+    per_customer = sales.groupBy("kunnr", "erdat").count()
     volume = (
-        with_partner(sales, context.table("business_partners"), "kunnr", country="land1")
+        with_partner(per_customer, context.table("business_partners"), "kunnr", country="land1")
         .groupBy("country", F.col("erdat").alias("order_date"))
-        .agg(F.count("*").alias("item_count"))
+        .agg(F.sum("count").alias("item_count"))
     )
     return with_holidays(volume, calendar, "order_date")
 

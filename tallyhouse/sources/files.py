@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import or_else
@@ -17,6 +17,8 @@ RAW_TABLE = "raw"
 FILES_TABLE = "files"
 
 FILES_PER_LOAD = 10_000
+# A gzip file is unpacked by one task. The lines of a larger one are at least parsed and written by many.
+MAX_GZIP_BYTES = 16 * 1024 * 1024
 FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 ORIGIN = "file_name: string, modified_at: timestamp, line_no: struct<block: long, row: long>"
 GLOB_CHARACTERS = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
@@ -51,13 +53,17 @@ def land_files(update: Update, paths: Sequence[str], feed: CsvFeed) -> DataFrame
     Every file is entered in the ``files`` table. One that lacks a mapped column is refused: its entry
     names the missing columns and it adds no record. ``line_no`` only orders the lines of a file.
     """
-    refused, now = Observation(), F.current_timestamp()
+    observed, now = Observation(), F.current_timestamp()
     headers = match_headers(_first_lines(update.spark, paths), feed.fields).withColumn("loaded_at", now)
-    files = update.append(FILES_TABLE, headers.observe(refused, F.count_if(F.size("missing") > 0).alias("files")))
-    if count := refused.get["files"]:
+    refused = F.count_if(F.size("missing") > 0).alias("refused")
+    oversized = F.bool_or(F.col("file_name").endswith(".gz") & (F.col("bytes") > MAX_GZIP_BYTES)).alias("oversized")
+    files = update.append(FILES_TABLE, headers.observe(observed, refused, oversized))
+    if count := observed.get["refused"]:
         LOG.warning("Refused %d %s file(s); the files table of %s says what they lack", count, feed.name, update.path)
-    records = split_records(_further_lines(update.spark, paths), files, feed.fields)
-    return update.append(RAW_TABLE, records.withColumn("loaded_at", now))
+    lines = _further_lines(update.spark, paths)
+    if observed.get["oversized"]:
+        lines = lines.repartition("line_no")
+    return update.append(RAW_TABLE, split_records(lines, files, feed.fields).withColumn("loaded_at", now))
 
 
 def raw_records(dataset: Dataset, feed: CsvFeed) -> DataFrame:
@@ -75,9 +81,9 @@ def _first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each file's ``header``, which is empty if the file has no line at all."""
     names = F.split(F.lit("/".join(path.rpartition("/")[2] for path in paths)), "/")
     headers = (
-        _with_origin(spark.read.schema("line string").text(_literally(paths)))
+        _with_origin(spark.read.schema("line string").text(_literally(paths)), F.col("_metadata.file_size"))
         .where(F.col("line_no.block") == 0)
-        .groupBy("file_name", "modified_at")
+        .groupBy("file_name", "modified_at", F.col("file_size").alias("bytes"))
         .agg(F.min_by("line", "line_no.row").alias("header"))
     )
     files = spark.range(1).select(F.explode(names).alias("file_name"))
@@ -93,7 +99,7 @@ def _literally(paths: Sequence[str]) -> list[str]:
     return [path.translate(GLOB_CHARACTERS) for path in paths]
 
 
-def _with_origin(lines: DataFrame) -> DataFrame:
+def _with_origin(lines: DataFrame, *also: Column) -> DataFrame:
     """Add each line's file name, file time and place in the file. Spark reports names URL-encoded."""
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     place = F.struct(
@@ -104,4 +110,5 @@ def _with_origin(lines: DataFrame) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("modified_at"),
         place.alias("line_no"),
         "line",
+        *also,
     )

@@ -8,8 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.measures import total
+from tallyhouse.functions.money import QUANTITY
 from tallyhouse.operators.changes import merge_keeping_tombstones, replace_by_key
 from tallyhouse.operators.joins import union_all, without_nulls
 from tallyhouse.plans.context import Context
@@ -19,26 +21,31 @@ from tallyhouse.plans.marketing.web import USER, report_date
 from tallyhouse.plans.replication.erp import SALES_LOG
 from tallyhouse.session import cached
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sinks.dataset import Update, no_rows
+from tallyhouse.sinks.dataset import Dataset, Update, no_rows
 from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.layout import ByTime, Layout
 from tallyhouse.sources.files import FILE_LISTING, land_files, raw_records, unloaded_files
+from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.updates import CATCH_UP, Pace, apply_stream, arriving_files, read_table_stream
 
+BALANCES = f"struct<matnr: string, werks: string, budat: date, quantity: {QUANTITY}, movements: long>"
 DAILY_EVENT_KEY = ("property_id", "report_date", "event_name")
 
 
+def read_streamed_items(dataset: Dataset, settings: Settings = DEFAULTS) -> DataFrame:
+    """The sales items that :func:`erp_cdc_stream_merge` has committed, for readers while it runs."""
+    stored = _items(settings).read(dataset) or no_rows(dataset.spark, StructType.fromDDL(SCHEMAS["sales_doc_log"]))
+    current = stored.where(~SALES_LOG.is_delete)
+    return current.select(*SALES_LOG.keys, "log_id", "vbtyp", "menge", "netpr", "recordstamp")
+
+
 def erp_cdc_stream_merge(
     spark: SparkSession, log_folder: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Merge arriving sales changes into a stored current-state table, whatever order they come in."""
     dataset = Context(spark, log_folder, settings).dataset("erp_cdc_stream_merge")
-    combine = partial(merge_keeping_tombstones, log=SALES_LOG)
-    items = KeyedTable("items", SALES_LOG.keys, combine, settings.merge_buckets)
-    changes = read_table_stream(spark, log_folder, "sales_doc_log", pace)
-    apply_stream(changes, dataset, items.apply, pace)
-    current = (items.read(dataset) or no_rows(spark, changes.schema)).where(~SALES_LOG.is_delete)
-    return current.select(*SALES_LOG.keys, "log_id", "vbtyp", "menge", "netpr", "recordstamp")
+    apply_stream(read_table_stream(spark, log_folder, "sales_doc_log", pace), dataset, _items(settings).apply, pace)
+    return read_streamed_items(dataset, settings)
 
 
 def feed_stream_ingest(
@@ -65,16 +72,19 @@ def feed_stream_ingest(
     )
 
 
+def read_streamed_stock(dataset: Dataset, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stock that :func:`stock_on_hand_stream` has committed, as of its key date or any later one."""
+    return on_hand(_balances(settings).read(dataset) or no_rows(dataset.spark, BALANCES), settings.key_date)
+
+
 def stock_on_hand_stream(
     spark: SparkSession, movement_folder: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Add arriving goods movements to stored stock balances, counting a movement once however often it is sent."""
     dataset = Context(spark, movement_folder, settings).dataset("stock_on_hand_stream")
-    combine = partial(add_to_balances, key_date=settings.key_date)
-    balances = KeyedTable("balances", ("matnr", "werks"), combine, settings.merge_buckets)
     new_movements = unrestricted_movements(read_table_stream(spark, movement_folder, "stock_movements", pace))
-    apply_stream(new_movements, dataset, balances.apply, pace)
-    return on_hand(balances.read(dataset) or no_rows(spark, new_movements.schema), settings.key_date)
+    apply_stream(new_movements, dataset, _balances(settings).apply, pace)
+    return read_streamed_stock(dataset, settings)
 
 
 def running_event_totals(events: DataFrame) -> DataFrame:
@@ -111,3 +121,13 @@ def web_daily_stream(
     totals = running_event_totals(read_table_stream(spark, event_folder, "web_events", pace))
     apply_stream(totals, dataset, upsert, pace, mode="update")
     return dataset.find("days") or no_rows(spark, totals.schema)
+
+
+def _items(settings: Settings) -> KeyedTable:
+    combine = partial(merge_keeping_tombstones, log=SALES_LOG)
+    return KeyedTable("items", SALES_LOG.keys, combine, settings.merge_buckets)
+
+
+def _balances(settings: Settings) -> KeyedTable:
+    combine = partial(add_to_balances, key_date=settings.key_date)
+    return KeyedTable("balances", ("matnr", "werks"), combine, settings.merge_buckets)

@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.plans.marketing.ad_server import AD_LOG_FIELDS, ad_log_load
 from tallyhouse.plans.marketing.email import EMAIL_FILES, email_events_load
 from tallyhouse.plans.marketing.web import web_events_load
+from tallyhouse.sources import files
 from tallyhouse.sources.files import land_files, list_files, refused_files, unloaded_files
 from tallyhouse.streaming.jobs import feed_stream_ingest
 from tests.builders import arrow_table, values
@@ -79,6 +80,15 @@ def test_line_order_survives_splitting_a_file(spark, drop):
     assert values(email_events_load(splitting, drop), "event_time") == last
 
 
+def test_an_oversized_gzip_file_is_parsed_by_many_tasks_and_keeps_its_order(spark, drop, settings, stored, monkeypatch):
+    monkeypatch.setattr(files, "MAX_GZIP_BYTES", 10)
+    deliver(drop, "sent_1.csv.gz", 1, HEADER, *["1,a,,0"] * 500, "1,a,,1")
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert values(email_events_load(uncoalesced, drop, settings), "is_unique") == [True]
+    assert len(stored("email_events").read("raw").inputFiles()) > 1
+
+
 def test_a_backlog_is_cut_into_loads_of_bounded_size(spark, drop, stored):
     for number in range(3):
         deliver(drop, f"sent_{number}.csv", 1, HEADER, f"{number},a,,")

@@ -62,8 +62,10 @@ def test_very_long_quoted_field_is_kept_whole():
 
 
 def test_json_that_breaks_off_anywhere_has_no_members():
+    def parse(text):
+        return parse_json_object(text, "name string, metrics struct<clicks: string>")["name"]
+
     document = json.dumps({"name": "a", "metrics": {"clicks": "3"}, "actions": [{"value": 1}]})
-    parse = lambda text: parse_json_object(text, "name string, metrics struct<clicks: string>")["name"]
     assert applied(parse, *(document[:end] for end in range(len(document) + 1))) == [None] * len(document) + ["a"]
 
 
