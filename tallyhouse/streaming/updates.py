@@ -1,6 +1,7 @@
 """Applying a stream to a dataset, each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.sinks.dataset import Dataset, Update
 from tallyhouse.sources.tables import SCHEMAS
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -18,10 +21,13 @@ class Pace:
         files_per_batch: The most files that one micro-batch takes.
         interval: How often to look for new files, such as "1 minute"; the job then runs until it is stopped.
             Without one, the job ends once it has caught up.
+        state_partitions: Into how many parts a stream's state is split, if not ``spark.sql.shuffle.partitions``.
+            Every part costs file operations in every batch, and Spark fixes the number at the first start.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -58,4 +64,17 @@ def apply_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{dataset.path}/_checkpoint")
-    writer.trigger(**trigger).foreachBatch(apply_once).start().awaitTermination()
+    with _shuffle_partitions(stream.sparkSession, pace.state_partitions):
+        query = writer.trigger(**trigger).foreachBatch(apply_once).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the setting just while a query starts, which is when it takes its own copy of all settings."""
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -82,6 +82,15 @@ def test_users_are_distinct_across_batches(small_data, streamed):
     assert_matches_sql(streamed(web_daily_stream, "web_events"), sql_definition("daily_event_totals"), small_data)
 
 
+def test_state_partitions_are_chosen_without_changing_the_session(spark, small_data, settings, tmp_path):
+    (tmp_path / "arrivals").mkdir()
+    pq.write_table(pq.read_table(f"{small_data}/stock_movements.parquet"), tmp_path / "arrivals" / "all.parquet")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    stock_on_hand_stream(spark, str(tmp_path / "arrivals"), settings, Pace(state_partitions=3))
+    assert len(list(Path(settings.output_dir).glob("*/_checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 @pytest.mark.parametrize("job", [erp_cdc_stream_merge, stock_on_hand_stream, web_daily_stream])
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).collect() == []
