@@ -28,7 +28,6 @@ from tallyhouse.llm.words import Words, ngram_hashes, split_words, text_udf
 from tallyhouse.operators.joins import lookup
 
 PLACE = [*KEY, "start"]
-WINDOWS_PER_PASSAGE = 32
 PASSAGES_PER_BLOCK = 20_000
 CUT_TEXT = "struct<text: string, n_words: long, n_removed: long, spans: array<struct<start: long, end: long>>>"
 
@@ -116,13 +115,14 @@ def _literal_windows(passages: DataFrame, window: int) -> DataFrame:
 
 def _locate_passages(texts: pa.Array, window: int, anchor_words: int) -> pa.Array:
     words = split_words(texts)
-    least = ngram_hashes(words.hashes(), anchor_words)
+    least = sequences = ngram_hashes(words.hashes(), anchor_words).view(np.int64)
     for _ in range(window - anchor_words):
         least = np.minimum(least[:-1], least[1:])
     window_starts, window_counts = words.ngram_starts(window)
-    anchors, starts = least[window_starts].view(np.int64), ranges(0, window_counts)
-    runs = np.flatnonzero((starts == 0) | (anchors != np.roll(anchors, 1)))
-    firsts = np.flatnonzero(ranges(0, np.diff(runs, append=len(starts))) % WINDOWS_PER_PASSAGE == 0)
+    anchors, starts = least[window_starts], ranges(0, window_counts)
+    # A passage also ends where its anchor slides out and an equal one takes over, so that it never repeats itself.
+    slid_out = np.roll(sequences[window_starts] == anchors, 1)
+    firsts = np.flatnonzero((starts == 0) | (anchors != np.roll(anchors, 1)) | slid_out)
     passages = records(
         start=starts[firsts].astype(np.int32),
         windows=np.diff(firsts, append=len(starts)).astype(np.int32),
