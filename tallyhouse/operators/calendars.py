@@ -1,5 +1,8 @@
 """The Gregorian calendar dimension and fiscal calendars."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +13,10 @@ from tallyhouse.settings import DateSpan
 
 FISCAL_PERIOD = ("fiscal_year", "fiscal_period")
 
+# Years without entries of their own differ only in where the nearest leap day falls. These four, which no date
+# reaches, stand for them all: a leap year, the year after one, a year next to none, and the year before one.
+MODEL_YEARS = (10004, 10005, 10006, 10007)
+
 FISCAL_PERIODS = """
     WITH ends AS (
         SELECT periv, 0 AS bdatj, month AS bumon, 31 AS butag, month AS poper, 0 AS reljr
@@ -23,12 +30,24 @@ FISCAL_PERIODS = """
         SELECT *, add_months(make_date(year, 1, 1), bumon - 1) AS month_start,
             least(month_start + (greatest(butag, 0) - 1), last_day(month_start), make_date(year, 12, 31), :last)
                 AS valid_to
-        FROM (SELECT *, explode(sequence(year(:first), year(:last))) AS year FROM ends)
-        WHERE bdatj IN (0, year)
+        FROM (
+            -- A period may reach into the years on either side of those that are asked for.
+            SELECT *, explode(array_distinct(flatten(
+                transform(concat(:years, own_years), year -> sequence(year - 2, year + 2))
+            ))) AS year
+            FROM (
+                -- The years whose periods can begin or end on a day that a year's own entry sets.
+                SELECT *, array_distinct(flatten(collect_set(
+                    if(bdatj BETWEEN 1 AND 9999, sequence(bdatj - 2, bdatj + 2), NULL)
+                ) OVER (PARTITION BY periv))) AS own_years
+                FROM ends
+            )
+        )
+        WHERE bdatj = 0 OR bdatj = year AND year <= 9999
     ), runs AS (
         -- A year's own entry sorts before an every-year entry for the same day, which leaves that one empty.
         SELECT periv, year + reljr AS fiscal_year, poper AS fiscal_period,
-            greatest(lag(valid_to) OVER in_order + 1, make_date(year, 1, 1), :first) AS valid_from, valid_to
+            greatest(lag(valid_to) OVER in_order + 1, make_date(year, 1, 1), :first) AS valid_from, valid_to, own_years
         FROM dated
         WINDOW in_order AS (PARTITION BY periv ORDER BY year, bumon, butag, bdatj = 0)
     )
@@ -94,7 +113,49 @@ def fiscal_periods(variants: DataFrame, period_ends: DataFrame, span: DateSpan)
     one year (``bdatj``) or for every year (0). A period that crosses New Year has two runs, which share
     ``period_start`` and ``period_end``.
     """
-    return variants.sparkSession.sql(FISCAL_PERIODS, span._asdict(), variants=variants, period_ends=period_ends)
+    years = range(span.first.year, span.last.year + 1)
+    return _period_runs(variants, period_ends, years, *span).drop("own_years")
+
+
+def fiscal_rules(variants: DataFrame, period_ends: DataFrame) -> DataFrame:
+    """:func:`fiscal_periods` for all years, as one ``rule`` per variant, run of days and ``month`` that it touches.
+
+    There are rules for the years around a variant's own entries, and for the :data:`MODEL_YEARS` in place of the rest.
+    Days are counted from the start of the rule's year.
+    """
+    year, before_year = F.year("valid_from"), F.date_sub(F.trunc("valid_from", "year"), 1)
+    days = ("valid_from", "valid_to", "period_start", "period_end")
+    rule = F.struct(
+        year.alias("year"),
+        F.when(year.isin(*MODEL_YEARS), F.col("own_years")).alias("except_years"),
+        _model_year("valid_from").alias("model_year"),
+        (F.col("fiscal_year") - year).alias("year_shift"),
+        "fiscal_period",
+        *(F.datediff(name, before_year).alias(name) for name in days),
+        "month",
+    )
+    months = F.explode(F.sequence(F.month("valid_from"), F.month("valid_to")))
+    runs = _period_runs(variants, period_ends, MODEL_YEARS, None, None)
+    runs = runs.where(year.isin(*MODEL_YEARS) | F.array_contains("own_years", year))
+    return runs.withColumn("month", months).select("periv", rule.alias("rule"))
+
+
+def apply_fiscal_rules(
+    rows: DataFrame, rules: DataFrame, key: str, day: ColumnOrName, how: str, also: Sequence[str] = ()
+) -> DataFrame:
+    """Add the fiscal year and period of ``day`` by the rules with the row's ``key``, and ``also`` its start or end."""
+    rule, year, day_of_year = F.col("_rule"), F.year(day), F.dayofyear(day)
+    applies = (
+        (F.col(key) == F.col("_rule_key"))
+        & (rule["model_year"] == _model_year(day))
+        & (rule["month"] == F.month(day))
+        & day_of_year.between(rule["valid_from"], rule["valid_to"])
+        & ((rule["year"] == year) | ~F.array_contains(rule["except_years"], year))
+    )
+    found = {"fiscal_year": year + rule["year_shift"], "fiscal_period": rule["fiscal_period"]}
+    found |= {edge: F.date_add(day, rule[edge] - day_of_year) for edge in also}
+    joined = rows.join(rules.select(F.col(key).alias("_rule_key"), F.col("rule").alias("_rule")), applies, how)
+    return joined.withColumns(found).drop("_rule_key", "_rule")
 
 
 def fiscal_days(periods: DataFrame, span: DateSpan) -> DataFrame:
@@ -115,3 +176,17 @@ def fiscal_days(periods: DataFrame, span: DateSpan) -> DataFrame:
         "period_start",
         "period_end",
     )
+
+
+def _period_runs(
+    variants: DataFrame, period_ends: DataFrame, years: Sequence[int], first: date | None, last: date | None
+) -> DataFrame:
+    arguments = {"years": F.lit(list(years)), "first": first, "last": last}
+    return variants.sparkSession.sql(FISCAL_PERIODS, arguments, variants=variants, period_ends=period_ends)
+
+
+def _model_year(day: ColumnOrName) -> Column:
+    year = F.year(day)
+    nearest_fourth = year + 1 - F.pmod(year + 1, F.lit(4))
+    skips_leap_day = (nearest_fourth % 100 == 0) & (nearest_fourth % 400 != 0)
+    return F.when(skips_leap_day, MODEL_YEARS[2]).otherwise(MODEL_YEARS[0] + F.pmod(year, F.lit(4)))

@@ -11,7 +11,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import ColumnOrName, as_column, decode
+from tallyhouse.functions.logic import ColumnOrName, as_column, decode, holds
 from tallyhouse.operators.joins import lookup, union_all, without_nulls
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -23,13 +23,17 @@ OPERATION_PRECEDENCE = {DELETE: 3, "U": 2, "I": 1}
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """The key and the control columns of one replicated table's log."""
+    """The key and the control columns of one replicated table's log.
+
+    ``numbered_by`` names the key column whose values are handed out in sequence, if there is one.
+    """
 
     keys: tuple[str, ...]
     stamp: str = "recordstamp"
     operation: str = "operation_flag"
     sequence: str | None = "log_id"
     arrival: str = "landed_at"
+    numbered_by: str | None = None
 
     @property
     def control_columns(self) -> tuple[str, ...]:
@@ -112,20 +116,26 @@ def merge_keeping_tombstones(target: DataFrame | None, changes: DataFrame, log:
 
     Deletes stay in the result as rows, so that an older update that arrives later cannot revive its key.
     """
-    return winning_changes(changes if target is None else target.unionByName(changes), log)
+    return winning_changes(changes if target is None else union_all([target, changes]), log)
 
 
-def sync_snapshot(
+def snapshot_changes(
     target: DataFrame | None, source: DataFrame, key: str, modified: str, overlap: timedelta
 ) -> DataFrame:
-    """Drop the keys that left ``source`` and take over its rows modified since the last sync, less ``overlap``."""
-    mark = high_water_mark(target, modified)
+    """What brings ``target`` in line with ``source``, as rows with the flag ``is_gone``.
+
+    These are the source's rows modified since the last sync, less ``overlap``, and the keys that have left it.
+    """
+    rows, mark = source.withColumn("is_gone", F.lit(False)), high_water_mark(target, modified)
     if mark is None:
-        return source
-    stored = target.select(key, F.struct(*source.columns).alias("_stored"))
-    row = F.when(F.col(modified) >= F.lit(mark - overlap), F.struct(*source.columns)).otherwise(F.col("_stored"))
-    synced = source.join(stored, key, "left").select(row.alias("_row"))
-    return synced.where(F.col("_row").isNotNull()).select("_row.*")
+        return rows
+    gone = target.select(key).join(source, key, "left_anti").withColumn("is_gone", F.lit(True))
+    return union_all([rows.where(F.col(modified) >= F.lit(mark - overlap)), gone])
+
+
+def apply_snapshot_changes(target: DataFrame | None, changes: DataFrame, key: str) -> DataFrame:
+    """``target`` with its :func:`snapshot_changes` applied."""
+    return replace_by_key(target, changes, [key]).where(~holds("is_gone")).drop("is_gone")
 
 
 def merge_history(open_versions: DataFrame | None, snapshot: DataFrame, at: Column) -> DataFrame:

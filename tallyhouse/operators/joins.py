@@ -8,10 +8,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sinks.folders import FileSystem
+from tallyhouse.sinks.folders import FileSystem, materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 MAX_FILES_MEASURED = 256
+# What a row takes in a hash table besides its values.
+ROW_BYTES = 64
 
 
 def without_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -53,7 +55,10 @@ def stored_bytes(rows: DataFrame) -> float:
 
 
 def broadcast_if_small(table: DataFrame, size_bound: float) -> DataFrame:
-    """Broadcast ``table`` if a bound on its bytes allows it; otherwise Spark decides once it has measured it."""
+    """Broadcast ``table`` if it is small. Where ``size_bound`` is too loose to tell, it is stored and measured."""
+    if size_bound > BROADCAST_LIMIT_BYTES:
+        table = materialize(table)
+        size_bound = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + ROW_BYTES)).first()[0] or 0
     return F.broadcast(table) if size_bound <= BROADCAST_LIMIT_BYTES else table
 
 

@@ -1,21 +1,29 @@
 """Conversion between units of measure."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import or_else
 
+WHOLE = "decimal(38,0)"
+
 
 def convert_units(rows: DataFrame, units: DataFrame, figure: str) -> DataFrame:
     """Add ``converted``, the figure taken from ``from_unit`` to ``to_unit``, and the ``outcome`` of trying.
 
     A unit relates to its dimension's base unit as ``x * zaehl / nennr * 10^exp10 + addko``, so one is
     converted into another by way of that base. The outcome is 'ok', 'unknown_unit' or 'dimension_mismatch'.
+    The result is exact to six places, and null if a step on the way needs more than 38 digits.
     """
     definition = F.struct(
         "dimid",
-        (F.col("zaehl") / F.col("nennr") * F.pow(F.lit(10), or_else("exp10", 0))).alias("scale"),
-        or_else("addko", 0).alias("offset"),
+        F.col("zaehl").cast(WHOLE).alias("up"),
+        F.col("nennr").cast(WHOLE).alias("down"),
+        or_else("exp10", 0).alias("exponent"),
+        _millionths(or_else("addko", 0)).alias("offset"),
     )
     usable = units.where(F.col("dimid").isNotNull() & (F.col("zaehl") != 0) & (F.col("nennr") != 0))
     for unit, name in (("from_unit", "_source"), ("to_unit", "_target")):
@@ -27,8 +35,35 @@ def convert_units(rows: DataFrame, units: DataFrame, figure: str) -> DataFrame:
         .when(source["dimid"] != target["dimid"], "dimension_mismatch")
         .otherwise("ok")
     )
-    value = (F.col(figure) * source["scale"] + (source["offset"] - target["offset"])) / target["scale"]
-    # Fourteen significant digits shed the binary noise that would otherwise decide an exact tie.
-    rounded = F.format_string("%.13e", value).try_cast("decimal(28,6)")
-    result = rows.withColumns({"outcome": outcome, "converted": F.when(outcome == "ok", rounded)})
-    return result.drop("_source", "_target")
+    # With both powers of ten raised until they are whole, the result in millionths is one fraction of whole numbers.
+    raised = -F.least(source["exponent"], target["exponent"], F.lit(0))
+    scaled = _product(_millionths(F.col(figure)), source["up"], _power_of_ten(source["exponent"] + raised))
+    shifted = _product(source["offset"] - target["offset"], source["down"], _power_of_ten(raised))
+    fraction = {
+        "_above": _product(F.try_add(scaled, shifted), target["down"]),
+        "_below": _product(source["down"], target["up"], _power_of_ten(target["exponent"] + raised)),
+    }
+    millionths = _rounded_quotient(F.col("_above"), F.col("_below")).try_cast("decimal(28,0)")
+    converted = F.when(outcome == "ok", (millionths * F.lit(Decimal("0.000001"))).cast("decimal(28,6)"))
+    result = rows.withColumns(fraction).withColumns({"outcome": outcome, "converted": converted})
+    return result.drop("_source", "_target", *fraction)
+
+
+def _millionths(value: Column) -> Column:
+    return (value.cast("decimal(28,6)") * 1_000_000).cast(WHOLE)
+
+
+def _power_of_ten(exponent: Column) -> Column:
+    return F.concat(F.lit("1e"), exponent).try_cast(WHOLE)
+
+
+def _product(*factors: Column) -> Column:
+    return reduce(F.try_multiply, factors)
+
+
+def _rounded_quotient(above: Column, below: Column) -> Column:
+    """The nearest whole number, half away from zero. Taking the remainder off first makes the division exact."""
+    remainder = above % below
+    away_from_zero = F.when((above < 0) == (below < 0), 1).otherwise(-1)
+    rounds_up = F.abs(remainder) >= F.abs(below) - F.abs(remainder)
+    return F.try_divide(above - remainder, below) + F.when(rounds_up, away_from_zero).otherwise(0)

@@ -1,93 +1,77 @@
 """Approximate top-k search through an inverted file index.
 
 Items are grouped into cells around k-means centres, and a query is scored only against its most promising cells.
-The centres and the number of cells to visit are worked out from samples whose size is fixed; everything else
-stays on the executors.
+MLlib fits the centres on all items, and their number grows with the square root of the items'.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tallyhouse.operators.vector_kernels import ROUNDING_SLACK, fit_centroids, matrix, nearest_centroid
-from tallyhouse.operators.vectors import TILE_ROWS, search_all, search_tiles, top_matches, without_surplus_copies
-from tallyhouse.session import concurrently
+from pyspark.sql.types import StructType
+
+from tallyhouse.operators.vector_kernels import ROUNDING_SLACK, in_pieces, matrix, nearest_centroid
+from tallyhouse.operators.vectors import (
+    MATCHES,
+    TILE_ROWS,
+    cell_layout,
+    search_tiles,
+    with_tile,
+    without_surplus_copies,
+)
+from tallyhouse.session import concurrently, task_count
+from tallyhouse.sinks.dataset import no_rows
 from tallyhouse.sinks.folders import materialize
 
-MAX_CELLS = 2048
-TRAINING_ROWS_PER_CELL = 16
-CALIBRATION_QUERIES = 400
+# Enough for vectors without any clusters; well-clustered ones need a small fraction of it.
+PROBED_SHARE = 0.65
+CANDIDATES_PER_MATCH = 4
+KMEANS_ITERATIONS = 8
+MIN_TASK_ITEMS = 5000
 
 
 def approximate_top_matches(
-    queries: DataFrame, items: DataFrame, k: int, recall: float = 0.9, tile_rows: int = TILE_ROWS
+    queries: DataFrame, items: DataFrame, k: int, probed_share: float = PROBED_SHARE, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Like :func:`top_matches`, but finding only about the share ``recall`` of its pairs. Scores are still exact.
-
-    How many cells that takes depends on how clustered the data is, so it is measured on a sample of queries.
-    """
-    spark = queries.sparkSession
-    sampling = _sample(queries, CALIBRATION_QUERIES).toArrow
-    query_count, item_count, sample = concurrently(spark, [queries.count, items.count, sampling])
-    if not query_count or item_count <= k:
-        return top_matches(queries, items, k, tile_rows)
-    cell_count = min(MAX_CELLS, math.ceil(2 * math.sqrt(item_count)))
-    centroids = fit_centroids(matrix(_sample(items, cell_count * TRAINING_ROWS_PER_CELL).toArrow()), cell_count)
-    indexed = materialize(_with_cell(without_surplus_copies(items, k), centroids))
-    calibration = partial(_cells_of_exact_matches, sample, indexed, k, item_count, tile_rows)
-    cells, exact = concurrently(spark, [partial(_cell_layout, indexed), calibration])
-
-    position = F.col("start") + F.pmod(F.xxhash64("id"), "size")
-    tiled = indexed.join(spark.createDataFrame(cells), "cell").withColumn("tile", F.floor(position / tile_rows))
-    routed = _route(queries, centroids, cells, _probes_needed(exact, centroids, cells, recall), tile_rows)
-    return search_tiles(routed, tiled, k, query_count, tile_rows, centroids)
-
-
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """A repeatable pseudo-random sample of bounded size."""
-    return rows.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(size)
+    """Like :func:`top_matches`, but a query visits only the best ``probed_share`` of the cells. Scores are exact."""
+    if not 0 < probed_share <= 1:
+        raise ValueError(f"probed_share must lie above 0 and up to 1, not {probed_share}")
+    spark, items = queries.sparkSession, materialize(without_surplus_copies(items, k))
+    query_count, item_count = concurrently(spark, [queries.count, items.count])
+    if not item_count:
+        return no_rows(spark, StructType.fromDDL(f"{MATCHES}, match_rank int"))
+    centroids = _fit_centroids(items, item_count, tile_rows)
+    indexed = materialize(_with_cell(items, centroids))
+    cells = cell_layout(indexed)
+    # A small catalogue has so few items in a cell that the share alone might not offer enough to choose from.
+    probes = math.ceil(min(max(probed_share, CANDIDATES_PER_MATCH * k / item_count), 1) * len(cells))
+    routed = _route(queries, centroids, cells, probes, tile_rows)
+    return search_tiles(routed, with_tile(indexed, cells, tile_rows), k, query_count, tile_rows, centroids)
+
+
+def _fit_centroids(items: DataFrame, count: int, tile_rows: int) -> np.ndarray:
+    """The items are dealt out and ordered by id, so that a rerun starts from the same centres."""
+    tasks = task_count(items.sparkSession, count, MIN_TASK_ITEMS, tile_rows)
+    features = array_to_vector(F.col("vector")).alias("features")
+    ordered = items.repartition(tasks, "id").sortWithinPartitions("id").select(features)
+    cell_count = math.ceil(2 * math.sqrt(count))
+    clustering = KMeans(k=cell_count, initMode="random", maxIter=KMEANS_ITERATIONS, seed=0)
+    return np.array(clustering.fit(ordered).clusterCenters())
 
 
 def _with_cell(items: DataFrame, centroids: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in in_pieces(batches, len(centroids)):
             yield batch.append_column("cell", pa.array(nearest_centroid(matrix(batch), centroids), pa.int32()))
 
     return items.mapInArrow(assign, f"{items.schema.toDDL()}, cell int")
 
 
-def _cell_layout(indexed: DataFrame) -> pa.Table:
-    """Each occupied ``cell`` with its ``size`` and its ``start`` when all are laid end to end.
-
-    Tiles are cut from that line, so small cells share a tile and a huge one is spread over many.
-    """
-    cells = indexed.groupBy("cell").agg(F.count("*").alias("size")).toArrow().sort_by("cell")
-    sizes = cells["size"].to_numpy()
-    return cells.append_column("start", pa.array(np.cumsum(sizes) - sizes))
-
-
-def _cells_of_exact_matches(sample: pa.Table, indexed: DataFrame, k: int, item_count: int, tile_rows: int) -> pa.Table:
-    """For each exact match of the sampled queries, the query's ``vector`` and the item's ``cell``."""
-    queries = indexed.sparkSession.createDataFrame(sample)
-    matches = search_all(queries, indexed, k, len(sample), item_count, tile_rows)
-    cells = matches.join(indexed, F.col("item_id") == F.col("id")).select("query_id", "cell").toArrow()
-    return cells.append_column("vector", sample["vector"].take(pc.index_in(cells["query_id"], sample["id"])))
-
-
-def _probes_needed(exact: pa.Table, centroids: np.ndarray, cells: pa.Table, recall: float) -> int:
-    """How many occupied cells, best first, a query has to visit for the share ``recall`` of the exact matches."""
-    promise = matrix(exact) @ centroids.T
-    of_match = promise[np.arange(len(exact)), exact["cell"].to_numpy()]
-    places = (promise[:, cells["cell"].to_numpy()] >= of_match[:, None]).sum(axis=1)
-    return int(np.quantile(places, recall, method="higher"))
-
-
 def _route(queries: DataFrame, centroids: np.ndarray, cells: pa.Table, probes: int, tile_rows: int) -> DataFrame:
     """One row per query and tile that holds any of its best cells; ``reach`` is the last such cell's score."""
     queries = queries.select("id", "vector")
@@ -95,7 +79,7 @@ def _route(queries: DataFrame, centroids: np.ndarray, cells: pa.Table, probes: i
     first_tile, last_tile = starts // tile_rows, (starts + sizes - 1) // tile_rows
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in in_pieces(batches, len(centroids)):
             promise = matrix(batch) @ centroids[occupied].T
             reach = np.partition(promise, -probes, axis=1)[:, -probes] - ROUNDING_SLACK * np.abs(promise).max(axis=1)
             visited = promise >= reach[:, None]

@@ -27,16 +27,10 @@ def nearest_centroid(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([(block @ centroids.T - half_squares).argmax(axis=1) for block in _blocks(vectors)])
 
 
-def fit_centroids(sample: np.ndarray, count: int, iterations: int = 8) -> np.ndarray:
-    """k-means centres of a shuffled sample, starting from its first rows."""
-    centroids = sample[:count].copy()
-    for _ in range(iterations):
-        cells = nearest_centroid(sample, centroids)
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, cells, sample)
-        sizes = np.bincount(cells, minlength=len(centroids))
-        centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centroids
+def in_pieces(batches: Iterator[pa.RecordBatch], centroids: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut so small that scoring one against that many centroids takes bounded memory."""
+    rows = max(1, 4 * BLOCK * BLOCK // centroids)
+    return (batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows))
 
 
 def best_pairs(queries: pa.Table, items: pa.Table, k: int, centroids: np.ndarray | None) -> pa.Table:

@@ -7,14 +7,17 @@ queries against one of items with a matrix product, and only the k best per quer
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import holds
 from tallyhouse.operators import vector_kernels
 from tallyhouse.operators.ranking import top_ranked
-from tallyhouse.operators.vector_kernels import best_pairs
+from tallyhouse.operators.vector_kernels import ROUNDING_SLACK, best_pairs
 from tallyhouse.session import concurrently, task_count
+from tallyhouse.sinks.folders import materialize
 
 # The kernels travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(vector_kernels)
@@ -23,6 +26,7 @@ MATCHES = "query_id long, item_id long, score double"
 
 TILE_ROWS = 50_000
 MIN_TASK_QUERIES = 500
+NORM_CLASSES_PER_DOUBLING = 16
 
 
 def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -33,19 +37,45 @@ def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
 
 
 def top_matches(queries: DataFrame, items: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Each query's ``k`` best items: ``query_id``, ``item_id``, ``score`` and ``match_rank``."""
+    """Each query's ``k`` best items: ``query_id``, ``item_id``, ``score`` and ``match_rank``.
+
+    Tiles are cut in the order of the items' norms, and every query is scored against the first, the longest vectors.
+    A score is at most the product of two norms, so the query then skips the tiles that cannot beat what it has.
+    """
     query_count, item_count = concurrently(queries.sparkSession, [queries.count, items.count])
-    return search_all(queries, without_surplus_copies(items, k), k, query_count, item_count, tile_rows)
+    queries, items = queries.select("id", "vector"), without_surplus_copies(items, k)
 
+    def in_first_tile(rows: DataFrame) -> DataFrame:
+        return search_tiles(queries.withColumn("tile", F.lit(0)), rows, k, query_count, tile_rows)
 
-def search_all(
-    queries: DataFrame, items: DataFrame, k: int, query_count: int, item_count: int, tile_rows: int
-) -> DataFrame:
-    """:func:`top_matches` for tables whose sizes are known: every query is sent to every tile."""
-    tiles = max(1, math.ceil(item_count / tile_rows))
-    tiled = items.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(tiles)).alias("tile"))
-    routed = queries.select("id", "vector", _each_below(tiles).alias("tile"))
-    return search_tiles(routed, tiled, k, query_count, tile_rows)
+    if item_count <= tile_rows:
+        return in_first_tile(items.withColumn("tile", F.lit(0)))
+    shortness = F.floor(-NORM_CLASSES_PER_DOUBLING * F.log2(F.least(_norm() + 1e-300, F.lit(1e300))))
+    classed = materialize(items.withColumn("cell", shortness))
+    tiled = with_tile(classed, cell_layout(classed), tile_rows)
+    leaders = materialize(in_first_tile(tiled.where(F.col("tile") == 0)))
+    others = tiled.where(F.col("tile") > 0)
+    longest = others.groupBy("tile").agg(F.max(_norm()).alias("longest"))
+    to_beat = leaders.where(F.col("match_rank") == k).select(F.col("query_id").alias("id"), "score")
+    offers = queries.join(to_beat, "id", "left").withColumn("norm", _norm() * (1 + ROUNDING_SLACK))
+    offers = offers.withColumn("tiles", longest.agg(F.collect_list(F.struct("tile", "longest"))).scalar())
+    routed = offers.select("*", F.inline("tiles")).where(~holds(F.col("norm") * F.col("longest") < F.col("score")))
+    rest = search_tiles(routed.select("id", "vector", "tile"), others, k, query_count, tile_rows)
+    return top_ranked(leaders.unionByName(rest).drop("match_rank"), ["query_id"], "item_id", k)
+
+
+def cell_layout(items: DataFrame) -> pa.Table:
+    """Each occupied ``cell`` with its ``size`` and its ``start`` when all are laid end to end."""
+    cells = items.groupBy("cell").agg(F.count("*").alias("size")).toArrow().sort_by("cell")
+    sizes = cells["size"].to_numpy()
+    return cells.append_column("start", pa.array(np.cumsum(sizes) - sizes))
+
+
+def with_tile(items: DataFrame, cells: pa.Table, tile_rows: int) -> DataFrame:
+    """Cut the :func:`cell_layout` into tiles: small cells share a ``tile``, and a huge one is spread over many."""
+    position = F.col("start") + F.pmod(F.xxhash64("id"), "size")
+    placed = items.join(items.sparkSession.createDataFrame(cells), "cell")
+    return placed.withColumn("tile", F.floor(position / tile_rows))
 
 
 def without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
@@ -68,5 +98,9 @@ def search_tiles(
     return top_ranked(scored, ["query_id"], "item_id", k)
 
 
+def _norm() -> Column:
+    return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
+
+
 def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -1,19 +1,17 @@
 """What every job starts from: the source tables, the ERP's settings tables and a place to write."""
 
-from datetime import UTC, date, datetime, time
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.lookups import Lookups
 from tallyhouse.settings import Settings
 from tallyhouse.sinks.dataset import Dataset, Update
-from tallyhouse.sinks.folders import new_folder
+from tallyhouse.sinks.folders import trial_folder
 from tallyhouse.sinks.layout import UNPARTITIONED, Layout
-from tallyhouse.sources.tables import read_table
-
-# The cut-off of a run that takes everything that has arrived.
-NO_CUTOFF = datetime(9999, 1, 1, tzinfo=UTC)
+from tallyhouse.sources.tables import ARRIVALS, evolved_schema, read_table
 
 
 class Context:
@@ -25,8 +23,13 @@ class Context:
         self.settings = settings
 
     def table(self, name: str) -> DataFrame:
-        """A source table."""
-        return read_table(self.spark, self.data_dir, name)
+        """A source table with its declared columns."""
+        return self._arrived(read_table(self.spark, self.data_dir, name), name)
+
+    def whole_table(self, name: str) -> DataFrame:
+        """A source table with all columns that its files have, for jobs that copy it."""
+        path = f"{self.data_dir}/{name}.parquet"
+        return self._arrived(self.spark.read.schema(evolved_schema(self.spark, path, name)).parquet(path), name)
 
     @cached_property
     def lookups(self) -> Lookups:
@@ -36,7 +39,7 @@ class Context:
     @cached_property
     def output_dir(self) -> str:
         """The configured output folder, or a new one for this call."""
-        return self.settings.output_dir or new_folder(self.spark, "output")
+        return self.settings.output_dir or trial_folder(self.spark)
 
     def dataset(self, name: str) -> Dataset:
         """The dataset that a job keeps its tables in."""
@@ -46,15 +49,9 @@ class Context:
         """Replace the table ``name`` in the dataset of the same name, and return it as stored."""
         return self.dataset(name).publish(name, rows, layout)
 
-    def cutoffs(self, *rehearsed: date) -> list[datetime]:
-        """The moments up to which an incremental job takes arrivals, one for each run that it makes in this call.
-
-        With an output folder a job runs once, on everything that has arrived, and continues from what is stored.
-        Without one there is nothing to continue from. It then first rehearses the scheduled runs of the given
-        days, so that a trial shows what the schedule would have left, missed late rows included.
-        """
-        earlier = [] if self.settings.output_dir else sorted(rehearsed)
-        return [*(datetime.combine(day, time(), UTC) for day in earlier), NO_CUTOFF]
+    def _arrived(self, rows: DataFrame, name: str) -> DataFrame:
+        cutoff = self.settings.arrived_before
+        return rows.where(F.col(ARRIVALS[name]) < F.lit(cutoff)) if cutoff and name in ARRIVALS else rows
 
 
 def restatement_start(dataset: Dataset, usual: date) -> date:

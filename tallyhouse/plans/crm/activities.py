@@ -9,7 +9,7 @@ from tallyhouse.functions.logic import or_else
 from tallyhouse.functions.measures import total
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.crm.records import ACTIVITIES, opportunity_outcome, with_owner_name, with_related
-from tallyhouse.plans.replication.crm import live_records
+from tallyhouse.plans.replication.crm import crm_records, live_records
 from tallyhouse.settings import DEFAULTS, Settings
 
 
@@ -44,7 +44,7 @@ def link_activities(extracts: DataFrame, key_date: date) -> DataFrame:
 
 def sales_activities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All tasks and calendar events with their status, opportunity, lead and owner."""
-    return link_activities(Context(spark, data_dir, settings).table("crm_records"), settings.key_date)
+    return link_activities(crm_records(Context(spark, data_dir, settings)), settings.key_date)
 
 
 def effort_by_outcome(extracts: DataFrame, key_date: date) -> DataFrame:
@@ -79,4 +79,4 @@ def effort_by_outcome(extracts: DataFrame, key_date: date) -> DataFrame:
 
 def activity_effectiveness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much completed activity went into each owner's won, lost and open opportunities and leads."""
-    return effort_by_outcome(Context(spark, data_dir, settings).table("crm_records"), settings.key_date)
+    return effort_by_outcome(crm_records(Context(spark, data_dir, settings)), settings.key_date)

@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import month_start, utc_date
 from tallyhouse.functions.measures import total
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.crm.records import with_related
-from tallyhouse.plans.replication.crm import live_records
+from tallyhouse.plans.replication.crm import crm_records, live_records
 from tallyhouse.settings import DEFAULTS, Settings
 
 # The ids of queues start with this; a case that a queue owns has not been assigned to anyone.
@@ -36,7 +36,7 @@ def describe_cases(extracts: DataFrame, key_date: date) -> DataFrame:
 
 def case_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every service case with its account, whether it still waits in a queue, and its age or resolution time."""
-    return describe_cases(Context(spark, data_dir, settings).table("crm_records"), settings.key_date)
+    return describe_cases(crm_records(Context(spark, data_dir, settings)), settings.key_date)
 
 
 def summarize_cases(cases: DataFrame) -> DataFrame:

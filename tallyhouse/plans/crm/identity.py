@@ -9,7 +9,7 @@ from tallyhouse.functions.logic import or_else
 from tallyhouse.functions.parsing import strip_white_space
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.context import Context
-from tallyhouse.plans.replication.crm import live_records
+from tallyhouse.plans.replication.crm import crm_records, live_records
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Dataset
 
@@ -50,7 +50,7 @@ def identity_match_keys(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, industries: Collection[str] = SEGMENT_INDUSTRIES
 ) -> DataFrame:
     """The hashed lookup keys of the leads in ``industries``; each industry is one audience segment."""
-    leads = live_records(Context(spark, data_dir, settings).table("crm_records"), "Lead")
+    leads = live_records(crm_records(Context(spark, data_dir, settings)), "Lead")
     people = leads.where(F.col("industry").isin(*industries))
     return derive_match_keys(
         people.withColumnsRenamed({"id": "lead_id", "industry": "segment_name", "record_name": "name"})

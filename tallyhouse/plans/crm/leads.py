@@ -14,7 +14,7 @@ from tallyhouse.operators.access import ColumnPolicy, RowPolicy, mask_columns, v
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.crm.records import ACTIVITIES, with_owner_name, with_related
 from tallyhouse.plans.lookups import Lookups
-from tallyhouse.plans.replication.crm import live_records
+from tallyhouse.plans.replication.crm import crm_records, live_records
 from tallyhouse.settings import DEFAULTS, Settings
 
 AGENCY = "agency"
@@ -62,7 +62,7 @@ def follow_leads(extracts: DataFrame, lookups: Lookups) -> DataFrame:
 def lead_conversions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each lead's first response and the value of the opportunity that it was converted into."""
     context = Context(spark, data_dir, settings)
-    return follow_leads(context.table("crm_records"), context.lookups)
+    return follow_leads(crm_records(context), context.lookups)
 
 
 def count_funnel(leads: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -77,7 +77,7 @@ def count_funnel(leads: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 def lead_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Leads, conversions and total response time by month, source and industry."""
-    leads = answered_leads(Context(spark, data_dir, settings).table("crm_records"))
+    leads = answered_leads(crm_records(Context(spark, data_dir, settings)))
     return count_funnel(leads, ["lead_source", "industry"])
 
 
@@ -94,7 +94,7 @@ def masked_lead_export(
     Row policies test the columns of the CRM record; column policies name the columns of the export.
     """
     context = Context(spark, data_dir, settings)
-    leads = visible_rows(live_records(context.table("crm_records"), "Lead"), row_policies, reader).select(
+    leads = visible_rows(live_records(crm_records(context), "Lead"), row_policies, reader).select(
         F.col("id").alias("lead_id"),
         F.col("record_name").alias("name_hash"),
         "description",

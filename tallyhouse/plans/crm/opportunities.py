@@ -12,7 +12,7 @@ from tallyhouse.plans.context import Context
 from tallyhouse.plans.crm.records import opportunity_outcome, with_owner_name, with_related
 from tallyhouse.plans.dimensions.rates import corporate_exchange_rates
 from tallyhouse.plans.lookups import Lookups
-from tallyhouse.plans.replication.crm import live_records
+from tallyhouse.plans.replication.crm import crm_records, live_records
 from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
 
@@ -44,7 +44,7 @@ def value_opportunities(extracts: DataFrame, lookups: Lookups) -> DataFrame:
 def opportunity_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every opportunity with its value and its value weighted by the chance of winning."""
     context = Context(spark, data_dir, settings)
-    return context.publish("opportunity_details", value_opportunities(context.table("crm_records"), context.lookups))
+    return context.publish("opportunity_details", value_opportunities(crm_records(context), context.lookups))
 
 
 def summarize_opportunities(details: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The statement, cost-centre and profit-centre hierarchies."""
 
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +17,34 @@ from tallyhouse.operators.hierarchies import (
 )
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sinks.dataset import Dataset
 
 STATEMENT, COST_CENTERS, PROFIT_CENTERS = "FSV", "COST", "PROFIT"
 
 # The journal column whose codes each kind of hierarchy groups.
 MEMBER_COLUMNS = {STATEMENT: "racct", COST_CENTERS: "rcntr", PROFIT_CENTERS: "prctr"}
 
+FLATTENED = "hierarchy_flatten"
 PRUNED_NODES = ((STATEMENT, "EXPENSES"), (COST_CENTERS, "CC_LEGAL05"))
 
 
+def current_extracts(context: Context, *kinds: str) -> dict[str, str]:
+    """For each of these kinds of hierarchy that has one, the day of its newest extract up to the hierarchy date."""
+    is_candidate = F.col("hier_type").isin(*kinds) & (F.col("extract_date") <= F.lit(context.settings.current_extract))
+    extracts = context.table("hierarchy_nodes").where(is_candidate)
+    return dict(extracts.groupBy("hier_type").agg(F.max("extract_date").cast("string")).collect())
+
+
+def current_nodes(context: Context, *kinds: str) -> DataFrame:
+    """The nodes of the :func:`current_extracts`."""
+    days = current_extracts(context, *kinds)
+    wanted = ((F.col("hier_type") == kind) & (F.col("extract_date") == days.get(kind)) for kind in kinds)
+    return context.table("hierarchy_nodes").where(reduce(or_, wanted))
+
+
 def current_trees(context: Context, *kinds: str) -> DataFrame:
     """The current nodes of the given kinds that hang on a root, with their ``path`` and ``depth``."""
-    current = (F.col("extract_date") == F.lit(context.settings.current_extract)) & F.col("hier_type").isin(*kinds)
-    nodes = context.table("hierarchy_nodes").where(current)
+    nodes = current_nodes(context, *kinds)
     return with_paths(nodes.select("hier_type", "node", "parent", "ranges", "texts"), "hier_type")
 
 
@@ -39,8 +56,9 @@ def posted_members(*kinds: str) -> Column:
 def hierarchy_flatten(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every node with its root, depth and leaf flag, and its own and its parent's text per language."""
     context = Context(spark, data_dir, settings)
-    flat = with_labels(current_trees(context, *MEMBER_COLUMNS), "hier_type", settings.languages)
-    return context.publish("hierarchy_flatten", flat)
+    dataset = context.dataset(FLATTENED)
+    _store_trees(context, dataset, current_trees(context, *MEMBER_COLUMNS))
+    return dataset.read(FLATTENED)
 
 
 def ancestor_bridge(members: DataFrame, trees: DataFrame) -> DataFrame:
@@ -66,15 +84,21 @@ def hierarchy_member_bridge(spark: SparkSession, data_dir: str, settings: Settin
 def hierarchy_prune(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, nodes: Collection[tuple[str, str]] = PRUNED_NODES
 ) -> DataFrame:
-    """Delete (kind, node) pairs and all below them from the stored hierarchies, and list what remains.
+    """Delete (kind, node) pairs and all below them from the flattened hierarchies, and list what remains.
 
     The stored table starts afresh from the full hierarchies with each new extract.
     """
     context = Context(spark, data_dir, settings)
-    dataset, extract = context.dataset("hierarchy_prune"), settings.current_extract.isoformat()
-    if dataset.progress("extract") != extract:
-        with dataset.update() as update:
-            update.replace("nodes", current_trees(context, *MEMBER_COLUMNS))
-            update.note_progress("extract", extract)
-    remaining = dataset.publish("nodes", without_subtrees(dataset.read("nodes"), "hier_type", nodes))
-    return with_descendant_counts(remaining, "hier_type").select("hier_type", "node", "parent", "depth", "descendants")
+    dataset = context.dataset(FLATTENED)
+    is_current = dataset.progress("extracts") == current_extracts(context, *MEMBER_COLUMNS)
+    trees = dataset.read("nodes") if is_current else current_trees(context, *MEMBER_COLUMNS)
+    _store_trees(context, dataset, without_subtrees(trees, "hier_type", nodes))
+    remaining = with_descendant_counts(dataset.read("nodes"), "hier_type")
+    return remaining.select("hier_type", "node", "parent", "depth", "descendants")
+
+
+def _store_trees(context: Context, dataset: Dataset, trees: DataFrame) -> None:
+    """Replace the nodes with their paths and the labelled table that is made of them, in one commit."""
+    with dataset.update() as update:
+        update.replace_all({"nodes": trees, FLATTENED: with_labels(trees, "hier_type", context.settings.languages)})
+        update.note_progress("extracts", current_extracts(context, *MEMBER_COLUMNS))

@@ -64,7 +64,8 @@ def restate_balances(dataset: Dataset, journal: DataFrame, lookups: Lookups, sin
     def periods(rows: DataFrame, wanted: Column) -> DataFrame:
         return rows.join(first_restated, "bukrs", "left").where(wanted).drop("first_restated")
 
-    window = periods(lookups.company_periods, is_restated).agg(F.min("valid_from"), F.min(period_number()))
+    nearby = lookups.periods_around(since)
+    window = periods(nearby, is_restated).agg(F.min("valid_from"), F.min(period_number()))
     first_day, first_period = window.first()
     if first_period is None:
         return
@@ -95,14 +96,13 @@ def period_balances_refresh(
 ) -> DataFrame:
     """Restate the last ``months`` of the stored balances, which absorbs postings that arrived late.
 
-    The first run is a full load. A trial rehearses it as of a month ago.
+    The first run is a full load.
     """
     context = Context(spark, data_dir, settings)
-    dataset, lookups = context.dataset(TABLE), context.lookups.with_stored_periods()
-    for cutoff in context.cutoffs(settings.ago(months=1)):
-        arrived = context.table("journal_lines").where(F.col("recordstamp") < F.lit(cutoff))
-        if TABLE in dataset.tables:
-            restate_balances(dataset, arrived, lookups, restatement_start(dataset, settings.ago(months)))
-        else:
-            load_balances(dataset, arrived, lookups)
+    dataset, journal = context.dataset(TABLE), context.table("journal_lines")
+    if TABLE in dataset.tables:
+        since = restatement_start(dataset, settings.ago(months))
+        restate_balances(dataset, journal, context.lookups.with_stored_rules(), since)
+    else:
+        load_balances(dataset, journal, context.lookups)
     return dataset.read(TABLE).drop("period_number")

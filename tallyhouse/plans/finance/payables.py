@@ -101,15 +101,17 @@ def accounts_payable_overview(spark: SparkSession, data_dir: str, settings: Sett
     return summarize_payables(accounts_payable_lines(spark, data_dir, settings), partners, settings)
 
 
-def vendor_dealings(lines: DataFrame, history: DataFrame, penalty_percent: int | Decimal) -> DataFrame:
+def vendor_dealings(lines: DataFrame, history: DataFrame, penalty_percent: Decimal | float) -> DataFrame:
     """Per company, currency and vendor, the figures that explain its payables, from journal and purchase history."""
-    owed, is_receipt = -F.col("amount"), F.col("event_type") == "receipt"
+    is_receipt = F.col("event_type") == "receipt"
+    paid_late = F.when(F.col("augdt") > net_due_date(), -F.col("amount"))
     offered = F.when(F.col("shkzg") == CREDIT, true_amount("skfbt") * F.col("zbd1p") / 100)
     posted = lines.where(F.col("koart") == VENDOR).withColumns(
         {
             "discount_offered": offered,
             "down_payments": F.when(F.col("umskz") == DOWN_PAYMENT, F.col("amount")),
-            "potential_penalty": F.when(F.col("augdt") > net_due_date(), owed * F.lit(penalty_percent) / 100),
+            "paid_late": paid_late,
+            "potential_penalty": paid_late * F.lit(Decimal(str(penalty_percent)) / 100),
         }
     )
     is_return = F.col("bwart").isin(*REJECTIONS)
@@ -120,17 +122,15 @@ def vendor_dealings(lines: DataFrame, history: DataFrame, penalty_percent: int |
         F.when(~is_return, F.col("amount")).alias("purchases"),
         F.when(is_return, -F.col("amount")).alias("returns"),
     )
-    figures = ("purchases", "returns", "discount_offered", "down_payments", "potential_penalty")
+    figures = ("purchases", "returns", "discount_offered", "down_payments", "paid_late", "potential_penalty")
     vendors = union_all([posted, goods]).groupBy("bukrs", "hwaer", "lifnr")
     return vendors.agg(*(total_amount(figure).alias(figure) for figure in figures))
 
 
-def vendor_account_summary(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, penalty_percent: int | Decimal = 0
-) -> DataFrame:
+def vendor_account_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Goods bought from and returned to each vendor, its discounts and down payments, and what paying late risks."""
-    context = Context(spark, data_dir, settings)
-    return vendor_dealings(booked_lines(context), purchase_order_history(spark, data_dir, settings), penalty_percent)
+    lines, history = booked_lines(Context(spark, data_dir, settings)), purchase_order_history(spark, data_dir, settings)
+    return vendor_dealings(lines, history, settings.late_penalty_percent)
 
 
 def turnover_by_period(lines: DataFrame, lookups: Lookups) -> DataFrame:

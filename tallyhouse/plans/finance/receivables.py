@@ -1,10 +1,12 @@
 """What customers owe, how late they pay, and which receipts settled which invoices."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.logic import each_of, holds, or_else
 from tallyhouse.functions.measures import ratio, total_amount, total_cents
 from tallyhouse.functions.money import AMOUNT, converted, converted_to_cents, in_currency
@@ -119,21 +121,9 @@ def invoice_payment_status(spark: SparkSession, data_dir: str, settings: Setting
 
 def daily_payments(invoices: DataFrame, lookups: Lookups) -> DataFrame:
     """:func:`payment_status` totalled per company, invoice date and reporting currency."""
-    per_currency = invoices.withColumn("target_currency", each_of(lookups.settings.currencies))
-    rated = lookups.with_rate(per_currency, "hwaer", "budat", F.col("target_currency"))
-    return (
-        rated.withColumns({name: converted_to_cents(name) for name in ("original", "remaining")})
-        .groupBy("bukrs", F.col("bldat").alias("invoice_date"), "target_currency")
-        .agg(
-            F.count("*").alias("invoice_count"),
-            total_cents("original").alias("original"),
-            total_cents("remaining").alias("remaining"),
-            total_cents("remaining", F.col("is_overdue")).alias("overdue"),
-            total_cents("remaining", F.col("is_doubtful")).alias("doubtful"),
-            F.bool_or(F.col("rate").isNull()).alias("incomplete"),
-            ratio(F.count("days_to_payment"), F.count("*")).alias("closed_share"),
-            F.avg("days_to_payment").alias("mean_days_to_payment"),
-        )
+    rated = _in_reporting_currencies(invoices, "budat", ("original", "remaining"), lookups)
+    return rated.groupBy("bukrs", F.col("bldat").alias("invoice_date"), "target_currency").agg(
+        *_invoice_totals(), F.bool_or(F.col("rate").isNull()).alias("incomplete"), *_payment_speed()
     )
 
 
@@ -144,12 +134,13 @@ def payments_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def cash_receipts(lines: DataFrame) -> DataFrame:
-    """One row per customer receipt, with the ``cash`` that it brought in."""
+    """One row per customer receipt, with the ``cash`` that it brought in and its least customer as ``payer``."""
     is_cash = (F.col("koart") == GENERAL_LEDGER) & F.col("glaccount_type").isin(*BALANCE_SHEET_ACCOUNTS)
+    customer = F.when(F.col("koart") == CUSTOMER, F.col("kunnr"))
     return (
         lines.where(F.col("blart") == CUSTOMER_RECEIPT)
         .groupBy("bukrs", F.col("belnr").alias("receipt_no"), "hwaer", F.col("budat").alias("receipt_date"))
-        .agg(total_amount("amount", is_cash).alias("cash"))
+        .agg(total_amount("amount", is_cash).alias("cash"), F.min(customer).alias("payer"))
     )
 
 
@@ -215,3 +206,62 @@ def applied_receivables_daily(spark: SparkSession, data_dir: str, settings: Sett
     context = Context(spark, data_dir, settings)
     applications = applied_receivables(spark, data_dir, settings)
     return daily_applications(cash_receipts(booked_lines(context)), applications, context.lookups)
+
+
+def monthly_payments(invoices: DataFrame, receipts: DataFrame, applications: DataFrame, lookups: Lookups) -> DataFrame:
+    """:func:`payment_status` beside :func:`cash_receipts` per company, customer, month and reporting currency.
+
+    The two are stacked and not joined, so neither multiplies the other.
+    """
+    applied = applications.select("bukrs", "receipt.*", "applied").drop("cash")
+    cashed = (
+        union_all([receipts, applied])
+        .groupBy("bukrs", "receipt_no", "hwaer", F.col("receipt_date").alias("budat"))
+        .agg(
+            F.min("payer").alias("kunnr"),
+            total_amount("cash").alias("received"),
+            total_amount("applied").alias("applied"),
+        )
+    )
+    both = union_all([invoices.withColumn("day", F.col("bldat")), cashed.withColumn("day", F.col("budat"))])
+    rated = _in_reporting_currencies(both, "budat", ("original", "remaining", "received", "applied"), lookups)
+    return rated.groupBy("bukrs", "kunnr", month_start("day").alias("month_start"), "target_currency").agg(
+        *_invoice_totals(),
+        *_payment_speed(),
+        F.count("receipt_no").alias("receipt_count"),
+        total_cents("received").alias("received"),
+        total_cents("applied").alias("applied"),
+        F.bool_or(F.col("rate").isNull()).alias("incomplete"),
+    )
+
+
+def customer_payment_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each customer's monthly invoiced, open and overdue amounts and payment speed, beside the cash received."""
+    context = Context(spark, data_dir, settings)
+    lines = booked_lines(context)
+    invoices = payment_status(lines, settings.key_date)
+    months = monthly_payments(invoices, cash_receipts(lines), apply_receipts(lines), context.lookups)
+    heading = ["bukrs", "kunnr", "month_start", "target_currency", "customer_name"]
+    named = with_partner(months, context.table("business_partners"), "kunnr", customer_name="name1")
+    return named.select(*heading, *months.drop(*heading).columns)
+
+
+def _in_reporting_currencies(rows: DataFrame, day: str, amounts: Sequence[str], lookups: Lookups) -> DataFrame:
+    per_currency = rows.withColumn("target_currency", each_of(lookups.settings.currencies))
+    rated = lookups.with_rate(per_currency, "hwaer", day, F.col("target_currency"))
+    return rated.withColumns({name: converted_to_cents(name) for name in amounts})
+
+
+def _invoice_totals() -> list[Column]:
+    return [
+        F.count("belnr").alias("invoice_count"),
+        total_cents("original").alias("original"),
+        total_cents("remaining").alias("remaining"),
+        total_cents("remaining", F.col("is_overdue")).alias("overdue"),
+        total_cents("remaining", F.col("is_doubtful")).alias("doubtful"),
+    ]
+
+
+def _payment_speed() -> list[Column]:
+    closed_share = ratio(F.count("days_to_payment"), F.count("belnr"))
+    return [closed_share.alias("closed_share"), F.avg("days_to_payment").alias("mean_days_to_payment")]

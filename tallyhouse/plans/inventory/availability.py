@@ -13,6 +13,7 @@ from tallyhouse.plans.context import Context
 from tallyhouse.plans.dimensions.materials import with_material
 from tallyhouse.plans.inventory.movements import (
     DELIVERY_ISSUES,
+    MOVEMENT_KEY,
     PRODUCTION_ISSUES,
     UNRESTRICTED,
     by_material_type,
@@ -40,15 +41,15 @@ RECENT_DAYS = 7
 
 
 def unrestricted_movements(movements: DataFrame) -> DataFrame:
-    """Each movement of unrestricted stock once, as a signed ``quantity`` and a count. This also works on a stream."""
+    """Each movement of unrestricted stock once, as a signed ``quantity`` and a count."""
     unrestricted = classified(movements).where(F.col("stock_class") == UNRESTRICTED)
     once = count_once(unrestricted, "matnr", "werks", "budat", "quantity")
     figures = [F.col("quantity").cast(QUANTITY), F.lit(1).cast("long").alias("movements")]
-    return once.select("matnr", "werks", "budat", *figures)
+    return once.select(*MOVEMENT_KEY, "matnr", "werks", "budat", *figures)
 
 
 def add_to_balances(balances: DataFrame | None, movements: DataFrame, key_date: date) -> DataFrame:
-    """Fold :func:`unrestricted_movements` into rows of the same shape: one that is settled, and one per later day.
+    """Fold :func:`unrestricted_movements`, without their keys, into one row that is settled and one per later day.
 
     Keeping the recent days apart lets them settle one by one as the key date moves on.
     """

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import decode, is_set
 from tallyhouse.functions.measures import total_quantity
-from tallyhouse.functions.money import AMOUNT, signed
+from tallyhouse.functions.money import AMOUNT, QUANTITY, signed, true_amount
+from tallyhouse.operators.calendars import calendar_attributes
 from tallyhouse.operators.series import Grain
+from tallyhouse.plans.context import Context
 from tallyhouse.plans.lookups import Lookups
+from tallyhouse.settings import DEFAULTS, Settings
 
 MOVEMENT_KEY = ("mblnr", "zeile")
 
@@ -82,6 +85,23 @@ def count_once(movements: DataFrame, *columns: str) -> DataFrame:
     return movements.select(*dict.fromkeys([*MOVEMENT_KEY, *columns])).distinct()
 
 
+def goods_movement_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every goods movement once, signed, in true amounts and classified, for drilling down from the stock reports."""
+    context, calendar = Context(spark, data_dir, settings), calendar_attributes("budat")
+    fields = [
+        "budat", "bukrs", "werks", "lgort", "matnr", "charg", "bwart", "shkzg", "meins", "waers", "ebeln", "ebelp"
+    ]
+    once = count_once(classified(context.table("stock_movements")), *fields, "stock_class", "quantity", "stored_amount")
+    return context.lookups.with_decimal_factor(once, "waers").select(
+        *MOVEMENT_KEY,
+        *fields,
+        "stock_class",
+        F.col("quantity").cast(QUANTITY),
+        true_amount("stored_amount").cast(AMOUNT).alias("amount"),
+        *(calendar[name].alias(name) for name in ("cal_year", "cal_quarter", "cal_month", "cal_week", "week_end")),
+    )
+
+
 def issued_to(movement_types: Sequence[str], where: Column | None = None) -> Column:
     """Aggregate the net quantity that left stock by the given movement types, as a positive number."""
     is_issue = F.col("bwart").isin(*movement_types)

@@ -131,15 +131,12 @@ def refresh_snapshots(dataset: Dataset, movements: DataFrame, since: date, throu
 def stock_snapshots_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the stored weekly and monthly plant snapshots from the start of yesterday's month.
 
-    The first run builds them in full. A trial rehearses it as of the 15th of the month before the key date's.
+    The first run builds them in full.
     """
     context = Context(spark, data_dir, settings)
-    dataset = context.dataset("stock_snapshots_refresh")
-    for cutoff in context.cutoffs(settings.ago(months=1).replace(day=15)):
-        arrived = classified(context.table("stock_movements").where(F.col("recordstamp") < F.lit(cutoff)))
-        through = min(settings.key_date, cutoff.date() - timedelta(days=1))
-        if dataset.tables:
-            refresh_snapshots(dataset, arrived, MONTH.start_of(settings.yesterday), through)
-        else:
-            build_snapshots(dataset, arrived, through)
+    dataset, movements = context.dataset("stock_snapshots_refresh"), classified(context.table("stock_movements"))
+    if dataset.tables:
+        refresh_snapshots(dataset, movements, MONTH.start_of(settings.yesterday), settings.key_date)
+    else:
+        build_snapshots(dataset, movements, settings.key_date)
     return union_all(dataset.read(grain.name).select(F.lit(grain.name).alias("grain"), "*") for grain in GRAINS)

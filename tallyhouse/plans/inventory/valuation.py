@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import OPEN_END
+from tallyhouse.functions.dates import OPEN_END, month_start
 from tallyhouse.functions.lists import first_per_key
 from tallyhouse.functions.logic import or_else
-from tallyhouse.functions.measures import ratio
-from tallyhouse.functions.money import AMOUNT, true_amount
+from tallyhouse.functions.measures import ratio, total, total_quantity
+from tallyhouse.functions.money import AMOUNT, converted, in_currency, true_amount
+from tallyhouse.operators.calendars import FISCAL_PERIOD
 from tallyhouse.operators.intervals import holds_on
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.series import MONTH, WEEK, fill_quiet_periods, split_by_intervals, with_balances
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.inventory.movements import (
@@ -24,11 +25,16 @@ from tallyhouse.plans.inventory.movements import (
     quantity_totals,
 )
 from tallyhouse.plans.lookups import Lookups
-from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.settings import DEFAULTS, Settings, month_end
+from tallyhouse.sinks.folders import materialize
 
 VALUED_AT = ("matnr", "werks")
 # The figures of the material ledger, and the field of a valuation that holds each.
 LEDGER_FIGURES = {"standard_cost": "stprs", "moving_average": "verpr", "stock_value": "salk3"}
+# Stock as it was booked, the part of that which is past its shelf life, and stock at the prices in force.
+VALUE_KINDS = ("book", "obsolete", "stock")
+# A quantity times a stored price, without rounding.
+STORED_VALUE = "decimal(24,5)"
 
 
 def ledger_intervals(materials: DataFrame, through: date = OPEN_END) -> DataFrame:
@@ -71,11 +77,30 @@ def valuation_price() -> Column:
     return by_material_type(F.col("standard_cost"), F.col("moving_average"))
 
 
+def ledger_months(materials: DataFrame, movements: DataFrame, lookups: Lookups) -> DataFrame:
+    """The true :data:`LEDGER_FIGURES` at the end of every month from a material's first valuation to the key date.
+
+    Valuations are in the currency of the plant's movements. Where nothing has moved yet, ``waers`` is null and the
+    figures stay as they are stored.
+    """
+    key_date = lookups.settings.key_date
+    first = month_start("valid_from")
+    last = F.least(F.add_months(month_start(F.date_add("valid_to", 1)), -1), F.lit(MONTH.start_of(key_date)))
+    valued = ledger_intervals(materials, month_end(key_date)).where(first <= last)
+    currencies = movements.select("werks", "waers").distinct()
+    priced = lookups.with_decimal_factor(lookup(valued, currencies, ["werks"]), "waers")
+    return priced.select(
+        *VALUED_AT,
+        "waers",
+        F.explode(F.sequence(first, last, F.make_ym_interval(months=F.lit(1)))).alias("month_start"),
+        *(true_amount(name).cast(AMOUNT).alias(name) for name in LEDGER_FIGURES),
+    )
+
+
 def material_ledger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Standard cost, moving average price and stock value per material, plant and valuation month, gaps filled."""
-    ledger = ledger_intervals(Context(spark, data_dir, settings).table("material_master"))
-    months = ledger.where(F.col("valid_from").isNotNull())
-    return months.select(*VALUED_AT, F.col("valid_from").alias("month_start"), *LEDGER_FIGURES)
+    """Standard cost, moving average price and stock value per material, plant and month, in the plant's currency."""
+    context = Context(spark, data_dir, settings)
+    return ledger_months(context.table("material_master"), context.table("stock_movements"), context.lookups)
 
 
 def expired_batches(materials: DataFrame, key_date: date) -> DataFrame:
@@ -112,6 +137,46 @@ def inventory_by_plant(spark: SparkSession, data_dir: str, settings: Settings =
     return context.publish("inventory_by_plant", valued)
 
 
+def value_group_stock(movements: DataFrame, materials: DataFrame, lookups: Lookups) -> DataFrame:
+    """Weekly book, obsolete and priced value per company, plant and stock class, also in the group currency.
+
+    A material's priced value enters in the week from which it holds and leaves in the week when it changes. Only
+    these steps are summed, so quiet weeks are filled in per plant and not per material.
+    """
+    series, settings = ["bukrs", "werks", "waers", "stock_class"], lookups.settings
+    owned = classified(movements).where(F.col("stock_class") != BLOCKED_RETURNS)
+    expired = expired_batches(materials, settings.key_date).withColumn("is_obsolete", F.lit(True))
+    once = count_once(owned, *series, "matnr", "charg", "budat", "quantity", "stored_amount")
+    marked = lookup(once, expired, ["matnr", "charg"])
+    weeks = marked.groupBy(*series, "matnr", WEEK.end_of("budat").alias("period_end"))
+    flows = [total("stored_amount").alias("book"), total("stored_amount", F.col("is_obsolete")).alias("obsolete")]
+    moved = materialize(weeks.agg(total_quantity("quantity").alias("moved_quantity"), *flows))
+
+    stock = with_balances(moved, [*series, "matnr"], WEEK, settings.key_date, {"quantity": "moved_quantity"})
+    priced = split_by_intervals(stock, ledger_intervals(materials, settings.key_date), VALUED_AT, WEEK)
+    value = (F.col("quantity") * valuation_price()).cast(STORED_VALUE)
+    steps = F.explode(F.create_map("period_end", value, "stands_until", -value)).alias("period_end", "stock")
+    changes = union_all([moved, priced.select(*series, steps)]).groupBy(*series, "period_end")
+    changes = changes.agg(*(total(kind).cast(STORED_VALUE).alias(kind) for kind in VALUE_KINDS))
+
+    balances = with_balances(changes, series, WEEK, settings.key_date, {kind: kind for kind in VALUE_KINDS})
+    weekly = lookups.with_decimal_factor(fill_quiet_periods(balances, WEEK), "waers")
+    rated = lookups.with_rate(weekly, "waers", F.least("period_end", F.lit(settings.key_date)), settings.group_currency)
+    return lookups.with_fiscal_period(rated, "period_end").select(
+        *series,
+        F.col("period_end").alias("week_end"),
+        *FISCAL_PERIOD,
+        *(true_amount(kind).cast(AMOUNT).alias(f"{kind}_value") for kind in VALUE_KINDS),
+        *(converted(true_amount(kind)).alias(in_currency(kind, settings.group_currency)) for kind in VALUE_KINDS),
+    )
+
+
+def group_stock_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each company's weekly stock value by plant, stock class and fiscal period, in a currency that adds up."""
+    context = Context(spark, data_dir, settings)
+    return value_group_stock(context.table("stock_movements"), context.table("material_master"), context.lookups)
+
+
 def daily_cost_of_goods(movements: DataFrame, materials: DataFrame, lookups: Lookups) -> DataFrame:
     """Goods issued to deliveries at standard cost (``cogs``), per company, material, plant and day."""
     grain = ["bukrs", *VALUED_AT, "waers", "budat"]

@@ -1,6 +1,7 @@
 """Attaching currency decimals, exchange rates and fiscal periods to facts."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import ColumnOrName, as_column
 from tallyhouse.functions.money import RATE, in_currency
-from tallyhouse.operators.calendars import FISCAL_PERIOD, fiscal_periods, period_number
+from tallyhouse.operators.calendars import apply_fiscal_rules, fiscal_periods, fiscal_rules, period_number
 from tallyhouse.operators.currency import decimal_factors, rate_intervals
-from tallyhouse.operators.intervals import holds_on, join_on_day
-from tallyhouse.operators.joins import broadcast_if_small, stored_bytes
+from tallyhouse.operators.intervals import join_on_day
+from tallyhouse.operators.joins import broadcast_if_small, stored_bytes, without_nulls
 from tallyhouse.settings import Settings
 from tallyhouse.sinks.folders import materialize
 
@@ -33,19 +34,19 @@ SETTINGS_TABLES = {
 class Lookups:
     """Lookups derived from the ERP's settings tables. None of them drops or repeats a fact unless it says so.
 
-    They are broadcast as long as the settings table's measured size allows it, so that facts are enriched
-    where they are read. Beyond that size they become ordinary shuffle joins.
+    They are broadcast as long as their size allows it, so that facts are enriched where they are read. Beyond
+    that size they become ordinary shuffle joins.
     """
 
-    def __init__(self, config_entries: DataFrame, settings: Settings, periods: DataFrame | None = None) -> None:
-        """``periods`` is a stored copy of :attr:`company_periods`, to be used instead of deriving it again."""
+    def __init__(self, config_entries: DataFrame, settings: Settings, rules: DataFrame | None = None) -> None:
+        """``rules`` is a stored copy of :attr:`company_rules`, to be used instead of deriving them again."""
         self.settings = settings
         self._entries = config_entries
-        self._stored_periods = periods
+        self._stored_rules = rules
 
-    def with_stored_periods(self) -> "Lookups":
-        """The same lookups with the fiscal periods computed once, for a job that needs them in many steps."""
-        return Lookups(self._entries, self.settings, materialize(self.company_periods))
+    def with_stored_rules(self) -> "Lookups":
+        """The same lookups with the fiscal rules computed once, for a job that needs them in many steps."""
+        return Lookups(self._entries, self.settings, materialize(self.company_rules))
 
     def table(self, name: str) -> DataFrame:
         """One of the :data:`SETTINGS_TABLES`."""
@@ -85,19 +86,23 @@ class Lookups:
         return rows
 
     def with_fiscal_period(self, rows: DataFrame, day: str, how: str = "left", also: Sequence[str] = ()) -> DataFrame:
-        """Add the fiscal year and period of ``day`` for the company ``bukrs``.
+        """Add the fiscal year and period of ``day``, however old or far ahead, for the company ``bukrs``.
 
         Args:
             how: 'inner' drops the rows that have no period.
             also: Which of ``period_start`` and ``period_end`` to add as well.
         """
-        periods = self.company_periods.select("bukrs", "valid_from", "valid_to", *FISCAL_PERIOD, *also)
-        return join_on_day(rows, periods, {"bukrs": "bukrs"}, day, self.settings.calendar_span, how, self._bytes)
+        return apply_fiscal_rules(rows, self._broadcast_rules, "bukrs", day, how, also)
+
+    def periods_around(self, day: date) -> DataFrame:
+        """:attr:`company_periods` for the three years on either side of ``day``."""
+        return Lookups(self._entries, replace(self.settings, key_date=day, calendar_years=3)).company_periods
 
     def period_holding(self, day: date, name: str) -> DataFrame:
         """Per company that has one, the number of the fiscal period that holds ``day``."""
-        holding = self.company_periods.where(holds_on(F.lit(day)))
-        return self.per_company(holding.select("bukrs", period_number().alias(name)))
+        companies = self.table("companies").select("bukrs", F.lit(day).alias("day"))
+        holding = self.with_fiscal_period(companies, "day", "inner")
+        return broadcast_if_small(holding.select("bukrs", period_number().alias(name)), self._bytes)
 
     def through_period_of(self, rows: DataFrame, day: date) -> DataFrame:
         """The rows whose fiscal period is no later than the one that holds ``day`` for their company."""
@@ -106,15 +111,25 @@ class Lookups:
 
     @cached_property
     def variant_periods(self) -> DataFrame:
-        """The runs of days that make up the periods of each fiscal variant."""
+        """The runs of days that make up the periods of each fiscal variant, within the calendar's span."""
         return fiscal_periods(self.table("fiscal_variants"), self.table("period_ends"), self.settings.calendar_span)
 
     @cached_property
     def company_periods(self) -> DataFrame:
         """:attr:`variant_periods` for each company, with its currency."""
-        if self._stored_periods is not None:
-            return self._stored_periods
-        return self.variant_periods.join(self.table("companies").where(F.col("bukrs").isNotNull()), "periv")
+        return self.variant_periods.join(without_nulls(self.table("companies"), ["bukrs"]), "periv")
+
+    @cached_property
+    def company_rules(self) -> DataFrame:
+        """The rules that give each company's fiscal period on any day."""
+        if self._stored_rules is not None:
+            return self._stored_rules
+        rules = fiscal_rules(self.table("fiscal_variants"), self.table("period_ends"))
+        return rules.join(self.table("companies"), "periv").select("bukrs", "rule")
+
+    @cached_property
+    def _broadcast_rules(self) -> DataFrame:
+        return self.per_company(self.company_rules)
 
     @cached_property
     def _rates(self) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.functions.logic import each_tagged, or_else
 from tallyhouse.functions.measures import percent, ratio, total
 from tallyhouse.functions.parsing import parse_json_object
 from tallyhouse.operators.changes import latest
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, without_nulls
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.marketing.ad_records import (
     AD_FIGURES,
@@ -25,8 +25,9 @@ from tallyhouse.plans.marketing.ad_records import (
     from_micros,
     latest_ads,
     latest_daily,
+    latest_outcomes,
 )
-from tallyhouse.plans.marketing.targeting import ADGROUP, KEYWORD, adgroup_criteria
+from tallyhouse.plans.marketing.targeting import ADGROUP, KEYWORD, adgroup_criteria, list_audiences
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.layout import ByValue, Layout
 from tallyhouse.sources.mapping import Field
@@ -172,6 +173,34 @@ def adgroup_media_ratios(spark: SparkSession, data_dir: str, settings: Settings
     return media_ratios(Context(spark, data_dir, settings).table("ad_api_records"))
 
 
+def placement_ratios(ads: DataFrame, outcomes: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Ads with their :func:`total_actions` per ad group, placement and day, with that day's outcome and its ratios."""
+    grain, counts = [*ADGROUP, "placement", "report_date"], ["post_engagements", "link_clicks"]
+    days = without_nulls(ads, ["adgroup_id"]).groupBy(*grain).agg(*ad_totals(), *(total(n).alias(n) for n in counts))
+    reached = lookup(days, outcomes.select(*grain, "reach", "completed_views"), grain, match_nulls=True)
+    names = F.array_join(F.sort_array(F.array_distinct("audiences.audience_name")), " | ")
+    named = lookup(reached, audiences.select(*ADGROUP, names.alias("audience_names")), ADGROUP)
+    ratios = {
+        "frequency": ratio("impressions", "reach"),
+        "view_through_rate": percent("completed_views", "impressions"),
+        "link_click_rate": percent("link_clicks", "impressions"),
+        "engagement_rate": percent("post_engagements", "reach"),
+        "cost_per_completed_view": ratio("cost", "completed_views"),
+        "cost_per_engagement": ratio("cost", "post_engagements"),
+        "cost_per_thousand": ratio(F.col("cost") * 1000, "impressions"),
+        "cost_per_thousand_reached": ratio(F.col("cost") * 1000, "reach"),
+    }
+    figures = named.select(*grain, "audience_names", "impressions", "cost", *counts, "reach", "completed_views")
+    return _with_ratios(figures.fillna({"audience_names": "", "reach": 0, "completed_views": 0}), ratios)
+
+
+def placement_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each ad group's placements by daily reach and by view, engagement and cost ratios, beside its audiences."""
+    context = Context(spark, data_dir, settings)
+    records, outcomes = context.table("ad_api_records"), latest_outcomes(context.table("ad_outcomes"), "placement")
+    return placement_ratios(total_actions(latest_ads(records)), outcomes, list_audiences(records))
+
+
 def _with_ratios(totals: DataFrame, ratios: dict[str, Column]) -> DataFrame:
     undefined = F.when(F.col("platform").isin(*ZERO_WHEN_UNDEFINED), 0.0)
     return totals.withColumns({name: F.coalesce(value, undefined) for name, value in ratios.items()})

@@ -1,7 +1,7 @@
 """Records pulled from the advertising platforms' APIs: reading their payloads and settling restated days."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
+from tallyhouse.functions.lists import sum_entries
 from tallyhouse.functions.measures import total, total_amount
 from tallyhouse.functions.money import AMOUNT
-from tallyhouse.operators.changes import high_water_mark, latest, latest_with_ties, upsert_latest
+from tallyhouse.operators.changes import latest, latest_with_ties, upsert_latest
 from tallyhouse.operators.joins import without_nulls
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Dataset
+from tallyhouse.sinks.folders import materialize
 from tallyhouse.sinks.layout import ByValue, Layout
 from tallyhouse.sources.mapping import Field, conform, extract_json_fields, nest_json_fields
 
@@ -23,6 +25,11 @@ OBJECT = ("platform", "object_id")
 DAILY_KEY = (*OBJECT, "report_date", "country", "placement")
 PULL_ORDER = ("recordstamp", "record_id")
 UNKNOWN = "UNKNOWN"
+RAW_PULLS = "raw"
+
+# What an outcome of each grain describes, and the percentage of a video at which a view counts as completed.
+OUTCOME_SUBJECTS = {"campaign": ("campaign_id",), "placement": ("adgroup_id", "placement")}
+COMPLETED = 95
 
 # The figures of advertising that may be added up.
 AD_FIGURES = ("impressions", "clicks", "cost")
@@ -89,20 +96,38 @@ def ad_totals(where: Column | None = None) -> list[Column]:
     return [*counts, total_amount("cost", where).alias("cost")]
 
 
-def load_ad_records(dataset: Dataset, records: DataFrame, strict: bool) -> None:
-    """Append the pulls after the last one stored to the raw table, and upsert their days."""
+def load_ad_records(dataset: Dataset, records: DataFrame, strict: bool = False) -> None:
+    """Append the pulls that the raw table lacks, however late they have landed, and upsert their days.
+
+    New pulls are found by their ids alone. Only then are payloads read, from the oldest new pull's stamp on.
+    """
     pulled = daily_records(records, "ad")
-    if mark := dataset.progress("last_pull"):
-        pulled = pulled.where(F.col("recordstamp") > F.lit(datetime.fromisoformat(mark)))
-        if pulled.isEmpty():
+    if RAW_PULLS in dataset.tables:
+        new = materialize(pulled.select(*PULL_ORDER).join(dataset.read(RAW_PULLS), "record_id", "left_anti"))
+        oldest = new.agg(F.unix_micros(F.min("recordstamp"))).first()[0]
+        if oldest is None:
             return
+        recent = pulled.where(F.col("recordstamp") >= F.timestamp_micros(F.lit(oldest)))
+        pulled = recent.join(new, "record_id", "left_semi")
+    by_date, landed = Layout(ByValue("report_date")), extract_json_fields(pulled, "payload", (*AD_FIELDS, ACTIONS))
     with dataset.update() as update:
-        raw = update.append("raw", extract_json_fields(pulled, "payload", (*AD_FIELDS, ACTIONS)).drop("payload"))
+        raw = update.append(RAW_PULLS, landed.drop("payload"), by_date)
         typed = with_cost(conform(raw, AD_FIELDS, strict=strict)).fillna(UNKNOWN, ["country", "placement"])
-        upsert = partial(upsert_latest, keys=DAILY_KEY, order=PULL_ORDER)
-        update.merge("ad_insights", typed, Layout(ByValue("report_date")), upsert)
-        if newest := high_water_mark(raw, "recordstamp"):
-            update.note_progress("last_pull", newest.isoformat())
+        update.merge("ad_insights", typed, by_date, partial(upsert_latest, keys=DAILY_KEY, order=PULL_ORDER))
+
+
+def latest_landed_ads(raw: DataFrame) -> DataFrame:
+    """:func:`latest_ads` from the raw table of :func:`load_ad_records`, which needs no payload parsed again."""
+    return with_cost(latest(conform(raw, AD_FIELDS), DAILY_KEY, PULL_ORDER))
+
+
+def latest_outcomes(outcomes: DataFrame, grain: str) -> DataFrame:
+    """The last pull of each day of the campaigns or placements that ``grain`` names, with its ``completed_views``."""
+    subject = OUTCOME_SUBJECTS[grain]
+    usable = without_nulls(outcomes.where(F.col("grain") == grain), [subject[0], "report_date"])
+    completed = sum_entries("watched", lambda entry: F.when(entry["progress"] == COMPLETED, entry["views"]), "long")
+    key = ["platform", *subject, "report_date"]
+    return latest(usable.withColumn("completed_views", completed), key, ["recordstamp", "outcome_id"])
 
 
 def ad_insights_load(
@@ -110,13 +135,11 @@ def ad_insights_load(
 ) -> DataFrame:
     """Keep one typed row per ad, day, country and placement, rewriting only the days that a pull restates.
 
-    In ``strict`` mode a value that does not read as its type fails the load instead of becoming null. A trial first
-    rehearses the load of a month ago.
+    In ``strict`` mode a value that does not read as its type fails the load instead of becoming null.
     """
     context = Context(spark, data_dir, settings)
     dataset = context.dataset("ad_insights")
-    for cutoff in context.cutoffs(settings.ago(months=1)):
-        load_ad_records(dataset, context.table("ad_api_records").where(F.col("recordstamp") < F.lit(cutoff)), strict)
+    load_ad_records(dataset, context.table("ad_api_records"), strict)
     figures = ["campaign_id", "campaign_name", "currency", "impressions", "clicks", "cost", "recordstamp"]
     return dataset.read("ad_insights").select(*DAILY_KEY, *figures).withColumnRenamed("object_id", "ad_id")
 

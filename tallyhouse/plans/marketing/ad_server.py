@@ -52,13 +52,14 @@ AD_EVENTS = EventFeed(
     keys=EVENT_KEY,
     order=("event_micros", *DELIVERY_ORDER),
     tables={VIEW: "impressions", CLICK: "clicks", CONVERSION: "conversions"},
+    numbered_by="campaign_id",
 )
 
 
 def ad_log_load(spark: SparkSession, drop_folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load the folder's new log files into the impression, click and conversion tables, and list all events."""
+    """Load new and changed log files into the impression, click and conversion tables, and list all events."""
     dataset = Context(spark, drop_folder, settings).dataset("ad_log")
-    events = AD_EVENTS.load(dataset, drop_folder, settings.merge_buckets)
+    events = AD_EVENTS.load(dataset, drop_folder)
     details = ["event_time", "sub_type", "country", "url", "media_cost", "file_name"]
     return events.select("account_id", "event_type", "campaign_id", "ad_id", "impression_id", *details)
 

@@ -55,13 +55,14 @@ EMAIL_EVENTS = EventFeed(
     keys=("kind", "job_id", "subscriber_key", "occurrence"),
     order=DELIVERY_ORDER,
     tables=EVENT_KINDS,
+    numbered_by="job_id",
 )
 
 
 def email_events_load(spark: SparkSession, drop_folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load the folder's new export files into one table per kind of event, and list all events."""
+    """Load new and changed export files into one table per kind of event, and list all events."""
     dataset = Context(spark, drop_folder, settings).dataset("email_events")
-    events = EMAIL_EVENTS.load(dataset, drop_folder, settings.merge_buckets)
+    events = EMAIL_EVENTS.load(dataset, drop_folder)
     return events.select("kind", "job_id", "subscriber_key", "event_time", "is_unique")
 
 

@@ -11,11 +11,14 @@ from tallyhouse.operators.changes import upsert_latest
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.dataset import Dataset
-from tallyhouse.sinks.keyed import KeyedTable
+from tallyhouse.sinks.layout import ByPrefix, Layout
+from tallyhouse.sinks.merge import merge_by_key
 from tallyhouse.sources.feeds import CsvFeed
 from tallyhouse.sources.files import land_files, list_files, raw_records, unloaded_files
 
 OTHER_EVENTS = "other_events"
+# A campaign or a send job has very many events, so a hundred of them make a partition.
+RANGE_DIGITS = 2
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,7 @@ class EventFeed:
         identify: Adds the ``keys`` to typed records and drops the records that lack one.
         order: Among the records of one event, the greatest in this order counts.
         tables: The stored table for each value of the first key, the kind of event.
+        numbered_by: The key by whose ranges the tables are partitioned; new events fall into few of them.
     """
 
     feed: CsvFeed
@@ -33,24 +37,28 @@ class EventFeed:
     keys: tuple[str, ...]
     order: Sequence[str]
     tables: Mapping[str, str]
+    numbered_by: str
 
     def events(self, feed_lines: DataFrame) -> DataFrame:
         """One row per event, from files whose lines have been landed in a table."""
         return self._upsert(None, self.identify(self.feed.records(feed_lines)))
 
-    def load(self, dataset: Dataset, folder: str, buckets: int) -> DataFrame:
-        """Land the folder's new files, upsert them into the event tables in the same commit, and return all events."""
-        spark, kind = dataset.spark, F.col(self.keys[0])
+    def load(self, dataset: Dataset, folder: str) -> DataFrame:
+        """Land new and changed files, upsert them into the event tables in the same commit, and return all events."""
+        spark, kind, layout = dataset.spark, F.col(self.keys[0]), Layout(ByPrefix(self.numbered_by, RANGE_DIGITS))
         shares = {name: kind == value for value, name in self.tables.items()} | {OTHER_EVENTS: ~kind.isin(*self.tables)}
-        tables = [KeyedTable(name, self.keys, self._upsert, buckets) for name in shares]
+        upsert = partial(merge_by_key, keys=self.keys, layout=layout, combine=self._upsert)
         for paths in unloaded_files(dataset, list_files(spark, folder, self.feed.file_pattern)):
             with dataset.update() as update:
                 records = self.identify(self.feed.typed(land_files(update, paths, self.feed)))
-                upserts = (partial(table.apply, update, records.where(shares[table.name])) for table in tables)
-                concurrently(spark, upserts)
+                concurrently(spark, (partial(upsert, update, name, records.where(shares[name])) for name in shares))
+        return self.stored(dataset)
+
+    def stored(self, dataset: Dataset) -> DataFrame:
+        """One row per event that :meth:`load` has stored."""
         if not dataset.tables:
             return self.identify(self.feed.typed(raw_records(dataset, self.feed)))
-        return union_all(table.read(dataset) for table in tables)
+        return union_all(map(dataset.read, [*self.tables.values(), OTHER_EVENTS]))
 
     def _upsert(self, stored: DataFrame | None, records: DataFrame) -> DataFrame:
         return upsert_latest(stored, records, self.keys, self.order)

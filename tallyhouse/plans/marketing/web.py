@@ -8,19 +8,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import MICROS_PER_SECOND, month_start, week_start
 from tallyhouse.functions.lists import first_entry
 from tallyhouse.functions.logic import each_tagged, or_else
 from tallyhouse.functions.measures import ratio, total
 from tallyhouse.functions.parsing import parse_compact_date
+from tallyhouse.operators.changes import replace_by_key
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sinks.dataset import Dataset, no_rows
+from tallyhouse.sinks.folders import materialize
 from tallyhouse.sinks.layout import ByValue, Layout
-from tallyhouse.sources.shards import read_shards
-from tallyhouse.sources.tables import WEB_EVENT_EXPORT
+from tallyhouse.sources.shards import list_shards, read_shards
+from tallyhouse.sources.tables import SCHEMAS, WEB_EVENT_EXPORT
 
 USER = "user_pseudo_id"
+EVENTS = "web_events"
+SHARD = ("property_id", "event_date")
+NESTED_FIELDS = ("traffic_source", "geo", "ecommerce")
 
 # The event parameters that become columns, and the field of the value that holds each.
 PARAMETERS = {
@@ -84,27 +91,48 @@ def typed_events(events: DataFrame) -> DataFrame:
         USER,
         or_else("event_value_in_usd", 0.0).alias("value_usd"),
         *map(parameter, PARAMETERS),
+        *NESTED_FIELDS,
     )
 
 
+def load_shards(dataset: Dataset, export_folder: str) -> None:
+    """Store the shards that are new or have changed, each in place of its earlier rows. Removed shards stay stored."""
+    spark, loaded = dataset.spark, dataset.find("shards")
+    shards = list_shards(spark, export_folder, *SHARD)
+    if loaded is not None:
+        shards = shards.join(loaded, [*SHARD, "version"], "left_anti")
+    shards = materialize(shards)
+    folders = [folder for (folder,) in shards.select(F.explode("folders")).collect()]
+    replaced = shards.select("property_id", report_date())
+    with dataset.update() as update:
+        if loaded is None:
+            update.replace(EVENTS, typed_events(no_rows(spark, StructType.fromDDL(SCHEMAS["web_events"]))), BY_DATE)
+        if folders:
+            days = BY_DATE.partitions_of(replaced)
+            kept = update.read(EVENTS, days).join(replaced, replaced.columns, "left_anti")
+            events = typed_events(read_shards(spark, folders, WEB_EVENT_EXPORT, *SHARD))
+            update.replace_partitions(EVENTS, events.unionByName(kept), BY_DATE, days)
+            update.replace("shards", replace_by_key(loaded, shards.drop("folders"), SHARD))
+
+
 def web_events_load(spark: SparkSession, export_folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the daily export shards of all sites as one flat event table, partitioned by date."""
-    events = read_shards(spark, export_folder, WEB_EVENT_EXPORT, "property_id", "event_date")
-    return Context(spark, export_folder, settings).publish("web_events", typed_events(events), BY_DATE)
+    """Keep the daily export shards of all sites as one event table, partitioned by date, and list its flat columns."""
+    dataset = Context(spark, export_folder, settings).dataset(EVENTS)
+    load_shards(dataset, export_folder)
+    return dataset.read(EVENTS).drop(*NESTED_FIELDS)
 
 
 def daily_funnel(events: DataFrame) -> DataFrame:
-    """Funnel counts, exact distinct users, engagement and revenue per site, day, page, medium and country."""
+    """Funnel counts, exact users, engagement and revenue of :func:`typed_events` per day, page, medium and country."""
     grain = ["property_id", "report_date", "page_location", "medium", "country"]
     counts = {name: F.count_if(is_event(event)) for name, event in FUNNEL_EVENTS.items()}
     sums = {
-        "engagement_msec": total(parameter("engagement_time_msec"), is_event("user_engagement")),
+        "engagement_msec": total("engagement_time_msec", is_event("user_engagement")),
         "items_sold": total("ecommerce.total_item_quantity"),
         "revenue": total("ecommerce.purchase_revenue"),
     }
-    per_user = events.groupBy(
-        "property_id", report_date(), parameter("page_location"), "traffic_source.medium", "geo.country", USER
-    ).agg(*(measure.alias(name) for name, measure in (counts | sums).items()), *_did(DAILY_USERS))
+    users = events.groupBy("property_id", "report_date", "page_location", "traffic_source.medium", "geo.country", USER)
+    per_user = users.agg(*(measure.alias(name) for name, measure in (counts | sums).items()), *_did(DAILY_USERS))
     daily = per_user.groupBy(*grain).agg(
         *(total(name).alias(name) for name in counts),
         *_users_who_did(DAILY_USERS),
@@ -124,7 +152,7 @@ def daily_funnel(events: DataFrame) -> DataFrame:
 def web_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the daily web funnel per page, medium and country, partitioned by date."""
     context = Context(spark, data_dir, settings)
-    return context.publish("web_daily", daily_funnel(context.table("web_events")), BY_DATE)
+    return context.publish("web_daily", daily_funnel(typed_events(context.table("web_events"))), BY_DATE)
 
 
 def period_users(events: DataFrame) -> DataFrame:

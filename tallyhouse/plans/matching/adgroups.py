@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import close_contenders, rerank, top_ranked, with_share
 from tallyhouse.operators.text_similarity import score_categories
-from tallyhouse.operators.vector_index import approximate_top_matches
+from tallyhouse.operators.vector_index import PROBED_SHARE, approximate_top_matches
 from tallyhouse.operators.vectors import top_matches, usable_vectors
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.dimensions.products import as_categories, current_products
@@ -57,23 +57,29 @@ def match_embeddings(queries: DataFrame, categories: DataFrame, dimensions: int)
     return weighted.select("query_id", F.col("item_id").alias("category_id"), "match_rank", "score", "weight")
 
 
-def shortlist_embeddings(queries: DataFrame, categories: DataFrame, dimensions: int, recall: float = 0.9) -> DataFrame:
-    """Each query's best categories, found without scoring them all. About ``recall`` of the exact best are returned."""
+def shortlist_embeddings(
+    queries: DataFrame, categories: DataFrame, dimensions: int, probed_share: float = PROBED_SHARE
+) -> DataFrame:
+    """Each query's best categories among those in the most promising ``probed_share`` of their clusters."""
     queries, categories = usable_vectors(queries, dimensions), usable_vectors(categories, dimensions)
-    best = approximate_top_matches(queries, categories, CANDIDATES, recall)
+    best = approximate_top_matches(queries, categories, CANDIDATES, probed_share)
     return best.select("query_id", F.col("item_id").alias("category_id"), "match_rank", "score")
 
 
 def adgroup_embedding_matching(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, dimensions: int = 64, recall: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    dimensions: int = 64,
+    probed_share: float | None = None,
 ) -> DataFrame:
     """Store the matches between the tables ``adgroup_embeddings`` and ``category_embeddings``.
 
-    With a ``recall``, they are shortlisted approximately instead.
+    With a ``probed_share``, they are shortlisted approximately instead.
     """
     context = Context(spark, data_dir, settings)
     sides = (context.table("adgroup_embeddings"), context.table("category_embeddings"), dimensions)
-    matches = match_embeddings(*sides) if recall is None else shortlist_embeddings(*sides, recall)
+    matches = match_embeddings(*sides) if probed_share is None else shortlist_embeddings(*sides, probed_share)
     return context.publish("adgroup_embedding_matching", matches)
 
 

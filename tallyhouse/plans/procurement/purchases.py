@@ -37,13 +37,20 @@ def invoice_lines(lines: DataFrame) -> DataFrame:
 
 
 def invoice_totals(lines: DataFrame) -> DataFrame:
-    """Per purchase item that has invoice lines, the ``invoiced`` quantity and ``invoiced_value``, net of credits."""
-    totals = {"invoiced": or_else(F.sum(signed("menge")), 0), "invoiced_value": F.sum("amount")}
+    """Per purchase item with ``invoice_lines``, the ``invoiced`` quantity and ``invoiced_value``, net of credits."""
+    totals = {
+        "invoice_lines": F.count("*"),
+        "invoiced": or_else(F.sum(signed("menge")), 0),
+        "invoiced_value": F.sum("amount"),
+    }
     return invoice_lines(lines).groupBy(*PURCHASE_ITEM).agg(*(value.alias(name) for name, value in totals.items()))
 
 
 def present_purchases(items: DataFrame, partners: DataFrame, lookups: Lookups) -> DataFrame:
-    """Purchase items in true amounts, with vendor, fiscal period and value in the group currency."""
+    """Purchase items in true amounts, with vendor, fiscal period and value in the group currency.
+
+    Values are unsigned; those of an item that ``is_return`` reduce spend.
+    """
     currency, value = lookups.settings.group_currency, F.col("menge") * true_amount("netpr")
     valued = lookups.with_rate(lookups.with_decimal_factor(items, "waers"), "waers", "bedat", currency)
     return with_partner(lookups.with_fiscal_period(valued, "bedat"), partners, "lifnr", vendor_name="name1").select(
@@ -54,6 +61,7 @@ def present_purchases(items: DataFrame, partners: DataFrame, lookups: Lookups) -
         "lifnr",
         "vendor_name",
         "matnr",
+        is_set("retpo").alias("is_return"),
         "menge",
         "waers",
         true_amount("netpr").cast(AMOUNT).alias("net_price"),

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.lists import first_per_key
-from tallyhouse.functions.logic import holds, or_else
-from tallyhouse.functions.measures import total_amount, total_quantity
-from tallyhouse.functions.money import true_amount
+from tallyhouse.functions.logic import each_of, holds, or_else
+from tallyhouse.functions.measures import total, total_amount, total_quantity
+from tallyhouse.functions.money import converted, true_amount
 from tallyhouse.functions.parsing import parse_compact_date
 from tallyhouse.operators.intervals import holds_on, valid_until_next
 from tallyhouse.operators.joins import lookup
@@ -75,15 +76,16 @@ def vendor_performance(spark: SparkSession, data_dir: str, settings: Settings =
     return context.publish("vendor_performance", _judged_items(context).select(*columns))
 
 
-def score_vendors(judged: DataFrame, materials: DataFrame, lookups: Lookups) -> DataFrame:
-    """:func:`judge_purchases` per vendor, company and currency.
+def with_price_variance(items: DataFrame, materials: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add the ``variance`` of an item's value from what the material's valuation on the order date would give."""
+    priced = lookups.with_decimal_factor(with_valuation(items, materials, "bedat"), "waers")
+    return priced.withColumn("variance", true_amount(F.abs(valuation_price() - F.col("netpr"))) * F.col("menge"))
+
 
-    The price variance measures order prices against the material's valuation on the order date.
-    """
-    priced = lookups.with_decimal_factor(with_valuation(judged, materials, "bedat"), "waers")
-    variance = true_amount(F.abs(valuation_price() - F.col("netpr"))) * F.col("menge")
+def score_vendors(judged: DataFrame, materials: DataFrame, lookups: Lookups) -> DataFrame:
+    """:func:`judge_purchases` per vendor, company and currency."""
     return (
-        priced.withColumn("variance", variance)
+        with_price_variance(judged, materials, lookups)
         .groupBy("lifnr", "bukrs", "waers")
         .agg(
             F.count("*").alias("item_count"),
@@ -106,6 +108,32 @@ def vendor_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DE
     return score_vendors(_judged_items(context), context.table("material_master"), context.lookups)
 
 
+def monthly_spend(judged: DataFrame, materials: DataFrame, partners: DataFrame, lookups: Lookups) -> DataFrame:
+    """:func:`judge_purchases` per vendor, order month and reporting currency, converted at each order date's rate."""
+    items = with_price_variance(judged, materials, lookups).withColumn("target", each_of(lookups.settings.currencies))
+    figures = {
+        "item_count": F.count("*"),
+        "invoice_lines": total("invoice_lines"),
+        "spend": total(converted("invoiced_value")),
+        "price_variance": total(converted("variance")),
+        "incomplete": F.bool_or(F.col("rate").isNull()),
+    }
+    months = (
+        lookups.with_rate(items, "waers", "bedat", F.col("target"))
+        .groupBy("lifnr", month_start("bedat").alias("month_start"), F.col("target").alias("target_currency"))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    named = with_partner(months, partners, "lifnr", vendor_name="name1", country="land1")
+    return named.select("lifnr", "month_start", "target_currency", "vendor_name", "country", *figures)
+
+
+def group_vendor_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each vendor's monthly spend and purchase price variance across all companies, in each reporting currency."""
+    context = Context(spark, data_dir, settings)
+    materials, partners = context.table("material_master"), context.table("business_partners")
+    return monthly_spend(_judged_items(context), materials, partners, context.lookups)
+
+
 def vendor_lead_time(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each vendor's mean days from order to complete delivery across all companies, for planning purchases."""
     context = Context(spark, data_dir, settings)

@@ -1,12 +1,4 @@
-"""The nightly ERP run, from raw changes to published reporting tables.
-
-Each table is published in a dataset of its own, together with the name of the run that wrote it. A run that
-is started again therefore skips what it has already published and carries on with the rest.
-"""
-
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
+"""The nightly ERP run, from raw changes to published reporting tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,28 +10,18 @@ from tallyhouse.plans.context import Context
 from tallyhouse.plans.finance.journal import booked_lines, present_documents
 from tallyhouse.plans.inventory.snapshots import store_monthly_snapshots
 from tallyhouse.plans.lookups import Lookups
+from tallyhouse.plans.publishing.runs import Model, publish_stages
 from tallyhouse.plans.sales.items import current_items
 from tallyhouse.plans.sales.orders import judge_orders
-from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Update
 
 SOURCES = ("config_entries", "sales_doc_log", "journal_lines", "stock_movements", "material_master")
 
 
-@dataclass(frozen=True)
-class Model:
-    """A table of the run: how it is written, what is summed to reconcile it, and which tables it reads."""
-
-    name: str
-    write: Callable[[Context, Update], object]
-    control_total: str
-    needs: tuple[str, ...] = ()
-
-
 def _write_fiscal_calendar(context: Context, update: Update) -> None:
     days = fiscal_days(context.lookups.variant_periods, context.settings.calendar_span)
-    update.replace_all({"fiscal_calendar": days, "company_periods": context.lookups.company_periods})
+    update.replace_all({"fiscal_calendar": days, "company_rules": context.lookups.company_rules})
 
 
 def _write_sales_items(context: Context, update: Update) -> None:
@@ -47,8 +29,8 @@ def _write_sales_items(context: Context, update: Update) -> None:
 
 
 def _write_accounting_documents(context: Context, update: Update) -> None:
-    periods = context.dataset("fiscal_calendar").read("company_periods")
-    lookups = Lookups(context.table("config_entries"), context.settings, periods)
+    rules = context.dataset("fiscal_calendar").read("company_rules")
+    lookups = Lookups(context.table("config_entries"), context.settings, rules)
     update.replace("accounting_documents", present_documents(booked_lines(context), lookups))
 
 
@@ -56,43 +38,16 @@ def _write_order_to_cash(context: Context, update: Update) -> None:
     update.replace("order_to_cash", judge_orders(context.dataset("sales_items").read("sales_items")))
 
 
-DIMENSIONS = (Model("fiscal_calendar", _write_fiscal_calendar, "fiscal_period"),)
-CURRENT_STATE = (Model("sales_items", _write_sales_items, "menge"),)
+DIMENSIONS = (Model("fiscal_calendar", _write_fiscal_calendar, ("fiscal_period",)),)
+CURRENT_STATE = (Model("sales_items", _write_sales_items, ("menge",)),)
 REPORTS = (
-    Model("accounting_documents", _write_accounting_documents, "abs(amount)", needs=("fiscal_calendar",)),
-    Model("order_to_cash", _write_order_to_cash, "ordered", needs=("sales_items",)),
-    Model("stock_monthly_snapshots", store_monthly_snapshots, "quantity"),
+    Model("accounting_documents", _write_accounting_documents, ("abs(amount)",), needs=("fiscal_calendar",)),
+    Model("order_to_cash", _write_order_to_cash, ("ordered",), needs=("sales_items",)),
+    Model("stock_monthly_snapshots", store_monthly_snapshots, ("quantity",)),
 )
 STAGES = (DIMENSIONS, CURRENT_STATE, REPORTS)
 
 
-def publish_models(context: Context, stages: tuple[tuple[Model, ...], ...], run_name: str) -> None:
-    """Publish stage after stage, the models of a stage side by side.
-
-    A model that fails holds back the models that need it, and no others. The failures are raised at the end.
-    """
-    published: set[str] = set()
-    failures: list[Exception] = []
-
-    def publish(model: Model) -> None:
-        dataset = context.dataset(model.name)
-        try:
-            if dataset.progress("run") != run_name:
-                with dataset.update() as update:
-                    model.write(context, update)
-                    update.note_progress("run", run_name)
-            published.add(model.name)
-        except Exception as failure:
-            failure.add_note(f"while publishing {model.name}")
-            failures.append(failure)
-
-    for stage in stages:
-        concurrently(context.spark, [partial(publish, model) for model in stage if published.issuperset(model.needs)])
-    if failures:
-        missing = [model.name for stage in stages for model in stage if model.name not in published]
-        raise ExceptionGroup(f"Not published: {', '.join(missing)}", failures)
-
-
 def erp_reporting_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, run_name: str | None = None
 ) -> DataFrame:
@@ -103,11 +58,10 @@ def erp_reporting_run(
     context = Context(spark, data_dir, settings)
     for source in SOURCES:
         context.table(source)
-    publish_models(context, STAGES, run_name or repr(replace(settings, output_dir=None)))
+    publish_stages(context, STAGES, run_name)
     return union_all(_reconcile(context, model) for stage in STAGES for model in stage)
 
 
 def _reconcile(context: Context, model: Model) -> DataFrame:
-    stored = context.dataset(model.name).read(model.name)
-    control_total = total_amount(F.expr(model.control_total)).alias("control_total")
-    return stored.agg(F.lit(model.name).alias("model"), F.count("*").alias("row_count"), control_total)
+    control_total = total_amount(F.expr(*model.control_totals)).alias("control_total")
+    return model.stored(context).agg(F.lit(model.name).alias("model"), F.count("*").alias("row_count"), control_total)

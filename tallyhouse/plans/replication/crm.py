@@ -1,26 +1,31 @@
 """Stored copies of CRM objects, kept up to date from the CRM's nightly extracts."""
 
 import re
-from collections import defaultdict
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.logic import holds
 from tallyhouse.functions.parsing import parse_json_object
-from tallyhouse.operators.changes import latest, replace_by_key, sync_snapshot
+from tallyhouse.operators.changes import apply_snapshot_changes, latest, replace_by_key, snapshot_changes
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.context import Context
 from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sinks.dataset import Dataset, Update
+from tallyhouse.sinks.dataset import Dataset, Update, no_rows
+from tallyhouse.sinks.folders import materialize
+from tallyhouse.sinks.layout import ByPrefix, Layout
+from tallyhouse.sinks.merge import merge_by_key
 from tallyhouse.sources.mapping import Field, rename_fields
+from tallyhouse.sources.tables import SCHEMAS
 
-# More custom fields than this in one batch means that data is being sent as field names.
-MAX_CUSTOM_FIELDS = 10_000
+REPLICA = "crm_replicate_objects"
+# A record's id is numbered in sequence but for its last characters.
+ID_CHECKSUM_LENGTH = 3
 
 SYNCED_FIELDS = (
     Field("id", "id"),
@@ -38,8 +43,13 @@ def is_removed() -> Column:
 
 
 def live_records(extracts: DataFrame, *objects: str) -> DataFrame:
-    """The newest version of each record, unless that is removed. With ``objects``, only records of these."""
+    """The newest version of each record, unless that is removed. With ``objects``, only records of these.
+
+    Records that carry no extract's ``recordstamp`` come from the replica, and are live as they are.
+    """
     wanted = extracts.where(F.col("object_name").isin(*objects)) if objects else extracts
+    if "recordstamp" not in extracts.columns:
+        return wanted
     return latest(wanted, ["id"], ["recordstamp"]).where(~is_removed())
 
 
@@ -63,27 +73,37 @@ def with_custom_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return parsed.select(*records.drop("custom_fields").columns, *values)
 
 
-def replicate_extracts(dataset: Dataset, extracts: DataFrame) -> None:
-    """Apply the extracts after the last one stored to all object tables, in one commit."""
-    applied = dataset.progress("last_extract_micros")
-    batch = extracts if applied is None else extracts.where(F.col("recordstamp") > F.timestamp_micros(F.lit(applied)))
-    found = (
-        batch.select("object_name", "recordstamp", F.explode_outer(F.map_keys(_custom_members())).alias("field"))
-        .groupBy("object_name", F.lower("field").alias("field"))
-        .agg(F.unix_micros(F.max("recordstamp")).alias("newest"))
-        .take(MAX_CUSTOM_FIELDS + 1)
-    )
-    if len(found) > MAX_CUSTOM_FIELDS:
-        raise ValueError(f"The extracts hold more than {MAX_CUSTOM_FIELDS} different custom fields")
-    if not found:
-        return
-    fields = defaultdict(list)
-    for row in found:
-        fields[row.object_name] += [] if row.field is None else [row.field]
+def replicate_extracts(dataset: Dataset, extracts: DataFrame, settings: Settings) -> None:
+    """Apply each object's extracts from the last one stored on to its table, all in one commit.
+
+    That last extract is read again if more of its rows have landed since, so each object's mark is its stamp together
+    with its number of rows.
+    """
+    batch, marks = extracts, dataset.progress("last_extracts") or {}
+    for name, (micros, _) in marks.items():
+        is_recent = F.col("recordstamp") >= F.timestamp_micros(F.lit(micros))
+        batch = batch.where((F.col("object_name") != name) | is_recent)
+    stamps = batch.groupBy("object_name", F.unix_micros("recordstamp").alias("micros")).count()
+    newest = stamps.groupBy("object_name").agg(F.max(F.array("micros", "count")))
+    members = batch.select("object_name", F.explode_outer(F.map_keys(_custom_members())).alias("field"))
+    names = members.groupBy("object_name").agg(F.sort_array(F.collect_set(F.lower("field"))))
+    found, fields = map(dict, concurrently(dataset.spark, [newest.collect, names.collect]))
+    changed = {name: mark for name, mark in found.items() if mark != marks.get(name)}
     with dataset.update() as update:
-        writes = (partial(_replicate_object, update, batch, *entry) for entry in fields.items())
+        writes = (partial(_replicate_object, update, batch, name, fields[name], settings) for name in changed)
         concurrently(dataset.spark, writes)
-        update.note_progress("last_extract_micros", max(row.newest for row in found))
+        update.note_progress("last_extracts", marks | changed)
+
+
+def crm_records(context: Context) -> DataFrame:
+    """What CRM reports take their :func:`live_records` from: the extracts, or the stored replica if so set."""
+    if not context.settings.from_replicas:
+        return context.table("crm_records")
+    dataset = context.dataset(REPLICA)
+    if not dataset.version:
+        raise KeyError(f"{dataset.path} holds no replica yet")
+    declared = no_rows(context.spark, StructType.fromDDL(SCHEMAS["crm_records"])).drop("custom_fields", "recordstamp")
+    return union_all([declared, *(dataset.read(name).select(declared.columns) for name in dataset.tables)])
 
 
 def crm_replicate_objects(
@@ -94,13 +114,11 @@ def crm_replicate_objects(
 ) -> DataFrame:
     """Keep one table per CRM object, with a column per custom field, and list all stored records.
 
-    Of the custom fields, the list shows ``custom_columns``. A trial first rehearses the runs of five and two
-    months ago.
+    Of the custom fields, the list shows ``custom_columns``.
     """
     context = Context(spark, data_dir, settings)
-    dataset, extracts = context.dataset("crm_replicate_objects"), context.table("crm_records")
-    for cutoff in context.cutoffs(settings.ago(months=5), settings.ago(months=2)):
-        replicate_extracts(dataset, extracts.where(F.col("recordstamp") < F.lit(cutoff)))
+    dataset, extracts = context.dataset(REPLICA), context.whole_table("crm_records")
+    replicate_extracts(dataset, extracts, settings)
     all_columns = with_custom_columns(extracts, custom_columns).limit(0)
     stored = union_all([all_columns, *map(dataset.read, dataset.tables)])
     return stored.select("id", "object_name", "record_name", "status", "systemmodstamp", *custom_columns)
@@ -116,14 +134,14 @@ def crm_snapshot_sync(
     """Bring a stored selection of CRM fields in line with the replica.
 
     Only records modified since the last sync are taken over. The ``overlap`` catches changes that the CRM stamped
-    just before that sync but committed after it. A trial first rehearses the sync of a month ago.
+    just before that sync but committed after it.
     """
     context = Context(spark, data_dir, settings)
-    dataset = context.dataset("crm_snapshot_sync")
-    for moment in context.cutoffs(settings.ago(months=1)):
-        replica = live_records(context.table("crm_records").where(F.col("recordstamp") <= F.lit(moment)))
-        synced = sync_snapshot(dataset.find("records"), rename_fields(replica, fields), "id", "systemmodstamp", overlap)
-        dataset.publish("records", synced)
+    dataset, replica = context.dataset("crm_snapshot_sync"), live_records(context.table("crm_records"))
+    changes = snapshot_changes(dataset.find("records"), rename_fields(replica, fields), "id", "systemmodstamp", overlap)
+    version, combine = changes.drop("id", "is_gone").columns, partial(apply_snapshot_changes, key="id")
+    with dataset.update() as update:
+        merge_by_key(update, "records", materialize(changes), ["id"], _by_id(settings), combine, version)
     return dataset.read("records")
 
 
@@ -131,8 +149,18 @@ def _custom_members() -> Column:
     return parse_json_object("custom_fields", "map<string, string>")
 
 
-def _replicate_object(update: Update, batch: DataFrame, name: str, fields: list[str]) -> None:
+def _by_id(settings: Settings) -> Layout:
+    return Layout(ByPrefix("id", settings.merge_key_digits + ID_CHECKSUM_LENGTH))
+
+
+def _replicate_object(update: Update, batch: DataFrame, name: str, fields: list[str], settings: Settings) -> None:
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} cannot be the name of a CRM object")
-    fresh = with_custom_columns(batch.where(F.col("object_name") == name), sorted(fields))
-    update.replace(name, replace_by_key(update.find(name), fresh, ["id"], ["recordstamp"]).where(~is_removed()))
+    if settings.max_custom_fields is not None and len(fields) > settings.max_custom_fields:
+        raise ValueError(f"{name} has {len(fields)} custom fields, more than max_custom_fields allows")
+
+    def combine(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
+        return replace_by_key(stored, fresh, ["id"], ["recordstamp"]).where(~is_removed())
+
+    extracted = with_custom_columns(batch.where(F.col("object_name") == name), fields)
+    merge_by_key(update, name, extracted, ["id"], _by_id(settings), combine)

@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import ChangeLog, current_state, high_water_mark, keys_from_dictionary, merge_changes
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import union_all, without_nulls
 from tallyhouse.plans.context import Context
 from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Dataset
-from tallyhouse.sinks.layout import ByHash, Layout
+from tallyhouse.sinks.layout import ByHash, ByPrefix, Layout
+from tallyhouse.sinks.merge import merge_by_key
 
-SALES_LOG = ChangeLog(keys=("vbeln", "posnr"))
+SALES_LOG = ChangeLog(keys=("vbeln", "posnr"), numbered_by="vbeln")
 LOGS = {"sales_doc_log": SALES_LOG}
 
-STATE_TABLE = "current_state"
+REPLICA, STATE_TABLE = "erp_cdc_merge", "current_state"
 
 
 def erp_cdc_current_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -26,7 +27,14 @@ def erp_cdc_current_view(spark: SparkSession, data_dir: str, settings: Settings
     return items.select(*SALES_LOG.keys, "vbtyp", "kunnr", "matnr", "erdat", "menge", "netpr", "waerk")
 
 
-def merge_landed_changes(dataset: Dataset, landed: DataFrame, log: ChangeLog, buckets: int) -> None:
+def replica_layout(log: ChangeLog, settings: Settings) -> Layout:
+    """Ranges of document numbers where a table has them, so that recent changes share few partitions."""
+    if log.numbered_by:
+        return Layout(ByPrefix(log.numbered_by, settings.merge_key_digits))
+    return Layout(ByHash(log.keys, settings.merge_buckets))
+
+
+def merge_landed_changes(dataset: Dataset, landed: DataFrame, log: ChangeLog, settings: Settings) -> None:
     """One scheduled merge of any logged table: apply the changes that are no older than the stored rows.
 
     Comparing with the table's newest stamp lets the scan skip the log's history. The price is that a change
@@ -34,20 +42,18 @@ def merge_landed_changes(dataset: Dataset, landed: DataFrame, log: ChangeLog, bu
     """
     if mark := high_water_mark(dataset.find(STATE_TABLE), log.stamp):
         landed = landed.where(F.col(log.stamp) >= F.lit(mark))
+    payload = landed.drop(*log.keys, *log.control_columns).columns
+    version = [log.stamp, log.sequence] if log.sequence else [log.stamp, *payload]
+    layout, combine = replica_layout(log, settings), partial(merge_changes, log=log)
     with dataset.update() as update:
-        update.merge(STATE_TABLE, landed, Layout(ByHash(log.keys, buckets)), partial(merge_changes, log=log))
+        merge_by_key(update, STATE_TABLE, without_nulls(landed, log.keys), log.keys, layout, combine, version)
 
 
 def erp_cdc_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge newly landed inserts, updates and deletes into the stored sales items.
-
-    A trial first rehearses the merges of twelve and six months ago.
-    """
+    """Merge newly landed inserts, updates and deletes, with every column of the log, into the stored sales items."""
     context = Context(spark, data_dir, settings)
-    dataset, changes = context.dataset("erp_cdc_merge"), context.table("sales_doc_log")
-    for cutoff in context.cutoffs(settings.ago(months=12), settings.ago(months=6)):
-        landed = changes.where(F.col(SALES_LOG.arrival) < F.lit(cutoff))
-        merge_landed_changes(dataset, landed, SALES_LOG, settings.merge_buckets)
+    dataset = context.dataset(REPLICA)
+    merge_landed_changes(dataset, context.whole_table("sales_doc_log"), SALES_LOG, settings)
     return dataset.read(STATE_TABLE).select(*SALES_LOG.keys, "log_id", "vbtyp", "menge", "netpr", "recordstamp")
 
 
@@ -62,7 +68,7 @@ def erp_replicate_tables(
 
     def replicate(table: str, dataset: Dataset) -> DataFrame:
         log = logs[table] or ChangeLog(keys_from_dictionary(context.table("field_dictionary"), table))
-        merge_landed_changes(dataset, context.table(table), log, settings.merge_buckets)
+        merge_landed_changes(dataset, context.whole_table(table), log, settings)
         freshness = [F.count("*").alias("row_count"), F.max(log.stamp).alias("last_change")]
         return dataset.read(STATE_TABLE).agg(F.lit(table).alias("table_name"), *freshness)
 

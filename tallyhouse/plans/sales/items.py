@@ -9,7 +9,7 @@ from tallyhouse.functions.money import true_amount
 from tallyhouse.operators.changes import current_state
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.lookups import Lookups
-from tallyhouse.plans.replication.erp import SALES_LOG
+from tallyhouse.plans.replication.erp import REPLICA, SALES_LOG, STATE_TABLE
 
 ITEM_KEY = SALES_LOG.keys
 
@@ -37,7 +37,10 @@ def processing_status() -> Column:
 
 def current_items(context: Context, *categories: str) -> DataFrame:
     """The items as they stand after all changes; with ``categories``, only those of such documents."""
-    items = current_state(context.table("sales_doc_log"), SALES_LOG)
+    if context.settings.from_replicas:
+        items = context.dataset(REPLICA).read(STATE_TABLE).drop(*SALES_LOG.control_columns)
+    else:
+        items = current_state(context.table("sales_doc_log"), SALES_LOG)
     return items.where(is_kind(*categories)) if categories else items
 
 

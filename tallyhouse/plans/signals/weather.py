@@ -41,10 +41,14 @@ LAST_FORECAST_HOURS = (21, 23)
 ESTIMATE_WEEKS = 13
 
 
+def model_runs(feed_lines: DataFrame) -> DataFrame:
+    """One row per cell and model run, with the time at which it was ``created``."""
+    return MODEL_RUNS.records(feed_lines).withColumn("created", parse_value("creation_time", "timestamp"))
+
+
 def model_readings(feed_lines: DataFrame) -> DataFrame:
     """One row per cell, model run and forecast time. A run without readings keeps one empty row."""
-    runs = MODEL_RUNS.records(feed_lines).withColumn("created", parse_value("creation_time", "timestamp"))
-    return runs.select("*", F.posexplode_outer("forecast").alias("index", "reading")).select(
+    return model_runs(feed_lines).select("*", F.posexplode_outer("forecast").alias("index", "reading")).select(
         F.col("lon").alias("west"),
         F.col("lat").alias("south"),
         "created",
@@ -102,16 +106,23 @@ def estimated_days(known: DataFrame, span: DateSpan) -> DataFrame:
 
 
 def weather_daily_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Upsert each customer postcode's daily temperatures, estimated up to thirteen weeks ahead where unknown."""
+    """Upsert each customer postcode's daily temperatures, estimated up to thirteen weeks ahead where unknown.
+
+    Estimates also draw on the stored days, so the feed needs to hold only the model runs of the days not yet complete.
+    """
     context = Context(spark, data_dir, settings)
-    parse = partial(materialize, model_readings(context.table("feed_lines")))
-    readings, places = concurrently(spark, [parse, partial(postcode_centroids, spark, data_dir, settings)])
-    known = materialize(known_days(readings, places, high_water_mark(readings, "created") or EPOCH))
+    dataset, readings = context.dataset("weather_daily"), model_readings(context.table("feed_lines"))
+    find_newest = partial(high_water_mark, model_runs(context.table("feed_lines")), "created")
+    newest, places = concurrently(spark, [find_newest, partial(postcode_centroids, spark, data_dir, settings)])
+    newest = newest or EPOCH
+    needed = readings.where((F.col("time") == F.col("created")) | (utc_date("created") == F.lit(newest.date())))
+    known = fresh = materialize(known_days(materialize(needed), places, newest))
+    if dataset.tables:
+        stored = dataset.read("weather_daily").where(F.col("value_type") != "ESTIMATED")
+        known = replace_by_key(stored, fresh, PLACE_DAY)
     horizon = WEEK.start_of(settings.key_date) + timedelta(weeks=ESTIMATE_WEEKS)
-    days = known.unionByName(estimated_days(known, DateSpan(MONTH.start_of(settings.yesterday), horizon)))
+    days = fresh.unionByName(estimated_days(known, DateSpan(MONTH.start_of(settings.yesterday), horizon)))
     require_unique(days, PLACE_DAY)
-
-    dataset = context.dataset("weather_daily")
     with dataset.update() as update:
         update.merge("weather_daily", days, BY_MONTH, partial(replace_by_key, keys=PLACE_DAY))
     return dataset.read("weather_daily")

@@ -3,9 +3,12 @@
 import calendar
 import re
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from typing import NamedTuple
 
+SOURCE_SYSTEMS = ("erp", "crm", "ad_server", "email", "web", "ad_platforms")
+
 
 class DateSpan(NamedTuple):
     """A range of days that includes both ends."""
@@ -33,7 +36,11 @@ class Settings:
         key_date: The day that reports treat as today.
         output_dir: The folder that stored tables go to. Incremental jobs continue from what they find
             there. Without one, each call is a trial in a new folder under ``spark.checkpoint.dir``.
-        hierarchy_date: The day of the hierarchy extract to report by, if none was taken on the key date.
+        arrived_before: Only source rows that arrived before this moment are read, which replays an earlier run.
+        from_replicas: Whether sales and CRM reports read the replicas under ``output_dir`` instead of working out
+            the current state from the change log and the extracts.
+        sources: The :data:`SOURCE_SYSTEMS` that the replica run and the marketing run load and report on.
+        hierarchy_date: Each hierarchy is read from its newest extract up to this day, by default the key date.
         languages: Language keys for which localised reports repeat their rows.
         group_currency: The currency of reports that convert into a single currency.
         corporate_currency: The currency of CRM amounts, which cash and advertising reports also use.
@@ -42,12 +49,18 @@ class Settings:
         leading_ledger: The ledger that financial reports read.
         calendar_years: How far calendars reach on either side of the key date.
         rate_history_years: How far back daily rate tables reach.
-        merge_buckets: The number of hash partitions of a table that is merged by key. A merge rewrites
-            only the buckets it touches, so aim for about 1 GB each.
+        late_penalty_percent: The share of a late payment that vendors may charge as a penalty.
+        merge_key_digits: Replicas are partitioned by their document number without so many final digits.
+            A merge rewrites only the partitions it changes, so aim for about 1 GB each.
+        merge_buckets: The number of hash partitions of a merged table whose keys are not numbered in sequence.
+        max_custom_fields: Refuse a CRM extract that gives one object more custom fields than this.
     """
 
     key_date: date = date(2025, 7, 1)
     output_dir: str | None = None
+    arrived_before: datetime | None = None
+    from_replicas: bool = False
+    sources: tuple[str, ...] = SOURCE_SYSTEMS
     hierarchy_date: date | None = None
     languages: tuple[str, ...] = ("E", "D")
     group_currency: str = "EUR"
@@ -57,7 +70,10 @@ class Settings:
     leading_ledger: str = "0L"
     calendar_years: int = 20
     rate_history_years: int = 10
+    late_penalty_percent: Decimal | float = 1.5
+    merge_key_digits: int = 6
     merge_buckets: int = 4
+    max_custom_fields: int | None = None
 
     def __post_init__(self) -> None:
         for day in (self.key_date, self.current_extract):
@@ -65,20 +81,28 @@ class Settings:
                 raise ValueError(f"{day!r} is not a date")
         if self.output_dir is not None and not self.output_dir.strip():
             raise ValueError("output_dir must not be blank")
-        for name in ("languages", "currencies"):
+        if self.arrived_before is not None and getattr(self.arrived_before, "tzinfo", None) is None:
+            raise ValueError("arrived_before must be a moment with a time zone")
+        if self.from_replicas and not self.output_dir:
+            raise ValueError("from_replicas needs the output_dir that holds the replicas")
+        if not set(self.sources) <= set(SOURCE_SYSTEMS):
+            raise ValueError(f"sources must be among {SOURCE_SYSTEMS}, not {self.sources!r}")
+        if self.late_penalty_percent < 0:
+            raise ValueError("late_penalty_percent must not be negative")
+        for name in ("languages", "currencies", "sources"):
             values = getattr(self, name)
             if isinstance(values, str) or not values or len(set(values)) != len(values):
                 raise ValueError(f"{name} must list at least one value and none twice, not {values!r}")
         for currency in (self.group_currency, self.corporate_currency, *self.currencies):
             if not re.fullmatch(r"[A-Z][A-Z0-9]{2,4}", currency):
                 raise ValueError(f"{currency!r} is not a currency code")
-        for name in ("calendar_years", "rate_history_years", "merge_buckets"):
+        for name in ("calendar_years", "rate_history_years", "merge_key_digits", "merge_buckets"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 
     @property
     def current_extract(self) -> date:
-        """The day of the hierarchy extract that counts as current."""
+        """The last day whose hierarchy extract can count as current."""
         return self.hierarchy_date or self.key_date
 
     @property

@@ -13,6 +13,7 @@ to, and readers keep the version they opened. Nothing is ever deleted. A dataset
 import copy
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
@@ -21,14 +22,17 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
+from tallyhouse.functions.dates import utc_date
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.folders import FileSystem
 from tallyhouse.sinks.layout import UNPARTITIONED, Layout
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Progress = str | int | list | dict
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that Spark knows to be empty, so that it drops out of the plans it is part of."""
@@ -49,7 +53,7 @@ class Snapshot:
         """The names of the stored tables."""
         return sorted(self._manifest["tables"])
 
-    def progress(self, name: str) -> str | int | None:
+    def progress(self, name: str) -> Progress | None:
         """What a job noted with its rows, such as the last batch it applied."""
         return self._manifest["progress"].get(name)
 
@@ -61,10 +65,6 @@ class Snapshot:
         """The labels of the partitions of a partitioned table."""
         return set(map(_label, self.folders(table)))
 
-    def size(self, table: str) -> int:
-        """The bytes that a table's files take."""
-        return sum(self._files.size(f"{self.path}/{table}/{folder}") for folder in self.folders(table))
-
     def read(self, table: str, partitions: Collection[str | None] | None = None) -> DataFrame:
         """A table, or only the partitions with the given labels."""
         if table not in self.tables:
@@ -73,6 +73,20 @@ class Snapshot:
         folders = [folder for folder in self.folders(table) if _label(folder) in wanted]
         return self._scan(table, folders, StructType.fromJson(self._manifest["tables"][table]["schema"]))
 
+    def read_days(self, table: str, column: str, first: date, last: date) -> DataFrame:
+        """The rows of these days, from only the partitions that hold them. The table is partitioned by ``column``."""
+        labels = filter(None, self.partitions(table))
+        rows = self.read(table, [label for label in labels if str(first)[: len(label)] <= label[:10] <= str(last)])
+        day = utc_date(column) if isinstance(rows.schema[column].dataType, TimestampType) else F.to_date(column)
+        return rows.where(day.between(first, last))
+
+    def partition_writes(self, table: str) -> dict[str | None, list[str]]:
+        """The folders of each partition. They differ between two versions exactly if the partition was written."""
+        writes = defaultdict(list)
+        for folder in self.folders(table):
+            writes[_label(folder)].append(folder)
+        return dict(writes)
+
     def find(self, table: str) -> DataFrame | None:
         """A table, or None if it has not been written yet."""
         return self.read(table) if table in self.tables else None
@@ -127,7 +141,7 @@ class Dataset(Snapshot):
 class Update(Snapshot):
     """A dataset with changes that are not committed yet. Different tables may be written from different threads."""
 
-    def note_progress(self, name: str, value: str | int) -> None:
+    def note_progress(self, name: str, value: Progress) -> None:
         """Record how far the job has come, in the same commit as the rows."""
         self._manifest["progress"][name] = value
 

@@ -47,6 +47,10 @@ class FileSystem:
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def make_folder(self, path: str) -> None:
+        """Make a folder and those above it."""
+        self._hadoop.mkdirs(self._path(path))
+
     def delete_on_exit(self, path: str) -> None:
         """Have Hadoop remove a folder when the Spark application ends."""
         self._hadoop.deleteOnExit(self._path(path))
@@ -69,6 +73,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyhouse/{purpose}-{uuid.uuid4().hex}"
 
 
+def trial_folder(spark: SparkSession) -> str:
+    """A new, empty folder under the shared one, which is removed when the application ends."""
+    folder = new_folder(spark, "output")
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    files.delete_on_exit(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 

@@ -97,6 +97,26 @@ class ByRange:
         return F.when((value >= self.start) & (value < self.stop), value - (value - self.start) % self.step)
 
 
+@dataclass(frozen=True)
+class ByPrefix:
+    """One partition per value of a number or code without its last ``digits`` characters.
+
+    Documents are numbered in sequence and mostly the newest change, so a merge finds its keys in few partitions.
+    """
+
+    column: str
+    digits: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.column}_prefix"
+
+    def label(self, schema: StructType) -> Column:
+        _require(schema, self.column, (IntegralType, StringType), "partition into ranges")
+        code = F.col(self.column).cast("string")
+        return F.concat(F.left(code, F.length(code) - self.digits), F.lit("_"))
+
+
 @dataclass(frozen=True)
 class ByHash:
     """A fixed number of partitions by the hash of a key, for tables that are merged by that key.
@@ -120,10 +140,14 @@ class ByHash:
 
 @dataclass(frozen=True)
 class Layout:
-    """An optional partitioning, and the columns that rows are sorted by so that readers can skip ahead."""
+    """An optional partitioning, and the columns that rows are sorted by so that readers can skip ahead.
+
+    Rows that already come grouped by partition, as those read from the table do, need no ``shuffle``.
+    """
 
     partition: Partitioning | None = None
     cluster: tuple[str, ...] = ()
+    shuffle: bool = True
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Check the layout against the rows' schema, then write them into a folder that does not exist yet.
@@ -140,13 +164,18 @@ class Layout:
             if name in schema.names and not isinstance(self.partition, ByValue):
                 raise ValueError(f"The partition column {name!r} would hide a column of the table")
             rows = rows.withColumn(name, self.partition.label(schema))
-            is_hashed = isinstance(self.partition, ByHash)
-            rows = rows.repartition(*self.partition.columns) if is_hashed else rows.hint("rebalance", name)
+            rows = self.grouped(rows) if self.shuffle else rows
             partition_by = [name]
         if self.cluster:
             rows = rows.sortWithinPartitions(*partition_by, *self.cluster)
         rows.write.partitionBy(partition_by).parquet(folder)
 
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that each task holds few partitions."""
+        if isinstance(self.partition, ByHash):
+            return rows.repartition(*self.partition.columns)
+        return rows.withColumn("_label", self.partition.label(rows.schema)).hint("rebalance", "_label").drop("_label")
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The labels of the partitions that ``rows`` fall into."""
         labels = rows.select(self.partition.label(rows.schema).cast("string")).distinct()

@@ -1,13 +1,15 @@
-"""Landing CSV files from a drop folder in a raw table, each file once."""
+"""Landing CSV files from a drop folder in a raw table, each version of a file once."""
 
 import logging
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import or_else
-from tallyhouse.sinks.dataset import Dataset, Update, no_rows
+from tallyhouse.operators.changes import latest
+from tallyhouse.sinks.dataset import Dataset, Snapshot, Update, no_rows
+from tallyhouse.sinks.folders import materialize
 from tallyhouse.sources.delimited import match_headers, split_records
 from tallyhouse.sources.feeds import CsvFeed
 
@@ -17,53 +19,64 @@ RAW_TABLE = "raw"
 FILES_TABLE = "files"
 
 FILES_PER_LOAD = 10_000
-# A gzip file is unpacked by one task. The lines of a larger one are at least parsed and written by many.
-MAX_GZIP_BYTES = 16 * 1024 * 1024
+FILE_VERSION = ["file_name", "modified_at", "bytes"]
 FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 ORIGIN = "file_name: string, modified_at: timestamp, line_no: struct<block: long, row: long>"
 GLOB_CHARACTERS = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``path`` of each non-empty file in a folder whose name matches. Contents are not read."""
+    """Each non-empty file in a folder whose name matches, as in :data:`FILE_LISTING`. Contents are not read."""
     reader = spark.read.format("binaryFile").schema(FILE_LISTING).option("pathGlobFilter", pattern)
-    return reader.load(folder).select("path")
+    return reader.load(folder).drop("content")
 
 
-def unloaded_files(dataset: Dataset, listing: DataFrame, per_load: int = FILES_PER_LOAD) -> Iterator[list[str]]:
-    """The listed paths whose file names the dataset has not seen, in loads of bounded size.
+def unloaded_files(tables: Snapshot, listing: DataFrame, per_load: int = FILES_PER_LOAD) -> Iterator[list[str]]:
+    """The paths of the listed files that are new or have changed since they were landed, in loads of bounded size.
 
-    The caller commits each load before it asks for the next.
+    The caller lands each load in ``tables`` before it asks for the next.
     """
-    listing = listing.withColumn("file_name", F.substring_index("path", "/", -1))
+    after = ""
     while True:
-        waiting = listing
-        if FILES_TABLE in dataset.tables:
-            waiting = listing.join(dataset.read(FILES_TABLE), "file_name", "left_anti")
+        waiting = _versions(listing).where(F.col("path") > after)
+        if FILES_TABLE in tables.tables:
+            waiting = waiting.join(tables.read(FILES_TABLE), FILE_VERSION, "left_anti")
         paths = [path for (path,) in waiting.select("path").orderBy("path").limit(per_load).collect()]
         if paths:
             yield paths
         if len(paths) < per_load:
             return
+        after = paths[-1]
 
 
 def land_files(update: Update, paths: Sequence[str], feed: CsvFeed) -> DataFrame:
     """Append the records of plain or compressed files to the raw table, as text, and return them.
 
-    Every file is entered in the ``files`` table. One that lacks a mapped column is refused: its entry
-    names the missing columns and it adds no record. ``line_no`` only orders the lines of a file.
+    Every file is entered in the ``files`` table. One that lacks a mapped column is refused: its entry names the
+    missing columns and it adds no record. ``line_no`` only orders the lines of a file. The files are read once,
+    into a copy that many tasks can parse even if it came from a single gzip file.
     """
-    observed, now = Observation(), F.current_timestamp()
-    headers = match_headers(_first_lines(update.spark, paths), feed.fields).withColumn("loaded_at", now)
-    refused = F.count_if(F.size("missing") > 0).alias("refused")
-    oversized = F.bool_or(F.col("file_name").endswith(".gz") & (F.col("bytes") > MAX_GZIP_BYTES)).alias("oversized")
-    files = update.append(FILES_TABLE, headers.observe(observed, refused, oversized))
+    spark, observed, now = update.spark, Observation(), F.current_timestamp()
+    listed = _versions(spark.read.load(literally(paths), "binaryFile", FILE_LISTING)).select(FILE_VERSION)
+    lines = materialize(_with_origin(spark.read.schema("line string").text(literally(paths))))
+    firsts = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("first"))
+    headers = listed.join(firsts, "file_name", "left").select(
+        *FILE_VERSION, F.col("first.line_no").alias("header_no"), or_else("first.line", "").alias("header")
+    )
+    headers = match_headers(headers, feed.fields).withColumn("loaded_at", now)
+    files = update.append(FILES_TABLE, headers.observe(observed, F.count_if(F.size("missing") > 0).alias("refused")))
     if count := observed.get["refused"]:
         LOG.warning("Refused %d %s file(s); the files table of %s says what they lack", count, feed.name, update.path)
-    lines = _further_lines(update.spark, paths)
-    if observed.get["oversized"]:
-        lines = lines.repartition("line_no")
-    return update.append(RAW_TABLE, split_records(lines, files, feed.fields).withColumn("loaded_at", now))
+    numbered = lines.join(files.select("file_name", "header_no"), "file_name")
+    further = numbered.where(F.col("line_no") != F.col("header_no")).drop("header_no")
+    return update.append(RAW_TABLE, split_records(further, files, feed.fields).withColumn("loaded_at", now))
+
+
+def land_folder(dataset: Dataset, folder: str, feed: CsvFeed) -> None:
+    """Land all new and changed files of a folder, a load per commit."""
+    for paths in unloaded_files(dataset, list_files(dataset.spark, folder, feed.file_pattern)):
+        with dataset.update() as update:
+            land_files(update, paths, feed)
 
 
 def raw_records(dataset: Dataset, feed: CsvFeed) -> DataFrame:
@@ -72,34 +85,35 @@ def raw_records(dataset: Dataset, feed: CsvFeed) -> DataFrame:
     return dataset.find(RAW_TABLE) or no_rows(dataset.spark, f"struct<{ORIGIN}, {fields}, loaded_at: timestamp>")
 
 
+def current_records(dataset: Dataset, feed: CsvFeed) -> DataFrame:
+    """The typed records of the version of each file that was landed last."""
+    records = raw_records(dataset, feed)
+    if FILES_TABLE in dataset.tables:
+        records = records.join(_current_files(dataset), ["file_name", "modified_at"], "left_semi")
+    return feed.typed(records)
+
+
 def refused_files(dataset: Dataset) -> DataFrame:
-    """The files that were not loaded, with the columns they lack."""
-    return dataset.read(FILES_TABLE).where(F.size("missing") > 0).drop("positions")
-
-
-def _first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each file's ``header``, which is empty if the file has no line at all."""
-    names = F.split(F.lit("/".join(path.rpartition("/")[2] for path in paths)), "/")
-    headers = (
-        _with_origin(spark.read.schema("line string").text(_literally(paths)), F.col("_metadata.file_size"))
-        .where(F.col("line_no.block") == 0)
-        .groupBy("file_name", "modified_at", F.col("file_size").alias("bytes"))
-        .agg(F.min_by("line", "line_no.row").alias("header"))
-    )
-    files = spark.range(1).select(F.explode(names).alias("file_name"))
-    return files.join(headers, "file_name", "left").withColumn("header", or_else("header", ""))
+    """The files that were not loaded and have not been corrected since, with the columns they lack."""
+    return _current_files(dataset).where(F.size("missing") > 0).drop("header_no", "positions")
+
 
+def _current_files(dataset: Dataset) -> DataFrame:
+    return latest(dataset.read(FILES_TABLE), ["file_name"], ["loaded_at"])
 
-def _further_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines after each header. With a separator that cannot occur, the CSV reader does nothing but skip headers."""
-    return _with_origin(spark.read.csv(_literally(paths), schema="line string", header=True, sep="\n", quote=""))
+
+def _versions(listing: DataFrame) -> DataFrame:
+    return listing.select("path", F.substring_index("path", "/", -1), "modificationTime", "length").toDF(
+        "path", *FILE_VERSION
+    )
 
 
-def _literally(paths: Sequence[str]) -> list[str]:
+def literally(paths: Sequence[str]) -> list[str]:
+    """Paths with the characters escaped that Spark would read as a pattern."""
     return [path.translate(GLOB_CHARACTERS) for path in paths]
 
 
-def _with_origin(lines: DataFrame, *also: Column) -> DataFrame:
+def _with_origin(lines: DataFrame) -> DataFrame:
     """Add each line's file name, file time and place in the file. Spark reports names URL-encoded."""
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     place = F.struct(
@@ -110,5 +124,4 @@ def _with_origin(lines: DataFrame, *also: Column) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("modified_at"),
         place.alias("line_no"),
         "line",
-        *also,
     )

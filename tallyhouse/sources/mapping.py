@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.logic import is_set
-from tallyhouse.functions.parsing import parse_json_object, parse_value
+from tallyhouse.functions.parsing import STRICT_JSON, parse_value
 
 
 class Field(NamedTuple):
@@ -40,18 +40,33 @@ def conform(rows: DataFrame, fields: Sequence[Field], zone: str = "UTC", strict:
 
 def extract_json_fields(rows: DataFrame, payload: str, fields: Sequence[Field]) -> DataFrame:
     """Add one text column per mapped path of a JSON payload. Objects and arrays stay JSON text."""
-    parsed = rows.withColumn("_parsed", parse_json_object(payload, _text_schema(_path_tree(fields))))
+    parsed = _with_parsed(rows, payload, _path_tree(fields))
     return parsed.withColumns({field.target: _member(field) for field in fields}).drop("_parsed")
 
 
 def nest_json_fields(rows: DataFrame, payload: str, fields: Sequence[Field]) -> DataFrame:
     """Add typed columns that mirror the mapped paths: ``a.b.c`` becomes field ``c`` of ``b`` of column ``a``.
 
-    Missing and unreadable members are null leaves; the structs around them are never null.
+    Missing, unreadable and mistyped members are null leaves; the structs around them are never null.
     """
+
+    def leaf(field: Field) -> Column:
+        if field.data_type != "string":
+            return field.read(_member(field))
+        path = "$" + "".join(f"['{step}']" for step in field.source.split("."))
+        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), path, "variant"))
+        return F.when(kind != "STRING", None).otherwise(_member(field))
+
     tree = _path_tree(fields)
-    parsed = rows.withColumn("_parsed", parse_json_object(payload, _text_schema(tree)))
-    return parsed.select("*", *_nest(tree, lambda field: field.read(_member(field)))).drop("_parsed")
+    return _with_parsed(rows, payload, tree).select("*", *_nest(tree, leaf)).drop("_parsed")
+
+
+def _with_parsed(rows: DataFrame, payload: str, tree: dict) -> DataFrame:
+    """Add ``_parsed``, which is null for a broken payload. Only payloads that give trouble are read a second time."""
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "_trouble"}
+    parsed = rows.withColumn("_parsed", F.from_json(payload, _text_schema(tree).add("_trouble", StringType()), options))
+    is_whole = F.col("_parsed._trouble").isNull() | F.json_object_keys(payload).isNotNull()
+    return parsed.withColumn("_parsed", F.when(is_whole, F.col("_parsed")))
 
 
 def _member(field: Field) -> Column:

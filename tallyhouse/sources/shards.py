@@ -1,27 +1,39 @@
-"""Exports that arrive as one Parquet folder per source and day."""
+"""Exports that arrive as one Parquet folder per source and day.
 
-from pyspark.sql import DataFrame, SparkSession
+The folders' names end in the source's number and in the day, as in ``site_42/events_20250131`` or
+``property_id=42/event_date=20250131``. A file anywhere else fails the job, because its rows could not be attributed.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import blank_to_null
 from tallyhouse.functions.parsing import evaluated_once
-from tallyhouse.sinks.folders import FileSystem
+from tallyhouse.sources.files import FILE_LISTING, literally
+
+SHARD_PATH = r"\A[^/]*?((?<==)-\d+|\d+)/[^/]*(\d{8})/"
 
-# A folder that ends in the source's number, one that ends in the day, and a file.
-SHARD_PATH = r"\A(?:[^/]*\D)?(\d+)/[^/]*(\d{8})/"
 
+def list_shards(spark: SparkSession, folder: str, source: str, day: str) -> DataFrame:
+    """Each shard's ``source`` number, ``day``, ``folders`` and a ``version`` that changes with any of its files."""
+    files = spark.read.load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True)
+    located = files.withColumns(_shard_columns(F.substring_index("path", "/", -3), source, day))
+    return located.groupBy(source, day).agg(
+        F.collect_set(F.regexp_replace("path", "/[^/]*$", "")).alias("folders"),
+        F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1), "modificationTime", "length")).alias("version"),
+    )
 
-def read_shards(spark: SparkSession, folder: str, schema: str, source: str, day: str) -> DataFrame:
-    """All shards under ``folder`` as one table, tagged with the ``source`` number and the ``day`` in their path.
 
-    Folders named after the two columns (``property_id=42/event_date=20250131``) are read as partitions, so that
-    filters skip whole shards. Otherwise the names' endings count (``site_42/events_20250131``), and a file
-    anywhere else fails the job, because its rows could not be attributed.
-    """
-    if any(name.startswith(f"{source}=") for name in FileSystem(spark, folder).names(folder)):
-        return spark.read.schema(f"{schema}, {source} long, {day} string").parquet(folder)
-    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def read_shards(spark: SparkSession, folders: Sequence[str], schema: str, source: str, day: str) -> DataFrame:
+    """The shards in ``folders`` as one table, tagged with the ``source`` number and the ``day`` in their path."""
+    rows = spark.read.schema(schema).parquet(*literally(folders), recursiveFileLookup=True)
     located = rows.withColumn("_shard", evaluated_once(F.substring_index("_metadata.file_path", "/", -3)))
-    stray = F.raise_error(F.concat(F.lit("Not inside a shard: "), "_shard"))
-    number, suffix = (F.coalesce(blank_to_null(F.regexp_extract("_shard", SHARD_PATH, n)), stray) for n in (1, 2))
-    return located.withColumns({source: number.cast("long"), day: suffix}).drop("_shard")
+    return located.withColumns(_shard_columns(F.col("_shard"), source, day)).drop("_shard")
+
+
+def _shard_columns(path_end: Column, source: str, day: str) -> dict[str, Column]:
+    stray = F.raise_error(F.concat(F.lit("Not inside a shard: "), path_end))
+    number, suffix = (F.coalesce(blank_to_null(F.regexp_extract(path_end, SHARD_PATH, n)), stray) for n in (1, 2))
+    return {source: number.cast("long"), day: suffix}

@@ -5,6 +5,7 @@ own field names; ``docs/sources.md`` explains them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MONEY = "decimal(15,2)"
 QTY = "decimal(13,3)"
@@ -92,11 +93,34 @@ SCHEMAS = {
         record_id long, platform string, report string, object_id long, campaign_id long, adgroup_id long,
         report_date date, country string, placement string, payload string, recordstamp timestamp
     """,
+    "ad_outcomes": f"""
+        outcome_id long, platform string, grain string, campaign_id long, adgroup_id long, placement string,
+        report_date date, reach long, watched array<struct<progress: int, views: long>>,
+        conversions array<struct<quantity: long, unit_cost: {MONEY}>>, recordstamp timestamp
+    """,
     "feed_lines": "file_name string, line_no long, feed string, modified_at timestamp, line string",
 }
 
+# The column that says when a row arrived, for the tables that keep growing.
+ARRIVALS = {
+    "journal_lines": "recordstamp",
+    "sales_doc_log": "landed_at",
+    "stock_movements": "recordstamp",
+    "crm_records": "recordstamp",
+    "ad_api_records": "recordstamp",
+    "ad_outcomes": "recordstamp",
+    "feed_lines": "modified_at",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``<data_dir>/<name>.parquet``, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
+def evolved_schema(spark: SparkSession, path: str, name: str) -> StructType:
+    """The declared schema of the table ``name``, followed by every other column that a file under ``path`` has."""
+    declared = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else StructType()
+    found = spark.read.parquet(path, mergeSchema=True).schema
+    return StructType([*declared, *(field for field in found if field.name.lower() not in declared.names)])

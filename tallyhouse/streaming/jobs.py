@@ -1,7 +1,8 @@
 """Tables that follow a folder of arriving files.
 
-None of these jobs sets a watermark, because a late row is a correction that must not be dropped. Those that
-remember what they have seen therefore keep state for ever; use the RocksDB state store on a cluster.
+None of these jobs sets a watermark, because a late row is a correction that must not be dropped. What they have to
+remember for ever is therefore not kept in Spark's state store but in stored tables, committed with the results and
+partitioned by date, of which a batch reads only the partitions that it touches.
 """
 
 from functools import partial
@@ -12,29 +13,34 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.measures import total
 from tallyhouse.functions.money import QUANTITY
-from tallyhouse.operators.changes import merge_keeping_tombstones, replace_by_key
+from tallyhouse.operators.changes import merge_keeping_tombstones
 from tallyhouse.operators.joins import union_all, without_nulls
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.inventory.availability import add_to_balances, on_hand, unrestricted_movements
+from tallyhouse.plans.inventory.movements import MOVEMENT_KEY
 from tallyhouse.plans.marketing.email import EMAIL_FILES
-from tallyhouse.plans.marketing.web import USER, report_date
-from tallyhouse.plans.replication.erp import SALES_LOG
-from tallyhouse.session import cached
+from tallyhouse.plans.marketing.web import BY_DATE, USER, typed_events
+from tallyhouse.plans.replication.erp import SALES_LOG, replica_layout
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Dataset, Update, no_rows
-from tallyhouse.sinks.keyed import KeyedTable
-from tallyhouse.sinks.layout import ByTime, Layout
+from tallyhouse.sinks.layout import ByHash, ByTime, Layout
+from tallyhouse.sinks.merge import append_unseen, merge_by_key
 from tallyhouse.sources.files import FILE_LISTING, land_files, raw_records, unloaded_files
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.updates import CATCH_UP, Pace, apply_stream, arriving_files, read_table_stream
 
 BALANCES = f"struct<matnr: string, werks: string, budat: date, quantity: {QUANTITY}, movements: long>"
 DAILY_EVENT_KEY = ("property_id", "report_date", "event_name")
+DAILY_SUMS = ("event_count", "users", "revenue")
+DAILY_EVENTS = """struct<
+    property_id: long, report_date: date, event_name: string, event_count: long, users: long, revenue: double,
+    last_event: timestamp
+>"""
 
 
-def read_streamed_items(dataset: Dataset, settings: Settings = DEFAULTS) -> DataFrame:
+def read_streamed_items(dataset: Dataset) -> DataFrame:
     """The sales items that :func:`erp_cdc_stream_merge` has committed, for readers while it runs."""
-    stored = _items(settings).read(dataset) or no_rows(dataset.spark, StructType.fromDDL(SCHEMAS["sales_doc_log"]))
+    stored = dataset.find("items") or no_rows(dataset.spark, StructType.fromDDL(SCHEMAS["sales_doc_log"]))
     current = stored.where(~SALES_LOG.is_delete)
     return current.select(*SALES_LOG.keys, "log_id", "vbtyp", "menge", "netpr", "recordstamp")
 
@@ -44,8 +50,13 @@ def erp_cdc_stream_merge(
 ) -> DataFrame:
     """Merge arriving sales changes into a stored current-state table, whatever order they come in."""
     dataset = Context(spark, log_folder, settings).dataset("erp_cdc_stream_merge")
-    apply_stream(read_table_stream(spark, log_folder, "sales_doc_log", pace), dataset, _items(settings).apply, pace)
-    return read_streamed_items(dataset, settings)
+    layout, combine = replica_layout(SALES_LOG, settings), partial(merge_keeping_tombstones, log=SALES_LOG)
+
+    def merge(update: Update, changes: DataFrame) -> None:
+        merge_by_key(update, "items", without_nulls(changes, SALES_LOG.keys), SALES_LOG.keys, layout, combine)
+
+    apply_stream(read_table_stream(spark, log_folder, "sales_doc_log", pace), dataset, merge, pace)
+    return read_streamed_items(dataset)
 
 
 def feed_stream_ingest(
@@ -56,10 +67,10 @@ def feed_stream_ingest(
     arrivals = arriving_files(spark, pace).option("pathGlobFilter", EMAIL_FILES.file_pattern)
 
     def land(update: Update, files: DataFrame) -> None:
-        if paths := next(unloaded_files(dataset, files, pace.files_per_batch), None):
+        for paths in unloaded_files(update, files, pace.files_per_batch):
             land_files(update, paths, EMAIL_FILES)
 
-    apply_stream(arrivals.load(drop_folder, "binaryFile", FILE_LISTING).select("path"), dataset, land, pace)
+    apply_stream(arrivals.load(drop_folder, "binaryFile", FILE_LISTING).drop("content"), dataset, land, pace)
     is_complete = F.concat(*(field.target for field in EMAIL_FILES.fields)).isNotNull()
     return (
         raw_records(dataset, EMAIL_FILES)
@@ -74,7 +85,7 @@ def feed_stream_ingest(
 
 def read_streamed_stock(dataset: Dataset, settings: Settings = DEFAULTS) -> DataFrame:
     """The stock that :func:`stock_on_hand_stream` has committed, as of its key date or any later one."""
-    return on_hand(_balances(settings).read(dataset) or no_rows(dataset.spark, BALANCES), settings.key_date)
+    return on_hand(dataset.find("balances") or no_rows(dataset.spark, BALANCES), settings.key_date)
 
 
 def stock_on_hand_stream(
@@ -82,52 +93,46 @@ def stock_on_hand_stream(
 ) -> DataFrame:
     """Add arriving goods movements to stored stock balances, counting a movement once however often it is sent."""
     dataset = Context(spark, movement_folder, settings).dataset("stock_on_hand_stream")
-    new_movements = unrestricted_movements(read_table_stream(spark, movement_folder, "stock_movements", pace))
-    apply_stream(new_movements, dataset, _balances(settings).apply, pace)
-    return read_streamed_stock(dataset, settings)
+    by_month, by_stock = Layout(ByTime("budat", "month")), Layout(ByHash(("matnr", "werks"), settings.merge_buckets))
+
+    def add(update: Update, movements: DataFrame) -> None:
+        new = append_unseen(update, "movements", unrestricted_movements(movements), by_month).drop(*MOVEMENT_KEY)
+        update.merge("balances", new, by_stock, partial(add_to_balances, key_date=settings.key_date))
 
+    apply_stream(read_table_stream(spark, movement_folder, "stock_movements", pace), dataset, add, pace)
+    return read_streamed_stock(dataset, settings)
 
-def running_event_totals(events: DataFrame) -> DataFrame:
-    """Events, exact distinct users, revenue and the last event per site, day and event name.
 
-    A stream cannot count distinct values, so it counts the first sighting of each user instead.
-    """
-    grain = ["property_id", "event_date", "event_name"]
-    every_event = events.select(*grain, "event_timestamp", "ecommerce.purchase_revenue", F.lit(1).alias("events"))
-    first_sightings = without_nulls(events, [USER]).select(*grain, USER).distinct()
+def add_event_totals(stored: DataFrame | None, figures: DataFrame) -> DataFrame:
+    """Fold figures of single events and of users seen for the first time into the stored daily ones."""
     return (
-        union_all([every_event, first_sightings])
-        .groupBy("property_id", report_date(), "event_name")
-        .agg(
-            F.count("events").alias("event_count"),
-            F.count(USER).alias("users"),
-            total("purchase_revenue").alias("revenue"),
-            F.timestamp_micros(F.max("event_timestamp")).alias("last_event"),
-        )
+        (figures if stored is None else stored.unionByName(figures))
+        .groupBy(*DAILY_EVENT_KEY)
+        .agg(*(total(name).alias(name) for name in DAILY_SUMS), F.max("last_event").alias("last_event"))
     )
 
 
 def web_daily_stream(
     spark: SparkSession, event_folder: str, settings: Settings = DEFAULTS, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep daily event figures per site current, upserting the days that a batch changes, past ones included."""
-    dataset = Context(spark, event_folder, settings).dataset("web_daily_stream")
-    layout = Layout(ByTime("report_date", "month"), cluster=("report_date",))
-
-    def upsert(update: Update, changed: DataFrame) -> None:
-        with cached(changed):
-            update.merge("days", changed, layout, partial(replace_by_key, keys=DAILY_EVENT_KEY))
-
-    totals = running_event_totals(read_table_stream(spark, event_folder, "web_events", pace))
-    apply_stream(totals, dataset, upsert, pace, mode="update")
-    return dataset.find("days") or no_rows(spark, totals.schema)
-
-
-def _items(settings: Settings) -> KeyedTable:
-    combine = partial(merge_keeping_tombstones, log=SALES_LOG)
-    return KeyedTable("items", SALES_LOG.keys, combine, settings.merge_buckets)
+    """Keep daily event figures per site current, upserting the days that a batch changes, past ones included.
 
+    Distinct users are exact: a user counts for a day and event when first seen there.
+    """
+    dataset = Context(spark, event_folder, settings).dataset("web_daily_stream")
+    by_month = Layout(ByTime("report_date", "month"), cluster=("report_date",))
+
+    def add(update: Update, batch: DataFrame) -> None:
+        events = typed_events(batch)
+        sightings = without_nulls(events, [USER]).select(*DAILY_EVENT_KEY, USER)
+        users = append_unseen(update, "sightings", sightings, BY_DATE).select(*DAILY_EVENT_KEY, F.lit(1).alias("users"))
+        counted = events.select(
+            *DAILY_EVENT_KEY,
+            F.lit(1).alias("event_count"),
+            F.col("ecommerce.purchase_revenue").alias("revenue"),
+            F.col("event_time").alias("last_event"),
+        )
+        update.merge("days", union_all([counted, users]), by_month, add_event_totals)
 
-def _balances(settings: Settings) -> KeyedTable:
-    combine = partial(add_to_balances, key_date=settings.key_date)
-    return KeyedTable("balances", ("matnr", "werks"), combine, settings.merge_buckets)
+    apply_stream(read_table_stream(spark, event_folder, "web_events", pace), dataset, add, pace)
+    return dataset.find("days") or no_rows(spark, DAILY_EVENTS)

@@ -1,7 +1,6 @@
 """Applying a stream to a dataset, each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,6 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.sinks.dataset import Dataset, Update
 from tallyhouse.sources.tables import SCHEMAS
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -21,13 +18,10 @@ class Pace:
         files_per_batch: The most files that one micro-batch takes.
         interval: How often to look for new files, such as "1 minute"; the job then runs until it is stopped.
             Without one, the job ends once it has caught up.
-        state_partitions: Into how many parts a stream's state is split, if not ``spark.sql.shuffle.partitions``.
-            Every part costs file operations in every batch, and Spark fixes the number at the first start.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
-    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -43,10 +37,8 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, pace: Pace)
     return arriving_files(spark, pace).schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
 
 
-def apply_stream(
-    stream: DataFrame, dataset: Dataset, apply: Callable[[Update, DataFrame], None], pace: Pace, mode: str = "append"
-) -> None:
-    """Run ``apply`` on every micro-batch, resuming from the checkpoint that is kept inside the dataset.
+def apply_stream(stream: DataFrame, dataset: Dataset, apply: Callable[[Update, DataFrame], None], pace: Pace) -> None:
+    """Run ``apply`` on every micro-batch of a stateless stream, resuming from the checkpoint inside the dataset.
 
     Spark repeats the last batch if it stopped before noting it as done. The batch's number is committed
     together with its rows, so such a repeat is recognised and changes nothing.
@@ -54,27 +46,11 @@ def apply_stream(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         applied = dataset.progress("batch")
-        if applied is not None and number <= applied:
-            # Stateful operators save their state only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-            return
-        with dataset.update() as update:
-            apply(update, batch)
-            update.note_progress("batch", number)
+        if applied is None or number > applied:
+            with dataset.update() as update:
+                apply(update, batch)
+                update.note_progress("batch", number)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{dataset.path}/_checkpoint")
-    with _shuffle_partitions(stream.sparkSession, pace.state_partitions):
-        query = writer.trigger(**trigger).foreachBatch(apply_once).start()
-    query.awaitTermination()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Change the setting just while a query starts, which is when it takes its own copy of all settings."""
-    usual = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, count or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    writer = stream.writeStream.option("checkpointLocation", f"{dataset.path}/_checkpoint")
+    writer.trigger(**trigger).foreachBatch(apply_once).start().awaitTermination()

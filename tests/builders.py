@@ -44,6 +44,7 @@ ALWAYS_FILLED = {
     },
     "web_events": {"property_id": 1, "event_date": "20250115", "event_timestamp": "{n}", "event_name": "page_view"},
     "ad_api_records": {"record_id": "{n}", "platform": "search", "report": "ad", "recordstamp": STAMP},
+    "ad_outcomes": {"outcome_id": "{n}", "platform": "search", "grain": "placement", "recordstamp": STAMP},
     "feed_lines": {"file_name": "file", "line_no": "{n}", "feed": "email", "modified_at": STAMP, "line": ""},
 }
 

@@ -1,6 +1,7 @@
 """Change data capture: who wins, what batching may change, and resuming after a stop."""
 
 import random
+from datetime import UTC, datetime
 from functools import reduce
 
 import pytest
@@ -14,6 +15,7 @@ from tallyhouse.operators.changes import (
 )
 from tallyhouse.plans.replication.crm import crm_replicate_objects, crm_snapshot_sync
 from tallyhouse.plans.replication.erp import SALES_LOG, erp_cdc_current_view, erp_cdc_merge, erp_replicate_tables
+from tallyhouse.settings import Settings
 from tests.builders import arrow_table, frame, values
 
 
@@ -128,3 +130,54 @@ def test_sync_rereads_exactly_its_overlap(spark, sources, settings):
     ]
     synced = crm_snapshot_sync(spark, sources(crm_records=extracts), settings)
     assert values(synced, "id", "status") == [("inside", "new"), ("outside", "old")]
+
+
+def test_recent_changes_leave_older_partitions_alone_and_a_rerun_writes_nothing(spark, sources, settings, stored):
+    log = [change(f"{million}000001", "I", f"2025-01-0{million}") for million in range(1, 6)]
+    erp_cdc_merge(spark, sources(sales_doc_log=log), settings)
+    before = stored("erp_cdc_merge").partition_writes("current_state")
+    data = sources(sales_doc_log=[*log, change("5000002", "I", "2025-02-01"), change("4000001", "D", "2025-02-02")])
+    for _ in range(2):
+        assert values(erp_cdc_merge(spark, data, settings), "vbeln") == [
+            "1000001", "2000001", "3000001", "5000001", "5000002"
+        ]
+        assert stored("erp_cdc_merge").version == 2
+    after = stored("erp_cdc_merge").partition_writes("current_state")
+    assert [label for label in sorted(before) if before[label] == after.get(label)] == ["1_", "2_", "3_"]
+
+
+def test_a_new_payload_column_reaches_the_replica(spark, tmp_path, settings, stored):
+    log = spark.createDataFrame(
+        arrow_table("sales_doc_log", [change("a", "I", "2025-01-01"), change("b", "I", "2025-01-02")])
+    )
+    for part in (log.where("vbeln = 'a'"), log.where("vbeln = 'b'").selectExpr("*", "'red' AS colour")):
+        part.write.parquet(f"{tmp_path}/sales_doc_log.parquet", mode="append")
+        erp_replicate_tables(spark, str(tmp_path), settings)
+    assert values(stored("replica/sales_doc_log").read("current_state"), "vbeln", "colour") == [
+        ("a", None), ("b", "red")
+    ]
+
+
+def test_one_objects_newer_extract_does_not_hide_anothers_or_its_own_late_rows(spark, sources, settings):
+    extracts = [record("lead", "2025-01-05"), record("case", "2025-01-01", object_name="Case")]
+    crm_replicate_objects(spark, sources(crm_records=extracts), settings)
+    extracts += [record("late case", "2025-01-03", object_name="Case"), record("tied lead", "2025-01-05")]
+    replicated = crm_replicate_objects(spark, sources(crm_records=extracts), settings)
+    assert values(replicated, "id") == ["case", "late case", "lead", "tied lead"]
+
+
+def test_custom_fields_are_limited_per_object_and_only_on_request(spark, sources):
+    extracts = [record("a", "2025-01-01", custom_fields='{"x": "1", "y": "2"}')]
+    data = sources(crm_records=[*extracts, record("b", "2025-01-01", object_name="Case", custom_fields='{"z": "3"}')])
+    assert crm_replicate_objects(spark, data, Settings(max_custom_fields=2)).count() == 2
+    with pytest.raises(ValueError, match="Lead has 2 custom fields"):
+        crm_replicate_objects(spark, data, Settings(max_custom_fields=1))
+
+
+def test_a_trial_shows_what_a_first_stored_run_would(spark, sources):
+    log = [change("a", "I", "2024-06-01") | {"landed_at": "2024-06-01"}, change("late", "I", "2024-05-01")]
+    data = sources(sales_doc_log=log)
+    assert values(erp_cdc_merge(spark, data), "vbeln") == ["a", "late"]
+    assert values(
+        erp_cdc_merge(spark, data, Settings(arrived_before=datetime(2025, 1, 1, tzinfo=UTC))), "vbeln"
+    ) == ["a"]

@@ -10,9 +10,9 @@ import pytest
 from tallyhouse.plans.marketing.ad_server import AD_LOG_FIELDS, ad_log_load
 from tallyhouse.plans.marketing.email import EMAIL_FILES, email_events_load
 from tallyhouse.plans.marketing.web import web_events_load
-from tallyhouse.sources import files
 from tallyhouse.sources.files import land_files, list_files, refused_files, unloaded_files
 from tallyhouse.streaming.jobs import feed_stream_ingest
+from tallyhouse.streaming.updates import Pace
 from tests.builders import arrow_table, values
 
 HEADER = "JobID,SubscriberKey,EventDate,IsUnique"
@@ -80,15 +80,42 @@ def test_line_order_survives_splitting_a_file(spark, drop):
     assert values(email_events_load(splitting, drop), "event_time") == last
 
 
-def test_an_oversized_gzip_file_is_parsed_by_many_tasks_and_keeps_its_order(spark, drop, settings, stored, monkeypatch):
-    monkeypatch.setattr(files, "MAX_GZIP_BYTES", 10)
-    deliver(drop, "sent_1.csv.gz", 1, HEADER, *["1,a,,0"] * 500, "1,a,,1")
-    uncoalesced = spark.newSession()
-    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    assert values(email_events_load(uncoalesced, drop, settings), "is_unique") == [True]
+def test_a_large_gzip_file_is_parsed_by_many_tasks_and_keeps_its_order(spark, drop, settings, stored):
+    deliver(drop, "sent_1.csv.gz", 1, HEADER, *["1,a,,0"] * 5000, "1,a,,1")
+    splitting = spark.newSession()
+    splitting.conf.set("parquet.block.size", "8000")
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    assert values(email_events_load(splitting, drop, settings), "is_unique") == [True]
     assert len(stored("email_events").read("raw").inputFiles()) > 1
 
 
+def test_a_small_delivery_reaches_the_stored_table_at_once(spark, drop, settings, stored):
+    for name, job, count in (("sent_1.csv", 100, 5000), ("sent_2.csv", 200, 100)):
+        deliver(drop, name, 1, HEADER, *(f"{job},{number},," for number in range(count)))
+        earlier = stored("email_events").folders("sent")
+        email_events_load(spark, drop, settings)
+    assert stored("email_events").read("sent").count() == 5100
+    assert set(earlier) < set(stored("email_events").folders("sent"))
+
+
+def test_corrected_and_changed_files_are_loaded_again(spark, drop, settings, stored):
+    deliver(drop, "sent_1.csv", 1, "JobID,SubscriberKey", "1,a")
+    deliver(drop, "sent_2.csv", 1, HEADER, "1,b,,0")
+    email_events_load(spark, drop, settings)
+    deliver(drop, "sent_1.csv", 2, HEADER, "1,a,,1")
+    deliver(drop, "sent_2.csv", 2, HEADER, "1,b,,1")
+    assert values(email_events_load(spark, drop, settings), "subscriber_key", "is_unique") == [("a", True), ("b", True)]
+    assert refused_files(stored("email_events")).isEmpty()
+
+
+def test_a_stream_restarted_with_smaller_batches_lands_every_file_and_blank_line(spark, drop, settings, failing_write):
+    for number in range(3):
+        deliver(drop, f"sent_{number}.csv", 1, HEADER, "1,a,x,y", "  ", "")
+    with failing_write("raw"), pytest.raises(Exception, match="stopped while writing"):
+        feed_stream_ingest(spark, drop, settings)
+    assert values(feed_stream_ingest(spark, drop, settings, Pace(files_per_batch=1)), "record_count") == [2, 2, 2]
+
+
 def test_a_backlog_is_cut_into_loads_of_bounded_size(spark, drop, stored):
     for number in range(3):
         deliver(drop, f"sent_{number}.csv", 1, HEADER, f"{number},a,,")

@@ -107,7 +107,8 @@ def test_penalties_returns_and_down_payments_are_told_apart(spark, sources):
         purchase_items=[{"ebeln": "po", "lifnr": "v"}],
         stock_movements=[moved | {"dmbtr": 90}, moved | {"dmbtr": 15, "bwart": "122", "shkzg": "H"}],
     )
-    assert values(vendor_account_summary(spark, data, penalty_percent=5)) == [("1000", "EUR", "v", 90, 15, 3, 40, 10)]
+    summary = vendor_account_summary(spark, data, Settings(late_penalty_percent=5))
+    assert values(summary) == [("1000", "EUR", "v", 90, 15, 3, 40, 200, 10)]
 
 
 def test_a_discount_needs_payment_strictly_before_its_date(spark, sources):

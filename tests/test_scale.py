@@ -1,5 +1,6 @@
 """What keeps jobs fast on large and skewed data, checked on the plans that Spark really runs."""
 
+import random
 import re
 
 import pytest
@@ -12,10 +13,12 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.definitions import sql_definition
 from tallyhouse.plans.finance.journal import accounting_documents
 from tallyhouse.plans.finance.receivables import receivables_aging
+from tallyhouse.plans.marketing.ad_records import latest_ads
 from tallyhouse.plans.marketing.ad_server import AD_EVENTS
 from tallyhouse.plans.sales.orders import sales_fulfillment
 from tallyhouse.sinks.layout import ByHash, ByValue, Layout
 from tallyhouse.sources.tables import read_table
+from tests.builders import COMPANY
 from tests.comparison import assert_matches_sql
 
 
@@ -65,12 +68,12 @@ def test_a_keyed_merge_is_written_without_a_second_shuffle(strained, monkeypatch
     assert plans[0].count("Exchange") == 1
 
 
-def test_lookups_are_broadcast_only_while_their_source_is_small(strained, small_data, monkeypatch):
+def test_lookups_are_broadcast_only_while_they_are_small(strained, small_data, monkeypatch):
     def shuffles_journal(rows: DataFrame) -> bool:
         return bool(re.search(r"hashpartitioning\((hwaer|bukrs)", final_plan(rows)))
 
     assert not shuffles_journal(accounting_documents(strained, small_data))
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", joins.ROW_BYTES)
     documents = accounting_documents(strained, small_data)
     assert shuffles_journal(documents) and "Broadcast" not in final_plan(documents)
     assert_matches_sql(documents, sql_definition("accounting_documents"), small_data)
@@ -92,3 +95,15 @@ def test_orders_meet_their_deliveries_and_invoices_in_one_scan(spark, small_data
 
 def test_a_csv_line_is_split_once(spark, small_data):
     assert final_plan(AD_EVENTS.events(read_table(spark, small_data, "feed_lines"))).count("regexp_extract_all") == 1
+
+
+def test_a_large_settings_table_does_not_shuffle_the_journal(strained, sources):
+    noise = random.Random(1)
+    holidays = [{"tabname": "holiday", "ltext": noise.randbytes(500).hex()} for _ in range(5000)]
+    documents = accounting_documents(strained, sources(config_entries=COMPANY + holidays, journal_lines=[{}]))
+    assert "hashpartitioning" not in final_plan(documents) and documents.first().fiscal_period == 1
+
+
+def test_an_ad_payload_is_parsed_once(spark, small_data):
+    ads = latest_ads(read_table(spark, small_data, "ad_api_records"))
+    assert len(re.findall(r"from_json\(|JsonToStructsEvaluator\(", final_plan(ads))) == 1

@@ -1,5 +1,8 @@
 """Locations, weather and search interest on cases worked out by hand."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 
 from tallyhouse.operators.quality import DuplicateKeyError
@@ -87,3 +90,10 @@ def test_a_term_belongs_to_every_product_of_that_name(spark, sources):
         ("1", None, None),
         ("2", None, None),
     ]
+
+
+def test_stored_days_still_give_estimates_once_the_feed_is_trimmed(spark, weather_data, sources, settings):
+    weather.weather_daily_refresh(spark, weather_data, settings)
+    next_year = weather.weather_daily_refresh(spark, sources(), replace(settings, key_date=date(2026, 7, 1)))
+    estimates = values(next_year.where("year(weather_date) = 2026"), "weather_date", "min_temp")
+    assert estimates == [("2026-07-01", 5), ("2026-07-03", 10.75)]

@@ -1,5 +1,6 @@
 """Stored tables change whole or not at all, and only where they have to."""
 
+from datetime import date
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,10 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import replace_by_key, upsert_latest
-from tallyhouse.sinks import keyed
 from tallyhouse.sinks.folders import materialize, shared_folder
-from tallyhouse.sinks.keyed import KeyedTable
-from tallyhouse.sinks.layout import ByHash, ByRange, ByTime, ByValue, Layout
+from tallyhouse.sinks.layout import ByHash, ByPrefix, ByRange, ByTime, ByValue, Layout
+from tallyhouse.sinks.merge import merge_by_key
 from tests.builders import frame, values
 
 BY_DAY = Layout(ByValue("day"))
@@ -58,23 +58,28 @@ def test_a_merge_leaves_other_partitions_files_alone(stored):
     assert dataset.read("t", ["2025-01-01"]).inputFiles() == untouched
 
 
-def test_small_batches_wait_until_they_are_worth_a_rewrite(spark, stored, monkeypatch):
-    def apply(keys, version):
+def test_a_batch_of_any_size_is_merged_at_once_into_its_own_partitions(spark, stored):
+    def merge(keys, version):
         rows = spark.range(*keys, numPartitions=1).withColumn("version", F.lit(version))
+        upsert, before = partial(upsert_latest, keys=["id"], order=["version"]), dataset.partition_writes("t")
         with dataset.update() as update:
-            table.apply(update, rows.withColumn("payload", F.sha1(F.col("id").cast("string"))))
-        return dict(values(table.read(stored("d")).groupBy("version").count()))
+            merge_by_key(update, "t", rows, ["id"], Layout(ByPrefix("id", 3)), upsert, version=["version"])
+        written = {label for label, folders in dataset.partition_writes("t").items() if folders != before.get(label)}
+        return dict(values(stored("d").read("t").groupBy("version").count())), written
 
-    monkeypatch.setattr(keyed, "MAX_WAITING_WRITES", 2)
-    dataset, table = stored("d"), KeyedTable("t", ("id",), partial(upsert_latest, keys=["id"], order=["version"]), 4)
-    apply((0, 10_000), version=5)
-    first_files = dataset.folders("t")
-    assert apply((9_990, 10_010), version=7) == {5: 9_990, 7: 20}
-    assert apply((9_980, 10_000), version=6) == {5: 9_980, 6: 10, 7: 20}
-    assert apply((0, 20), version=4) == {5: 9_980, 6: 10, 7: 20}
-    assert dataset.folders("t") == first_files and len(dataset.folders(table.waiting)) == 1
-    assert apply((0, 2_000), version=8) == {5: 7_980, 6: 10, 7: 20, 8: 2_000}
-    assert dataset.tables == ["t"]
+    dataset = stored("d")
+    merge((0, 10_000), version=5)
+    assert merge((9_990, 10_010), version=7) == ({5: 9_990, 7: 20}, {"9_", "10_"})
+    assert merge((9_980, 10_005), version=6) == ({5: 9_980, 6: 10, 7: 20}, {"9_"})
+    assert merge((0, 20), version=4) == ({5: 9_980, 6: 10, 7: 20}, set())
+    assert merge((0, 2_000), version=8) == ({5: 7_980, 6: 10, 7: 20, 8: 2_000}, {"_", "1_"})
+
+
+def test_a_range_of_days_reads_only_its_partitions(stored):
+    dataset, rows = stored("d"), [("2025-01-31", 1), ("2025-02-01", 2), ("2025-02-10", 3), ("2025-03-01", 4), (None, 5)]
+    dataset.publish("t", days(*rows), Layout(ByTime("day", "month")))
+    one_day = dataset.read_days("t", "day", date(2025, 2, 10), date(2025, 2, 10))
+    assert values(one_day, "n") == [3] and all("day_month=2025-02" in file for file in one_day.inputFiles())
 
 
 def test_a_replaced_partition_may_end_up_empty(stored):
@@ -106,6 +111,7 @@ def test_appending_may_add_a_column_but_not_change_one(stored):
         (ByTime("at", "month"), {"2024-12", "2025-01", None}),
         (ByTime("at", "year"), {"2024", "2025", None}),
         (ByRange("n", -10, 20, 10), {"-10", "10", None}),
+        (ByPrefix("code", 3), {"_", "a/_", None}),
         (ByValue("code"), {"007", "a/b=c", None}),
     ],
 )

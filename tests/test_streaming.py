@@ -11,11 +11,10 @@ import pytest
 from tallyhouse.plans.definitions import sql_definition
 from tallyhouse.plans.inventory.availability import stock_on_hand
 from tallyhouse.plans.replication.erp import erp_cdc_current_view
-from tallyhouse.sinks import keyed
 from tallyhouse.sinks.folders import FileSystem
 from tallyhouse.streaming.jobs import erp_cdc_stream_merge, stock_on_hand_stream, web_daily_stream
 from tallyhouse.streaming.updates import Pace
-from tests.builders import values
+from tests.builders import arrow_table, values
 from tests.comparison import assert_matches_sql
 
 
@@ -67,12 +66,10 @@ def test_streamed_stock_equals_batch_stock_also_on_a_later_day(spark, small_data
         (stock_on_hand_stream, "stock_movements", stock_on_hand),
     ],
 )
-def test_batches_that_are_still_waiting_count_too(spark, small_data, tmp_path, monkeypatch, job, table, batch_job):
-    monkeypatch.setattr(keyed, "MERGE_SHARE", 1000)
-    monkeypatch.setattr(keyed, "MAX_WAITING_WRITES", 1)
+def test_tiny_batches_after_a_large_one_count_too(spark, small_data, tmp_path, job, table, batch_job):
     rows = pq.read_table(f"{small_data}/{table}.parquet")
-    for batch in range(4):
-        pq.write_table(rows[batch::4], tmp_path / f"{batch}.parquet")
+    for batch, part in enumerate([rows[10:], rows[:5], rows[5:10]]):
+        pq.write_table(part, tmp_path / f"{batch}.parquet")
     result, expected = job(spark, str(tmp_path), pace=Pace(files_per_batch=1)), batch_job(spark, small_data)
     shared = [column for column in result.columns if column in expected.columns]
     assert values(result, *shared) == values(expected, *shared)
@@ -82,13 +79,15 @@ def test_users_are_distinct_across_batches(small_data, streamed):
     assert_matches_sql(streamed(web_daily_stream, "web_events"), sql_definition("daily_event_totals"), small_data)
 
 
-def test_state_partitions_are_chosen_without_changing_the_session(spark, small_data, settings, tmp_path):
-    (tmp_path / "arrivals").mkdir()
-    pq.write_table(pq.read_table(f"{small_data}/stock_movements.parquet"), tmp_path / "arrivals" / "all.parquet")
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    stock_on_hand_stream(spark, str(tmp_path / "arrivals"), settings, Pace(state_partitions=3))
-    assert len(list(Path(settings.output_dir).glob("*/_checkpoint/state/0/[0-9]*"))) == 3
-    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+def test_a_much_later_repeat_counts_once_because_its_key_is_in_a_stored_table(spark, settings, stored, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    for batch, document in enumerate("abca"):
+        pq.write_table(arrow_table("stock_movements", [{"mblnr": document, "menge": 5}]), folder / f"{batch}.parquet")
+        stock = stock_on_hand_stream(spark, str(folder), settings)
+    assert values(stock, "on_hand", "movements") == [(15, 3)]
+    assert values(stored("stock_on_hand_stream").read("movements"), "mblnr") == ["a", "b", "c"]
+    assert not list(Path(settings.output_dir).glob("*/_checkpoint/state"))
 
 
 @pytest.mark.parametrize("job", [erp_cdc_stream_merge, stock_on_hand_stream, web_daily_stream])

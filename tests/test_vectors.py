@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.operators.ranking import rerank
 from tallyhouse.operators.vector_index import approximate_top_matches
-from tallyhouse.operators.vectors import top_matches
+from tallyhouse.operators.vectors import search_tiles, top_matches
 from tallyhouse.plans.matching.adgroups import (
     adgroup_embedding_matching,
     match_embeddings,
@@ -91,3 +91,17 @@ def test_reranking_shifts_negative_scores():
         ("tied", 0, 0.5),
         ("tied", 1, 0.5),
     ]
+
+
+def test_tiles_of_short_vectors_are_skipped_without_changing_the_result(monkeypatch):
+    chance, visits = np.random.default_rng(3), []
+    queries, items = chance.normal(size=(30, 4)), chance.normal(size=(400, 4)) * chance.lognormal(0, 1.5, (400, 1))
+
+    def counting(routed, *arguments):
+        visits.append(routed.count())
+        return search_tiles(routed, *arguments)
+
+    monkeypatch.setattr("tallyhouse.operators.vectors.search_tiles", counting)
+    found = top_matches(table(queries), table(items), 5, tile_rows=20)
+    assert values(found, "query_id", "match_rank", "item_id") == brute_force(queries, items, 5)
+    assert sum(visits) < 0.25 * 30 * 20
