@@ -18,7 +18,8 @@ from tallyhouse.plans.matching.campaigns import (
     campaign_match_validation,
     campaign_product_matching,
 )
-from tallyhouse.plans.matching.cross_media import cross_media_refresh
+from tallyhouse.plans.matching.cross_media import cross_media_daily, cross_media_refresh
+from tallyhouse.plans.matching.mapping_run import campaign_mapping_run
 from tallyhouse.plans.matching.review import mapping_review
 from tests.builders import arrow_table, feed_file, frame, product, values
 from tests.comparison import assert_matches_sql
@@ -166,3 +167,39 @@ def test_refresh_restates_only_the_lookback_window(spark, sources, settings):
     data = sources(ad_api_records=[*pulls, ad(1, report_date="2025-07-01", clicks=3)], feed_lines=replies)
     after_a_pause = cross_media_refresh(spark, data, replace(settings, key_date=date(2025, 9, 1)))
     assert values(after_a_pause, "report_date", "clicks", "load_no") == [*expected, ("2025-07-01", 3, 2)]
+
+
+def test_answers_reach_the_daily_table_and_only_failed_requests_are_repeated(spark, sources, settings, stored):
+    def overloaded(request):
+        campaigns = json.loads(request)["campaigns"]
+        if len(campaigns) == 50:
+            raise TimeoutError("no answer")
+        return json.dumps({"matches": [{"campaign_id": one["campaign_id"], "category_id": "11"} for one in campaigns]})
+
+    data = sources(ad_api_records=[ad(number, "garden hoses") for number in range(53)], hierarchy_nodes=PRODUCTS)
+    assert Counter(values(campaign_product_matching(spark, data, settings, overloaded), "problem")) == {
+        None: 3, "[NO_REPLY]": 50
+    }
+    assert values(stored("matcher_replies").read("replies"), "error") == [None, "TimeoutError('no answer')"]
+    assert [campaign_product_matching(spark, data, settings).count() for _ in range(2)] == [50, 0]
+    paths = values(cross_media_daily(spark, data, settings), "product_path")
+    assert Counter(paths) == {"Camping/Dome tents": 3, "Garden hoses": 50}
+
+
+def test_the_mapping_run_resumes_from_its_replies_and_a_rematch_closes_all_versions(
+    spark, sources, settings, stored, failing_write
+):
+    def run(replies, **options):
+        lines = feed_file("matcher", "m", "2025-01-01", reply(*replies))
+        data = sources(ad_api_records=[ad(1), ad(2)], hierarchy_nodes=PRODUCTS, feed_lines=lines)
+        versions = campaign_mapping_run(spark, data, settings, **options)
+        return values(versions, "campaign_id", "opened_run", "closed_run", "category_id", "problem")
+
+    with failing_write("open_versions"), pytest.raises(InterruptedError):
+        run([("search::1", "11")])
+    assert "cross_media_daily" not in stored("campaign_mapping_run").tables
+    assert run([("search::1", "2")]) == [(1, 1, None, "11", "")]
+    assert run([("search::1", "2"), ("search::2", "")]) == [(1, 1, None, "11", ""), (2, 2, None, "", "too vague")]
+    rematched = run([("search::1", "99")], rematch=True)
+    assert rematched == [(1, 1, 3, "11", ""), (1, 3, None, "99", "[WRONG_PROD]"), (2, 2, 3, "", "too vague")]
+    assert values(stored("campaign_mapping_run").read("cross_media_daily"), "campaign_id", "category_id") == [(1, "99")]
