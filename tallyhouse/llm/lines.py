@@ -8,6 +8,7 @@ k + 1 pieces of a line one must survive k edits, so a line that shares no piece
 only the existence of an earlier neighbour matters, a variant is joined to the earliest line that has it, not to all.
 """
 
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import mix, to_lists
 from tallyhouse.llm.checkpoints import checkpointed
 from tallyhouse.llm.documents import KEY, WORD, keyed_texts, text_of, unpacked, with_findings
+from tallyhouse.llm.words import text_udf
 from tallyhouse.operators.joins import lookup
 
 PLACE = [*KEY, "number"]
@@ -88,6 +90,10 @@ def _suspects(texts: DataFrame, firsts: DataFrame) -> DataFrame:
 
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The places of the suspects that have an earlier line within the bound."""
+
+    def verify(lines: pa.Array, models: pa.Array) -> pa.Array:
+        return pa.array(map(partial(within_edits, edits=max_edits), lines.to_pylist(), models.to_pylist()))
+
     spread = suspects.repartition(int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PLACE)
     emit = partial(_emit_variants, max_edits=max_edits)
     variants = checkpointed(spread.mapInArrow(emit, "id long, version long, number int, variant long, gaps array<int>"))
@@ -98,8 +104,9 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     pairs = lookup(readings.drop("deleted"), earliest, ["reading"], "inner")
     pairs = pairs.where((F.col("earlier") < F.col("place")) & (F.col("edits") + F.col("deleted") <= max_edits))
     lines = suspects.select(F.struct(*PLACE).alias("place"), "line")
-    both = pairs.select("place", "earlier").distinct().join(lines, "place").join(lines.toDF("earlier", "model"), "earlier")
-    return both.where(F.levenshtein("line", "model", max_edits) >= 0).select("place.*")
+    models = lines.toDF("earlier", "model")
+    both = pairs.select("place", "earlier").distinct().join(lines, "place").join(models, "earlier")
+    return both.where(text_udf(verify, "boolean")("line", "model")).select("place.*")
 
 
 def _readings(variants: DataFrame, max_edits: int) -> DataFrame:
@@ -140,6 +147,16 @@ def deletion_variants(line: str, max_edits: int) -> Iterator[tuple[np.ndarray, n
             pending += [(np.delete(left, place), (*gaps, place)) for place in places[:-1]]
 
 
+def within_edits(line: str, other: str, edits: int) -> bool:
+    """Whether the edit distance is at most ``edits``. Unlike Spark's ``levenshtein``, this is linear in the length."""
+    if not (line and other and edits):
+        return line == other or max(len(line), len(other)) <= edits
+    same = len(os.path.commonprefix([line, other]))
+    line, other = line[same:], other[same:]
+    rests = ((line[1:], other[1:]), (line[1:], other), (line, other[1:]))
+    return any(within_edits(*rest, edits - 1) for rest in rests)
+
+
 def _emit_variants(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
     def as_rows(lines: pa.RecordBatch, parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         rows, hashes, gaps = zip(*parts, strict=True)
