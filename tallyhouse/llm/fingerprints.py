@@ -76,7 +76,9 @@ def matching_positions(anchors: Column, others: Column) -> Column:
     """
 
     def tagged(side: int, found: Column) -> Column:
-        return F.transform(found, lambda a: F.struct(a.hash.alias("hash"), F.lit(side).alias("side"), a.alias("anchor")))
+        return F.transform(
+            found, lambda a: F.struct(a.hash.alias("hash"), F.lit(side).alias("side"), a.alias("anchor"))
+        )
 
     def across_sides(merged: Column) -> Column:
         def is_match(place: Column) -> Column:

@@ -77,9 +77,9 @@ def _search(graph: NeighbourGraph, beams: DataFrame, width: int) -> DataFrame:
     while not beams.where(F.array_contains("fresh", True)).isEmpty():
         places = F.array_compact(F.transform("fresh", lambda is_fresh, place: F.when(is_fresh, place)))
         stepping = beams.withColumn("next", F.slice(places, 1, per_step))
-        frontier = stepping.select(query, F.explode(F.transform("next", lambda at: F.col("neighbours")[at])).alias("node"))
-        onward = F.array_append(F.coalesce("links", F.array()), F.col("node"))
-        reached = frontier.join(graph.nodes, "node").select("query", F.explode(onward).alias("node"))
+        followed = F.explode(F.transform("next", lambda place: F.col("neighbours")[place]))
+        frontier = stepping.select(query, followed.alias("node"))
+        reached = frontier.join(graph.nodes, "node").select("query", F.explode("links").alias("node"))
         # A query that has finished still visits its nearest node, so that no block is without visits.
         reached = reached.union(beams.select(query, F.col("neighbours")[0]))
         still_fresh = F.transform("fresh", lambda is_fresh, place: is_fresh & ~F.array_contains("next", place))
@@ -115,7 +115,8 @@ def _ranked_rows(graph: NeighbourGraph, asked: DataFrame, beams: DataFrame, k: i
     """Turn the nearest nodes into rows. Of the rows that share a vector, only the first few can be among the best."""
     limit = F.coalesce(F.get("distances", k), F.array_max("distances")) * (1 + 1e-9)
     nearest = F.filter("neighbours", lambda _, place: F.col("distances")[place] <= limit)
-    found = lookup(asked.withColumnRenamed("vector", "target"), beams.select("node", nearest.alias("nearest")), ["node"])
+    targets = asked.withColumnRenamed("vector", "target")
+    found = lookup(targets, beams.select("node", nearest.alias("nearest")), ["node"])
     holders = _first(graph.rows.dropDuplicates(["node", "vec_id"]), "node", ["vec_id"], k + 1).drop("rank")
     pairs = lookup(found.select("query_id", "target", F.explode("nearest").alias("node")), holders, ["node"], "inner")
     if skip_own_id:

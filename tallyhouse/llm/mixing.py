@@ -65,7 +65,9 @@ def plan_mix(
     return unpacked(ranked, **figures, copies=copies.cast("int"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, max_copies: int = 3, share: float = 1.0, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, max_copies: int = 3, share: float = 1.0, seed: int = 0
+) -> DataFrame:
     """The mix itself: every row of ``docs``, unchanged, as often as :func:`plan_mix` says."""
     whole_rows = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("others"))
     copies = plan_mix(whole_rows, weights, max_copies, share, seed).select(
@@ -95,7 +97,9 @@ def _source_targets(strata: DataFrame, weights: DataFrame, max_copies: int, shar
     while True:
         is_full = capacity <= F.col("weight") * level
         words, taken, open_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(is_full, capacity).otherwise(0)), F.sum(F.when(~is_full, F.col("weight")))
+            F.sum("source_size"), F.sum(F.when(is_full, capacity).otherwise(0)), F.sum(
+                F.when(~is_full, F.col("weight"))
+            )
         ).first()
         raised = (share * words - taken) / open_weight if open_weight else level
         if raised <= level:

@@ -86,8 +86,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = keyed_texts(docs).select(F.struct(*KEY).alias("node"), "text")
     profiles = checkpointed(texts.select("node", _profile(similarity).alias("profile")).select("node", "profile.*"))
-    with_words = profiles.where(F.col("size") > 0)
-    originals = checkpointed(with_words.groupBy("digest").agg(F.min("node").alias("node"), F.first("keys").alias("keys")))
+    equal_sets = profiles.where(F.col("size") > 0).groupBy("digest")
+    originals = checkpointed(equal_sets.agg(F.min("node").alias("node"), F.first("keys").alias("keys")))
     buckets = checkpointed(_shared_buckets(originals))
     candidates = texts.join(buckets.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     sets = checkpointed(candidates.select("node", _shingles(similarity).alias("shingles")))

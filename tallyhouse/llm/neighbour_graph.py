@@ -49,7 +49,9 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"), node.alias("node"))
 
 
-def build_graph(vectors: DataFrame, degree: int = 32, tolerance: float = 0.1, max_iterations: int = 20) -> NeighbourGraph:
+def build_graph(
+    vectors: DataFrame, degree: int = 32, tolerance: float = 0.1, max_iterations: int = 20
+) -> NeighbourGraph:
     """Index all :func:`usable_vectors`, looking for the ``degree`` nearest of each.
 
     The descent stops when an iteration replaces at most ``tolerance`` of all neighbours, or after ``max_iterations``.

@@ -74,7 +74,9 @@ class ToxicityModel:
             passages[text] = [passage for passage in judged if passage[3] <= self.significance]
             segments[text] = len(found)
             surprises[text] = joint_surprise([passage[2] - typical for passage in passages[text]])
-        return records(tokens=counts, segments=segments, surprise=surprises, passages=pa.array(passages, pa.list_(PASSAGE)))
+        return records(
+            tokens=counts, segments=segments, surprise=surprises, passages=pa.array(passages, pa.list_(PASSAGE))
+        )
 
     def _scores(self, features: np.ndarray) -> np.ndarray:
         """Look the features up. Their low bits rule most of them out before the binary search."""
@@ -160,7 +162,8 @@ def _feature_counts(sample: DataFrame) -> DataFrame:
         return to_lists(features[:, firsts].T.ravel(), len(features) * np.bincount(text[firsts], minlength=len(texts)))
 
     weighted = sample.join(F.broadcast(_family_weights(sample)), "doc_id")
-    uses = weighted.select("label", "weight", F.explode(text_udf(of_distinct_words, "array<long>")("text")).alias("feature"))
+    feature = F.explode(text_udf(of_distinct_words, "array<long>")("text"))
+    uses = weighted.select("label", "weight", feature.alias("feature"))
     return uses.groupBy("feature").agg(
         F.sum(F.col("weight") * F.col("label")).alias("toxic"),
         F.sum(F.col("weight") * (1 - F.col("label"))).alias("clean"),

@@ -29,7 +29,8 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
 
 def assert_clashing_columns_kept(result: DataFrame) -> None:
     """The columns of :func:`with_clashing_columns` have come through unchanged."""
-    assert {tuple(row) for row in result.select(*(f"`{name}`" for name in CLASHING_NAMES)).collect()} == {CLASHING_NAMES}
+    rows = result.select(*(f"`{name}`" for name in CLASHING_NAMES)).collect()
+    assert set(map(tuple, rows)) == {CLASHING_NAMES}
 
 
 def prose(chance: random.Random, count: int, vocabulary: int = 5000) -> list[str]:

@@ -49,7 +49,9 @@ def test_decoding_keeps_special_tokens_and_skips_unknown_ids(spark, tokenizer):
 
 def test_odd_rows_make_the_round_trip(spark, tokenizer):
     long = " ".join(prose(random.Random(2), 60_000))
-    rows = [(None, "no id"), (1, "other"), (1, "twice over"), (1, "twice over"), (2, None), (3, ""), (4, long), (5, "end")]
+    rows = [
+        (None, "no id"), (1, "other"), (1, "twice over"), (1, "twice over"), (2, None), (3, ""), (4, long), (5, "end")
+    ]
     docs = with_clashing_columns(identified(*rows)).withColumns({"ids": F.lit("old"), "decoded": F.lit(0)})
     decoded = decode(encode(docs, tokenizer, common_words=50), tokenizer)
     expected = [(key, tokenizer.decode(plain_ids(tokenizer, text), skip_special_tokens=False)) for key, text in rows]

@@ -16,7 +16,9 @@ from tallyhouse.sources.tables import read_table
 from tests.builders import values
 from tests.llm.corpora import assert_clashing_columns_kept, documents, identified, with_clashing_columns
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
+)
 
 
 def spans_by_shape(text):
@@ -42,7 +44,9 @@ def scanned(*texts, **options):
     ],
 )
 def test_values_fall_into_their_patterns(value, expected):
-    assert [(part.pattern, value[part.start : part.end]) for part in cheapest_segmentation(value, COMMON_RANKS)] == expected
+    assert [
+        (part.pattern, value[part.start : part.end]) for part in cheapest_segmentation(value, COMMON_RANKS)
+    ] == expected
 
 
 @settings(deadline=None)
@@ -60,7 +64,22 @@ def test_no_segmentation_is_cheaper_than_the_one_found(value):
 
 def test_shapes_equal_a_plain_scan(spark):
     chance = random.Random(1)
-    parts = ["token", "ApiKey", "api_key", "toKen", "ſecret", "=", ": ", "'", " ", "😀", "AKIA", "A1B2C3D4", "0123abcdef45", "x"]
+    parts = [
+        "token",
+        "ApiKey",
+        "api_key",
+        "toKen",
+        "ſecret",
+        "=",
+        ": ",
+        "'",
+        " ",
+        "😀",
+        "AKIA",
+        "A1B2C3D4",
+        "0123abcdef45",
+        "x",
+    ]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(400)]
     found = values(scan_secrets(documents(*texts)), "doc_id", "secrets")
     shaped = [[secret[:3] for secret in secrets if secret[0] != "credential"] for _, secrets in found]
@@ -92,7 +111,9 @@ def test_the_corpus_teaches_its_everyday_words(spark):
 
 def test_odd_rows(spark):
     late = "word " * 200_000 + "secret: " + "a1" * 20_000
-    docs = with_clashing_columns(identified((None, None), (1, ""), (2, late), (2, late))).withColumn("secrets", F.lit(1))
+    docs = with_clashing_columns(
+        identified((None, None), (1, ""), (2, late), (2, late))
+    ).withColumn("secrets", F.lit(1))
     result = scan_secrets(docs, rank_words(docs))
     assert values(result.select("doc_id", "secrets.start")) == [(None, []), (1, []), *[(2, [1_000_008] * 2)] * 2]
     assert_clashing_columns_kept(result)

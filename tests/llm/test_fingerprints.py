@@ -56,7 +56,9 @@ def test_likeness_follows_the_shared_part(spark):
 
 def test_odd_rows(spark):
     long = " ".join(prose(random.Random(3), 100_000))
-    docs = identified((None, None), (1, " \n"), (2, "short"), (2, "short"), (3, "other"), (4, long), (5, f"{long} {long}"))
+    docs = identified(
+        (None, None), (1, " \n"), (2, "short"), (2, "short"), (3, "other"), (4, long), (5, f"{long} {long}")
+    )
     result = with_fingerprints(with_clashing_columns(docs).withColumn("anchors", F.lit(1)))
     null, blank, short, repeat, other, whole, longer = (text for _, text in values(result, "doc_id", "fingerprint"))
     assert null == blank == "" and short == repeat != other and len(short) == 8

@@ -65,7 +65,15 @@ def test_a_swap_is_two_edits_and_hides_no_true_neighbour(spark):
 
 def test_odd_rows(spark):
     long, rule = " ".join(prose(random.Random(1), 40_000)), "=" * 50_000
-    rows = [(None, "a\nb"), (1, "a\n\na"), (1, "a\n\na"), (2, None), (3, ""), (4, f"{long}\n{rule}"), (5, f"{rule}=\n{long}!\nc")]
+    rows = [
+        (None, "a\nb"),
+        (1, "a\n\na"),
+        (1, "a\n\na"),
+        (2, None),
+        (3, ""),
+        (4, f"{long}\n{rule}"),
+        (5, f"{rule}=\n{long}!\nc"),
+    ]
     cut = remove_repeated_lines(with_clashing_columns(identified(*rows)))
     assert values(cut, "doc_id", "n_lines", "n_removed", "text") == [
         *[(None, 2, 1, "b"), (1, 2, 1, "a\n"), (1, 2, 1, "a\n"), (2, 0, 0, None), (3, 0, 0, "")],
@@ -77,4 +85,6 @@ def test_odd_rows(spark):
 
 def test_the_report_equals_brute_force_on_the_sample(spark, small_data):
     texts = [text for _, text in values(spark.read.parquet(f"{small_data}/documents.parquet"), "doc_id", "text")]
-    assert [text for _, text in values(repeated_lines(spark, small_data), "doc_id", "text")] == brute_force(texts, 1, 24)
+    assert [
+        text for _, text in values(repeated_lines(spark, small_data), "doc_id", "text")
+    ] == brute_force(texts, 1, 24)

@@ -37,7 +37,9 @@ def test_weights_cycle_through_the_sources_by_code_point_with_null_last(spark):
 def test_the_excess_of_full_sources_is_shared_again_until_none_is_over(spark):
     docs = sized(("a", 500), ("b", 100), ("c", 10), ("d", 390))
     plan = plan_mix(docs, weights(a=1, b=2, c=3, d=1))
-    assert values(plan, "source", "source_size", "target") == [("a", 500, 335), ("b", 100, 300), ("c", 10, 30), ("d", 390, 335)]
+    assert values(plan, "source", "source_size", "target") == [
+        ("a", 500, 335), ("b", 100, 300), ("c", 10, 30), ("d", 390, 335)
+    ]
     assert values(plan.where("source IN ('b', 'c')"), "copies") == [3, 3]
 
 
@@ -60,7 +62,9 @@ def test_the_mix_repeats_rows_unchanged_as_planned(spark):
     mixed = mix_sources(docs, weights(a=1, b=1))
     assert mixed.columns == docs.columns and mixed.subtract(docs).isEmpty()
     assert Counter(values(mixed, "source")) == {"a": 20, "b": 20}
-    assert Counter(values(mixed, "doc_id")) == +Counter(dict(values(plan_mix(docs, weights(a=1, b=1)), "doc_id", "copies")))
+    assert Counter(values(mixed, "doc_id")) == +Counter(
+        dict(values(plan_mix(docs, weights(a=1, b=1)), "doc_id", "copies"))
+    )
 
 
 def test_odd_rows(spark):
@@ -80,4 +84,6 @@ def test_the_report_shares_out_all_words_without_python(spark, medium_data):
     sources = report.groupBy("source_size", "target").agg(F.sum("taken"), F.sum("size"), F.max("size")).collect()
     assert sum(row.target for row in sources) == pytest.approx(sum(row.source_size for row in sources))
     assert all(size == total and abs(taken - target) < longest for total, target, taken, size, longest in sources)
-    assert not any(node in report._jdf.queryExecution().executedPlan().toString() for node in ("Python", "Arrow", "RDD"))
+    assert not any(
+        node in report._jdf.queryExecution().executedPlan().toString() for node in ("Python", "Arrow", "RDD")
+    )

@@ -32,7 +32,9 @@ def brute_force_groups(texts, length, percent):
 
 def test_every_bin_fills_and_a_union_has_the_least_of_its_parts():
     elements = np.random.default_rng(1).integers(2**63, size=3000).astype(np.uint64)
-    one, few, rest, whole, none = similarity_sketches([elements[:1], elements[:7], elements[7:], elements, elements[:0]], 128)
+    one, few, rest, whole, none = similarity_sketches(
+        [elements[:1], elements[:7], elements[7:], elements, elements[:0]], 128
+    )
     assert max(one.max(), few.max()) < EMPTY_BIN == none.min()
     assert (np.minimum(few, rest) == whole).all()
 
@@ -49,7 +51,10 @@ def test_agreement_estimates_the_similarity_at_least_as_tightly_as_independent_h
 def test_components_of_a_long_shuffled_path_and_a_random_graph(spark):
     chance = random.Random(1)
     path = chance.sample(range(300), 300)
-    links = [*zip(path, path[1:], strict=False), *((chance.randrange(300, 500), chance.randrange(300, 500)) for _ in range(150))]
+    links = [
+        *zip(path, path[1:], strict=False),
+        *((chance.randrange(300, 500), chance.randrange(300, 500)) for _ in range(150)),
+    ]
     expected = {node: label for node, label in least_reachable(range(500), links).items() if node != label}
     assert dict(values(connected_components(frame("a long, b long", *links)))) == expected
 

@@ -57,7 +57,8 @@ def test_queries_from_outside_find_their_cluster(clusters):
 
 
 def test_the_report_is_exact_in_its_scores_and_nearly_so_in_its_rows(spark, medium_data):
-    points = np.array([vector for _, vector in values(read_table(spark, medium_data, "embeddings"), "vec_id", "embedding")])
+    rows = values(read_table(spark, medium_data, "embeddings"), "vec_id", "embedding")
+    points = np.array([vector for _, vector in rows])
     found = nearest_neighbours(spark, medium_data)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert recall(found, points, range(0, len(points), 100), 10) >= 0.95

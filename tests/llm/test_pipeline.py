@@ -48,7 +48,9 @@ def test_no_line_is_left_twice(results):
 
 def test_one_of_near_copies_stays(spark, medium_data):
     text = " ".join(prose(random.Random(1), 200))
-    docs = frame(DOCUMENTS, *((n, f"{start} {text}", "en", "a", 0) for n, start in enumerate(["one", "other", "third"])))
+    docs = frame(
+        DOCUMENTS, *((n, f"{start} {text}", "en", "a", 0) for n, start in enumerate(["one", "other", "third"]))
+    )
     assert values(corpus_pipeline.without_near_duplicates(spark, docs, medium_data), "doc_id") == [0]
 
 
@@ -66,7 +68,12 @@ def test_a_run_equals_its_stages(spark, medium_data, results):
 
 def test_odd_rows_pass_through_every_stage(spark, small_data):
     long = " ".join(prose(random.Random(2), 50_000))
-    rows = [(None, None, None, None, None), (1, "", None, None, 0), *[(2, "twice", "en", None, 5)] * 2, (3, long, "en", None, 1)]
+    rows = [
+        (None, None, None, None, None),
+        (1, "", None, None, 0),
+        *[(2, "twice", "en", None, 5)] * 2,
+        (3, long, "en", None, 1),
+    ]
     results = staged(spark, with_clashing_columns(frame(DOCUMENTS, *rows)), small_data)
     assert_clashing_columns_kept(results["source_mix"])
     assert values(results["bpe_encoding"], "doc_id") == [None, 1, 2, 3]

@@ -52,7 +52,9 @@ def test_exactly_the_repeated_windows_go(spark, window, anchor_words, crowd):
         texts.append("".join(word + chance.choice([" ", "\n", " \t"]) for word in parts))
     texts += chance.sample(texts, 10)
     cut = remove_repeated_spans(documents(*texts).repartition(5), window, anchor_words, crowd)
-    found = [(words(text), total, gone) for _, text, total, gone in values(cut, "doc_id", "text", "n_words", "n_removed")]
+    found = [
+        (words(text), total, gone) for _, text, total, gone in values(cut, "doc_id", "text", "n_words", "n_removed")
+    ]
     expected = zip(kept_words(texts, window), map(words, texts), strict=True)
     assert found == [(kept, len(whole), len(whole) - len(kept)) for kept, whole in expected]
 
@@ -65,7 +67,9 @@ def test_a_repeat_across_two_factors_is_found_and_spacing_survives(spark):
 def test_odd_rows(spark):
     chance = random.Random(1)
     long, short = " ".join(prose(chance, 200_000)), " ".join(prose(chance, 25))
-    docs = identified((None, short), (1, short), (1, short), (2, None), (3, ""), (4, long), (4, "other"), (5, f"new {long}"))
+    docs = identified(
+        (None, short), (1, short), (1, short), (2, None), (3, ""), (4, long), (4, "other"), (5, f"new {long}")
+    )
     cut = remove_repeated_spans(with_clashing_columns(docs))
     assert values(cut, "doc_id", "n_removed", "text") == [
         *[(None, 25, ""), (1, 0, short), (1, 0, short), (2, 0, None), (3, 0, "")],

@@ -93,7 +93,8 @@ def test_too_few_labels_reject_nothing(spark, labels):
 
 
 def test_held_out_documents_are_judged_well(spark, medium_data):
-    rows = toxicity_scores(spark, medium_data).join(read_table(spark, medium_data, "labels"), "doc_id", "left").collect()
+    labels = read_table(spark, medium_data, "labels")
+    rows = toxicity_scores(spark, medium_data).join(labels, "doc_id", "left").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in rows if row.held_out and row.toxic == label]) >= 0.9
