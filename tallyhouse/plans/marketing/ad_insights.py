@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.lists import first_per_key, or_empty, sorted_structs, sum_entries
 from tallyhouse.functions.logic import each_tagged, or_else
 from tallyhouse.functions.measures import percent, ratio, total
+from tallyhouse.functions.money import CENTS
 from tallyhouse.functions.parsing import parse_json_object
 from tallyhouse.operators.changes import latest
 from tallyhouse.operators.joins import lookup, without_nulls
@@ -201,6 +202,34 @@ def placement_performance(spark: SparkSession, data_dir: str, settings: Settings
     return placement_ratios(total_actions(latest_ads(records)), outcomes, list_audiences(records))
 
 
+def conversion_ratios(ads: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Ad figures per campaign and day beside that day's outcome: people reached, conversions and what they cost."""
+    grain = ["platform", "campaign_id", "report_date"]
+    results = outcomes.select(
+        *grain,
+        "reach",
+        "completed_views",
+        sum_entries("conversions", lambda one: one["quantity"], "long").alias("conversions"),
+        sum_entries("conversions", lambda one: one["quantity"] * one["unit_cost"], CENTS).alias("conversion_cost"),
+    )
+    days = without_nulls(ads, ["campaign_id"]).groupBy(*grain).agg(*ad_totals()).join(results, grain, "left")
+    ratios = {
+        "frequency": ratio("impressions", "reach"),
+        "view_through_rate": percent("completed_views", "impressions"),
+        "conversion_rate": percent("conversions", "clicks"),
+        "cost_per_conversion": ratio("conversion_cost", "conversions"),
+        "cost_per_thousand_reached": ratio(F.col("cost") * 1000, "reach"),
+    }
+    return _with_ratios(days.fillna(0, results.drop(*grain).columns), ratios)
+
+
+def campaign_conversions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each campaign's daily reach, completed views and conversions, with their rates and costs."""
+    context = Context(spark, data_dir, settings)
+    outcomes = latest_outcomes(context.table("ad_outcomes"), "campaign")
+    return conversion_ratios(latest_ads(context.table("ad_api_records")), outcomes)
+
+
 def _with_ratios(totals: DataFrame, ratios: dict[str, Column]) -> DataFrame:
     undefined = F.when(F.col("platform").isin(*ZERO_WHEN_UNDEFINED), 0.0)
     return totals.withColumns({name: F.coalesce(value, undefined) for name, value in ratios.items()})

@@ -42,11 +42,16 @@ def merge_landed_changes(dataset: Dataset, landed: DataFrame, log: ChangeLog, se
     """
     if mark := high_water_mark(dataset.find(STATE_TABLE), log.stamp):
         landed = landed.where(F.col(log.stamp) >= F.lit(mark))
-    payload = landed.drop(*log.keys, *log.control_columns).columns
-    version = [log.stamp, log.sequence] if log.sequence else [log.stamp, *payload]
+    changes, version = without_nulls(landed, log.keys), []
+    newest = str(high_water_mark(changes, log.stamp))
+    if newest == dataset.progress("newest_change"):
+        # These may all have been applied by the last run, so they are compared with the stored rows first.
+        payload = changes.drop(*log.keys, *log.control_columns).columns
+        version = [log.stamp, log.sequence] if log.sequence else [log.stamp, *payload]
     layout, combine = replica_layout(log, settings), partial(merge_changes, log=log)
     with dataset.update() as update:
-        merge_by_key(update, STATE_TABLE, without_nulls(landed, log.keys), log.keys, layout, combine, version)
+        merge_by_key(update, STATE_TABLE, changes, log.keys, layout, combine, version)
+        update.note_progress("newest_change", newest)
 
 
 def erp_cdc_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -25,6 +25,9 @@ STARTUP_OPTIONS = {
 LOCAL_OPTIONS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # A dataset's manifest is its commit, and no local task is retried, so files can go straight to their place.
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 QUERY_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tallyhouse.plans.marketing.ad_insights import keyword_daily, placement_performance
+from tallyhouse.plans.marketing.ad_insights import campaign_conversions, keyword_daily, placement_performance
 from tallyhouse.plans.marketing.ad_records import ad_insights_load, criterion_stats_nested
 from tallyhouse.plans.marketing.ad_server import AD_LOG_FIELDS, ad_log_daily
 from tallyhouse.plans.marketing.web import web_daily
@@ -49,6 +49,14 @@ def test_placements_are_rated_against_their_last_outcome(spark, sources):
     ]
 
 
+def test_the_cost_per_conversion_is_weighted_by_quantity(spark, sources):
+    conversions = [{"quantity": 3, "unit_cost": 2}, {"quantity": 1, "unit_cost": 6}]
+    outcome = {"grain": "campaign", "campaign_id": 2, "report_date": "2025-06-04", "conversions": conversions}
+    pulls = [pull({"metrics": {"clicks": 8}}, country=country) for country in ("DE", "FR")]
+    report = campaign_conversions(spark, sources(ad_api_records=pulls, ad_outcomes=[outcome] * 2))
+    assert values(report, "conversions", "conversion_rate", "cost_per_conversion", "frequency") == [(4, 25, 3, None)]
+
+
 def test_only_keywords_get_daily_figures(spark, sources):
     criteria = {"criteria": [{"id": 1, "type": "KEYWORD", "text": "tent"}, {"id": 9, "type": "AUDIENCE"}]}
     figures = {"metrics": {"clicks": "2", "cost_micros": 1_500_000}}
