@@ -83,7 +83,8 @@ def _suspects(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     pieces = firsts.select(*PLACE, F.explode("pieces").alias("piece"))
     shared = lookup(pieces, pieces.groupBy("piece").count().where(F.col("count") > 1), ["piece"], "left_semi")
     numbers = shared.groupBy(KEY).agg(F.collect_set("number").alias("numbers"))
-    split = texts.join(numbers, KEY).select(*KEY, "numbers", F.split("text", "\n").alias("lines"))
+    once = texts.join(numbers, KEY).dropDuplicates(KEY)
+    split = once.select(*KEY, "numbers", F.split("text", "\n").alias("lines"))
     numbered = split.select(*KEY, "lines", F.explode("numbers").alias("number"))
     return numbered.select(*PLACE, F.col("lines")[F.col("number")].alias("line"))
 
