@@ -13,11 +13,12 @@ from tallyhouse.llm.arrays import flat, list_sizes, owners, ranges, to_lists
 LISTS = "node long, neighbours array<long>, distances array<double>, fresh array<boolean>"
 PAIRS_AT_ONCE = 1 << 18
 PROPOSALS_PER_MEETING = 8
+PROPOSALS_AT_ONCE = 1 << 21
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of at least one vector as the rows of a matrix of doubles."""
-    return flat(vectors).astype(np.float64).reshape(len(vectors), -1)
+    """A column of at least one vector as the rows of a matrix, in the precision that it came in."""
+    return flat(vectors).reshape(len(vectors), -1)
 
 
 def local_join(members: pa.Table, degree: int) -> pa.Table:
@@ -37,11 +38,15 @@ def local_join(members: pa.Table, degree: int) -> pa.Table:
     fresh[seats] = np.asarray(circles.field("fresh"))[order]
 
     step = max(1, PAIRS_AT_ONCE // sizes.max() ** 2)
-    met = [_meet(vectors, radius, seated[at : at + step], fresh[at : at + step]) for at in range(0, len(sizes), step)]
-    node, other, distance = map(np.concatenate, zip(*met, strict=True))
-    chosen = _nearest(node, other, distance, degree)
+    met, waiting = [], 0
+    for at in range(0, len(sizes), step):
+        met.append(_meet(vectors, radius, seated[at : at + step], fresh[at : at + step]))
+        waiting += len(met[-1][0])
+        if waiting > PROPOSALS_AT_ONCE:
+            met, waiting = [_thinned(met, degree)], 0
+    node, other, distance = _thinned(met, degree)
     names = members["node"].to_numpy()
-    return _as_lists(names[node[chosen]], names[other[chosen]], distance[chosen], np.ones(len(chosen), bool))
+    return _as_lists(names[node], names[other], distance, np.ones(len(node), bool))
 
 
 def merge_lists(lists: pa.Table, limit: int) -> pa.Table:
@@ -57,7 +62,7 @@ def merge_lists(lists: pa.Table, limit: int) -> pa.Table:
 def advance_beams(beams: pa.Table, visited: pa.Table, width: int) -> pa.Table:
     """Measure the ``visited`` nodes against the ``queries`` that reached them, and keep each beam's nearest."""
     beams = beams.sort_by("node")
-    targets, vectors = matrix(beams["vector"]), matrix(visited["vector"])
+    targets, vectors = matrix(beams["vector"]).astype(np.float64), matrix(visited["vector"])
     query = np.searchsorted(beams["node"].to_numpy(), flat(visited["queries"]))
     counts = np.bincount(query, minlength=len(targets))
     reached = np.split(owners(list_sizes(visited["queries"]))[np.argsort(query)], np.cumsum(counts)[:-1])
@@ -74,7 +79,7 @@ def advance_beams(beams: pa.Table, visited: pa.Table, width: int) -> pa.Table:
 
 def _meet(vectors: np.ndarray, radius: np.ndarray, seated: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each member of these circles, the few nearest of its circle that are new to it and within its radius."""
-    points = vectors[seated] - vectors[seated[:, :1]]
+    points = vectors[seated].astype(np.float64) - vectors[seated[:, :1]]
     squares = np.square(points).sum(axis=2)
     distances = points @ (-2 * points).transpose(0, 2, 1)
     distances += squares[:, :, None]
@@ -86,6 +91,13 @@ def _meet(vectors: np.ndarray, radius: np.ndarray, seated: np.ndarray, fresh: np
     return seated[circle, seat], seated[circle, other_seat], distances[circle, seat, other_seat]
 
 
+def _thinned(met: list[tuple[np.ndarray, ...]], limit: int) -> tuple[np.ndarray, ...]:
+    columns = [np.concatenate(parts) for parts in zip(*met, strict=True)]
+    met.clear()
+    chosen = _nearest(*columns, limit)
+    return tuple(column[chosen] for column in columns)
+
+
 def _nearest(node: np.ndarray, other: np.ndarray, distance: np.ndarray, limit: int) -> np.ndarray:
     """The entries of each node's ``limit`` nearest others, by node and distance. A pair's first entry counts."""
     distinct = np.unique(node << 32 | other, return_index=True)[1]

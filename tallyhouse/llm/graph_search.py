@@ -26,7 +26,7 @@ def search_graph(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int = 10,
-    beam_width: int = 128,
+    beam_width: int = 256,
     min_recall: float = 0.95,
     probes: int = 100,
     skip_own_id: bool = True,
@@ -91,7 +91,7 @@ def _true_limits(graph: NeighbourGraph, probes: pa.Table, wanted: int) -> dict[i
     """For each probe, the squared distance of the farthest of its ``wanted`` nearest nodes, by brute force."""
     if not len(probes):
         return {}
-    names, targets = probes["node"].to_numpy(), matrix(probes["vector"])
+    names, targets = probes["node"].to_numpy(), matrix(probes["vector"]).astype(np.float64)
 
     def nearest_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,7 +19,7 @@ from tallyhouse.llm.graph_kernels import LISTS, local_join, merge_lists
 from tallyhouse.session import task_count
 
 # A block's vectors have at most so many components, if none of its nodes is needed twice.
-COMPONENTS_PER_BLOCK = 1 << 24
+COMPONENTS_PER_BLOCK = 1 << 25
 LONG_LINKS = 4
 
 
