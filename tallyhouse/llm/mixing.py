@@ -66,11 +66,11 @@ def plan_mix(
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, max_copies: int = 3, share: float = 1.0, seed: int = 0
+    docs: DataFrame, weights: DataFrame, max_copies: int = 3, share: float = 1.0, seed: int = 0, salts: int = 64
 ) -> DataFrame:
     """The mix itself: every row of ``docs``, unchanged, as often as :func:`plan_mix` says."""
     whole_rows = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("others"))
-    copies = plan_mix(whole_rows, weights, max_copies, share, seed).select(
+    copies = plan_mix(whole_rows, weights, max_copies, share, seed, salts).select(
         "text", "others", F.explode(F.array_repeat(F.lit(True), "copies"))
     )
     return copies.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
@@ -96,11 +96,8 @@ def _source_targets(strata: DataFrame, weights: DataFrame, max_copies: int, shar
     capacity, level = F.col("source_size") * max_copies, 0.0
     while True:
         is_full = capacity <= F.col("weight") * level
-        words, taken, open_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(is_full, capacity).otherwise(0)), F.sum(
-                F.when(~is_full, F.col("weight"))
-            )
-        ).first()
+        taken_in_full, weight_of_rest = F.when(is_full, capacity).otherwise(0), F.when(~is_full, F.col("weight"))
+        words, taken, open_weight = sources.agg(*map(F.sum, ("source_size", taken_in_full, weight_of_rest))).first()
         raised = (share * words - taken) / open_weight if open_weight else level
         if raised <= level:
             return sources.select("source", "source_size", F.least(capacity, F.col("weight") * level).alias("target"))
