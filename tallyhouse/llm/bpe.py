@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import bounds, list_sizes, to_lists
-from tallyhouse.llm.checkpoints import checkpointed
+from tallyhouse.llm.checkpoints import checkpointed, checkpointed_briefly
 from tallyhouse.llm.documents import KEY, key_columns, keyed_texts, packed, text_of, unpacked, word_counts
 from tallyhouse.llm.words import text_udf
 
@@ -63,14 +63,10 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 400_000) -
     At most ``common_words`` words of at most 32 bytes are broadcast; the number does not affect the result. Null and
     empty texts have no tokens. Null ids, repeated rows and other columns follow :mod:`tallyhouse.llm.documents`.
     """
-    table = checkpointed(word_table(docs, tokenizer))
-    common = _commonest(table, common_words)
-    common_texts, common_ids = (common[name].combine_chunks() for name in ("word", "ids"))
-
-    rare_words = text_udf(partial(_rare_words, common=common_texts), "array<string>", LOOKUP_SLICE_BYTES)("text")
-    uses = keyed_texts(docs).select(*KEY, F.posexplode(rare_words).alias("position", "word"))
-    placed = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    rare = checkpointed(uses.join(table, "word").groupBy(KEY).agg(placed["ids"].alias("rare_ids")))
+    with checkpointed_briefly(word_table(docs, tokenizer)) as table:
+        common = _commonest(table, common_words)
+        common_texts, common_ids = (common[name].combine_chunks() for name in ("word", "ids"))
+        rare = _rare_ids(docs, table, common_texts)
 
     slots = text_udf(partial(_packed_slots, common=common_texts), "binary", LOOKUP_SLICE_BYTES)(text_of())
     rows = packed(docs, *key_columns(), slots.alias("slots")).join(rare, KEY, "left")
@@ -81,7 +77,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 400_000) -
 def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
     """The vocabulary: each ``token`` id with its ``piece`` of text."""
     vocabulary = tokenizer.get_vocab()
-    return spark.createDataFrame(pa.table({"token": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)}))
+    tokens = pa.array(vocabulary.values(), pa.int32())
+    return spark.createDataFrame(pa.table({"token": tokens, "piece": list(vocabulary)}))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -110,6 +107,15 @@ def _commonest(table: DataFrame, limit: int) -> pa.Table:
     return short.where(F.col("level").isin(levels)).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
 
 
+def _rare_ids(docs: DataFrame, table: DataFrame, common: pa.Array) -> DataFrame:
+    """Per document, the ids of its words that are not ``common``, in their order."""
+    rare_words = text_udf(partial(_rare_words, common=common), "array<string>", LOOKUP_SLICE_BYTES)("text")
+    uses = keyed_texts(docs).select(*KEY, F.posexplode(rare_words).alias("position", "word"))
+    encoded = uses.join(table, "word").select(*KEY, F.struct("position", "ids").alias("use"))
+    with checkpointed_briefly(encoded) as placed:
+        return checkpointed(placed.groupBy(KEY).agg(F.sort_array(F.collect_set("use"))["ids"].alias("rare_ids")))
+
+
 def _look_up(texts: pa.Array, common: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words of the texts, the text of each, and each one's slot among the common words."""
     split = pc.ascii_split_whitespace(texts)

@@ -1,26 +1,40 @@
 """Cutting long jobs into steps that survive the loss of executors and leave little on disk."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.sinks.folders import materialize
+from tallyhouse.sinks.folders import FileSystem, new_folder
 
-STEP_OPTIONS = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as a table under ``spark.checkpoint.dir`` and read them back.
+    """Write ``rows`` as a table under ``spark.checkpoint.dir`` and read them back. It lasts as long as the application.
 
     Nothing needs the step's shuffle files once the table is there, so Spark is told to drop them at once.
     """
-    conf = rows.sparkSession.conf
-    before = {option: conf.get(option) for option in STEP_OPTIONS}
+    return _written(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def checkpointed_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`checkpointed`, for a large table that is not needed after the block and is then removed."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    yield _written(rows, folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(DROP_SHUFFLE_FILES)
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")
     try:
-        for option, value in STEP_OPTIONS.items():
-            conf.set(option, value)
-        return materialize(rows)
+        rows.write.parquet(folder, compression="zstd")
     finally:
-        for option, value in before.items():
-            conf.set(option, value)
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
+    FileSystem(spark, folder).delete_on_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

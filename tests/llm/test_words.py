@@ -4,7 +4,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.checkpoints import STEP_OPTIONS, checkpointed
+from tallyhouse.llm.checkpoints import DROP_SHUFFLE_FILES, checkpointed
 from tallyhouse.llm.words import split_words, text_udf
 from tallyhouse.sinks.folders import shared_folder
 from tests.builders import values
@@ -33,7 +33,7 @@ def test_kernels_get_whole_texts_in_small_slices(spark):
 
 
 def test_steps_are_stored_in_the_shared_folder_and_leave_the_session_as_it_was(spark):
-    before = {option: spark.conf.get(option) for option in STEP_OPTIONS}
+    before = spark.conf.get(DROP_SHUFFLE_FILES)
     files = checkpointed(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
-    assert {option: spark.conf.get(option) for option in STEP_OPTIONS} == before
+    assert spark.conf.get(DROP_SHUFFLE_FILES) == before
