@@ -27,6 +27,8 @@ COMMON_WORD_BYTES = 32
 WORDS_SLICE_BYTES = 1 << 16
 LOOKUP_SLICE_BYTES = 1 << 23
 RARE = -1
+# Handing a row to Python costs more than looking a token up, so a row of the decoding join carries several.
+TOKENS_PER_ROW = 8
 SPACING_PROBE = ["One", "word's", "ids,", "2", "Ünits."]
 
 
@@ -78,7 +80,7 @@ def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
     """The vocabulary: each ``token`` id with its ``piece`` of text."""
     vocabulary = tokenizer.get_vocab()
     tokens = pa.array(vocabulary.values(), pa.int32())
-    return spark.createDataFrame(pa.table({"token": tokens, "piece": list(vocabulary)}))
+    return checkpointed(spark.createDataFrame(pa.table({"token": tokens, "piece": list(vocabulary)})))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -88,10 +90,15 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     The vocabulary is broadcast, so the tokens of a row stay together and in order, and nothing is shuffled.
     """
     others = F.struct("*").withField("ids", F.lit(False)).alias("row")
-    tokens = encoded.select(others, F.posexplode_outer("ids").alias("position", "token"))
-    pieces = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "token", "left")
-    opens_row = F.coalesce("position", F.lit(0)) == 0
-    stream = pieces.select(F.when(opens_row, F.col("row")).alias("row"), "piece")
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(TOKENS_PER_ROW))
+    stream = encoded.select(others, "ids", F.explode(firsts).alias("first")).select(
+        F.when(F.col("first") == 0, F.col("row")).alias("row"),
+        *(F.get("ids", F.col("first") + place).alias(f"token_{place}") for place in range(TOKENS_PER_ROW)),
+    )
+    vocabulary, pieces = piece_table(encoded.sparkSession, tokenizer), [f"piece_{n}" for n in range(TOKENS_PER_ROW)]
+    for place, piece in enumerate(pieces):
+        stream = stream.join(F.broadcast(vocabulary.toDF(f"token_{place}", piece)), f"token_{place}", "left")
+    stream = stream.select("row", F.when(F.coalesce(*pieces).isNotNull(), F.concat_ws(" ", *pieces)).alias("piece"))
     texts = stream.mapInArrow(_join_pieces, StructType([stream.schema["row"]]).add("decoded", StringType()))
     return unpacked(texts, decoded=F.col("decoded")).drop("ids")
 
