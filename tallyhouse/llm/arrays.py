@@ -26,6 +26,11 @@ def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds(sizes), pa.int32()), values)
 
 
+def to_strings(data: np.ndarray, sizes: np.ndarray) -> pa.StringArray:
+    """UTF-8 bytes as an Arrow column of texts."""
+    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(bounds(sizes).astype(np.int32)), pa.py_buffer(data))
+
+
 def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of an Arrow column of lists."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)

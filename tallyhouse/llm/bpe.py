@@ -6,13 +6,14 @@ broadcast of bounded size, and only the uses of all others are shuffled.
 """
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -21,11 +22,10 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import bounds, list_sizes, to_lists
 from tallyhouse.llm.checkpoints import checkpointed, checkpointed_briefly
 from tallyhouse.llm.documents import KEY, key_columns, keyed_texts, packed, text_of, unpacked, word_counts
-from tallyhouse.llm.words import text_udf
+from tallyhouse.llm.words import split_words, text_udf
 
 COMMON_WORD_BYTES = 32
 WORDS_SLICE_BYTES = 1 << 16
-LOOKUP_SLICE_BYTES = 1 << 23
 RARE = -1
 # Handing a row to Python costs more than looking a token up, so a row of the decoding join carries several.
 TOKENS_PER_ROW = 8
@@ -67,12 +67,12 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 400_000) -
     """
     with checkpointed_briefly(word_table(docs, tokenizer)) as table:
         common = _commonest(table, common_words)
-        common_texts, common_ids = (common[name].combine_chunks() for name in ("word", "ids"))
-        rare = _rare_ids(docs, table, common_texts)
+        common_hashes = pd.Index(split_words(common["word"].combine_chunks()).hashes())
+        rare = _rare_ids(docs, table, common_hashes)
 
-    slots = text_udf(partial(_packed_slots, common=common_texts), "binary", LOOKUP_SLICE_BYTES)(text_of())
+    slots = text_udf(partial(_packed_slots, common=common_hashes), "binary")(text_of())
     rows = packed(docs, *key_columns(), slots.alias("slots")).join(rare, KEY, "left")
-    assemble = text_udf(partial(_assemble, common_ids=common_ids), "array<int>")
+    assemble = text_udf(partial(_assemble, common_ids=common["ids"].combine_chunks()), "array<int>")
     return unpacked(rows, ids=assemble("slots", "rare_ids"))
 
 
@@ -114,38 +114,31 @@ def _commonest(table: DataFrame, limit: int) -> pa.Table:
     return short.where(F.col("level").isin(levels)).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
 
 
-def _rare_ids(docs: DataFrame, table: DataFrame, common: pa.Array) -> DataFrame:
+def _rare_ids(docs: DataFrame, table: DataFrame, common: pd.Index) -> DataFrame:
     """Per document, the ids of its words that are not ``common``, in their order."""
-    rare_words = text_udf(partial(_rare_words, common=common), "array<string>", LOOKUP_SLICE_BYTES)("text")
+    rare_words = text_udf(partial(_rare_words, common=common), "array<string>")("text")
     uses = keyed_texts(docs).select(*KEY, F.posexplode(rare_words).alias("position", "word"))
     encoded = uses.join(table, "word").select(*KEY, F.struct("position", "ids").alias("use"))
     with checkpointed_briefly(encoded) as placed:
         return checkpointed(placed.groupBy(KEY).agg(F.sort_array(F.collect_set("use"))["ids"].alias("rare_ids")))
 
 
-def _look_up(texts: pa.Array, common: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of the texts, the text of each, and each one's slot among the common words."""
-    split = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
-    words = split.flatten().filter(is_word)
-    slots = pc.index_in(words, value_set=common).fill_null(RARE).to_numpy()
-    return words, pc.list_parent_indices(split).to_numpy()[is_word], slots
+def _rare_words(texts: pa.Array, common: pd.Index) -> pa.Array:
+    words = split_words(texts)
+    rare = np.flatnonzero(common.get_indexer(words.hashes()) == RARE)
+    return to_lists(words.texts(rare), np.diff(np.searchsorted(rare, bounds(words.counts))))
 
 
-def _rare_words(texts: pa.Array, common: pa.Array) -> pa.Array:
-    words, text, slots = _look_up(texts, common)
-    return to_lists(words.filter(slots == RARE), np.bincount(text[slots == RARE], minlength=len(texts)))
-
-
-def _packed_slots(texts: pa.Array, common: pa.Array) -> pa.Array:
-    """Each text as its words' slots, compressed: a third of the text's bytes to carry through the join."""
-    _, text, slots = _look_up(texts, common)
-    per_text = np.split(slots, bounds(np.bincount(text, minlength=len(texts)))[1:-1])
-    return pa.array([zlib.compress(part, 1) for part in per_text], pa.binary())
+def _packed_slots(texts: pa.Array, common: pd.Index) -> pa.Array:
+    """Each text as its words' slots among the common ones, compressed: a third of its bytes to carry in the join."""
+    words, compress = split_words(texts), zstandard.ZstdCompressor(level=1).compress
+    slots = common.get_indexer(words.hashes()).astype(np.int32)
+    return pa.array(map(compress, np.split(slots, bounds(words.counts)[1:-1])), pa.binary())
 
 
 def _assemble(packed_slots: pa.Array, rare_ids: pa.Array, common_ids: pa.Array) -> pa.Array:
-    per_text = [np.frombuffer(zlib.decompress(part), np.int32) for part in packed_slots.to_pylist()]
+    decompress = zstandard.ZstdDecompressor().decompress
+    per_text = [np.frombuffer(decompress(part), np.int32) for part in packed_slots.to_pylist()]
     slots, rare = np.concatenate(per_text), rare_ids.flatten().cast(common_ids.type)
     slots[slots == RARE] = len(common_ids) + np.arange(len(rare))
     by_word = pa.concat_arrays([common_ids, rare]).take(slots)

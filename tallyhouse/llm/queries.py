@@ -68,11 +68,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = bpe.load_tokenizer(TOKENIZER_FILE)
+    # The JSON writer spells the numbers without making a string of each.
+    spelled = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        "ids",
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(spelled, 256).alias("ids_sha256"), "ids"
     )
     return bpe.decode(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 

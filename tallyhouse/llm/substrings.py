@@ -1,6 +1,6 @@
 """Removing passages that the corpus has said before, by relative Lempel-Ziv parsing.
 
-The reference is the corpus itself. Parsing each document against each block of it would take quadratic time, so the
+The corpus is parsed against itself. Taking each document to each reference block would take quadratic time, so the
 blocks are formed by content, and a piece of a document meets only the one block that can hold its sources:
 
 1. A window's *anchor* is the least hash among its short word sequences. Consecutive windows with one anchor form a
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bounds, flat, list_sizes, owners, ranges, records, to_lists
+from tallyhouse.llm.arrays import bounds, flat, list_sizes, owners, ranges, records, to_lists, to_strings
 from tallyhouse.llm.checkpoints import checkpointed
 from tallyhouse.llm.documents import KEY, keyed_texts, text_of, unpacked, with_findings, words_of
 from tallyhouse.llm.lempel_ziv import long_factors
@@ -158,5 +158,4 @@ def _without_words(words: Words, text: np.ndarray, starts: np.ndarray, ends: np.
     kept = np.ones(len(words.data), bool)
     kept[text_ends] = kept[ranges(words.starts[starts], lengths)] = False
     sizes = np.diff(words.text_bounds) - 1 - np.bincount(text, lengths, len(text_ends)).astype(np.int64)
-    offsets = pa.py_buffer(bounds(sizes).astype(np.int32))
-    return pa.StringArray.from_buffers(len(sizes), offsets, pa.py_buffer(words.data[kept]))
+    return to_strings(words.data[kept], sizes)

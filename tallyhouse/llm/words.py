@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bounds, mix, ranges
+from tallyhouse.llm.arrays import bounds, mix, ranges, to_strings
 
 SLICE_BYTES = 1 << 20
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -38,6 +38,11 @@ class Words(NamedTuple):
         np.add.at(sums, word, mix(pieces ^ mix(offset)))
         return mix(sums)
 
+    def texts(self, chosen: np.ndarray) -> pa.Array:
+        """The words with these numbers."""
+        lengths = self.ends[chosen] - self.starts[chosen]
+        return to_strings(self.data[ranges(self.starts[chosen], lengths)], lengths)
+
     def ngram_starts(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The words at which ``length`` words of one text start, and how many of them each text has."""
         counts = np.maximum(self.counts - length + 1, 0)
@@ -51,7 +56,7 @@ def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
     """
     spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
     text_bounds = bounds(pc.binary_length(spaced).to_numpy())
-    content = spaced.buffers()[2].to_pybytes()[: text_bounds[-1]]
+    content = bytes(spaced.buffers()[2] or b"")[: text_bounds[-1]]
     data = np.frombuffer(content.translate(translation) + b" " * 8, np.uint8)
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
@@ -77,6 +82,8 @@ def text_udf(kernel: Callable[..., pa.Array], returns: str, slice_bytes: int = S
     def in_slices(*columns: pa.Array) -> pa.Array:
         slice_of_row = bounds(pc.binary_length(columns[0]).to_numpy())[1:] // slice_bytes
         cuts = [0, *(np.flatnonzero(np.diff(slice_of_row)) + 1), len(columns[0])]
-        return pa.concat_arrays([kernel(*(column[start:end] for column in columns)) for start, end in pairwise(cuts)])
+        whole = pa.concat_arrays([kernel(*(column[start:end] for column in columns)) for start, end in pairwise(cuts)])
+        pa.default_memory_pool().release_unused()
+        return whole
 
     return F.arrow_udf(in_slices, returns)
