@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import bounds, list_sizes, to_lists
 from tallyhouse.llm.checkpoints import checkpointed, checkpointed_briefly
-from tallyhouse.llm.documents import KEY, key_columns, keyed_texts, packed, text_of, unpacked, word_counts
+from tallyhouse.llm.documents import KEY, commonest, key_columns, keyed_texts, packed, text_of, unpacked, word_counts
 from tallyhouse.llm.words import split_words, text_udf
 
 COMMON_WORD_BYTES = 32
@@ -66,7 +66,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 400_000) -
     empty texts have no tokens. Null ids, repeated rows and other columns follow :mod:`tallyhouse.llm.documents`.
     """
     with checkpointed_briefly(word_table(docs, tokenizer)) as table:
-        common = _commonest(table, common_words)
+        common = commonest(table.where(F.octet_length("word") <= COMMON_WORD_BYTES), common_words)
         common_hashes = pd.Index(split_words(common["word"].combine_chunks()).hashes())
         rare = _rare_ids(docs, table, common_hashes)
 
@@ -103,17 +103,6 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return unpacked(texts, decoded=F.col("decoded")).drop("ids")
 
 
-def _commonest(table: DataFrame, limit: int) -> pa.Table:
-    """The short words that are used so often that there are at most ``limit`` of them."""
-    short = table.where(F.octet_length("word") <= COMMON_WORD_BYTES).withColumn("level", F.floor(F.log2("uses") * 8))
-    levels, room = [], limit
-    for level, count in sorted(short.groupBy("level").count().collect(), reverse=True):
-        room -= count
-        if room >= 0:
-            levels.append(level)
-    return short.where(F.col("level").isin(levels)).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
-
-
 def _rare_ids(docs: DataFrame, table: DataFrame, common: pd.Index) -> DataFrame:
     """Per document, the ids of its words that are not ``common``, in their order."""
     rare_words = text_udf(partial(_rare_words, common=common), "array<string>")("text")

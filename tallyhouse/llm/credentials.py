@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import text_of, word_counts
+from tallyhouse.llm.checkpoints import checkpointed
+from tallyhouse.llm.documents import commonest, text_of, word_counts
 from tallyhouse.llm.guess_cost import COMMON_RANKS, LONGEST_WORD, guess_cost
 from tallyhouse.llm.words import text_udf
 
@@ -68,10 +69,10 @@ def scan_secrets(docs: DataFrame, word_ranks: Mapping[str, int] = COMMON_RANKS,
 
 
 def rank_words(docs: DataFrame, size: int = 30_000) -> dict[str, int]:
-    """The ``size`` commonest lower-case words of the whole corpus by rank, and the words that passwords often use."""
+    """Up to ``size`` of the corpus's commonest lower-case words by rank, and the words that passwords often use."""
     plain = word_counts(docs).where(F.col("word").rlike(rf"^\p{{Ll}}{{2,{LONGEST_WORD}}}\z"))
-    commonest = plain.orderBy(F.desc("uses"), "word").limit(size).collect()
-    return {row.word: rank for rank, row in enumerate(commonest, 1)} | COMMON_RANKS
+    ranked = commonest(checkpointed(plain), size)["word"].to_pylist()
+    return {word: rank for rank, word in enumerate(ranked, 1)} | COMMON_RANKS
 
 
 def _secrets(text: str, word_ranks: Mapping[str, int], min_cost: float) -> list[tuple[str, int, int, float]]:

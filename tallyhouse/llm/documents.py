@@ -6,6 +6,7 @@
 - Other columns pass through, whatever they are called. One that has the name of a result column is replaced.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +57,16 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
 def word_counts(docs: DataFrame) -> DataFrame:
     """Every distinct ``word`` of the corpus with the number of its ``uses``."""
     return docs.select(F.explode(words_of(text_of())).alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
+
+
+def commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """The rows of stored :func:`word_counts` that are so common that there are at most ``limit``, commonest first.
+
+    The cut is read from a histogram; sorting with a limit would gather that many rows from every partition.
+    """
+    level, levels, room = F.floor(F.log2("uses") * 8), [], limit
+    for found, count in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        room -= count
+        if room >= 0:
+            levels.append(found)
+    return counts.where(level.isin(levels)).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
