@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.checkpoints import checkpointed
-from tallyhouse.llm.documents import KEY, WORD, key_columns, packed, unpacked
+from tallyhouse.llm.documents import KEY, WORD, key_columns, unpacked
 from tallyhouse.operators.joins import lookup
 
 STRATUM = ["source", "size", "salt"]
@@ -36,12 +36,26 @@ def plan_mix(
 
     A null source is a source of its own, and a null text has size 0. Sources without a positive weight or without
     words get no copies. Repeated rows count and are sampled one by one. An empty table stays empty, and input
-    columns with the names of the results are replaced.
+    columns with the names of the results are replaced. The plan leaves ``text`` out, so that no text is shuffled.
     """
+    return _planned(docs, F.struct("*").dropFields("text"), weights, max_copies, share, seed, salts)
+
+
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, max_copies: int = 3, share: float = 1.0, seed: int = 0, salts: int = 64
+) -> DataFrame:
+    """The mix itself: every row of ``docs``, unchanged, as often as :func:`plan_mix` says."""
+    plan = _planned(docs, F.struct(F.struct("*").alias("row")), weights, max_copies, share, seed, salts)
+    return unpacked(plan.select("row", F.explode(F.array_repeat(F.lit(True), "copies"))))
+
+
+def _planned(
+    docs: DataFrame, carried: Column, weights: DataFrame, max_copies: int, share: float, seed: int, salts: int
+) -> DataFrame:
     if not 0 < max_copies < 10_000 or share < 0:
         raise ValueError("max_copies must lie between 1 and 9999, and share must not be negative")
-    rows = packed(
-        docs,
+    rows = docs.select(
+        carried.alias("row"),
         *key_columns(),
         F.col("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -65,17 +79,6 @@ def plan_mix(
     return unpacked(ranked, **figures, copies=copies.cast("int"))
 
 
-def mix_sources(
-    docs: DataFrame, weights: DataFrame, max_copies: int = 3, share: float = 1.0, seed: int = 0, salts: int = 64
-) -> DataFrame:
-    """The mix itself: every row of ``docs``, unchanged, as often as :func:`plan_mix` says."""
-    whole_rows = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("others"))
-    copies = plan_mix(whole_rows, weights, max_copies, share, seed, salts).select(
-        "text", "others", F.explode(F.array_repeat(F.lit(True), "copies"))
-    )
-    return copies.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
-
-
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle``, again and again, to the sources in the order of their names, null last."""
     order = F.col("source").asc_nulls_last()
