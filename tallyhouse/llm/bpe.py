@@ -2,7 +2,8 @@
 
 A corpus uses each word many times, so the merges run once per distinct word and the ids are joined back by position.
 Word frequencies are as skewed as keys can be. The commonest words are therefore joined on the map side, from a
-broadcast of bounded size, and only the uses of all others are shuffled.
+broadcast of bounded size, and only the uses of all others are shuffled. The broadcast is keyed by hash, so it leaves
+out any word that shares its hash with another word of the corpus.
 """
 
 import os
@@ -67,7 +68,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 400_000) -
     """
     with checkpointed_briefly(word_table(docs, tokenizer)) as table:
         common = commonest(table.where(F.octet_length("word") <= COMMON_WORD_BYTES), common_words)
-        common_hashes = pd.Index(split_words(common["word"].combine_chunks()).hashes())
+        common, common_hashes = _known_by_hash(common, table)
         rare = _rare_ids(docs, table, common_hashes)
 
     slots = text_udf(partial(_packed_slots, common=common_hashes), "binary")(text_of())
@@ -103,6 +104,20 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return unpacked(texts, decoded=F.col("decoded")).drop("ids")
 
 
+def _known_by_hash(common: pa.Table, table: DataFrame) -> tuple[pa.Table, pd.Index]:
+    """The ``common`` words whose hash no other word of the ``table`` has, and their hashes."""
+    hashes = split_words(common["word"].combine_chunks()).hashes()
+    slots, distinct = pd.Index(hashes).factorize()
+
+    def slots_of(words: pa.Array) -> pa.Array:
+        return pa.array(distinct.get_indexer(split_words(words).hashes()), pa.int32())
+
+    found = table.select(text_udf(slots_of, "int")("word").alias("slot"))
+    shared = found.groupBy("slot").count().where(F.col("count") > 1).toArrow()["slot"]
+    alone = ~np.isin(slots, shared.to_numpy())
+    return common.filter(alone), pd.Index(hashes[alone])
+
+
 def _rare_ids(docs: DataFrame, table: DataFrame, common: pd.Index) -> DataFrame:
     """Per document, the ids of its words that are not ``common``, in their order."""
     rare_words = text_udf(partial(_rare_words, common=common), "array<string>")("text")

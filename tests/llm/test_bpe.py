@@ -3,11 +3,13 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import decode, encode, load_tokenizer, word_table
 from tallyhouse.llm.queries import TOKENIZER_FILE, token_round_trip
+from tallyhouse.llm.words import split_words
 from tallyhouse.sources.tables import read_table
 from tests.builders import frame, values
 from tests.llm.corpora import assert_clashing_columns_kept, documents, identified, prose, with_clashing_columns
@@ -36,6 +38,15 @@ def test_ids_do_not_depend_on_how_many_words_are_broadcast(spark, tokenizer, com
     assert values(encoded, "doc_id", "ids") == [(n, plain_ids(tokenizer, text)) for n, text in enumerate(texts)]
 
 
+@pytest.mark.parametrize("common_words", [1, 10])
+def test_words_with_the_same_hash_keep_their_own_ids(spark, tokenizer, common_words):
+    # The second word is made up to collide with the first.
+    word, twin = "responsibilities", "issfsbgcjHVQ5omc"
+    assert len(set(split_words(pa.array([word, twin])).hashes())) == 1
+    text = f"{word} {twin} and {word}"
+    assert values(encode(documents(text), tokenizer, common_words), "ids") == [plain_ids(tokenizer, text)]
+
+
 def test_each_distinct_word_has_one_row(spark, tokenizer):
     table = word_table(documents("to be or\nnot to be", "to"), tokenizer)
     assert values(table, "word", "uses") == [("be", 2), ("not", 1), ("or", 1), ("to", 3)]
