@@ -93,6 +93,6 @@ def _ask(dataset: Dataset, ads: DataFrame, products: DataFrame, respond: Respond
             unmapped = unmapped.join(dataset.read(OPEN), CAMPAIGN, "left_anti")
     with dataset.update() as update:
         batched = update.replace("batches", with_batch(unmapped, CAMPAIGN, CAMPAIGNS_PER_REQUEST))
-        requests = update.replace("requests", render_requests(batched, products))
+        requests = update.replace("requests", render_requests(batched, products, context.settings.max_category_bytes))
         update.append("replies", respond(requests).withColumn("run", F.lit(run)))
         update.note_progress("asked", [run, rematch])

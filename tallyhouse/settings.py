@@ -54,6 +54,7 @@ class Settings:
             A merge rewrites only the partitions it changes, so aim for about 1 GB each.
         merge_buckets: The number of hash partitions of a merged table whose keys are not numbered in sequence.
         max_custom_fields: Refuse a CRM extract that gives one object more custom fields than this.
+        max_category_bytes: Refuse to ask a matcher if the list of categories, which every request repeats, is longer.
     """
 
     key_date: date = date(2025, 7, 1)
@@ -74,6 +75,7 @@ class Settings:
     merge_key_digits: int = 6
     merge_buckets: int = 4
     max_custom_fields: int | None = None
+    max_category_bytes: int = 4 * 1024 * 1024
 
     def __post_init__(self) -> None:
         for day in (self.key_date, self.current_extract):
@@ -96,7 +98,7 @@ class Settings:
         for currency in (self.group_currency, self.corporate_currency, *self.currencies):
             if not re.fullmatch(r"[A-Z][A-Z0-9]{2,4}", currency):
                 raise ValueError(f"{currency!r} is not a currency code")
-        for name in ("calendar_years", "rate_history_years", "merge_key_digits", "merge_buckets"):
+        for name in ("calendar_years", "rate_history_years", "merge_key_digits", "merge_buckets", "max_category_bytes"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 

@@ -63,6 +63,12 @@ def test_requests_hold_every_unmapped_campaign_once(spark, medium_data, settings
     assert all(len(request["categories"]) == products for request in requests)
 
 
+def test_a_category_list_that_is_too_long_is_refused_and_not_cut(spark, small_data, settings, stored):
+    with pytest.raises(ValueError, match="max_category_bytes is 100"):
+        campaign_match_requests(spark, small_data, replace(settings, max_category_bytes=100))
+    assert stored("campaign_match_requests").tables == []
+
+
 def test_a_stored_campaign_text_is_not_rewritten(spark, sources, settings):
     campaign_match_requests(spark, sources(ad_api_records=[ad(1, "old")]), settings)
     texts = campaign_match_requests(spark, sources(ad_api_records=[ad(1, "renamed"), ad(2, "new")]), settings)
