@@ -21,6 +21,7 @@ from tallyhouse.sources.mapping import Field
 
 VIEW, CLICK, CONVERSION = "VIEW", "CLICK", "CONVERSION"
 EVENT_KEY = ("event_type", "account_id", "campaign_id", "ad_id", "impression_id")
+DAILY_GRAIN = ("report_date", "campaign_id", "ad_id", "device", "country")
 
 AD_LOG_FIELDS = (
     Field("Event Time", "event_micros", "long"),
@@ -64,8 +65,8 @@ def ad_log_load(spark: SparkSession, drop_folder: str, settings: Settings = DEFA
     return events.select("account_id", "event_type", "campaign_id", "ad_id", "impression_id", *details)
 
 
-def daily_ad_events(events: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The events of known campaigns per UTC day, ad, device and country."""
+def daily_ad_events(events: DataFrame) -> DataFrame:
+    """The events per UTC day, campaign, ad, device and country."""
     is_view, is_conversion = F.col("event_type") == VIEW, F.col("event_type") == CONVERSION
     measures = {
         "viewable": total("viewable", is_view),
@@ -75,18 +76,22 @@ def daily_ad_events(events: DataFrame, campaigns: DataFrame) -> DataFrame:
         "post_view": F.count_if(is_conversion & (F.col("sub_type") == "POSTVIEW")),
         "media_cost": _total_cost(F.col("media_cost")),
     }
-    grain = ["campaign_id", "ad_id", "device", "country"]
-    days = events.groupBy(utc_date("event_time").alias("report_date"), *grain)
-    daily = days.agg(*(measure.alias(name) for name, measure in measures.items()))
+    days = events.withColumn("report_date", utc_date("event_time")).groupBy(*DAILY_GRAIN)
+    return days.agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
+def name_campaigns(daily: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The rows of :func:`daily_ad_events` whose campaign is known, with the name that was delivered last."""
     names = latest(campaigns, ["campaign_id"], DELIVERY_ORDER).select("campaign_id", "campaign_name")
-    return lookup(daily, names, ["campaign_id"], "inner").select("report_date", *grain, "campaign_name", *measures)
+    measures = daily.drop(*DAILY_GRAIN).columns
+    return lookup(daily, names, ["campaign_id"], "inner").select(*DAILY_GRAIN, "campaign_name", *measures)
 
 
 def ad_log_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store daily viewable and billable impressions, clicks, conversions and media cost, partitioned by date."""
     context = Context(spark, data_dir, settings)
     lines = context.table("feed_lines")
-    daily = daily_ad_events(AD_EVENTS.events(lines), CAMPAIGNS.records(lines))
+    daily = name_campaigns(daily_ad_events(AD_EVENTS.events(lines)), CAMPAIGNS.records(lines))
     return context.publish("ad_log_daily", daily, Layout(ByValue("report_date")))
 
 

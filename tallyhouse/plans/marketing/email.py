@@ -66,11 +66,15 @@ def email_events_load(spark: SparkSession, drop_folder: str, settings: Settings
     return events.select("kind", "job_id", "subscriber_key", "event_time", "is_unique")
 
 
-def rate_jobs(job_records: DataFrame, events: DataFrame) -> DataFrame:
-    """Each listed job's event counts. Opens and clicks are rated against deliveries, the rest against sends."""
+def count_job_events(events: DataFrame) -> DataFrame:
+    """Each job's events of every kind, and how many of its opens and clicks were a subscriber's first."""
     counts = {name: F.col("kind") == kind for kind, name in EVENT_KINDS.items()}
     counts |= {f"unique_{name}": counts[name] & F.col("is_unique") for name in ("opens", "clicks")}
-    counted = events.groupBy("job_id").agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    return events.groupBy("job_id").agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+
+
+def rate_jobs(job_records: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each listed job's :func:`count_job_events`. Opens and clicks are rated by deliveries, the rest by sends."""
     local_date = utc_date(F.from_utc_timestamp("sched_time", EXPORT_ZONE)).alias("sched_date")
     jobs = latest(job_records.dropna(subset=["job_id"]), ["job_id"], DELIVERY_ORDER)
     rates = {
@@ -82,7 +86,7 @@ def rate_jobs(job_records: DataFrame, events: DataFrame) -> DataFrame:
     return (
         jobs.select("job_id", "email_name", local_date)
         .join(counted, "job_id", "left")
-        .fillna(0, list(counts))
+        .fillna(0, counted.drop("job_id").columns)
         .withColumn("delivered", F.greatest(F.col("sent") - F.col("bounces"), F.lit(0)))
         .withColumns(rates)
     )
@@ -91,4 +95,4 @@ def rate_jobs(job_records: DataFrame, events: DataFrame) -> DataFrame:
 def email_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sends, deliveries, opens, clicks and unsubscribes with their rates for every e-mail job."""
     lines = Context(spark, data_dir, settings).table("feed_lines")
-    return rate_jobs(JOB_FILES.records(lines), EMAIL_EVENTS.events(lines))
+    return rate_jobs(JOB_FILES.records(lines), count_job_events(EMAIL_EVENTS.events(lines)))

@@ -1,6 +1,6 @@
 """Events that outside systems deliver as CSV files, in which a record may come late or more than once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.changes import upsert_latest
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import concurrently
-from tallyhouse.sinks.dataset import Dataset
+from tallyhouse.sinks.dataset import Dataset, Update
+from tallyhouse.sinks.derived import refresh_derived
 from tallyhouse.sinks.layout import ByPrefix, Layout
 from tallyhouse.sinks.merge import merge_by_key
 from tallyhouse.sources.feeds import CsvFeed
@@ -39,26 +40,47 @@ class EventFeed:
     tables: Mapping[str, str]
     numbered_by: str
 
+    @property
+    def layout(self) -> Layout:
+        """How the event tables, and the totals that are kept of them, are partitioned."""
+        return Layout(ByPrefix(self.numbered_by, RANGE_DIGITS))
+
     def events(self, feed_lines: DataFrame) -> DataFrame:
         """One row per event, from files whose lines have been landed in a table."""
         return self._upsert(None, self.identify(self.feed.records(feed_lines)))
 
     def load(self, dataset: Dataset, folder: str) -> DataFrame:
         """Land new and changed files, upsert them into the event tables in the same commit, and return all events."""
-        spark, kind, layout = dataset.spark, F.col(self.keys[0]), Layout(ByPrefix(self.numbered_by, RANGE_DIGITS))
+        spark, kind = dataset.spark, F.col(self.keys[0])
         shares = {name: kind == value for value, name in self.tables.items()} | {OTHER_EVENTS: ~kind.isin(*self.tables)}
-        upsert = partial(merge_by_key, keys=self.keys, layout=layout, combine=self._upsert)
+        upsert = partial(merge_by_key, keys=self.keys, layout=self.layout, combine=self._upsert)
         for paths in unloaded_files(dataset, list_files(spark, folder, self.feed.file_pattern)):
             with dataset.update() as update:
                 records = self.identify(self.feed.typed(land_files(update, paths, self.feed)))
                 concurrently(spark, (partial(upsert, update, name, records.where(shares[name])) for name in shares))
         return self.stored(dataset)
 
-    def stored(self, dataset: Dataset) -> DataFrame:
-        """One row per event that :meth:`load` has stored."""
+    def stored(self, dataset: Dataset, ranges: Collection[str | None] | None = None) -> DataFrame:
+        """One row per event that :meth:`load` has stored, in all partitions or in those labelled ``ranges``."""
         if not dataset.tables:
             return self.identify(self.feed.typed(raw_records(dataset, self.feed)))
-        return union_all(map(dataset.read, [*self.tables.values(), OTHER_EVENTS]))
+        return union_all(dataset.read(name, ranges) for name in self._table_names())
+
+    def refresh_totals(
+        self, update: Update, table: str, dataset: Dataset, aggregate: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Keep ``aggregate`` of the stored events as ``table``, reading only the ranges whose events have changed.
+
+        The aggregate must have :attr:`numbered_by` among its keys.
+        """
+
+        def build(ranges: Collection[str | None] | None) -> DataFrame:
+            return aggregate(self.stored(dataset, ranges))
+
+        return refresh_derived(update, table, self.layout, dataset, self._table_names(), build)
+
+    def _table_names(self) -> list[str]:
+        return [*self.tables.values(), OTHER_EVENTS]
 
     def _upsert(self, stored: DataFrame | None, records: DataFrame) -> DataFrame:
         return upsert_latest(stored, records, self.keys, self.order)

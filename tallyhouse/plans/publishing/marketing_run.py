@@ -1,7 +1,8 @@
 """The scheduled marketing run, from dropped files, event shards and platform pulls to published reports.
 
 Its input folder holds a drop folder for each feed (``ad_log``, ``ad_campaign``, ``email`` and ``email_job``), the
-export shards under ``web_events``, and the table ``ad_api_records``. Reports read only what the loads have stored.
+export shards under ``web_events``, and the table ``ad_api_records``. Reports read only what the loads have stored,
+and of that only the partitions that have changed.
 """
 
 from collections.abc import Callable
@@ -14,13 +15,14 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.marketing.ad_insights import nest_breakdowns
 from tallyhouse.plans.marketing.ad_records import RAW_PULLS, latest_landed_ads, load_ad_records
-from tallyhouse.plans.marketing.ad_server import AD_EVENTS, CAMPAIGNS, daily_ad_events
-from tallyhouse.plans.marketing.email import EMAIL_EVENTS, JOB_FILES, rate_jobs
+from tallyhouse.plans.marketing.ad_server import AD_EVENTS, CAMPAIGNS, daily_ad_events, name_campaigns
+from tallyhouse.plans.marketing.email import EMAIL_EVENTS, JOB_FILES, count_job_events, rate_jobs
 from tallyhouse.plans.marketing.event_files import EventFeed
 from tallyhouse.plans.marketing.web import BY_DATE, EVENTS, daily_funnel, load_shards
 from tallyhouse.plans.publishing.runs import Load, Model, publish_enabled
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sinks.dataset import Update
+from tallyhouse.sinks.derived import refresh_derived
 from tallyhouse.sources.feeds import CsvFeed
 from tallyhouse.sources.files import current_records, land_folder
 
@@ -35,12 +37,14 @@ def _file_load(feed: CsvFeed) -> Load:
 
 def _write_ad_log_daily(context: Context, update: Update) -> None:
     campaigns = current_records(context.dataset(CAMPAIGNS.name), CAMPAIGNS)
-    update.replace("ad_log_daily", daily_ad_events(AD_EVENTS.stored(context.dataset("ad_log")), campaigns), BY_DATE)
+    totals = AD_EVENTS.refresh_totals(update, "totals", context.dataset("ad_log"), daily_ad_events)
+    update.replace("ad_log_daily", name_campaigns(totals, campaigns), BY_DATE)
 
 
 def _write_email_performance(context: Context, update: Update) -> None:
     jobs = current_records(context.dataset(JOB_FILES.name), JOB_FILES)
-    update.replace("email_performance", rate_jobs(jobs, EMAIL_EVENTS.stored(context.dataset("email_events"))))
+    totals = EMAIL_EVENTS.refresh_totals(update, "totals", context.dataset("email_events"), count_job_events)
+    update.replace("email_performance", rate_jobs(jobs, totals))
 
 
 def _day_by_day(
@@ -49,13 +53,8 @@ def _day_by_day(
     """A report whose days each follow from the same day of one table, so that only changed days are made anew."""
 
     def write(context: Context, update: Update) -> None:
-        source, used = context.dataset(dataset), update.progress("source_days")
-        days = source.partition_writes(table)
-        if used is None:
-            update.replace(name, build(source.read(table)), BY_DATE)
-        elif changed := [day for day in days | used if days.get(day) != used.get(day)]:
-            update.replace_partitions(name, build(source.read(table, changed)), BY_DATE, changed)
-        update.note_progress("source_days", days)
+        source = context.dataset(dataset)
+        refresh_derived(update, name, BY_DATE, source, [table], lambda days: build(source.read(table, days)))
 
     return Model(name, write, (control_total,), needs=(dataset,))
 

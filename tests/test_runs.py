@@ -66,6 +66,46 @@ def test_marketing_reports_follow_their_inputs_and_a_repeat_changes_nothing(
     assert stored("web_daily").partition_writes("web_daily")["2025-01-01"] == quiet_day
 
 
+def test_ad_totals_are_made_anew_only_for_campaigns_whose_events_changed(spark, tmp_path, settings, stored):
+    def run():
+        marketing_reporting_run(spark, str(tmp_path), replace(settings, sources=("ad_server",)))
+        report = stored("ad_log_daily")
+        rows = values(report.read("ad_log_daily"), "campaign_name", "report_date", "media_cost")
+        return rows, report.partition_writes("totals")
+
+    header, names = ",".join(field.source for field in AD_LOG_FIELDS), "Campaign ID,Campaign"
+    views = ["5,VIEW,,a,101,2,,,,,,1000000000", "5,VIEW,,b,201,2,,,,,,2000000000"]
+    drop_file(tmp_path / "ad_log", "account1_a.csv", header, *views)
+    drop_file(tmp_path / "ad_campaign", "a.csv", names, "101,Autumn", "201,Spring")
+    rows, first = run()
+    assert rows == [("Autumn", "1970-01-01", 1), ("Spring", "1970-01-01", 2)]
+
+    drop_file(tmp_path / "ad_log", "account1_b.csv", header, "86400000000,VIEW,,b,201,2,,,,,,3000000000")
+    rows, corrected = run()
+    assert rows == [("Autumn", "1970-01-01", 1), ("Spring", "1970-01-02", 3)]
+    assert corrected["1_"] == first["1_"] and corrected["2_"] != first["2_"]
+
+    drop_file(tmp_path / "ad_campaign", "b.csv", names, "101,Fall")
+    assert run() == ([("Fall", "1970-01-01", 1), ("Spring", "1970-01-02", 3)], corrected)
+
+
+def test_email_jobs_without_events_get_their_counts_once_files_arrive(spark, tmp_path, settings, stored):
+    def run():
+        marketing_reporting_run(spark, str(tmp_path), replace(settings, sources=("email",)))
+        return values(stored("email_performance").read("email_performance"), "job_id", "sent", "delivered")
+
+    header = "JobID,SubscriberKey,EventDate,IsUnique"
+    (tmp_path / "email").mkdir()
+    drop_file(tmp_path / "email_job", "jobs.csv", "JobID,EmailName,SchedTime", "7,News,", "107,Offer,")
+    assert run() == [(7, 0, 0), (107, 0, 0)]
+    drop_file(tmp_path / "email", "sent_1.csv", header, "7,a,,", "107,a,,", "107,b,,")
+    assert run() == [(7, 1, 1), (107, 2, 2)]
+    quiet_jobs = stored("email_performance").partition_writes("totals")["_"]
+    drop_file(tmp_path / "email", "bounce_1.csv", header, "107,b,,")
+    assert run() == [(7, 1, 1), (107, 2, 1)]
+    assert stored("email_performance").partition_writes("totals")["_"] == quiet_jobs
+
+
 def test_reports_follow_the_replica_and_need_nothing_else(spark, sources, tmp_path, settings, stored, failing_write):
     def rows_per_report(data):
         return dict(values(replica_reporting_run(spark, data, settings).where("row_count > 0"), "model", "row_count"))
