@@ -59,7 +59,7 @@ def campaign_mapping_run(
     )
     if dataset.progress("asked") != [run, rematch]:
         respond = calling(matcher) if matcher else recorded(delivered_entries(context.table("feed_lines")))
-        _ask(dataset, ads, products, respond, run, rematch)
+        _ask(dataset, ads, products, respond, run, rematch, settings.max_category_bytes)
 
     replies = dataset.read("replies").where(F.col("run") == run)
     checked = check_categories(answers(dataset.read("batches"), replies), products, DEEPEST_LEVEL)
@@ -84,7 +84,15 @@ def campaign_mapping_run(
     return versions.select(*CAMPAIGN, "opened_run", "closed_run", "category_id", "problem", "impressions")
 
 
-def _ask(dataset: Dataset, ads: DataFrame, products: DataFrame, respond: Responder, run: int, rematch: bool) -> None:
+def _ask(
+    dataset: Dataset,
+    ads: DataFrame,
+    products: DataFrame,
+    respond: Responder,
+    run: int,
+    rematch: bool,
+    max_category_bytes: int,
+) -> None:
     if rematch:
         unmapped = dataset.publish("texts", describe_campaigns(ads))
     else:
@@ -93,6 +101,6 @@ def _ask(dataset: Dataset, ads: DataFrame, products: DataFrame, respond: Respond
             unmapped = unmapped.join(dataset.read(OPEN), CAMPAIGN, "left_anti")
     with dataset.update() as update:
         batched = update.replace("batches", with_batch(unmapped, CAMPAIGN, CAMPAIGNS_PER_REQUEST))
-        requests = update.replace("requests", render_requests(batched, products, context.settings.max_category_bytes))
+        requests = update.replace("requests", render_requests(batched, products, max_category_bytes))
         update.append("replies", respond(requests).withColumn("run", F.lit(run)))
         update.note_progress("asked", [run, rematch])
