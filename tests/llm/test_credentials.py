@@ -120,6 +120,13 @@ def test_odd_rows(spark):
     assert scan_secrets(documents(), rank_words(documents())).collect() == []
 
 
+def test_every_text_of_a_large_batch_is_scanned_whole(spark):
+    text = F.concat(F.repeat(F.lit("word "), 20_000), F.lit("token=abcdef"))
+    docs = spark.range(200, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = scan_secrets(docs).select("doc_id", "secrets.kind", "secrets.start", "secrets.end")
+    assert values(found) == [(number, ["assign"], [100_006], [100_012]) for number in range(200)]
+
+
 def test_the_report_counts_and_digests_the_shapes(spark, medium_data):
     def summary(text):
         spans = spans_by_shape(text)
