@@ -127,6 +127,12 @@ def test_every_text_of_a_large_batch_is_scanned_whole(spark):
     assert values(found) == [(number, ["assign"], [100_006], [100_012]) for number in range(200)]
 
 
+def test_a_large_batch_is_not_cut_within_a_character(spark):
+    text = F.when(F.col("id") == 0, "x").otherwise(F.concat(F.lit("token=abcdef "), F.repeat(F.lit("語"), 3_000_000)))
+    docs = spark.range(2, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert values(scan_secrets(docs).select("doc_id", "secrets.start", "secrets.end")) == [(0, [], []), (1, [6], [12])]
+
+
 def test_the_report_counts_and_digests_the_shapes(spark, medium_data):
     def summary(text):
         spans = spans_by_shape(text)
