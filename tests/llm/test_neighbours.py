@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import graph_search, neighbour_graph
 from tallyhouse.llm.graph_search import search_graph
 from tallyhouse.llm.neighbour_graph import build_graph
 from tallyhouse.llm.queries import nearest_neighbours
@@ -42,6 +43,25 @@ def test_the_descent_finds_most_true_neighbours(clusters):
     assert np.mean([other in links[node] for node in range(200) for other, _ in nearest(points, node, 5)]) >= 0.9
 
 
+def test_one_iteration_links_most_true_neighbours_of_scattered_points(spark):
+    points = np.random.default_rng(2).normal(size=(6000, 24)).astype("f4")
+    graph = build_graph(vectors(*enumerate(points.tolist())), degree=12, max_iterations=1)
+    ids = dict(values(graph.rows, "node", "vec_id"))
+    links = {ids[node]: {ids[link] for link in linked} for node, linked in values(graph.nodes, "node", "links")}
+    assert len(links) == len(points)
+    assert np.mean([other in links[node] for node in range(200) for other, _ in nearest(points, node, 5)]) >= 0.9
+
+
+def test_crowded_cells_and_several_turns_lose_no_query(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "NODES_PER_PART", 20)
+    monkeypatch.setattr(neighbour_graph, "WORTHWHILE_NODES", 200)
+    monkeypatch.setattr(graph_search, "QUERIES_PER_BLOCK", 2)
+    points = (np.random.default_rng(3).normal(5, 1, size=(600, 6)) * 1e30).astype("f4")
+    rows = vectors(*enumerate(points.tolist()))
+    found = search_graph(build_graph(rows, degree=12), rows.where("vec_id % 50 = 0"), beam_width=32, min_recall=1.0)
+    assert recall(found, points, range(0, len(points), 50), 10) == 1
+
+
 def test_a_narrow_beam_is_widened_until_the_recall_is_reached(clusters):
     points, graph = clusters
     asked = range(0, len(points), 50)
