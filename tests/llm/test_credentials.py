@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -62,6 +63,23 @@ def test_no_segmentation_is_cheaper_than_the_one_found(value):
     assert guess_cost(value, COMMON_RANKS) == pytest.approx(min(totals(0)))
 
 
+@pytest.mark.parametrize(
+    "value",
+    [random.Random(1).randbytes(5_000).hex(), "0" * 10_000, "as" * 5_000, "12122012" * 1_250],
+    ids=["random", "repeat", "keyboard_walk", "dates"],
+)
+def test_a_long_value_takes_little_more_memory_than_its_text(value):
+    expected = sum(segment.cost for segment in cheapest_segmentation(value, COMMON_RANKS))
+    tracemalloc.start()
+    try:
+        cost = guess_cost(value, COMMON_RANKS)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert cost == pytest.approx(expected)
+    assert peak < 10 * len(value)
+
+
 def test_shapes_equal_a_plain_scan(spark):
     chance = random.Random(1)
     parts = [
